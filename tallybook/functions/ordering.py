@@ -1,0 +1,22 @@
+"""The order of the lines in a report."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tallybook.columns import BALANCE_TYPE, COUNTRY, DISTRIBUTOR
+from tallybook.functions.money import parse_amount
+
+
+def report_order(lines: DataFrame) -> list[Column]:
+    """Sort keys for ``lines``: country, balance type, distributor, all ascending with nulls first.
+
+    Ids that were read as text still sort by value, so 20 precedes 100. Ids that are no numbers come last.
+    """
+    keys = [F.col(COUNTRY)]
+    for name in (BALANCE_TYPE, DISTRIBUTOR):
+        key = F.col(name)
+        if isinstance(lines.schema[name].dataType, StringType):
+            keys += [key.isNotNull(), parse_amount(key).asc_nulls_last()]
+        keys.append(key)
+    return keys

@@ -1,0 +1,23 @@
+"""Cutting a table into the batches in which its rows arrived."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+
+def split_at(rows: DataFrame, value: Column, cuts: Sequence[Column]) -> list[DataFrame]:
+    """The rows with ``value`` below the first cut, between each two cuts, and from the last one on."""
+    from_cut = [F.lit(True), *(value >= cut for cut in cuts)]
+    below_next = [*(value < cut for cut in cuts), F.lit(True)]
+    return [rows.where(lower & upper) for lower, upper in zip(from_cut, below_next)]
+
+
+def instalments(rows: DataFrame, order_by: str, count: int = 3) -> list[DataFrame]:
+    """Cut ``rows`` into ``count`` equally wide ranges of ``order_by``, a time or number that is never null."""
+    value = F.col(order_by)
+    if not isinstance(rows.schema[order_by].dataType, NumericType):
+        value = F.unix_date(F.to_date(value))
+    low, high = (end or 0 for end in rows.agg(F.min(value), F.max(value)).first())
+    return split_at(rows, value, [F.lit(low + (high - low) * place // count) for place in range(1, count)])
