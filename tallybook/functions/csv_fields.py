@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Values must survive a file unchanged: padding is kept, and a quote is escaped by doubling it.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
 _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 

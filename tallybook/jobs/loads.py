@@ -99,6 +99,7 @@ class IncrementalLoader:
     def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str):
         self.spark = spark
         self.landing_dir = landing_dir
+        self.output_dir = output_dir
         self.record = AppendTable(spark, f"{output_dir}/loaded_files")
         self.ledger = AppendTable(spark, f"{output_dir}/ledger")
 
@@ -112,13 +113,13 @@ class IncrementalLoader:
             self._append_lines(earlier[-1])
             files, load_no = files.join(self.record.read(), "file_path", "left_anti"), earlier[-1] + 1
         deliveries = Deliveries.inspect(files, self.landing_dir)
-        deliveries.log_ignored()
+        deliveries.name_ignored(f"{self.output_dir}/ignored_files/load-{load_no}")
         self.record.append(load_no, deliveries.usable.withColumn("load_no", F.lit(load_no)))
         self._append_lines(load_no)
         return load_no
 
     def loaded_files(self) -> DataFrame:
-        """Each loaded file's ``load_no``, with the ``line_count`` and ``amount_sum`` that the ledger table has of it."""
+        """Each loaded file's ``load_no``, with the ``line_count`` and ``amount_sum`` found in the ledger table."""
         lines = with_amount(self.ledger.read()).groupBy("file_path")
         figures = lines.agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount_sum"))
         return (

@@ -1,5 +1,6 @@
 """The report job: from a ledger to one stamped folder per report."""
 
+import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -13,10 +14,12 @@ from tallybook.operators.ranges import distinct_windows, valid_items
 from tallybook.operators.reports import all_reports, last_report, parse_range, range_reports, upto_report
 from tallybook.operators.runs import FREQUENCIES, MODES
 from tallybook.sinks.report_folders import write_reports
-from tallybook.sources.landing import Deliveries, ready_deliveries
-from tallybook.sources.ledger import as_ledger, read_ledger
+from tallybook.sources.landing import csv_deliveries, ready_deliveries
+from tallybook.sources.ledger import CSV, as_ledger, detect_format, read_ledger
 from tallybook.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -72,27 +75,36 @@ def run_report(
     """Read the ledger at ``input_path`` and write the reports that ``options`` ask for under ``output_dir``.
 
     A requested report without postings is written with only its header. Folders of other runs are left alone.
+    CSV files that lack a ledger column are skipped, and listed under ``_ignored_files``.
     To finish a run that stopped, start it again with the same ``run_time`` and with ``resume``.
     """
-    if not input_path or not output_dir:
-        raise ValueError("both an input and an output are required")
-    reports = compute_reports(read_ledger(spark, input_path, input_format), options)
+    _require_paths(input_path, output_dir)
+    input_format = input_format or detect_format(spark, input_path)
+    if input_format == CSV:
+        deliveries = csv_deliveries(spark, input_path)
+        deliveries.name_ignored(_ignored_list(output_dir, options))
+        ledger = deliveries.ledger()
+    else:
+        ledger = read_ledger(spark, input_path, input_format)
+    reports = compute_reports(ledger, options)
     reports.write(output_dir, resume)
     return reports
 
 
 def run_landing_report(
     spark: SparkSession, landing_dir: str, output_dir: str, options: ReportOptions, resume: bool = False
-) -> tuple[ReportSet, Deliveries]:
+) -> ReportSet:
     """The scheduled job: report on the deliveries that are marked as done. If there are none, nothing is written."""
-    if not landing_dir or not output_dir:
-        raise ValueError("both an input and an output are required")
+    _require_paths(landing_dir, output_dir)
     deliveries = ready_deliveries(spark, landing_dir)
-    deliveries.log_ignored()
     reports = compute_reports(deliveries.ledger(), options)
-    if not deliveries.usable.isEmpty():
+    if deliveries.usable.isEmpty():
+        deliveries.name_ignored()
+        log.info("no delivery under %s is ready", landing_dir)
+    else:
+        deliveries.name_ignored(_ignored_list(output_dir, options))
         reports.write(output_dir, resume)
-    return reports, deliveries
+    return reports
 
 
 def compute_reports(ledger: DataFrame, options: ReportOptions) -> ReportSet:
@@ -113,3 +125,12 @@ def compute_reports(ledger: DataFrame, options: ReportOptions) -> ReportSet:
     mode = options.mode if options.range_expr is None else RANGE
     name = report_name(F.lit(options.prefix), F.lit(mode), F.col("period"), local_time(options.run_time))
     return ReportSet(lines, periods.select("period", name.alias("folder")))
+
+
+def _require_paths(input_path: str | None, output_dir: str | None) -> None:
+    if not input_path or not output_dir:
+        raise ValueError("both an input and an output are required")
+
+
+def _ignored_list(output_dir: str, options: ReportOptions) -> str:
+    return f"{output_dir}/_ignored_files/{options.run_time:%Y%m%d-%H%M%S.%f}"

@@ -16,7 +16,9 @@ _MOMENTS = ("count", "sum", "squares")
 # An account's peers, those of its country and balance type, weigh as much as this many of its own postings.
 _PEER_WEIGHT = 5
 
-# The least standard deviation, on the log scale, so that a tiny change in a very regular account does not stand out.
+# Standard deviations on the log scale. The first is assumed until postings show otherwise, and weighs as much as
+# one of them. The second is the least there is, so that a tiny change in a very regular account does not stand out.
+_PRIOR_DEVIATION = 3.0
 _MIN_DEVIATION = 0.25
 
 
@@ -31,16 +33,14 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     and ``main_reason`` names the greatest. An account with few postings is judged mostly by its peers.
     """
     delay = F.datediff(F.to_date("loaded_at"), "trx_date")
-    postings = materialize(
-        all_postings(ledger).select(
-            "trx_id",
-            "trx_date",
-            *ACCOUNT,
-            "amount",
-            F.log1p(F.abs("amount").cast("double")).alias("amount_trait"),
-            (F.signum(delay) * F.log1p(F.abs(delay))).alias("timing_trait"),
-            memo_wording(F.col("memo")).alias("wording"),
-        )
+    postings = all_postings(ledger).select(
+        "trx_id",
+        "trx_date",
+        *ACCOUNT,
+        "amount",
+        F.log1p(F.abs("amount").cast("double")).alias("amount_trait"),
+        (F.signum(delay) * F.log1p(F.abs(delay))).alias("timing_trait"),
+        memo_wording(F.col("memo")).alias("wording"),
     )
     by_wording = materialize(
         postings.groupBy(*ACCOUNT, "wording").agg(
@@ -65,7 +65,10 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     peer_share = (F.col("peer_wording_rows") - 0.5) / F.col("peer_rows")
     share = (F.col("own_wording_rows") - 1 + _PEER_WEIGHT * peer_share) / (F.col("own_rows") - 1 + _PEER_WEIGHT)
     scores = {f"{trait}_score": _deviation(trait) for trait in _TRAITS} | {"memo_score": F.sqrt(-2 * F.log(share))}
-    ranked = [F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score")).alias("reason")) for name in scores]
+    ranked = [
+        F.struct(F.col(f"{reason}_score").alias("score"), F.lit(reason).alias("reason"))
+        for reason in (*_TRAITS, "memo")
+    ]
     return (
         join_on_keys(postings, norms, [*ACCOUNT, "wording"])
         .withColumns(scores)
@@ -97,5 +100,5 @@ def _deviation(trait: str) -> Column:
     peer_factor = _PEER_WEIGHT / F.greatest(peer[0], F.lit(_PEER_WEIGHT))
     count, total, squares = (mine + theirs * peer_factor for mine, theirs in zip(own, peer))
     mean = F.coalesce(F.try_divide(total, count), value)
-    variance = F.greatest(F.try_divide(squares, count) - mean * mean, F.lit(_MIN_DEVIATION**2))
-    return F.abs(value - mean) / F.sqrt(variance)
+    variance = (squares - total * mean + _PRIOR_DEVIATION**2) / (count + 1)
+    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_DEVIATION**2)))

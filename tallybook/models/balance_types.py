@@ -27,19 +27,21 @@ def suggest_types(ledger: DataFrame, train_before: date) -> DataFrame:
     trained_on = F.isnotnull(BALANCE_TYPE) & (F.col("loaded_at") < local_time(train_before))
 
     best = F.max(F.struct("count", BALANCE_TYPE))
+    confidence = best["count"] / (F.sum("count") + _DOUBT)
+    # The last clue is one that all rows share. Its rule names the commonest type.
     rules = materialize(
         rows.where(trained_on)
         .select(BALANCE_TYPE, F.posexplode(F.array(*clues, F.lit(0))).alias("clue_no", "clue"))
         .groupBy("clue_no", "clue", BALANCE_TYPE)
         .count()
         .groupBy("clue_no", "clue")
-        .agg(F.struct((best["count"] / (F.sum("count") + _DOUBT)).alias("confidence"), best[BALANCE_TYPE].alias("type")).alias("rule"))
+        .agg(F.struct(confidence.alias("confidence"), best[BALANCE_TYPE].alias("type")).alias("rule"))
     )
     commonest = rules.where(F.col("clue_no") == len(clues)).agg(F.max("rule.type")).scalar()
 
     rows = rows.where(~trained_on).select("trx_id", "bal_amt", BALANCE_TYPE, *clues)
     for number, name in enumerate(clues):
-        known = rules.where(F.col("clue_no") == number).select(F.col("clue").alias(name), F.col("rule").alias(f"{name}_rule"))
+        known = rules.where(F.col("clue_no") == number).select("clue", "rule").toDF(name, f"{name}_rule")
         rows = rows.join(known, name, "left")
     suggestion = F.greatest(*(f"{name}_rule" for name in clues))["type"]
     return rows.select(

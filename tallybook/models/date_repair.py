@@ -30,8 +30,9 @@ def propose_months(ledger: DataFrame) -> DataFrame:
     undated = materialize(rows.where(F.isnull("trx_date")).select("trx_id", "trx_dt", *ACCOUNT, "bal_amt", "loaded_at"))
     text, arrival = F.col("text_month"), month_index("loaded_at")
     before, after = F.col("before.month"), F.col("after.month")
-    gap_before, gap_after = (F.abs(F.col("trx_id").cast("decimal(20,0)") - F.col(f"{side}.id")) for side in ("before", "after"))
-    nearest = F.when(after.isNull() | (gap_before <= gap_after), before).otherwise(after)
+    own_id = F.col("trx_id").cast("decimal(20,0)")
+    before_is_nearer = after.isNull() | (own_id - F.col("before.id") <= F.col("after.id") - own_id)
+    nearest = F.when(before_is_nearer, before).otherwise(after)
     rules = [
         ("text", text.isin(before, after, arrival), text),
         ("neighbours", before == after, before),
@@ -39,7 +40,9 @@ def propose_months(ledger: DataFrame) -> DataFrame:
         ("nearest", nearest <= arrival, nearest),
         ("arrival", F.lit(True), arrival),
     ]
-    choices = (F.when(test, F.struct(F.lit(basis).alias("basis"), month.alias("month"))) for basis, test, month in rules)
+    choices = (
+        F.when(applies, F.struct(F.lit(basis).alias("basis"), month.alias("month"))) for basis, applies, month in rules
+    )
     proposed = F.col("choice.month")
     agreeing = (proposed == text, proposed.isin(before, after), proposed == arrival)
     return (
@@ -98,10 +101,11 @@ def _lenient_date(text: Column, arrival_year: Column) -> Column:
         return [F.regexp_extract(F.upper(text), pattern, group) for group in (1, 2, 3)]
 
     def real_date(year: Column, month: Column, day: Column) -> Column:
-        number = year.try_cast("int")
-        # A year in two digits is the latest that is not after the year following the arrival.
-        full_year = F.when(F.length(year) == 2, arrival_year + 1 - F.pmod(arrival_year + 1 - number, 100)).otherwise(number)
-        return F.when(full_year > 0, F.concat_ws("-", F.lpad(full_year.cast("string"), 4, "0"), month, day).try_cast("date"))
+        # A year in two digits is the latest such year up to the one after the arrival.
+        latest = arrival_year + 1
+        guessed = (latest - F.pmod(latest - year.try_cast("int"), 100)).cast("string")
+        year = F.when(F.length(year) == 2, guessed).otherwise(year)
+        return F.when(~year.isin("", "0000"), F.concat_ws("-", year, month, day).try_cast("date"))
 
     first, second, year = parts(r"(?<!\d)(\d\d?)[/.](\d\d?)[/.](\d{4}|\d\d(?!\d))")
     day, name, named_year = parts(r"(?<!\d)(\d\d?)[- ]([A-Z]{3})[A-Z]*[- ](\d{4}|\d\d(?!\d))")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import DISTRIBUTOR
 from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import Period, first_day_of
-from tallybook.operators.postings import dated_postings
+from tallybook.operators.postings import dated_postings, dated_rows
 from tallybook.storage.scratch import materialize
 
 # A distributor is recently active if it posted within this many months.
@@ -36,7 +36,7 @@ def dormancy_scores(ledger: DataFrame, period: Period, training_periods: int = 4
         **{f"rows_{n}": sum_or_zero("row_count", past & (months_back <= n)) for n in _COUNTED_MONTHS},
     }
     examples = materialize(
-        dated_postings(ledger.where(F.isnotnull(DISTRIBUTOR)), starts[-1] - _RECENT_MONTHS, period.last_month)
+        dated_rows(ledger.where(F.isnotnull(DISTRIBUTOR)), starts[-1] - _RECENT_MONTHS, period.last_month)
         .groupBy(DISTRIBUTOR, "month_index")
         .agg(F.count("*").alias("row_count"), F.max("trx_date").alias("last_date"))
         .withColumn("start", F.explode(F.lit(starts)))
@@ -78,7 +78,8 @@ def activity_segments(ledger: DataFrame, first: Period, last: Period, segments:
         return distributors.withColumn("segment", F.lit(0))
 
     points = VectorAssembler(inputCols=list(measures), outputCol="features").transform(distributors)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     sizes = [float(center.sum()) for center in model.clusterCenters()]
     by_size = sorted(range(len(sizes)), key=sizes.__getitem__)
     segment = F.array_position(F.lit(by_size), F.col("prediction")).cast("int") - 1

@@ -19,7 +19,9 @@ _HALF_LIFE_MONTHS = 12
 _CLIP_SPREADS = 5
 
 
-def forecast_totals(ledger: DataFrame, first: Period, last: Period, horizon: int = 4, min_months: int = 24) -> DataFrame:
+def forecast_totals(
+    ledger: DataFrame, first: Period, last: Period, horizon: int = 4, min_months: int = 24
+) -> DataFrame:
     """Learn from the months ``first`` to ``last`` and ``forecast`` the next ``horizon``, beside their ``actual``.
 
     Covers the series that have postings in at least ``min_months`` of those months. A forecast is the series' level

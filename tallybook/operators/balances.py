@@ -115,13 +115,13 @@ def _balance_stretches(postings: DataFrame, last_day: date) -> DataFrame:
 def daily_balance_summary(ledger: DataFrame, period: Period) -> DataFrame:
     """The sum, average and extremes of each account's end-of-day balances over all days of ``period``."""
     start = F.lit(period.first_day)
-    postings = dated_postings(ledger, last_month=period.last_month).withColumn("trx_date", F.greatest("trx_date", start))
+    postings = dated_postings(ledger, last_month=period.last_month)
     days_held = F.datediff("last_day", "first_day") + 1
     balance_days = F.sum(F.col("balance") * days_held)
     # An account that opens during the period stood at zero until then.
     before_opening = F.when(F.min("first_day") > start, 0)
     return (
-        _balance_stretches(postings, period.last_day)
+        _balance_stretches(postings.withColumn("trx_date", F.greatest("trx_date", start)), period.last_day)
         .groupBy(*ACCOUNT)
         .agg(
             balance_days.alias("balance_days"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import ACCOUNT, BALANCE_TYPE, COUNTRY, DISTRIBUTOR
 from tallybook.functions.money import format_total, or_zero, to_cents
 from tallybook.functions.periods import QUARTER, Period
-from tallybook.operators.postings import dated_postings
+from tallybook.operators.postings import dated_postings, dated_rows, with_amount
 from tallybook.operators.totals import account_totals, period_totals, with_period_label
 
 
@@ -17,9 +17,9 @@ def compare_months(ledger: DataFrame, month: Period) -> DataFrame:
     """
     months = {"this_month": month, "prior_month": month.shifted(-1), "year_ago": month.shifted(-12)}
     index = F.col("month_index")
+    rows = dated_rows(ledger, months["year_ago"].first_month, month.last_month)
     totals = (
-        dated_postings(ledger, months["year_ago"].first_month, month.last_month)
-        .where(index.isin([period.first_month for period in months.values()]))
+        with_amount(rows.where(index.isin([period.first_month for period in months.values()])))
         .groupBy(*ACCOUNT)
         .agg(*(F.sum(F.when(index == p.first_month, or_zero("amount"))).alias(name) for name, p in months.items()))
     )

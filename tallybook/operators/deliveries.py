@@ -100,7 +100,7 @@ def ledger_lines(deliveries: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS)
 
 
 def scan_audit(deliveries: DataFrame) -> DataFrame:
-    """Per laid-out delivery: its ``status`` and, if usable, its lines and how many are shorter or longer than its header."""
+    """Per laid-out delivery: its ``status`` and, if usable, its lines and how many do not fit its header."""
     usable = F.col("status") == USABLE
     lines = deliveries.withColumn("_line", F.explode_outer(F.when(usable, F.split("body", "\n"))))
     line = F.col("_line")
@@ -162,9 +162,10 @@ def repeated_files(files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     digests = files.select("file_path", "modified_at", F.when(text != "", F.sha2(text, 256)).alias("digest"))
     ready = manifest(digests).where(F.col("ready") & F.col("digest").isNotNull())
+    earliest = F.min(F.struct("modified_at", "file_path"))
     originals = (
         ready.groupBy("digest")
-        .agg(F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original_path"), F.count("*").alias("copies"))
+        .agg(earliest["file_path"].alias("original_path"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     repeats = ready.join(originals, "digest").where(F.col("file_path") != F.col("original_path"))

@@ -9,7 +9,7 @@ from tallybook.columns import ACCOUNT, BALANCE_TYPE, COUNTRY, DISTRIBUTOR
 from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import MONTH, QUARTER, Period, period_label, period_start
 from tallybook.operators.joins import join_on_keys
-from tallybook.operators.postings import dated_postings
+from tallybook.operators.postings import dated_postings, dated_rows
 from tallybook.operators.totals import with_period_label
 from tallybook.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ def active_distributor_estimates(ledger: DataFrame, through: Period) -> DataFram
         F.struct(F.lit("upto"), F.when(month <= through.last_month, through.label)),
     ]
     return (
-        dated_postings(ledger.where(F.isnotnull(DISTRIBUTOR)))
+        dated_rows(ledger.where(F.isnotnull(DISTRIBUTOR)))
         .groupBy("month_index", COUNTRY)
         .agg(F.hll_sketch_agg(DISTRIBUTOR, _DISTINCT_LG_BUCKETS).alias("sketch"))
         .select(F.inline(F.array(*windows)).alias("window_kind", "period"), COUNTRY, "sketch")
@@ -74,7 +74,7 @@ def heavy_distributors(ledger: DataFrame, min_share: float = 0.0015) -> DataFram
         "approx_top_k", F.col(DISTRIBUTOR), F.lit(_HEAVY_ITEMS_TRACKED), F.lit(_HEAVY_ITEMS_TRACKED)
     )
     heavy = (
-        dated_postings(ledger.where(F.isnotnull(DISTRIBUTOR)))
+        dated_rows(ledger.where(F.isnotnull(DISTRIBUTOR)))
         .groupBy(period_start(F.col("month_index"), QUARTER).alias("month_index"))
         .agg(candidates.alias("candidates"), F.count("*").alias("quarter_rows"))
         .select("month_index", F.inline("candidates").alias(DISTRIBUTOR, "est_rows"), "quarter_rows")
@@ -92,9 +92,8 @@ def stratified_sample(ledger: DataFrame, period: Period, draws: int = 25, seed:
     """
     shown = ("trx_id", "trx_dt", DISTRIBUTOR, "bal_amt")
     copies = F.col("copies")
-    rows = dated_postings(ledger, period.first_month, period.last_month).groupBy(*_STRATUM, *shown).agg(
-        F.count("*").alias("copies")
-    )
+    in_period = dated_rows(ledger, period.first_month, period.last_month)
+    rows = in_period.groupBy(*_STRATUM, *shown).agg(F.count("*").alias("copies"))
 
     def add_wait(elapsed: Column, copy_no: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("content", copy_no), 11) + 1) / float(2**53)

@@ -4,8 +4,10 @@
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -17,22 +19,20 @@ from tallybook.functions.periods import MONTH, QUARTER, in_months, month_index,
 # First and last month index, both included. None leaves that end open.
 MonthSpan = tuple[int | None, int | None]
 
+_YEARS_SEARCHED = 3
+
 
 def with_amount(ledger: DataFrame) -> DataFrame:
     """Add ``amount``, which is null if ``bal_amt`` cannot be read."""
     raw = F.col("bal_amt")
     typed = isinstance(ledger.schema["bal_amt"].dataType, NumericType)
-    return ledger.withColumn("amount", raw.try_cast(AMOUNT_TYPE) if typed else parse_amount(raw))
+    return ledger.withColumn("amount", raw.try_cast(AMOUNT_TYPE) if typed else _once(parse_amount(raw)))
 
 
 def with_date(ledger: DataFrame) -> DataFrame:
     """Add ``trx_date`` and its ``month_index``, which are null for an *undated* row."""
     raw = F.col("trx_dt")
-    if isinstance(ledger.schema["trx_dt"].dataType, DateType | TimestampType | TimestampNTZType):
-        day = raw.cast("date")
-    else:
-        # Exploding the one value keeps Catalyst from copying the parse into every filter that uses the date.
-        day = F.explode(F.array(parse_date(raw)))
+    day = raw.cast("date") if _has_typed_dates(ledger) else _once(parse_date(raw))
     return ledger.withColumn("trx_date", day).withColumn("month_index", month_index("trx_date"))
 
 
@@ -41,9 +41,19 @@ def all_postings(ledger: DataFrame) -> DataFrame:
     return with_amount(with_date(ledger))
 
 
+def dated_rows(ledger: DataFrame, first_month: int | None = None, last_month: int | None = None) -> DataFrame:
+    """The rows dated in the given months: one period, all history up to a period, a span, or any time."""
+    if first_month is not None and last_month is not None and not _has_typed_dates(ledger):
+        years = range(first_month // 12, last_month // 12 + 1)
+        # Looking for the year in the text is far cheaper than parsing it, and the scan can apply it.
+        if 0 < len(years) <= _YEARS_SEARCHED:
+            ledger = ledger.where(reduce(or_, (F.col("trx_dt").contains(f"/{year:04d}") for year in years)))
+    return with_date(ledger).where(in_months(F.col("trx_date"), first_month, last_month))
+
+
 def dated_postings(ledger: DataFrame, first_month: int | None = None, last_month: int | None = None) -> DataFrame:
-    """The postings dated in the given months: one period, all history up to a period, a span, or any time."""
-    return with_amount(with_date(ledger).where(in_months(F.col("trx_date"), first_month, last_month)))
+    """The same rows with their amounts."""
+    return with_amount(dated_rows(ledger, first_month, last_month))
 
 
 def with_periods(ledger: DataFrame) -> DataFrame:
@@ -64,3 +74,12 @@ def select_postings(ledger: DataFrame, selections: Mapping[str, MonthSpan]) -> D
     postings = dated_postings(ledger, None if None in firsts else min(firsts), None if None in lasts else max(lasts))
     names = [F.when(in_months(F.col("trx_date"), *months), name) for name, months in selections.items()]
     return postings.withColumn("selection", F.explode(F.array(*names))).where(F.col("selection").isNotNull())
+
+
+def _has_typed_dates(ledger: DataFrame) -> bool:
+    return isinstance(ledger.schema["trx_dt"].dataType, DateType | TimestampType | TimestampNTZType)
+
+
+def _once(value: Column) -> Column:
+    """Exploding the one value keeps Catalyst from copying a costly parse into every filter and sum that uses it."""
+    return F.explode(F.array(value))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import ACCOUNT, BALANCE_TYPE, COUNTRY, DISTRIBUTOR, LEDGER_COLUMNS
 from tallybook.functions.money import or_zero, sum_or_zero
 from tallybook.functions.periods import MONTH, Period, month_index, period_label
-from tallybook.operators.postings import all_postings, dated_postings, with_amount
+from tallybook.operators.postings import all_postings, dated_postings, dated_rows, with_amount
 from tallybook.operators.totals import account_totals, monthly_movements
 
 
@@ -81,7 +81,7 @@ def silent_months(ledger: DataFrame, first: Period, last: Period) -> DataFrame:
     by_month = Window.partitionBy(COUNTRY, BALANCE_TYPE).orderBy("month_index")
     start, end = F.col("month_index") + 1, F.col("next_month") - 1
     return (
-        dated_postings(ledger, first.first_month, last.last_month)
+        dated_rows(ledger, first.first_month, last.last_month)
         .select(COUNTRY, BALANCE_TYPE, "month_index")
         .distinct()
         .withColumn("next_month", F.lead("month_index", 1, last.last_month + 1).over(by_month))

@@ -7,6 +7,7 @@ from tallybook.columns import ACCOUNT
 from tallybook.operators.joins import join_on_keys
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.running import with_running_sums
+from tallybook.operators.slicing import spread
 from tallybook.storage.scratch import materialize
 
 # Postings that can reverse one another share an account and an absolute amount.
@@ -23,7 +24,7 @@ def match_reversals(ledger: DataFrame) -> DataFrame:
     by comparing credits with debits, so a group may be of any size.
     """
     amount, is_credit, copies = F.col("amount"), F.col("is_credit"), F.col("copies")
-    postings = materialize(
+    postings = (
         dated_postings(ledger)
         .where(amount != 0)
         .select(*ACCOUNT, F.abs(amount).alias("amount"), (amount > 0).alias("is_credit"), "trx_date", "trx_id")
@@ -43,13 +44,13 @@ def match_reversals(ledger: DataFrame) -> DataFrame:
     numbered = with_running_sums(candidates, [*_GROUP, "is_credit"], order, {"last_no": copies})
 
     first_no, last_no, piece = F.col("first_no"), F.col("last_no"), F.col("piece")
-    sides = (
+    pieces = (
         numbered.withColumns({"first_no": last_no - copies + 1, "last_no": F.least(last_no, "pair_count")})
         .where(first_no <= last_no)
         .withColumn("piece", F.explode(F.sequence(first_no, last_no, F.lit(_NUMBERS_PER_PIECE))))
-        .repartition(postings.sparkSession.sparkContext.defaultParallelism, *_GROUP, piece)
-        .withColumn("pair_no", F.explode(F.sequence(piece, F.least(piece + _NUMBERS_PER_PIECE - 1, last_no))))
     )
+    numbers = F.sequence(piece, F.least(piece + _NUMBERS_PER_PIECE - 1, last_no))
+    sides = spread(pieces, *_GROUP, piece).withColumn("pair_no", F.explode(numbers))
     return sides.groupBy(*_GROUP, "pair_no").agg(
         F.max(F.when(is_credit, F.col("trx_id"))).alias("credit_trx_id"),
         F.max(F.when(is_credit, F.col("trx_date"))).alias("credit_date"),

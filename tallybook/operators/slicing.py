@@ -1,4 +1,4 @@
-"""Cutting a table into the batches in which its rows arrived."""
+"""Dividing rows: into the batches in which they arrived, or among tasks."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,14 @@ def instalments(rows: DataFrame, order_by: str, count: int = 3) -> list[DataFram
         value = F.unix_date(F.to_date(value))
     low, high = (end or 0 for end in rows.agg(F.min(value), F.max(value)).first())
     return split_at(rows, value, [F.lit(low + (high - low) * place // count) for place in range(1, count)])
+
+
+def spread(work_items: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows that each stand for much work, such as reading a file, over the whole cluster.
+
+    Such rows are tiny, so left to itself Spark would pack them into one task. It would also skip this step if they
+    were already grouped by ``keys``, which is why they are dealt out by a hash of those.
+    """
+    spark = work_items.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return work_items.repartition(tasks, F.xxhash64(*keys))

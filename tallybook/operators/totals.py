@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import ACCOUNT
 from tallybook.functions.money import format_total, sum_or_zero
 from tallybook.functions.periods import MONTH, QUARTER, period_label, period_start
-from tallybook.operators.postings import dated_postings, with_amount
+from tallybook.operators.postings import dated_rows, with_amount
 
 
 def account_totals(postings: DataFrame, *by: Column | str) -> DataFrame:
@@ -37,7 +37,7 @@ def balance_totals(ledger: DataFrame) -> DataFrame:
 
 def distinct_periods(ledger: DataFrame) -> DataFrame:
     """The months and quarters that have postings, and how many. Gaps are not filled."""
-    months = dated_postings(ledger).groupBy("month_index").count()
+    months = dated_rows(ledger).groupBy("month_index").count()
     return (
         months.withColumn("freq", F.explode(F.lit([MONTH, QUARTER])))
         .groupBy("freq", period_label(F.col("month_index"), F.col("freq")).alias("period"))

@@ -20,7 +20,9 @@ def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.trailing_totals(ledger_table(spark, data_dir), months=12)
 
 
-def month_end_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def month_end_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Write a table of every account's balance at each month end of the year so far."""
     last = Period.before(as_of, MONTH)
     january = Period.containing(last.first_day.replace(month=1), MONTH)

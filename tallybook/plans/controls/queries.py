@@ -52,7 +52,9 @@ def missing_months(spark: SparkSession, data_dir: str, since: date = BOOKS_OPENE
     return quality.silent_months(ledger_table(spark, data_dir), *months)
 
 
-def unusual_month_totals(spark: SparkSession, data_dir: str, since: date = BOOKS_OPENED, as_of: date = AS_OF) -> DataFrame:
+def unusual_month_totals(
+    spark: SparkSession, data_dir: str, since: date = BOOKS_OPENED, as_of: date = AS_OF
+) -> DataFrame:
     """Monthly report lines that lie far from the account's usual monthly total."""
     months = Period.containing(since, MONTH), Period.before(as_of, MONTH)
     return quality.outlying_months(ledger_table(spark, data_dir), *months)

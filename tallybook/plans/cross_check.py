@@ -30,8 +30,13 @@ def sql_file(query: Callable) -> Path:
 
 
 def cross_check_sql(query: Callable) -> str:
-    """One self-contained statement over the tables: the SQL of ``query``, led by the shared views that it uses."""
-    statement = f"SELECT * FROM (\n{sql_file(query).read_text()})"
+    """The SQL of ``query`` as one self-contained statement over the tables."""
+    return with_shared_views(sql_file(query).read_text())
+
+
+def with_shared_views(sql: str) -> str:
+    """``sql``, led by the definitions of the shared views that it uses."""
+    statement = f"SELECT * FROM (\n{sql})"
     views: list[str] = []
     for name in reversed(_SHARED_VIEWS):
         if re.search(rf"(?:FROM|JOIN) {name}\b", " ".join([statement, *views])):
@@ -42,5 +47,6 @@ def cross_check_sql(query: Callable) -> str:
 def _view_sql(name: str) -> str:
     """All kinds of postings come from their ledger by the same rules, which are written once."""
     if name.endswith("postings"):
-        return (_SHARED_DIR / "postings.sql").read_text().replace("FROM ledger", f"FROM {name.replace('postings', 'ledger')}")
+        ledger = name.replace("postings", "ledger")
+        return (_SHARED_DIR / "postings.sql").read_text().replace("FROM ledger", f"FROM {ledger}")
     return (_SHARED_DIR / f"{name}.sql").read_text()

@@ -45,7 +45,9 @@ def audit_sample(spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed:
     return estimates.stratified_sample(ledger_table(spark, data_dir), Period.before(as_of, QUARTER), seed=seed)
 
 
-def forecast_month_totals(spark: SparkSession, data_dir: str, since: date = BOOKS_OPENED, as_of: date = AS_OF, horizon: int = 4) -> DataFrame:
+def forecast_month_totals(
+    spark: SparkSession, data_dir: str, since: date = BOOKS_OPENED, as_of: date = AS_OF, horizon: int = 4
+) -> DataFrame:
     """Forecast the ``horizon`` months through last month from those before them, beside what happened."""
     learned = Period.containing(since, MONTH), Period.before(as_of, MONTH).shifted(-horizon)
     return forecast_totals(ledger_table(spark, data_dir), *learned, horizon)

@@ -25,7 +25,7 @@ from tallybook.sources.ledger import CSV, read_ledger
 def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every CSV delivery in the landing folder, and whether its marker is there."""
     landing_dir = restore_landing(spark, data_dir, output_folder(spark, output_dir))
-    return landing.file_manifest(spark, landing_dir).select("file_path", "ready")
+    return landing.file_manifest(spark, landing_dir)
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,13 +38,14 @@ def ready_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the lines of all marked deliveries into one ledger table, and list the files left out in another."""
     output_dir = output_folder(spark, output_dir)
     deliveries = landing.ready_deliveries(spark, restore_landing(spark, data_dir, output_dir))
-    deliveries.log_ignored()
-    replace_table(deliveries.ignored, f"{output_dir}/ignored_files")
+    deliveries.name_ignored(f"{output_dir}/ignored_files")
     lines = with_amount(deliveries.ledger()).select("file_path", "trx_dt", *ACCOUNT, F.col("amount").alias("bal_amt"))
     return replace_table(lines, f"{output_dir}/ledger")
 
 
-def csv_folder_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def csv_folder_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The cumulative report through last month, straight from all CSV files in the folder, marked or not."""
     output_dir = output_folder(spark, output_dir)
     landing_dir = restore_landing(spark, data_dir, output_dir)
@@ -55,8 +56,7 @@ def landing_to_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The scheduled job as a whole: find the marked deliveries, read them, and write one report per quarter."""
     output_dir = output_folder(spark, output_dir)
     landing_dir = restore_landing(spark, data_dir, output_dir)
-    reports, _ = run_landing_report(spark, landing_dir, f"{output_dir}/reports", ReportOptions(ALL, QUARTER))
-    return reports.lines
+    return run_landing_report(spark, landing_dir, f"{output_dir}/reports", ReportOptions(ALL, QUARTER)).lines
 
 
 def landing_incremental_load(

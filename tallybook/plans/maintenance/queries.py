@@ -20,7 +20,9 @@ def ledger_validated_load(spark: SparkSession, data_dir: str, output_dir: str |
     return load_typed_ledger(ledger_table(spark, data_dir), f"{output_dir}/ledger", f"{output_dir}/quarantine")
 
 
-def ledger_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date = date(2017, 12, 31)) -> DataFrame:
+def ledger_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date = date(2017, 12, 31)
+) -> DataFrame:
     """Archive old postings and return the live table, in which brought-forward balances replace them."""
     output_dir = output_folder(spark, output_dir)
     return archive_postings(ledger_table(spark, data_dir), through, f"{output_dir}/archive", f"{output_dir}/live")

@@ -21,22 +21,30 @@ from tallybook.storage.files import open_filesystem, write_file
 from tallybook.storage.scratch import materialize
 
 
-def report_last_month(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def report_last_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The report of the last complete month."""
     return _run(spark, data_dir, output_dir, ReportOptions(LAST, MONTH, as_of=as_of))
 
 
-def report_last_quarter(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def report_last_quarter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The report of the last complete quarter."""
     return _run(spark, data_dir, output_dir, ReportOptions(LAST, QUARTER, as_of=as_of))
 
 
-def report_upto_month(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def report_upto_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Cumulative balances over all history through the last complete month."""
     return _run(spark, data_dir, output_dir, ReportOptions(UPTO, MONTH, as_of=as_of))
 
 
-def report_upto_quarter(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def report_upto_quarter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Cumulative balances over all history through the last complete quarter."""
     return _run(spark, data_dir, output_dir, ReportOptions(UPTO, QUARTER, as_of=as_of))
 
@@ -51,17 +59,23 @@ def report_all_quarters(spark: SparkSession, data_dir: str, output_dir: str | No
     return _run(spark, data_dir, output_dir, ReportOptions(ALL, QUARTER))
 
 
-def report_named_period(spark: SparkSession, data_dir: str, output_dir: str | None = None, range_expr: str = "2017Q1") -> DataFrame:
+def report_named_period(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, range_expr: str = "2017Q1"
+) -> DataFrame:
     """The report of one named month or quarter."""
     return _run(spark, data_dir, output_dir, ReportOptions(range_expr=range_expr))
 
 
-def report_range_each(spark: SparkSession, data_dir: str, output_dir: str | None = None, range_expr: str = "2017M10-2018M01") -> DataFrame:
+def report_range_each(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, range_expr: str = "2017M10-2018M01"
+) -> DataFrame:
     """A separate report for each period of a dash range."""
     return _run(spark, data_dir, output_dir, ReportOptions(range_expr=range_expr))
 
 
-def report_range_span(spark: SparkSession, data_dir: str, output_dir: str | None = None, range_expr: str = "2016Q3..2017Q2") -> DataFrame:
+def report_range_span(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, range_expr: str = "2016Q3..2017Q2"
+) -> DataFrame:
     """One combined report over a span of periods."""
     return _run(spark, data_dir, output_dir, ReportOptions(range_expr=range_expr))
 
@@ -90,7 +104,9 @@ def csv_report_sink(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_report_lines(spark, folder).drop("report")
 
 
-def csv_fanout_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def csv_fanout_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Every quarter's report, written to its own folder and read back under that folder's name."""
     output_dir = output_folder(spark, output_dir)
     _run(spark, data_dir, output_dir, ReportOptions(ALL, QUARTER, run_time=run_time))

@@ -7,7 +7,7 @@ from tallybook.functions.names import DEFAULT_PREFIX, RANGE, report_name
 from tallybook.functions.periods import MONTH, QUARTER, period_label, previous_period
 from tallybook.jobs.run_table import execute_runs
 from tallybook.operators import ranges
-from tallybook.operators.postings import dated_postings
+from tallybook.operators.postings import dated_rows
 from tallybook.operators.runs import check_runs, planned_reports
 from tallybook.operators.statements import statements
 from tallybook.plans.workspace import ledger_table, output_folder, read_table
@@ -75,8 +75,9 @@ def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the run table: the name of every report folder that it would write, and where."""
-    months = dated_postings(ledger_table(spark, data_dir)).select("month_index").distinct()
-    return planned_reports(check_runs(_runs(spark, data_dir)), months).select("run_id", "output_dir", "period", "report")
+    months = dated_rows(ledger_table(spark, data_dir)).select("month_index").distinct()
+    reports = planned_reports(check_runs(_runs(spark, data_dir)), months)
+    return reports.select("run_id", "output_dir", "period", "report")
 
 
 def report_runs_by_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

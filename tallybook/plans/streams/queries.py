@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
 from tallybook.operators.slicing import instalments
 from tallybook.plans.workspace import ledger_table, output_folder, read_table
-from tallybook.sources.file_tree import unpack_files
+from tallybook.sources.file_tree import list_files, unpack_files
 from tallybook.streaming.alerts import NegativeBalanceAlerts
 from tallybook.streaming.corrections import CorrectedTotals
 from tallybook.streaming.landing import LandingTotals
@@ -54,12 +53,12 @@ def stream_landing_totals(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_folder(spark, output_dir)
     job = LandingTotals(spark, output_dir, f"{output_dir}/landing")
 
-    def announcements() -> Iterator[DataFrame]:
+    def listings() -> Iterator[DataFrame]:
         for landed in instalments(read_table(spark, data_dir, "landing_files"), "modified_at"):
             unpack_files(landed, job.landing_dir)
-            yield landed.select("file_path", F.octet_length("file_text").cast("long").alias("size"))
+            yield list_files(spark, job.landing_dir)
 
-    return replay(job, announcements())
+    return replay(job, listings())
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:

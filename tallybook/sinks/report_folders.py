@@ -15,17 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
+from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.functions.ordering import report_order
-from tallybook.storage.files import exists, open_filesystem, path_under, qualify, spread, write_file
+from tallybook.operators.slicing import spread
+from tallybook.storage.files import exists, open_filesystem, path_under, qualify, write_file
 from tallybook.storage.scratch import materialize
 
 REPORT_FILE = "part-00000.csv"
 FINISHED_MARKER = "_SUCCESS"
 REPORT_HEADER = b"TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL\n"
 
-# Keys must survive the file unchanged: padding is kept, and a quote is escaped by doubling it.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 _COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 
@@ -39,7 +38,7 @@ def write_reports(lines: DataFrame, folders: DataFrame, output_dir: str, key: st
     that are already finished are left as they are.
     """
     output_dir = qualify(lines.sparkSession, output_dir)
-    folders = spread(folders.select(F.col(key).alias("key"), "folder"), "folder").distinct()
+    folders = spread(folders.select(F.col(key).alias("key"), "folder").distinct(), "folder")
     lines = lines.select(F.col(key).alias("key"), *ACCOUNT, "total")
     if resume:
         folders = materialize(folders.mapInArrow(partial(_unfinished, output_dir), folders.schema))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.storage.files import open_filesystem, path_under, qualify, spread, write_file
+from tallybook.operators.slicing import spread
+from tallybook.storage.files import open_filesystem, path_under, qualify, write_file
 
 # A file is read in blocks of this size, so a large one is shared among many tasks.
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -27,13 +28,13 @@ _LEVELS_DEALT_OUT = 2
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path``, relative to ``root``, and ``size`` in bytes of every file at any depth."""
+    """The ``file_path``, relative to ``root``, of every file at any depth."""
     root = qualify(spark, root)
     filesystem, path = open_filesystem(root)
     if filesystem.get_file_info(path).type != FileType.Directory:
         raise FileNotFoundError(f"no folder {root}")
-    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "id AS size", "true AS is_folder")
-    schema = "file_path string, size bigint, is_folder boolean"
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
+    schema = "file_path string, is_folder boolean"
     for _ in range(_LEVELS_DEALT_OUT):
         entries = spread(entries.mapInArrow(partial(_open_folders, root, False), schema), "file_path")
     return entries.mapInArrow(partial(_open_folders, root, True), schema).drop("is_folder")
@@ -57,14 +58,14 @@ def split_pattern(pattern: str) -> tuple[str, str]:
     return root, to_regex(pattern[len(root) + 1 :])
 
 
-def with_first_line(files: DataFrame, root: str) -> DataFrame:
-    """Add each file's first line that is not blank as ``header``, and the offset after it as ``body_start``.
+def read_first_lines(files: DataFrame, root: str) -> DataFrame:
+    """Open those of ``files`` that are ``ready``, and note what they hold at this moment.
 
-    Files whose ``size`` is zero or null are not opened.
+    ``header`` is the first line that is not blank, ``body_start`` the offset after it, and ``size`` the length.
     """
-    schema = StructType(list(files.schema)).add("header", "string").add("body_start", "long")
+    schema = "file_path string, ready boolean, header string, body_start bigint, size bigint"
     read = partial(_read_first_lines, qualify(files.sparkSession, root))
-    return spread(files, "file_path").mapInArrow(read, schema)
+    return spread(files.select("file_path", "ready"), "file_path").mapInArrow(read, schema)
 
 
 def with_body(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -95,7 +96,7 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
         for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
             found = filesystem.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
             entries = [
-                {"file_path": entry.path[len(base) + 1 :], "size": entry.size, "is_folder": not entry.is_file}
+                {"file_path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file}
                 for entry in found
                 if entry.is_file or (entry.type == FileType.Directory and not recursive)
             ]
@@ -105,16 +106,16 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
 def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = open_filesystem(root)
     for batch in batches:
-        headers, offsets = [], []
-        for file_path, size in zip(batch["file_path"].to_pylist(), batch["size"].to_pylist()):
-            with _open(filesystem, base, file_path) if size else io.BytesIO() as file:
+        found = batch.to_pylist()
+        for entry in (entry for entry in found if entry["ready"]):
+            with _open(filesystem, base, entry["file_path"]) as file:
                 line = file.readline().removeprefix(codecs.BOM_UTF8)
                 while line.isspace():
                     line = file.readline()
-                headers.append(line.rstrip(b"\r\n").decode(errors="replace") or None)
-                offsets.append(file.tell())
-        batch = batch.append_column("header", pa.array(headers, pa.string()))
-        yield batch.append_column("body_start", pa.array(offsets, pa.int64()))
+                header = line.rstrip(b"\r\n").decode(errors="replace") or None
+                entry.update(header=header, body_start=file.tell(), size=file.raw.size())
+        added = {"header": pa.string(), "body_start": pa.int64(), "size": pa.int64()}
+        yield pa.RecordBatch.from_pylist(found, pa.schema([*batch.schema, *added.items()]))
 
 
 def _read_blocks(root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,7 @@ def _read_blocks(root: str, block_bytes: int, batches: Iterator[pa.RecordBatch])
     for batch in batches:
         for place, block in enumerate(batch.select(["file_path", "body_start", "size"]).to_pylist()):
             start, body = block["body_start"], b""
-            end = min(start + block_bytes, block["size"] or 0)
+            end = min(start + block_bytes, block["size"])
             if start < end:
                 with _open(filesystem, base, block["file_path"]) as file:
                     file.seek(start - 1)

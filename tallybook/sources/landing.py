@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
+from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.operators.deliveries import DELIVERY_SUFFIX, USABLE, is_delivery, ledger_lines, manifest, with_layout
-from tallybook.sources.file_tree import BLOCK_BYTES, list_files, split_pattern, with_body, with_first_line
+from tallybook.sources.file_tree import BLOCK_BYTES, list_files, read_first_lines, split_pattern, with_body
 from tallybook.storage.files import open_filesystem, qualify
 from tallybook.storage.scratch import materialize
 
@@ -33,11 +34,10 @@ class Deliveries:
 
     @classmethod
     def inspect(cls, files: DataFrame, root: str) -> "Deliveries":
-        """Read the headers of ``files``, a frame of ``file_path``, ``size`` and ``ready``. Others are not opened."""
-        ready = F.col("ready")
-        headers = with_first_line(files.select("file_path", F.when(ready, F.col("size")).alias("size"), ready), root)
-        laid_out = with_layout(headers, DELIVERY_COLUMNS)
-        return cls(root, materialize(laid_out.withColumn("status", F.when(ready, F.col("status")).otherwise(NOT_READY))))
+        """Read the headers of ``files``, a frame of ``file_path`` and ``ready``. Only ready ones are opened."""
+        laid_out = with_layout(read_first_lines(files, root), DELIVERY_COLUMNS)
+        status = F.when(F.col("ready"), F.col("status")).otherwise(NOT_READY)
+        return cls(root, materialize(laid_out.withColumn("status", status)))
 
     @property
     def usable(self) -> DataFrame:
@@ -53,16 +53,19 @@ class Deliveries:
         files = self.usable.select("file_path", "size", "body_start", "positions")
         return ledger_lines(with_body(files, self.root, block_bytes), DELIVERY_COLUMNS)
 
-    def log_ignored(self) -> None:
-        """Warn of ignored files by name. A long list is cut short in the log; ``ignored`` holds all of it."""
+    def name_ignored(self, list_dir: str | None = None) -> None:
+        """If files were left out, warn of the first few by name, and list all of them as CSV in ``list_dir``."""
         first = self.ignored.orderBy("file_path").limit(_NAMES_IN_LOG + 1).collect()
-        if first:
-            names = ", ".join(f"{file.file_path} ({file.reason})" for file in first[:_NAMES_IN_LOG])
-            log.warning("ignored under %s: %s%s", self.root, names, " and more" * (len(first) > _NAMES_IN_LOG))
+        if not first:
+            return
+        names = ", ".join(f"{file.file_path} ({file.reason})" for file in first[:_NAMES_IN_LOG])
+        log.warning("ignored under %s: %s%s", self.root, names, " and more" * (len(first) > _NAMES_IN_LOG))
+        if list_dir:
+            self.ignored.hint("rebalance").write.options(**CSV_DIALECT).csv(list_dir, "overwrite", header=True)
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every delivery at any depth under ``landing_dir``: ``file_path``, ``ready`` and ``size``."""
+    """Every delivery at any depth under ``landing_dir``: its ``file_path``, and whether it is ``ready``."""
     return manifest(list_files(spark, landing_dir))
 
 
@@ -78,7 +81,7 @@ def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
     found = filesystem.get_file_info(local_path)
     if found.type == FileType.File:
         root, _, name = path.rpartition("/")
-        files = spark.range(1).select(F.lit(name).alias("file_path"), F.lit(found.size).cast("long").alias("size"))
+        files = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
     elif found.type == FileType.Directory:
         root, files = path, list_files(spark, path).where(is_delivery())
     elif re.search(r"[*?[{]", path):

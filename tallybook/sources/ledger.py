@@ -27,7 +27,7 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
     input_format = input_format or detect_format(spark, source)
     if input_format == CSV:
         deliveries = csv_deliveries(spark, source)
-        deliveries.log_ignored()
+        deliveries.name_ignored()
         return deliveries.ledger()
     if input_format == UNIFORM_CSV:
         return read_uniform_csv(spark, source)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import BALANCE_TYPE, CENTS_TYPE, COUNTRY, DISTRIBUTOR
+from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.functions.names import parse_report_name
-from tallybook.sinks.report_folders import CSV_DIALECT, FINISHED_MARKER, REPORT_FILE
+from tallybook.sinks.report_folders import FINISHED_MARKER, REPORT_FILE
 from tallybook.sources.file_tree import list_files
+from tallybook.storage.scratch import materialize
 
 
 def published_reports(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -16,7 +18,7 @@ def published_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """
     report = F.regexp_extract("file_path", rf"^([^/]+)/{FINISHED_MARKER}\z", 1)
     folders = list_files(spark, output_dir).select(report.alias("report"), parse_report_name(report).alias("name"))
-    return folders.where(F.col("name.run_at").isNotNull()).select("report", "name.*")
+    return materialize(folders.where(F.col("name.run_at").isNotNull()).select("report", "name.*"))
 
 
 def read_report_lines(spark: SparkSession, output_dir: str, id_type: str = "bigint") -> DataFrame:

@@ -2,9 +2,10 @@
 
 import os
 import re
+from functools import lru_cache
 
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|$)", re.DOTALL)
 
@@ -16,7 +17,7 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """``path`` with its file system named, so that Spark and every task mean the same place by it."""
     path = os.fspath(path)
     if not _URI.match(path):
-        default = spark.sql("SET fs.defaultFS").collect()[0].value
+        default = _default_filesystem(spark)
         if default.startswith("file:"):
             path = f"file:{os.path.abspath(path)}"
         elif path.startswith("/"):
@@ -52,11 +53,6 @@ def path_under(root: str, relative: str) -> str:
     return "/".join([root, *names]).replace("\0", "%00")
 
 
-def spread(work_items: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows that each stand for much file work over the whole cluster.
-
-    Such rows are tiny, so left to itself Spark would pack them into one task.
-    """
-    spark = work_items.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return work_items.repartition(tasks, *keys)
+@lru_cache(maxsize=4)
+def _default_filesystem(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").collect()[0].value

@@ -17,9 +17,9 @@ from tallybook.streaming.job import StreamJob, drain
 class LandingTotals(StreamJob):
     """Totals per month and country of the deliveries under ``landing_dir``.
 
-    The stream announces files as they land, by ``file_path`` and ``size``, as a storage service's notifications
-    do. A delivery is read once both it and its marker have been announced, in either order and however far apart.
-    Only names wait in the stream's state, never file contents.
+    The stream announces files by ``file_path``. It may carry a storage service's notifications, or one listing of
+    the folder after another, since a repeated announcement is ignored. A delivery is read once both it and its
+    marker have been announced, in either order and however far apart. Only names wait in the stream's state.
     """
 
     output_mode = "update"
@@ -31,14 +31,14 @@ class LandingTotals(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # With repeated announcements gone, a delivery's group changes twice at most and turns ready just once.
-        return manifest(stream.select("file_path", "size").dropDuplicates(["file_path"]))
+        return manifest(stream.select("file_path").distinct())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.needs(batch_id):
             drain(batch)
             return
         deliveries = Deliveries.inspect(batch.where("ready"), self.landing_dir)
-        deliveries.log_ignored()
+        deliveries.name_ignored(f"{self.state_dir}/ignored_files/batch-{batch_id}")
         changes = (
             dated_postings(deliveries.ledger())
             .groupBy(*self.table.keys)
