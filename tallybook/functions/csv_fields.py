@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallybook.functions.text import strip
+
 # Values must survive a file unchanged: padding is kept, and a quote is escaped by doubling it.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -16,6 +18,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def line_fields(line: Column) -> Column:
+    """The fields of a line of a file, which may still end in a carriage return; null if the line is blank."""
+    return F.when(strip(line) != "", split_fields(F.rtrim(line, F.lit("\r"))))
+
+
 def field_text(field: Column) -> Column:
     """The text of one field without its enclosing quotes, untrimmed; null if it is empty."""
     unquoted = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))

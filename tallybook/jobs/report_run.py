@@ -4,13 +4,13 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import local_time
 from tallybook.functions.names import ALL, DEFAULT_PREFIX, LAST, RANGE, report_name
 from tallybook.functions.periods import Period
-from tallybook.operators.ranges import distinct_windows, valid_items
 from tallybook.operators.reports import all_reports, last_report, parse_range, range_reports, upto_report
 from tallybook.operators.runs import FREQUENCIES, MODES
 from tallybook.sinks.report_folders import write_reports
@@ -82,11 +82,10 @@ def run_report(
     input_format = input_format or detect_format(spark, input_path)
     if input_format == CSV:
         deliveries = csv_deliveries(spark, input_path)
+        reports = compute_reports(deliveries.ledger(), options)
         deliveries.name_ignored(_ignored_list(output_dir, options))
-        ledger = deliveries.ledger()
     else:
-        ledger = read_ledger(spark, input_path, input_format)
-    reports = compute_reports(ledger, options)
+        reports = compute_reports(read_ledger(spark, input_path, input_format), options)
     reports.write(output_dir, resume)
     return reports
 
@@ -109,24 +108,28 @@ def run_landing_report(
 
 def compute_reports(ledger: DataFrame, options: ReportOptions) -> ReportSet:
     """Compute the reports of one run. They are stored, so the ledger is scanned once whatever is done with them."""
-    ledger = as_ledger(ledger)
-    one_row = ledger.sparkSession.range(1, numPartitions=1)
+    spark, ledger = ledger.sparkSession, as_ledger(ledger)
     if options.range_expr is not None:
-        lines = materialize(range_reports(ledger, parse_range(ledger.sparkSession, options.range_expr)))
-        periods = distinct_windows(valid_items(one_row.select(F.lit(options.range_expr).alias("range_expr"))))
+        items = parse_range(spark, options.range_expr)
+        lines = materialize(range_reports(ledger, items))
+        periods = _periods(spark, {label for item in items for label in item.window_labels()})
     elif options.mode == ALL:
         lines = materialize(all_reports(ledger, options.freq))
         periods = lines.select("period").distinct()
     else:
         report = last_report if options.mode == LAST else upto_report
         lines = materialize(report(ledger, options.freq, options.as_of))
-        periods = one_row.select(F.lit(Period.before(options.as_of, options.freq).label).alias("period"))
+        periods = _periods(spark, {Period.before(options.as_of, options.freq).label})
 
     mode = options.mode if options.range_expr is None else RANGE
     name = report_name(F.lit(options.prefix), F.lit(mode), F.col("period"), local_time(options.run_time))
     return ReportSet(lines, periods.select("period", name.alias("folder")))
 
 
+def _periods(spark: SparkSession, labels: set[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"period": sorted(labels)}))
+
+
 def _require_paths(input_path: str | None, output_dir: str | None) -> None:
     if not input_path or not output_dir:
         raise ValueError("both an input and an output are required")

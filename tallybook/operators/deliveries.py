@@ -6,21 +6,18 @@ exists, whatever that holds. Every delivery names its own columns in its first l
 These operators take frames of files, which may come from a folder tree or from a table that stores one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
-from tallybook.functions.csv_fields import field_text, header_names, split_fields
-from tallybook.functions.text import EXPONENT, NUMBER, strip
+from tallybook.functions.csv_fields import field_text, header_names, line_fields
 
 DELIVERY_SUFFIX = ".csv"
 MARKER_SUFFIX = ".done"
 USABLE = "ok"
 
-# The types that a column's values are tried against, narrowest first.
-_TYPES = ("none", "int", "bigint", "double", "string")
+# The ledger columns, and those that are kept if a file has them.
+DELIVERY_COLUMNS = ("trx_id", *LEDGER_COLUMNS, "memo")
 
 
 def is_delivery() -> Column:
@@ -28,14 +25,20 @@ def is_delivery() -> Column:
 
 
 def manifest(files: DataFrame) -> DataFrame:
-    """The deliveries among ``files``, with their columns and whether they are ``ready``. Also takes a stream.
+    """The deliveries among ``files``, and whether they are ``ready``. Also takes a stream.
 
-    A delivery and its marker meet in one group, so the files are listed and shuffled only once.
+    Other columns are kept, and those of the marker get the prefix ``marker_``. A delivery and its marker meet in
+    one group, so the files are listed and shuffled only once.
     """
     path = F.col("file_path")
     is_marker = path.endswith(DELIVERY_SUFFIX + MARKER_SUFFIX)
     delivery_path = F.when(is_marker, F.left(path, F.length(path) - len(MARKER_SUFFIX))).otherwise(path)
-    details = [F.max(F.when(~is_marker, F.col(name))).alias(name) for name in files.columns if name != "file_path"]
+    details = [
+        F.max(F.when(source, F.col(name))).alias(prefix + name)
+        for prefix, source in (("", ~is_marker), ("marker_", is_marker))
+        for name in files.columns
+        if name != "file_path"
+    ]
     return (
         files.where(is_delivery() | is_marker)
         .groupBy(delivery_path.alias("file_path"))
@@ -56,12 +59,12 @@ def stored_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def with_layout(deliveries: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+def with_layout(deliveries: DataFrame) -> DataFrame:
     """Replace ``header`` by what it says about the file.
 
-    ``positions`` gives the field number of each of ``columns``, from 0, or -1 if it is left out; of a name given
-    twice, the first counts. ``field_count`` is the header's length. ``status`` is ``empty``, ``missing_column``
-    if one of the ledger columns is left out, or ``ok``.
+    The struct ``positions`` gives the field number of each of ``DELIVERY_COLUMNS``, from 0, or -1 if it is left
+    out; of a name given twice, the first counts. ``field_count`` is the header's length. ``status`` is ``empty``,
+    ``missing_column`` if one of the ledger columns is left out, or ``ok``.
     """
     names = F.col("_names")
     status = (
@@ -69,7 +72,7 @@ def with_layout(deliveries: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS)
         .when(F.size(F.array_except(F.lit(list(LEDGER_COLUMNS)), names)) > 0, "missing_column")
         .otherwise(USABLE)
     )
-    positions = F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))
+    positions = F.struct(*((F.array_position(names, name).cast("int") - 1).alias(name) for name in DELIVERY_COLUMNS))
     return (
         deliveries.withColumn("_names", header_names(F.col("header")))
         .withColumns({"status": status, "positions": positions, "field_count": F.size(names)})
@@ -77,96 +80,19 @@ def with_layout(deliveries: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS)
     )
 
 
-def data_lines(deliveries: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per line that is not blank, with its ``fields``.
+def with_fields(deliveries: DataFrame) -> DataFrame:
+    """Replace ``body`` by one row per line, with its ``fields``. They are null for a blank line.
 
-    Every such line is data, even a repeated header or a trailer. Those carry no date, so they enter no report.
+    Every other line is data, even a repeated header or a trailer. Those carry no date, so they enter no report.
     """
-    line = F.col("_line")
-    return (
-        deliveries.withColumn("_line", F.explode(F.split("body", "\n")))
-        .where(strip(line) != "")
-        .withColumn("fields", split_fields(F.rtrim(line, F.lit("\r"))))
-        .drop("body", "_line")
-    )
+    lines = deliveries.withColumn("_line", F.explode(F.split("body", "\n")))
+    return lines.withColumn("fields", line_fields(F.col("_line"))).drop("body", "_line")
 
 
-def ledger_lines(deliveries: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+def ledger_lines(deliveries: DataFrame) -> DataFrame:
     """The lines of laid-out deliveries as a ledger of text columns, with each line's ``file_path``."""
-    lines = data_lines(deliveries.select("file_path", "positions", "body"))
-    fields = (F.get("fields", F.col("positions")[place]).alias(name) for place, name in enumerate(columns))
-    picked = lines.select("file_path", F.inline(F.array(F.struct(*fields))))
-    return picked.select("file_path", *(field_text(F.col(name)).alias(name) for name in columns))
-
-
-def scan_audit(deliveries: DataFrame) -> DataFrame:
-    """Per laid-out delivery: its ``status`` and, if usable, its lines and how many do not fit its header."""
-    usable = F.col("status") == USABLE
-    lines = deliveries.withColumn("_line", F.explode_outer(F.when(usable, F.split("body", "\n"))))
-    line = F.col("_line")
-    surplus = F.when(strip(line) != "", F.size(split_fields(line)) - F.col("field_count"))
-    counts = {
-        "data_lines": F.count("_surplus"),
-        "short_lines": F.count_if(F.col("_surplus") < 0),
-        "long_lines": F.count_if(F.col("_surplus") > 0),
-    }
-    return (
-        lines.withColumn("_surplus", surplus)
-        .groupBy("file_path", "status")
-        .agg(*(F.when(usable, count).alias(name) for name, count in counts.items()))
-    )
-
-
-def infer_types(deliveries: DataFrame) -> DataFrame:
-    """The narrowest type that fits all values, per laid-out delivery and ledger column that its header names.
-
-    It shows which files would turn ids or amounts into text in a reader that infers types.
-    """
-    named = deliveries.where(F.array_max("positions") >= 0).select("file_path", "positions", "body")
-    # A file without lines still has its columns, so blank lines are kept here: they add no value to any column.
-    line = F.col("_line")
-    fields = F.when(strip(line) != "", split_fields(F.rtrim(line, F.lit("\r"))))
-    values = (
-        named.withColumn("_line", F.explode(F.split("body", "\n")))
-        .withColumn("fields", fields)
-        .select("file_path", "fields", F.posexplode("positions").alias("column_no", "position"))
-        .where(F.col("position") >= 0)
-        .select("file_path", "column_no", field_text(F.get("fields", F.col("position"))).alias("value"))
-    )
-    value = F.col("value")
-    whole = F.when(value.rlike(r"^[+-]?0*\d{1,19}\z"), value.try_cast("decimal(19,0)"))
-    width = (
-        F.when(value.isNull(), _TYPES.index("none"))
-        .when(whole.between(-(2**31), 2**31 - 1), _TYPES.index("int"))
-        .when(whole.between(-(2**63), 2**63 - 1), _TYPES.index("bigint"))
-        .when(value.rlike(rf"^{NUMBER}(?:{EXPONENT})?\z"), _TYPES.index("double"))
-        .otherwise(_TYPES.index("string"))
-    )
-    return (
-        values.groupBy("file_path", "column_no")
-        .agg(F.count(value).alias("value_count"), F.max(width).alias("width"))
-        .select(
-            "file_path",
-            F.upper(F.get(F.lit(list(LEDGER_COLUMNS)), "column_no")).alias("column_name"),
-            "value_count",
-            F.get(F.lit(list(_TYPES)), "width").alias("inferred_type"),
-        )
-    )
-
-
-def repeated_files(files: DataFrame) -> DataFrame:
-    """Ready deliveries whose whole text came before under another name, with that ``original_path``.
-
-    Texts are compared by their SHA-256 digests, so no file content is shuffled.
-    """
-    text = F.col("file_text")
-    digests = files.select("file_path", "modified_at", F.when(text != "", F.sha2(text, 256)).alias("digest"))
-    ready = manifest(digests).where(F.col("ready") & F.col("digest").isNotNull())
-    earliest = F.min(F.struct("modified_at", "file_path"))
-    originals = (
-        ready.groupBy("digest")
-        .agg(earliest["file_path"].alias("original_path"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    repeats = ready.join(originals, "digest").where(F.col("file_path") != F.col("original_path"))
-    return repeats.select("file_path", "original_path", "copies")
+    lines = with_fields(deliveries.select("file_path", "positions", "body"))
+    fields = (F.get("fields", f"positions.{name}").alias(name) for name in DELIVERY_COLUMNS)
+    # Passing the fields through a generator has each line split once, whatever later filters make of them.
+    picked = lines.select("file_path", F.inline(F.when(F.isnotnull("fields"), F.array(F.struct(*fields)))))
+    return picked.select("file_path", *(field_text(F.col(name)).alias(name) for name in DELIVERY_COLUMNS))

@@ -6,11 +6,21 @@ report covers: the months from ``lo_month`` to ``hi_month``, both included.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.periods import MONTH, QUARTER, months_in, period_label, period_start, window_label
+from tallybook.functions.periods import (
+    MONTH,
+    MONTHS_IN,
+    QUARTER,
+    Period,
+    months_in,
+    period_label,
+    period_start,
+    window_label,
+)
 from tallybook.functions.text import strip
 
 SINGLE = "single"
@@ -23,6 +33,27 @@ _ITEM = r"^(\d{4})([MQ])(\d\d?)(?:(-|\.\.)(\d{4})\2(\d\d?))?\z"
 _PARTS = ("_year", "_unit", "_number", "_separator", "_end_year", "_end_number")
 
 
+class RangeItem(NamedTuple):
+    """One valid item, as a parameter of a job."""
+
+    form: str
+    freq: str
+    lo_month: int
+    hi_month: int
+
+    @property
+    def label(self) -> str:
+        """The label of the item's whole extent."""
+        first, last = Period(self.freq, self.lo_month), Period(self.freq, self.hi_month + 1).shifted(-1)
+        return first.label if first == last else f"{first.label}..{last.label}"
+
+    def window_labels(self) -> list[str]:
+        if self.form != EACH:
+            return [self.label]
+        starts = range(self.lo_month, self.hi_month + 1, MONTHS_IN[self.freq])
+        return [Period(self.freq, start).label for start in starts]
+
+
 def request_items(requests: DataFrame) -> DataFrame:
     """Split ``range_expr`` into one row per item, empty and repeated ones included, and parse them.
 

@@ -7,7 +7,7 @@ it holds, it takes one scan of the ledger and one shuffle.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
@@ -15,7 +15,7 @@ from tallybook.functions.money import format_total
 from tallybook.functions.ordering import report_order
 from tallybook.functions.periods import Period, period_label
 from tallybook.operators.postings import dated_postings
-from tallybook.operators.ranges import EACH, label_of_window, valid_items
+from tallybook.operators.ranges import EACH, RangeItem, valid_items
 from tallybook.operators.running import with_running_sums
 from tallybook.operators.totals import account_totals, period_totals
 
@@ -39,23 +39,21 @@ def all_reports(ledger: DataFrame, freq: str) -> DataFrame:
     return _lines(period_totals(dated_postings(ledger), freq), period_label(F.col("month_index"), freq))
 
 
-def parse_range(spark: SparkSession, range_expr: str) -> list[Row]:
-    """The valid items of one range expression, each with the ``period`` label of its whole extent."""
+def parse_range(spark: SparkSession, range_expr: str) -> list[RangeItem]:
+    """The distinct valid items of one range expression. Raises ``ValueError`` if it has none."""
     request = spark.range(1, numPartitions=1).select(F.lit(range_expr).alias("range_expr"))
-    items = valid_items(request).select("form", "freq", "lo_month", "hi_month", label_of_window()).collect()
+    items = [RangeItem(*item) for item in valid_items(request).select(*RangeItem._fields).collect()]
     if not items:
         raise ValueError(f"range {range_expr!r} has no valid item; write items like 2017Q1, 2017M01-2018M03")
     return list(dict.fromkeys(items))
 
 
-def range_reports(ledger: DataFrame, items: Sequence[Row]) -> DataFrame:
-    """One report per window of the ``items`` from :func:`parse_range`. A posting counts in every window over it."""
+def range_reports(ledger: DataFrame, items: Sequence[RangeItem]) -> DataFrame:
+    """One report per window of ``items``. A posting counts once in every window that covers it."""
     month = F.col("month_index")
+    own_period = {freq: period_label(month, freq) for freq in {item.freq for item in items if item.form == EACH}}
     labels = [
-        F.when(
-            month.between(item.lo_month, item.hi_month),
-            period_label(month, item.freq) if item.form == EACH else F.lit(item.period),
-        )
+        F.when(month.between(item.lo_month, item.hi_month), own_period[item.freq] if item.form == EACH else item.label)
         for item in items
     ]
     postings = (

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallybook.session import task_count
+
 
 def split_at(rows: DataFrame, value: Column, cuts: Sequence[Column]) -> list[DataFrame]:
     """The rows with ``value`` below the first cut, between each two cuts, and from the last one on."""
@@ -29,6 +31,4 @@ def spread(work_items: DataFrame, *keys: Column | str) -> DataFrame:
     Such rows are tiny, so left to itself Spark would pack them into one task. It would also skip this step if they
     were already grouped by ``keys``, which is why they are dealt out by a hash of those.
     """
-    spark = work_items.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return work_items.repartition(tasks, F.xxhash64(*keys))
+    return work_items.repartition(task_count(work_items.sparkSession), F.xxhash64(*keys))

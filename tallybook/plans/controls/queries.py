@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.periods import MONTH, QUARTER, Period
-from tallybook.operators import quality, reconciliation
+from tallybook.operators import quality, reconciliation, repairs
 from tallybook.operators.reversals import match_reversals
 from tallybook.plans.workspace import AS_OF, BOOKS_OPENED, ledger_table, read_table
 
@@ -58,3 +58,13 @@ def unusual_month_totals(
     """Monthly report lines that lie far from the account's usual monthly total."""
     months = Period.containing(since, MONTH), Period.before(as_of, MONTH)
     return quality.outlying_months(ledger_table(spark, data_dir), *months)
+
+
+def repair_unreadable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a value for each amount that reports leave out because of its separators or the way it is signed."""
+    return repairs.propose_amounts(ledger_table(spark, data_dir))
+
+
+def misspelt_country_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that are split off by a lower-case or padded country, and what merging them would give."""
+    return repairs.misspelt_countries(ledger_table(spark, data_dir))

@@ -39,7 +39,7 @@ def with_shared_views(sql: str) -> str:
     statement = f"SELECT * FROM (\n{sql})"
     views: list[str] = []
     for name in reversed(_SHARED_VIEWS):
-        if re.search(rf"(?:FROM|JOIN) {name}\b", " ".join([statement, *views])):
+        if re.search(rf"(?i:FROM|JOIN) {name}\b", " ".join([statement, *views])):
             views.insert(0, f"{name} AS (\n{_view_sql(name)})")
     return f"WITH {', '.join(views)}\n{statement}" if views else statement
 

@@ -12,7 +12,8 @@ from tallybook.functions.names import ALL, UPTO
 from tallybook.functions.periods import MONTH, QUARTER
 from tallybook.jobs.loads import IncrementalLoader
 from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_report
-from tallybook.operators.deliveries import infer_types, repeated_files, scan_audit, stored_deliveries, with_layout
+from tallybook.operators import delivery_checks
+from tallybook.operators.deliveries import stored_deliveries, with_layout
 from tallybook.operators.postings import with_amount
 from tallybook.operators.slicing import split_at
 from tallybook.plans.workspace import AS_OF, output_folder, read_table, restore_landing
@@ -76,17 +77,31 @@ def landing_incremental_load(
 
 def csv_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, whether its header is usable and how many of its lines are misshapen."""
-    return scan_audit(with_layout(stored_deliveries(_files(spark, data_dir))))
+    return delivery_checks.scan_audit(_deliveries(spark, data_dir))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each ledger column of each delivery would be inferred to have."""
-    return infer_types(with_layout(stored_deliveries(_files(spark, data_dir))))
+    return delivery_checks.infer_types(_deliveries(spark, data_dir))
 
 
 def landing_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marked deliveries whose content came before under another name, and would double a report."""
-    return repeated_files(_files(spark, data_dir))
+    return delivery_checks.repeated_files(_files(spark, data_dir))
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each usable delivery arrived whole, going by its trailer and by how its last line ends."""
+    return delivery_checks.completeness(_deliveries(spark, data_dir))
+
+
+def overdue_markers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Deliveries that waited over a day for their marker, or still do, with the money that was held back."""
+    return delivery_checks.held_back(_files(spark, data_dir), as_of)
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_layout(stored_deliveries(_files(spark, data_dir)))
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,21 @@
 """Result tables."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from tallybook.storage.files import exists, is_within, open_filesystem, qualify
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole content of the Parquet table at ``path``, and return the table as written."""
+    """Make ``rows`` the whole content of the Parquet table at ``path``, and return the table as written.
+
+    Raises ``ValueError`` if ``rows`` are read from there, since Spark would empty the table before reading it.
+    """
+    path = qualify(rows.sparkSession, path)
+    if exists(*open_filesystem(path)) and any(is_within(unquote(file), path) for file in rows.inputFiles()):
+        raise ValueError(f"{path} is an input of this job, and so cannot be its output")
     if partition_by:
         # Gathers each partition's rows into few files, while Spark still splits a partition that is too large.
         rows = rows.hint("rebalance", *partition_by)

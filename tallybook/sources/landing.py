@@ -19,9 +19,6 @@ log = logging.getLogger(__name__)
 
 NOT_READY = "no_marker"
 
-# The ledger columns, and those that are kept if a file has them.
-DELIVERY_COLUMNS = ("trx_id", *LEDGER_COLUMNS, "memo")
-
 _NAMES_IN_LOG = 20
 
 
@@ -35,7 +32,7 @@ class Deliveries:
     @classmethod
     def inspect(cls, files: DataFrame, root: str) -> "Deliveries":
         """Read the headers of ``files``, a frame of ``file_path`` and ``ready``. Only ready ones are opened."""
-        laid_out = with_layout(read_first_lines(files, root), DELIVERY_COLUMNS)
+        laid_out = with_layout(read_first_lines(files, root))
         status = F.when(F.col("ready"), F.col("status")).otherwise(NOT_READY)
         return cls(root, materialize(laid_out.withColumn("status", status)))
 
@@ -51,7 +48,7 @@ class Deliveries:
     def ledger(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The lines of the usable files, with their ``file_path``. All values are text, so 007 stays 007."""
         files = self.usable.select("file_path", "size", "body_start", "positions")
-        return ledger_lines(with_body(files, self.root, block_bytes), DELIVERY_COLUMNS)
+        return ledger_lines(with_body(files, self.root, block_bytes))
 
     def name_ignored(self, list_dir: str | None = None) -> None:
         """If files were left out, warn of the first few by name, and list all of them as CSV in ``list_dir``."""

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.columns import LEDGER_COLUMNS
 from tallybook.sources.landing import csv_deliveries
-from tallybook.storage.files import open_filesystem, qualify
+from tallybook.storage.batch_tables import COMMITS, AppendTable
+from tallybook.storage.files import exists, open_filesystem, qualify
 
 CSV = "csv"
 UNIFORM_CSV = "uniform-csv"
 TABLE = "table"
+BATCHES = "batches"
 
 _FORMAT_BY_SUFFIX = {"parquet": "parquet", "orc": "orc", "gz": UNIFORM_CSV, "bz2": UNIFORM_CSV, "zst": UNIFORM_CSV}
 
@@ -22,6 +24,7 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
     - ``csv``: every file is read by its own header. Files that lack a ledger column are skipped with a warning.
     - ``uniform-csv``: see :func:`read_uniform_csv`.
     - ``table``: a table in the session's catalog.
+    - ``batches``: a table that is appended to batch by batch, as by the incremental load.
     - anything else that Spark reads, such as ``parquet`` or ``orc``.
     """
     input_format = input_format or detect_format(spark, source)
@@ -31,6 +34,8 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
         return deliveries.ledger()
     if input_format == UNIFORM_CSV:
         return read_uniform_csv(spark, source)
+    if input_format == BATCHES:
+        return as_ledger(AppendTable(spark, source).read())
     return as_ledger(spark.table(source) if input_format == TABLE else spark.read.load(source, input_format))
 
 
@@ -56,7 +61,10 @@ def detect_format(spark: SparkSession, path: str) -> str:
     """Go by the ending of ``path`` or, for a folder, of the first data file in it."""
     filesystem, name = open_filesystem(qualify(spark, path))
     if filesystem.get_file_info(name).type == FileType.Directory:
-        name = _first_data_file(filesystem, name) or name
+        if exists(filesystem, f"{name}/{COMMITS}"):
+            return BATCHES
+        if name.rpartition(".")[2] not in _FORMAT_BY_SUFFIX:
+            name = _first_data_file(filesystem, name) or name
     return _FORMAT_BY_SUFFIX.get(name.rpartition(".")[2], CSV)
 
 

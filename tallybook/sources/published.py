@@ -26,11 +26,11 @@ def read_report_lines(spark: SparkSession, output_dir: str, id_type: str = "bigi
     files = {"recursiveFileLookup": True, "pathGlobFilter": REPORT_FILE}
     # Only a key with a line break in it leaves a quote open, and only then must a file be read in one piece.
     text = spark.read.options(**files).text(output_dir)
-    multi_line = not text.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    multi_line = text.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
     lines = (
         spark.read.options(**files, **CSV_DIALECT, header=True, multiLine=multi_line, mode="FAILFAST")
         # Any null value but the default lets an empty key, which is written in quotes, differ from a null one.
-        .option("nullValue", "\0")
+        .option("nullValue", "\0null\0")
         .schema(f"{COUNTRY} string, {DISTRIBUTOR} {id_type}, {BALANCE_TYPE} {id_type}, total {CENTS_TYPE}")
         .csv(output_dir)
     )

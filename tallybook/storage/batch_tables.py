@@ -15,6 +15,8 @@ from tallybook.operators.joins import join_on_keys
 from tallybook.storage.files import open_filesystem, qualify, write_file
 from tallybook.storage.scratch import materialize
 
+COMMITS = "_commits"
+
 _ROWS = "rows"
 _SNAPSHOT = "snapshot"
 
@@ -55,14 +57,14 @@ class AppendTable:
         return self.spark.readStream.schema(schema).parquet(f"{self.path}/{_ROWS}-*")
 
     def _commits(self, before: int | None = None) -> list[tuple[int, str]]:
-        markers = self._filesystem.get_file_info(FileSelector(f"{self._root}/_commits", allow_not_found=True))
+        markers = self._filesystem.get_file_info(FileSelector(f"{self._root}/{COMMITS}", allow_not_found=True))
         commits = sorted((int(number), kind) for kind, number in (m.base_name.split("-") for m in markers))
         return [commit for commit in commits if before is None or commit[0] < before]
 
     def _commit(self, batch_id: int, kind: str, rows: DataFrame) -> None:
         name = f"{kind}-{batch_id:08d}"
         rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        write_file(self._filesystem, f"{self._root}/_commits/{name}")
+        write_file(self._filesystem, f"{self._root}/{COMMITS}/{name}")
         self._schema = rows.schema
 
     def _scan(self, commits: Sequence[tuple[int, str]]) -> DataFrame:

@@ -36,6 +36,12 @@ def open_filesystem(uri: str) -> tuple[FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
+def is_within(uri: str, folder: str) -> bool:
+    """Whether one qualified path is the other, or lies below it."""
+    inner, outer = ("{}://{}{}/".format(*_URI.match(path).groups("")) for path in (uri, folder))
+    return inner.startswith(outer)
+
+
 def exists(filesystem: FileSystem, path: str) -> bool:
     return filesystem.get_file_info(path).type != FileType.NotFound
 

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.session import is_local
 from tallybook.storage.files import open_filesystem, qualify
 
 # Scratch folders made in the current scope. Outside any scope they live until the process ends.
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = f"file:{tempfile.mkdtemp(prefix='tallybook-')}"
         context.setCheckpointDir(folder)

@@ -42,7 +42,8 @@ class NegativeBalanceAlerts(StreamJob):
         events = finished
         if earlier:
             # With no time of its own, the stored balance sorts before all steps of its account.
-            events = finished.unionByName(self.balances.lookup(steps, before=batch_id), allowMissingColumns=True)
+            stored = materialize(self.balances.lookup(steps, before=batch_id))
+            events = finished.unionByName(stored, allowMissingColumns=True)
         running = with_running_sums(events, ACCOUNT, ["loaded_at"], {"balance_after": F.col("amount")})
         self.alerts.append(batch_id, _crossings(running.where(F.isnotnull("loaded_at"))))
         self.balances.upsert(batch_id, events.groupBy(*ACCOUNT).agg(F.sum("amount").alias("amount")))

@@ -5,10 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.session import default_settings, task_count
 from tallybook.storage.files import qualify
 from tallybook.storage.scratch import scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,16 +42,13 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(self._run_batch).option("checkpointLocation", f"{self.state_dir}/progress")
-
-        # No row is ever too late here, so state is never dropped and must not be limited to executor memory.
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return writer.start()
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
+        defaults = {
+            # No row is ever too late here, so state is never dropped and must not be limited to executor memory.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+        }
+        with default_settings(stream.sparkSession, defaults):
             return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

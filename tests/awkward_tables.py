@@ -7,7 +7,7 @@ from tests.support import posting
 
 BUSY = 77
 
-COUNTRIES = [None, "", "us", "US ", " US", "US,CA", "NA", "日本", 'a"b', '"', "two\nlines", "#1", "a\\", "～", "😀"]
+COUNTRIES = [None, "", "us", "US ", " US", "US,CA", "NA", "日本", 'a"b', '"', "two\nlines", "c\r", "#1", "a\\", "～", "😀"]
 DISTRIBUTORS = [None, -5, 20, 100, 130, 165, 202, 203, 301, 305, 999, 2**63 - 1]
 DATES = [
     *(None, "", " \t", "N/A", "2018-09-05", "9/5/18", "13/1/2018", "2/29/2018", "0/0/0000", "1/1/0000", "9/5/20181"),
@@ -18,6 +18,7 @@ DATES = [
 AMOUNTS = [
     *(None, "", " ", "NaN", "Infinity", "1,234.50", "(12.50)", "12.50 CR", "-", ".", "1e", "0x10", "1_000", "1d", "１２"),
     *("5.", ".5", "+5", " 5 ", "\t-5\n", "\x015", "-0.00", "0.125", "0.135", "2.675", "-0.001", "0.0000005", "1.5E+2"),
+    *("1,234", "-0,140", "1.234,5", "1,234,567", "12,34.5", "(1,234.5)", "7 dr", "7-", "-7 CR", "(7", "1,2,3"),
     *("-1e-400", "0e50", "1e22", "9999999999999999999999.9999995", "8884917688675.945001", "-8884917688675.94"),
 ]
 RANGES = [
@@ -110,6 +111,9 @@ def _landing_files(rng: random.Random) -> list[tuple]:
         "glob[1]*?{a,b}.csv": full,
         "time:12#1/ü.csv": full + "\n",
         "folder.csv/inner.csv": 'bal_amt,"Dist_Id",DIST_ID,trx_dt,bal_type_id,trx_iso_cntry_cd\n5,+1,2,1/2/2018,-3,US',
+        "counted.csv": "\n".join([header, *lines[:2], header, "", "2 rows exported"]),
+        "cut off.csv": "\n".join([header, *lines[:2], "3,12/31/20"]),
+        "short last line.csv": "\n".join([header, *lines[:4], ""]),
         ".csv": header,
         "header only.csv": header + "\r\n",
         "empty.csv": "",

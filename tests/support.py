@@ -1,8 +1,10 @@
 """Helpers for building small tables and looking at results."""
 
 import csv
+import io
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -101,4 +103,6 @@ def csv_rows(file: Path) -> list[list[str]]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

@@ -1,30 +1,53 @@
 """Every standard query must return exactly what the SQL beside it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallybook.plans.catalog import standard_queries
 from tallybook.plans.cross_check import cross_check_sql, sql_file
 from tests.support import bag, database
 
-WITH_SQL = {name: query for name, query in standard_queries().items() if sql_file(query).exists()}
-WITHOUT_SQL = {name: query for name, query in standard_queries().items() if name not in WITH_SQL}
+QUERIES = standard_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if sql_file(query).exists()]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Columns and rows by query and tables. Small queries are mostly planning, so the selected ones run together."""
+
+    def run(name: str, data_dir: str):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = database(data_dir).execute(cross_check_sql(WITH_SQL[name]))
-    result = WITH_SQL[name](spark, data_dir)
-    assert result.columns == [column[0] for column in expected.description]
-    assert bag(result) == bag(expected.fetchall())
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = database(request.getfixturevalue(tables)).execute(cross_check_sql(QUERIES[name]))
+    columns, rows = results[name, tables].result()
+    assert columns == [column[0] for column in expected.description]
+    assert bag(rows) == bag(expected.fetchall())
 
 
-@pytest.mark.parametrize("name", standard_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert standard_queries()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(results, name, tables):
+    _, rows = results[name, tables].result()
+    assert rows == []
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_and_models_cope_with_awkward_rows(spark, awkward_dir, name):
-    assert WITHOUT_SQL[name](spark, awkward_dir).collect()
+def test_estimates_and_models_cope_with_awkward_rows(results, name, tables):
+    _, rows = results[name, tables].result()
+    assert rows

@@ -4,13 +4,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallybook.cli import main
 from tallybook.jobs.loads import IncrementalLoader
 from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_report
-from tallybook.operators.deliveries import scan_audit
-from tallybook.plans.landing.queries import csv_scan_audit
+from tallybook.operators.delivery_checks import completeness, scan_audit
+from tallybook.plans.landing.queries import csv_scan_audit, delivery_completeness
 from tallybook.plans.workspace import read_table, restore_landing
 from tallybook.sources.file_tree import unpack_files, with_body
 from tallybook.sources.landing import csv_deliveries, file_manifest, ready_deliveries
@@ -50,8 +49,9 @@ def test_lines_do_not_depend_on_where_files_are_cut_into_blocks(spark, awkward_d
     whole = bag(deliveries.ledger())
     for block_bytes in (1, 37, 64):
         assert bag(deliveries.ledger(block_bytes)) == whole
-    in_blocks = scan_audit(with_body(deliveries.files, deliveries.root, block_bytes=50))
-    assert bag(in_blocks) == bag(csv_scan_audit(spark, awkward_dir))
+    blocks = with_body(deliveries.files, deliveries.root, block_bytes=50)
+    assert bag(scan_audit(blocks)) == bag(csv_scan_audit(spark, awkward_dir))
+    assert bag(completeness(blocks)) == bag(delivery_completeness(spark, awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -113,4 +113,5 @@ def test_each_file_is_loaded_once_however_late_its_marker_and_wherever_a_load_st
 
     expected = [("a.csv", 1, 2, 2), ("late.csv", 2, 1, 10), ("early.csv", 2, 0, 0), ("b.csv", 3, 1, 100)]
     assert bag(loader().loaded_files()) == bag(expected)
-    assert loader().ledger.read().agg(F.count("*")).first()[0] == 4
+    run_report(spark, str(tmp_path / "out" / "ledger"), str(tmp_path / "reports"), OPTIONS)
+    assert report_files(tmp_path / "reports") == {REPORT: ["US,1,1,112.00"]}

@@ -61,6 +61,15 @@ def test_applying_corrections_again_changes_no_posting(spark, awkward_dir, tmp_p
     assert bag(spark.read.parquet(quarantine).drop("reason")) == bag(ask(awkward_dir, invalid))
 
 
+def test_a_job_refuses_to_write_over_its_own_input(spark, awkward_dir, tmp_path):
+    path, quarantine = str(tmp_path / "the ledger"), str(tmp_path / "the")
+    table(spark, "ledger", [posting("1/1/2018")]).write.parquet(path)
+    corrections = read_table(spark, awkward_dir, "ledger_corrections")
+    with pytest.raises(ValueError, match="is an input"):
+        loads.merge_corrections(spark.read.parquet(path), corrections, path, quarantine)
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_merging_all_batches_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = bag(monthly_totals_upsert(spark, awkward_dir, str(tmp_path)))
     assert bag(monthly_totals_upsert(spark, awkward_dir, str(tmp_path))) == first

@@ -20,10 +20,11 @@ SHUFFLES = {
     **dict.fromkeys(["balance_totals", "balance_roll_forward", "balance_aging", "dormant_balances"], 1),
     **dict.fromkeys(["period_comparison", "quarterly_crosstab", "report_control_totals", "report_windows"], 1),
     **dict.fromkeys(["quarter_month_reconciliation", "late_row_restatements", "approx_heavy_distributors"], 1),
-    **dict.fromkeys(["csv_scan_audit", "csv_type_inference"], 1),
+    **dict.fromkeys(["csv_scan_audit", "csv_type_inference", "delivery_completeness"], 1),
     **dict.fromkeys(["running_balances", "trailing_twelve_months", "average_daily_balance", "top_distributors"], 2),
     **dict.fromkeys(["negative_balance_spells", "report_subtotals", "missing_months", "unusual_month_totals"], 2),
     **dict.fromkeys(["ledger_quality_profile", "duplicate_postings", "approx_active_distributors"], 2),
+    "misspelt_country_accounts": 2,
 }
 
 

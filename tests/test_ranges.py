@@ -5,6 +5,7 @@ from datetime import datetime
 
 from tallybook.jobs.report_run import ReportOptions
 from tallybook.operators.ranges import distinct_windows, request_items, valid_items
+from tallybook.operators.reports import parse_range
 from tallybook.operators.runs import check_runs
 from tests.support import table
 
@@ -25,6 +26,8 @@ def test_windows_of_valid_items(spark):
     }
     windows = distinct_windows(valid_items(requests(spark, expected)), ["request"]).collect()
     assert sorted((w.request, w.period) for w in windows) == sorted((r, p) for r in expected for p in expected[r])
+    for text, labels in expected.items():
+        assert {label for item in parse_range(spark, text) for label in item.window_labels()} == labels
 
 
 def test_a_range_has_no_length_limit(spark):

@@ -44,7 +44,7 @@ def test_text_ids_sort_by_value_with_nulls_first_and_words_last(spark, tmp_path)
 
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_keys_survive_the_file_and_writing_again_replaces_it(spark, tmp_path, line_breaks):
-    countries = [country for country in COUNTRIES if line_breaks or "\n" not in (country or "")]
+    countries = [country for country in COUNTRIES if line_breaks or (country or "").isprintable()]
     write_report(spark.createDataFrame([("old", 1, 1, "1.00")], LINES), str(tmp_path))
     write_report(spark.createDataFrame([(country, None, 1, "-0.50") for country in countries], LINES), str(tmp_path))
     found = read_report_lines(spark, str(tmp_path)).drop("report")
