@@ -1,4 +1,4 @@
-"""Dividing rows: into the batches in which they arrived, or among tasks."""
+"""Helpers for any DataFrame: joining on keys that may be null, and dividing rows into batches or among tasks."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,13 @@ from pyspark.sql.types import NumericType
 from tallybook.session import task_count
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join in which null equals null, as it does within an account."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
 def split_at(rows: DataFrame, value: Column, cuts: Sequence[Column]) -> list[DataFrame]:
     """The rows with ``value`` below the first cut, between each two cuts, and from the last one on."""
     from_cut = [F.lit(True), *(value >= cut for cut in cuts)]
@@ -25,10 +32,10 @@ def instalments(rows: DataFrame, order_by: str, count: int = 3) -> list[DataFram
     return split_at(rows, value, [F.lit(low + (high - low) * place // count) for place in range(1, count)])
 
 
-def spread(work_items: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(work_items: DataFrame, *keys: Column | str, min_tasks: int = 1) -> DataFrame:
     """Deal rows that each stand for much work, such as reading a file, over the whole cluster.
 
     Such rows are tiny, so left to itself Spark would pack them into one task. It would also skip this step if they
     were already grouped by ``keys``, which is why they are dealt out by a hash of those.
     """
-    return work_items.repartition(task_count(work_items.sparkSession), F.xxhash64(*keys))
+    return work_items.repartition(max(task_count(work_items.sparkSession), min_tasks), F.xxhash64(*keys))

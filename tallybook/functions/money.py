@@ -13,7 +13,7 @@ def parse_amount(text: Column) -> Column:
     Separators, brackets and suffixes are unreadable on purpose: ``1,234`` has two meanings.
     """
     amount = text.try_cast(AMOUNT_TYPE)
-    # A decimal cast would work out every digit of 1e-99999999 only to round it to zero.
+    # A decimal cast would work out every digit of 1e-99999999 only to arrive at zero.
     scientific = F.when(F.abs(text.try_cast("double")) < 1e-7, 0).otherwise(amount)
     return (
         F.when(text.rlike(rf"^\s*{NUMBER}\s*\z"), amount)

@@ -30,7 +30,9 @@ def load_typed_ledger(ledger: DataFrame, table_path: str, quarantine_path: str)
     typed = dated_postings(ledger).withColumns(
         {"trx_dt": F.col("trx_date"), "bal_amt": F.col("amount"), "month": period_label(F.col("month_index"), MONTH)}
     )
-    table = replace_table(typed.drop("trx_date", "month_index", "amount"), table_path, partition_by=["month"])
+    # Rebalancing gathers each month into few files, while Spark still splits a month that is too large for a task.
+    typed = typed.drop("trx_date", "month_index", "amount").hint("rebalance", "month")
+    table = replace_table(typed, table_path, partition_by=["month"])
     quarantine = replace_table(undated_rows(ledger).drop("reason"), quarantine_path)
     written = table.select(F.col("month").alias("destination"), F.col("bal_amt").alias("amount")).unionByName(
         with_amount(quarantine).select(F.lit(QUARANTINE).alias("destination"), "amount")

@@ -46,7 +46,10 @@ class ReportOptions:
             if value is None or value.lower() not in allowed:
                 raise ValueError(f"{option} must be one of {', '.join(allowed)}, not {value!r}")
             object.__setattr__(self, option, value.lower())
-        object.__setattr__(self, "as_of", self.as_of or self.run_time.date())
+
+    @property
+    def reporting_day(self) -> date:
+        return self.as_of or self.run_time.date()
 
 
 @dataclass(frozen=True)
@@ -97,12 +100,12 @@ def run_landing_report(
     _require_paths(landing_dir, output_dir)
     deliveries = ready_deliveries(spark, landing_dir)
     reports = compute_reports(deliveries.ledger(), options)
-    if deliveries.usable.isEmpty():
-        deliveries.name_ignored()
-        log.info("no delivery under %s is ready", landing_dir)
-    else:
+    if deliveries.usable_bytes:
         deliveries.name_ignored(_ignored_list(output_dir, options))
         reports.write(output_dir, resume)
+    else:
+        deliveries.name_ignored()
+        log.info("no delivery under %s is ready", landing_dir)
     return reports
 
 
@@ -118,8 +121,8 @@ def compute_reports(ledger: DataFrame, options: ReportOptions) -> ReportSet:
         periods = lines.select("period").distinct()
     else:
         report = last_report if options.mode == LAST else upto_report
-        lines = materialize(report(ledger, options.freq, options.as_of))
-        periods = _periods(spark, {Period.before(options.as_of, options.freq).label})
+        lines = materialize(report(ledger, options.freq, options.reporting_day))
+        periods = _periods(spark, {Period.before(options.reporting_day, options.freq).label})
 
     mode = options.mode if options.range_expr is None else RANGE
     name = report_name(F.lit(options.prefix), F.lit(mode), F.col("period"), local_time(options.run_time))

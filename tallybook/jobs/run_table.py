@@ -7,7 +7,7 @@ from tallybook.functions.money import to_cents
 from tallybook.functions.periods import MONTH
 from tallybook.operators.editions import report_figures
 from tallybook.operators.postings import dated_postings
-from tallybook.operators.runs import check_runs, planned_reports, window_totals
+from tallybook.operators.runs import planned_reports, window_totals
 from tallybook.operators.totals import period_totals
 from tallybook.sinks.report_folders import write_reports
 from tallybook.sources.ledger import as_ledger
@@ -18,12 +18,12 @@ def execute_runs(runs: DataFrame, ledger: DataFrame, output_root: str) -> DataFr
     """Write the reports of every valid run, under its ``output_dir`` within ``output_root``, and return a log.
 
     All runs report on ``ledger``, which is scanned once. A window that several runs ask for is summed and sorted
-    once. Invalid runs are skipped; :func:`check_runs` tells why. The log has ``run_id``, ``period``, the folder
+    once. Invalid runs are skipped; ``check_runs`` tells why. The log has ``run_id``, ``period``, the folder
     name ``report``, ``line_count`` and ``sum_of_totals``.
     """
     monthly = materialize(period_totals(dated_postings(as_ledger(ledger)), MONTH).drop("row_count"))
     window = F.concat_ws("-", "lo_month", "hi_month")
-    planned = planned_reports(check_runs(runs), monthly.select("month_index").distinct())
+    planned = planned_reports(runs, monthly.select("month_index").distinct())
     reports = materialize(planned.withColumn("window", window))
     totals = window_totals(monthly, reports).withColumns({"window": window, "total": to_cents("exact_total")})
     lines = materialize(totals.drop("lo_month", "hi_month", "exact_total"))

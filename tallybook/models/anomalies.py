@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT, BALANCE_TYPE, COUNTRY
+from tallybook.frames import join_on_keys
 from tallybook.functions.text import memo_wording
-from tallybook.operators.joins import join_on_keys
 from tallybook.operators.postings import all_postings
 from tallybook.storage.scratch import materialize
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.columns import BALANCE_TYPE, COUNTRY
+from tallybook.frames import join_on_keys
 from tallybook.functions.money import or_zero, sum_or_zero
 from tallybook.functions.periods import MONTH, Period, period_label
-from tallybook.operators.joins import join_on_keys
 from tallybook.operators.postings import dated_postings
 from tallybook.storage.scratch import materialize
 

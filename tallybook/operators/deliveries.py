@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
+from tallybook.frames import spread
 from tallybook.functions.csv_fields import field_text, header_names, line_fields
 
 DELIVERY_SUFFIX = ".csv"
@@ -48,15 +49,22 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def stored_deliveries(files: DataFrame) -> DataFrame:
-    """``file_path``, ``header`` and ``body`` of the deliveries in a table of ``file_path`` and ``file_text``."""
+def stored_deliveries(files: DataFrame, block_length: int = 1_000_000) -> DataFrame:
+    """``file_path``, ``header`` and ``body`` of the deliveries in a table of ``file_path`` and ``file_text``.
+
+    The body of a long file comes as several rows, in blocks of whole lines that are dealt out among tasks.
+    Only such files are shuffled.
+    """
     start = r"^\uFEFF?+(?:\s*\z|\s*\n)?+"
     header = F.rtrim(F.regexp_extract("file_text", start + r"([^\n]*)", 1), F.lit("\r"))
-    return files.where(is_delivery()).select(
-        "file_path",
-        F.nullif(header, F.lit("")).alias("header"),
-        F.regexp_replace("file_text", start + r"[^\n]*", "").alias("body"),
-    )
+    header = F.nullif(header, F.lit("")).alias("header")
+    body = F.regexp_replace("file_text", start + r"[^\n]*", "")
+    deliveries, is_long = files.where(is_delivery()), F.octet_length("file_text") > block_length
+
+    cut = F.regexp_extract_all(body, F.lit(rf"(?s).{{0,{block_length}}}+[^\n]*+\n?"), 0)
+    blocks = deliveries.where(is_long).select("file_path", header, F.posexplode(cut).alias("block_no", "body"))
+    whole = deliveries.where(~is_long).select("file_path", header, body.alias("body"))
+    return whole.unionByName(spread(blocks, "file_path", "block_no").drop("block_no"))
 
 
 def with_layout(deliveries: DataFrame) -> DataFrame:

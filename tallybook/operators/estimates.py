@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT, BALANCE_TYPE, COUNTRY, DISTRIBUTOR
+from tallybook.frames import join_on_keys
 from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import MONTH, QUARTER, Period, period_label, period_start
-from tallybook.operators.joins import join_on_keys
 from tallybook.operators.postings import dated_postings, dated_rows
 from tallybook.operators.totals import with_period_label
 from tallybook.storage.scratch import materialize

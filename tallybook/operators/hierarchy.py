@@ -132,7 +132,7 @@ def group_totals(ledger: DataFrame, distributors: DataFrame, period: Period) ->
             .agg(*sums)
         )
 
-    # Going round a loop would count members again. Its members all have one group: whoever ends up in that loop.
+    # Jumps within a loop count its members again. Its members all have one group: whoever ends up in that loop.
     loop_of = looping.join(loop_members.toDF("ancestor", "loop"), "ancestor").select(DISTRIBUTOR, "loop")
     around_loops = members.join(loop_of, DISTRIBUTOR).groupBy("loop", *series).agg(*sums).join(loop_members, "loop")
     groups = below.join(loop_members, DISTRIBUTOR, "left_anti").unionByName(around_loops.drop("loop"))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
-from tallybook.operators.joins import join_on_keys
+from tallybook.frames import join_on_keys, spread
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.running import with_running_sums
-from tallybook.operators.slicing import spread
 from tallybook.storage.scratch import materialize
 
 # Postings that can reverse one another share an account and an absolute amount.

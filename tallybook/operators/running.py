@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.frames import join_on_keys
 from tallybook.functions.money import or_zero
-from tallybook.operators.joins import join_on_keys
 from tallybook.storage.scratch import materialize
 
 SLICE = "_slice"

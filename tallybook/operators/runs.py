@@ -1,6 +1,6 @@
 """A table of report runs: each row holds the options of one start of the report job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
@@ -22,31 +22,24 @@ def check_runs(runs: DataFrame) -> DataFrame:
     ``status`` names the first problem: ``missing_path``, ``invalid_mode``, ``invalid_freq`` or ``empty_range``.
     Mode and frequency may be left out when a range is given, but must be right whenever they are given.
     """
-    has_range = F.col("range_expr").isNotNull()
-    mode, freq = F.lower("run_mode"), F.lower("run_freq")
     with_items = valid_items(runs.select("run_id", "range_expr")).select("run_id", F.lit(True).alias("_has_item"))
-    status = (
-        F.when(F.col("input_path").isNull() | F.col("output_dir").isNull(), "missing_path")
-        .when(~F.coalesce(mode.isin(*MODES), has_range), "invalid_mode")
-        .when(~F.coalesce(freq.isin(*FREQUENCIES), has_range), "invalid_freq")
-        .when(has_range & F.col("_has_item").isNull(), "empty_range")
-        .otherwise(OK)
-    )
+    empty_range = F.when(F.isnotnull("range_expr") & F.isnull("_has_item"), "empty_range")
     return (
         runs.join(with_items.distinct(), "run_id", "left")
-        .withColumn("status", status)
-        .withColumn("route", F.when(F.col("status") == OK, F.when(has_range, RANGE_ROUTE).otherwise(mode)))
+        .withColumn("status", F.coalesce(_option_problem(), empty_range, F.lit(OK)))
+        .withColumn("route", F.when(F.col("status") == OK, _route()))
         .drop("_has_item")
     )
 
 
-def planned_reports(checked_runs: DataFrame, months: DataFrame) -> DataFrame:
+def planned_reports(runs: DataFrame, months: DataFrame) -> DataFrame:
     """One row per report that the valid runs ask for: its ``period``, its months, and its folder name ``report``.
 
     ``months`` holds the ``month_index`` values that have postings, from which mode ``all`` takes its periods.
     """
     route, freq, start = F.col("route"), F.col("freq"), F.col("_start")
-    by_mode = checked_runs.select(*_RUN, "route", F.lower("run_freq").alias("freq"))
+    runs = runs.where(_option_problem().isNull()).withColumn("route", _route())
+    by_mode = runs.select(*_RUN, "route", F.lower("run_freq").alias("freq"))
     periods = (
         months.select("month_index", F.explode(F.lit(list(FREQUENCIES))).alias("freq"))
         .select("freq", period_start(F.col("month_index"), freq).alias("_start"))
@@ -64,7 +57,7 @@ def planned_reports(checked_runs: DataFrame, months: DataFrame) -> DataFrame:
             (start + months_in(freq) - 1).alias("hi_month"),
         )
     )
-    range_items = valid_items(checked_runs.where(route == RANGE_ROUTE).select(*_RUN, "range_expr"))
+    range_items = valid_items(runs.where(route == RANGE_ROUTE).select(*_RUN, "range_expr"))
     range_reports = distinct_windows(range_items, _RUN).withColumn("mode", F.lit(RANGE)).drop("freq")
     name = report_name(F.col("name_prefix"), F.col("mode"), F.col("period"), F.col("started_at"))
     return mode_reports.unionByName(range_reports).select(
@@ -86,3 +79,16 @@ def window_totals(monthly: DataFrame, windows: DataFrame) -> DataFrame:
     )
     totals = monthly.join(window_months, "month_index").groupBy("lo_month", "hi_month", *ACCOUNT)
     return totals.agg(F.sum("exact_total").alias("exact_total"))
+
+
+def _option_problem() -> Column:
+    has_range = F.isnotnull("range_expr")
+    return (
+        F.when(F.isnull("input_path") | F.isnull("output_dir"), "missing_path")
+        .when(~F.coalesce(F.lower("run_mode").isin(*MODES), has_range), "invalid_mode")
+        .when(~F.coalesce(F.lower("run_freq").isin(*FREQUENCIES), has_range), "invalid_freq")
+    )
+
+
+def _route() -> Column:
+    return F.when(F.isnotnull("range_expr"), RANGE_ROUTE).otherwise(F.lower("run_mode"))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import BALANCE_TYPE, COUNTRY, DISTRIBUTOR
+from tallybook.frames import join_on_keys
 from tallybook.functions.money import format_total, sum_or_zero
-from tallybook.operators.joins import join_on_keys
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.ranges import label_of_window, narrow_to_window, valid_items
 from tallybook.operators.running import with_running_sums

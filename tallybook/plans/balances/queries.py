@@ -27,7 +27,7 @@ def month_end_snapshots(
     last = Period.before(as_of, MONTH)
     january = Period.containing(last.first_day.replace(month=1), MONTH)
     snapshots = balances.month_end_balances(ledger_table(spark, data_dir), january, last)
-    return replace_table(snapshots, f"{output_folder(spark, output_dir)}/snapshots")
+    return replace_table(snapshots, f"{output_folder(spark, output_dir)}/snapshots", partition_by=["period"])
 
 
 def balance_roll_forward(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

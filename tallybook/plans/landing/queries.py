@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT, LEDGER_COLUMNS
+from tallybook.frames import split_at
 from tallybook.functions.dates import local_time
 from tallybook.functions.names import ALL, UPTO
 from tallybook.functions.periods import MONTH, QUARTER
@@ -15,7 +16,6 @@ from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_rep
 from tallybook.operators import delivery_checks
 from tallybook.operators.deliveries import stored_deliveries, with_layout
 from tallybook.operators.postings import with_amount
-from tallybook.operators.slicing import split_at
 from tallybook.plans.workspace import AS_OF, output_folder, read_table, restore_landing
 from tallybook.sinks.tables import replace_table
 from tallybook.sources import landing

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
+from tallybook.frames import split_at
 from tallybook.functions.dates import local_time
 from tallybook.jobs.loads import MonthlyTotalsTable, archive_postings, load_typed_ledger, merge_corrections
 from tallybook.operators.corrections import restated_totals
-from tallybook.operators.slicing import split_at
 from tallybook.plans.workspace import ledger_table, output_folder, read_table
 
 

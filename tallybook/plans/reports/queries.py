@@ -17,7 +17,7 @@ from tallybook.operators.totals import balance_totals
 from tallybook.plans.workspace import AS_OF, RUN_TIME, ledger_table, output_folder, table_path
 from tallybook.sinks.report_folders import REPORT_FILE, REPORT_HEADER, write_report
 from tallybook.sources.published import published_reports, read_report_lines
-from tallybook.storage.files import open_filesystem, write_file
+from tallybook.storage.files import exists, open_filesystem, write_file
 from tallybook.storage.scratch import materialize
 
 
@@ -149,19 +149,14 @@ def report_resume_after_stop(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
-    stop_in: str = "2017Q3",
+    stop_at: float = 0.5,
 ) -> DataFrame:
     """A restart drill: a run of all quarterly reports stops while writing one, and is started again.
 
-    Returns each report's figures as found in the files afterwards.
+    The share ``stop_at`` of the reports is finished by then. Returns each report's figures as found in the files.
     """
     output_dir, options = output_folder(spark, output_dir), ReportOptions(ALL, QUARTER, run_time=run_time)
-    attempt = compute_reports(ledger_table(spark, data_dir), options)
-    replace(attempt, folders=attempt.folders.where(F.col("period") < stop_in)).write(output_dir)
-    if interrupted := attempt.folders.where(F.col("period") >= stop_in).orderBy("period").first():
-        filesystem, root = open_filesystem(output_dir)
-        write_file(filesystem, f"{root}/{interrupted.folder}/{REPORT_FILE}", REPORT_HEADER)
-
+    _write_until_stopped(compute_reports(ledger_table(spark, data_dir), options), output_dir, stop_at)
     run_report(spark, table_path(data_dir, "ledger"), output_dir, options, resume=True)
 
     reports = published_reports(spark, output_dir).where(F.col("run_at") == local_time(run_time))
@@ -178,3 +173,15 @@ def _write_edition(ledger: DataFrame, output_dir: str, options: ReportOptions) -
     reports = compute_reports(ledger.where(F.col("loaded_at") < local_time(options.run_time)), options)
     reports.write(output_dir)
     return reports
+
+
+def _write_until_stopped(reports: ReportSet, output_dir: str, stop_at: float) -> None:
+    """Leave ``output_dir`` as a stopped run would: some reports whole, one without its lines, the rest missing."""
+    quarters = sorted(reports.folders.collect())
+    if not quarters:
+        return
+    period, folder = quarters[min(int(len(quarters) * stop_at), len(quarters) - 1)]
+    replace(reports, folders=reports.folders.where(F.col("period") < period)).write(output_dir)
+    filesystem, root = open_filesystem(output_dir)
+    if not exists(filesystem, f"{root}/{folder}"):
+        write_file(filesystem, f"{root}/{folder}/{REPORT_FILE}", REPORT_HEADER)

@@ -76,7 +76,7 @@ def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the run table: the name of every report folder that it would write, and where."""
     months = dated_rows(ledger_table(spark, data_dir)).select("month_index").distinct()
-    reports = planned_reports(check_runs(_runs(spark, data_dir)), months)
+    reports = planned_reports(_runs(spark, data_dir), months)
     return reports.select("run_id", "output_dir", "period", "report")
 
 

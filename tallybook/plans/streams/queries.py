@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.columns import LEDGER_COLUMNS
-from tallybook.operators.slicing import instalments
+from tallybook.frames import instalments
 from tallybook.plans.workspace import ledger_table, output_folder, read_table
 from tallybook.sources.file_tree import list_files, unpack_files
 from tallybook.streaming.alerts import NegativeBalanceAlerts

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
+from tallybook.frames import spread
 from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.functions.ordering import report_order
-from tallybook.operators.slicing import spread
 from tallybook.storage.files import exists, open_filesystem, path_under, qualify, write_file
 from tallybook.storage.scratch import materialize
 

@@ -16,8 +16,5 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     path = qualify(rows.sparkSession, path)
     if exists(*open_filesystem(path)) and any(is_within(unquote(file), path) for file in rows.inputFiles()):
         raise ValueError(f"{path} is an input of this job, and so cannot be its output")
-    if partition_by:
-        # Gathers each partition's rows into few files, while Spark still splits a partition that is too large.
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.slicing import spread
+from tallybook.frames import spread
 from tallybook.storage.files import open_filesystem, path_under, qualify, write_file
 
 # A file is read in blocks of this size, so a large one is shared among many tasks.
@@ -68,10 +68,10 @@ def read_first_lines(files: DataFrame, root: str) -> DataFrame:
     return spread(files.select("file_path", "ready"), "file_path").mapInArrow(read, schema)
 
 
-def with_body(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def with_body(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES, min_tasks: int = 1) -> DataFrame:
     """Add the text from ``body_start`` on as ``body``, in one row per block of whole lines; at least one per file."""
     starts = F.sequence("body_start", F.greatest("body_start", F.col("size") - 1), F.lit(block_bytes))
-    blocks = spread(files.withColumn("body_start", F.explode(starts)), "file_path", "body_start")
+    blocks = spread(files.withColumn("body_start", F.explode(starts)), "file_path", "body_start", min_tasks=min_tasks)
     read = partial(_read_blocks, qualify(files.sparkSession, root), block_bytes)
     return blocks.mapInArrow(read, StructType(list(files.schema)).add("body", "string"))
 

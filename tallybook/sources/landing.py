@@ -3,6 +3,7 @@
 import logging
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ NOT_READY = "no_marker"
 
 _NAMES_IN_LOG = 20
 
+# A task reads about this much text at most, so that little is lost with an executor.
+_BYTES_PER_TASK = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -40,6 +44,11 @@ class Deliveries:
     def usable(self) -> DataFrame:
         return self.files.where(F.col("status") == USABLE)
 
+    @cached_property
+    def usable_bytes(self) -> int:
+        """The size of the usable files together; zero only if there are none."""
+        return self.usable.agg(F.sum("size")).first()[0] or 0
+
     @property
     def ignored(self) -> DataFrame:
         """``file_path`` and ``reason`` of the files left out: ``no_marker``, ``missing_column`` or ``empty``."""
@@ -48,7 +57,7 @@ class Deliveries:
     def ledger(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The lines of the usable files, with their ``file_path``. All values are text, so 007 stays 007."""
         files = self.usable.select("file_path", "size", "body_start", "positions")
-        return ledger_lines(with_body(files, self.root, block_bytes))
+        return ledger_lines(with_body(files, self.root, block_bytes, self.usable_bytes // _BYTES_PER_TASK + 1))
 
     def name_ignored(self, list_dir: str | None = None) -> None:
         """If files were left out, warn of the first few by name, and list all of them as CSV in ``list_dir``."""
@@ -89,8 +98,10 @@ def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
         raise FileNotFoundError(f"no input {path}")
 
     deliveries = Deliveries.inspect(files.withColumn("ready", F.lit(True)), root)
-    if found.type == FileType.File and deliveries.usable.isEmpty():
-        raise ValueError(f"{path} lacks one of the columns {', '.join(LEDGER_COLUMNS)}")
-    if found.type == FileType.NotFound and deliveries.files.isEmpty():
-        raise FileNotFoundError(f"no input matches {path}")
+    if not deliveries.usable_bytes:
+        if found.type == FileType.File:
+            raise ValueError(f"{path} lacks one of the columns {', '.join(LEDGER_COLUMNS)}")
+        if found.type == FileType.NotFound and deliveries.files.isEmpty():
+            raise FileNotFoundError(f"no input matches {path}")
+        log.warning("%s has no CSV file with all ledger columns", path)
     return deliveries

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.joins import join_on_keys
+from tallybook.frames import join_on_keys
 from tallybook.storage.files import open_filesystem, qualify, write_file
 from tallybook.storage.scratch import materialize
 

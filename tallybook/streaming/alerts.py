@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
+from tallybook.frames import join_on_keys
 from tallybook.functions.money import sum_or_zero
-from tallybook.operators.joins import join_on_keys
 from tallybook.operators.postings import with_amount
 from tallybook.operators.running import with_running_sums
 from tallybook.storage.batch_tables import AppendTable, KeyedTable

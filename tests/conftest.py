@@ -19,7 +19,8 @@ def spark() -> SparkSession:
         # A zone with daylight saving, to show up anything that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and two attempts at every task.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

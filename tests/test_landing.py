@@ -8,8 +8,8 @@ import pytest
 from tallybook.cli import main
 from tallybook.jobs.loads import IncrementalLoader
 from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_report
-from tallybook.operators.delivery_checks import completeness, scan_audit
-from tallybook.plans.landing.queries import csv_scan_audit, delivery_completeness
+from tallybook.operators.deliveries import stored_deliveries, with_layout
+from tallybook.operators.delivery_checks import completeness, infer_types, scan_audit
 from tallybook.plans.workspace import read_table, restore_landing
 from tallybook.sources.file_tree import unpack_files, with_body
 from tallybook.sources.landing import csv_deliveries, file_manifest, ready_deliveries
@@ -49,9 +49,15 @@ def test_lines_do_not_depend_on_where_files_are_cut_into_blocks(spark, awkward_d
     whole = bag(deliveries.ledger())
     for block_bytes in (1, 37, 64):
         assert bag(deliveries.ledger(block_bytes)) == whole
-    blocks = with_body(deliveries.files, deliveries.root, block_bytes=50)
-    assert bag(scan_audit(blocks)) == bag(csv_scan_audit(spark, awkward_dir))
-    assert bag(completeness(blocks)) == bag(delivery_completeness(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("check", [scan_audit, completeness, infer_types])
+def test_checks_of_deliveries_do_not_depend_on_blocks_either(spark, awkward_dir, tmp_path, check):
+    stored = read_table(spark, awkward_dir, "landing_files")
+    on_disk = csv_deliveries(spark, restore_landing(spark, awkward_dir, str(tmp_path)))
+    whole = bag(check(with_layout(stored_deliveries(stored))))
+    assert bag(check(with_layout(stored_deliveries(stored, block_length=3)))) == whole
+    assert bag(check(with_body(on_disk.files, on_disk.root, block_bytes=50))) == whole
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from. Spoilt dates and planted outliers are made up here."""
+"""Models are tested on data that they did not learn from. Spoilt dates and planted outliers are made up here."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -69,6 +69,22 @@ def test_dormancy_scores_rank_quiet_distributors_first_and_do_not_peek(spark, la
     assert {row.dist_id: row.score for row in blind} == pytest.approx(dict(zip(scores.dist_id, scores.score)), abs=1e-6)
 
 
+def test_distributors_who_stopped_posting_score_above_those_who_go_on(spark):
+    # Each distributor posts monthly until its own last month. Some rows lack keys or a date.
+    last_months = {dist_id: 12 + dist_id % 30 for dist_id in range(240)}
+    rows = [
+        posting(f"{month % 12 + 1}/15/{2016 + month // 12}", None, dist_id=dist_id, country=None)
+        for dist_id, last_month in last_months.items()
+        for month in range(last_month + 1)
+    ]
+    rows += [posting("8/1/2018", dist_id=None), posting("2018-08-01", dist_id=7)]
+    scores = dormancy_scores(table(spark, "ledger", rows), Period.containing(date(2018, 7, 1), QUARTER)).collect()
+
+    assert {row.dist_id: row.went_quiet for row in scores} == {d: m < 30 for d, m in last_months.items() if m >= 18}
+    stopped = [row.score for row in scores if last_months[row.dist_id] < 29]
+    assert min(stopped) > 0.5 > max(row.score for row in scores if not row.went_quiet)
+
+
 def test_dormancy_without_anything_to_learn_from_is_a_toss_up(spark):
     ledger = table(spark, "ledger", [posting("6/30/2018"), posting("6/30/2018", dist_id=None)])
     assert bag(dormancy_scores(ledger, Period.containing(date(2018, 7, 1), QUARTER))) == bag([(1, True, 0.5)])
@@ -90,6 +106,19 @@ def test_segments_are_tight_and_numbered_by_activity(spark, larger_dir):
     assert distances.min(axis=1).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_planted_segments_are_found(spark):
+    rows = [
+        posting("1/1/2017", amount, dist_id=100 * level + n, country=None)
+        for level in range(5)
+        for n in range(20)
+        for amount in (str(100**level * (10 + n % 3)), "-1", "N/A")
+    ]
+    rows += [posting("1/1/2017", "1e20", dist_id=None), posting(None, "1e20", dist_id=0)]
+    found = activity_segments(table(spark, "ledger", rows), JANUARY_2016, JUNE_2018).collect()
+    assert len(found) == 100
+    assert all(row.segment == row.dist_id // 100 for row in found)
+
+
 def test_alike_distributors_share_one_segment(spark):
     ledger = table(spark, "ledger", [posting("1/1/2017", None, dist_id=dist_id) for dist_id in (1, 2)])
     assert [row.segment for row in activity_segments(ledger, JANUARY_2016, JUNE_2018).collect()] == [0, 0]

@@ -20,7 +20,6 @@ SHUFFLES = {
     **dict.fromkeys(["balance_totals", "balance_roll_forward", "balance_aging", "dormant_balances"], 1),
     **dict.fromkeys(["period_comparison", "quarterly_crosstab", "report_control_totals", "report_windows"], 1),
     **dict.fromkeys(["quarter_month_reconciliation", "late_row_restatements", "approx_heavy_distributors"], 1),
-    **dict.fromkeys(["csv_scan_audit", "csv_type_inference", "delivery_completeness"], 1),
     **dict.fromkeys(["running_balances", "trailing_twelve_months", "average_daily_balance", "top_distributors"], 2),
     **dict.fromkeys(["negative_balance_spells", "report_subtotals", "missing_months", "unusual_month_totals"], 2),
     **dict.fromkeys(["ledger_quality_profile", "duplicate_postings", "approx_active_distributors"], 2),
@@ -55,6 +54,13 @@ def test_any_number_of_reports_takes_one_scan_one_parse_and_one_shuffle(spark, s
         assert len([step for step in plan.splitlines() if "regexp_replace" in step]) == 1
 
 
+@pytest.mark.parametrize("name", ["csv_scan_audit", "csv_type_inference", "delivery_completeness"])
+def test_only_long_files_and_finished_counts_are_shuffled(spark, sample_dir, name):
+    _, below_counts, below_blocks = physical_plan(standard_queries()[name](spark, sample_dir)).split("Exchange")
+    assert "partial_count" in below_counts.splitlines()[1]
+    assert re.search(r"octet_length\(file_text#\d+\) > ", below_blocks)
+
+
 def test_dates_are_filtered_in_the_scan(spark, sample_dir, tmp_path):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     raw = ledger_table(spark, sample_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.jobs.run_table import execute_runs
 from tallybook.operators.editions import compare_editions
-from tallybook.plans.reports.queries import report_order
+from tallybook.plans.reports.queries import csv_fanout_sink, report_order, report_resume_after_stop
 from tallybook.plans.workspace import ledger_table, read_table
 from tallybook.sinks.report_folders import REPORT_FILE, write_report, write_reports
 from tallybook.sources.published import published_reports, read_report_lines
@@ -58,6 +58,13 @@ def test_line_numbers_are_positions_in_the_file(spark, awkward_dir, tmp_path, ma
     assert csv_rows(tmp_path / REPORT_FILE) == [["" if v is None else str(v) for v in line[1:]] for line in numbered]
 
 
+def test_a_restart_gives_the_same_folders_wherever_the_stop_fell(spark, sample_dir, tmp_path):
+    for stop_at in (0, 1):
+        report_resume_after_stop(spark, sample_dir, str(tmp_path / str(stop_at)), stop_at=stop_at)
+    csv_fanout_sink(spark, sample_dir, str(tmp_path / "unbroken"))
+    assert report_files(tmp_path / "0") == report_files(tmp_path / "1") == report_files(tmp_path / "unbroken")
+
+
 def test_a_failed_write_publishes_nothing_and_leaves_nothing_behind(spark, tmp_path):
     lines = spark.createDataFrame([("US", 1, 1, "1.00")], LINES)
     with pytest.raises(Exception, match="lost"):

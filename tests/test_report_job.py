@@ -81,7 +81,7 @@ def test_reports_as_written(spark, ledger_file, tmp_path, options, expected):
 
 def test_as_of_defaults_to_today():
     options = ReportOptions("last", "month")
-    assert options.as_of == options.run_time.date()
+    assert options.reporting_day == options.run_time.date()
     assert abs(datetime.now() - options.run_time).total_seconds() < 60
 
 
