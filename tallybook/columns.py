@@ -10,6 +10,9 @@ ACCOUNT = (COUNTRY, DISTRIBUTOR, BALANCE_TYPE)
 # What a ledger must have. Other columns are carried along.
 LEDGER_COLUMNS = ("trx_dt", *ACCOUNT, "bal_amt")
 
+# The label of a posting's month, by which a typed ledger table is divided.
+MONTH_PARTITION = "trx_month"
+
 AMOUNT_TYPE = "decimal(28,6)"
 SUM_TYPE = "decimal(38,6)"
 CENTS_TYPE = "decimal(38,2)"

@@ -18,9 +18,14 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def without_return(line: Column) -> Column:
+    """``line`` without the carriage return that is left of a CRLF line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def line_fields(line: Column) -> Column:
     """The fields of a line of a file, which may still end in a carriage return; null if the line is blank."""
-    return F.when(strip(line) != "", split_fields(F.rtrim(line, F.lit("\r"))))
+    return F.when(strip(line) != "", split_fields(without_return(line)))
 
 
 def field_text(field: Column) -> Column:

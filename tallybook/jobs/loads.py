@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.columns import ACCOUNT, SUM_TYPE
+from tallybook.columns import ACCOUNT, MONTH_PARTITION, SUM_TYPE
 from tallybook.functions.money import or_zero, sum_or_zero
 from tallybook.functions.periods import MONTH, period_label
 from tallybook.operators.corrections import apply_corrections, rejected_corrections, winning_corrections
@@ -27,16 +27,16 @@ def load_typed_ledger(ledger: DataFrame, table_path: str, quarantine_path: str)
     Returns ``row_count``, ``null_amounts`` and ``amount_sum`` per ``destination``, as counted in what was written.
     """
     ledger = as_ledger(ledger)
+    month = period_label(F.col("month_index"), MONTH)
     typed = dated_postings(ledger).withColumns(
-        {"trx_dt": F.col("trx_date"), "bal_amt": F.col("amount"), "month": period_label(F.col("month_index"), MONTH)}
+        {"trx_dt": F.col("trx_date"), "bal_amt": F.col("amount"), MONTH_PARTITION: month}
     )
     # Rebalancing gathers each month into few files, while Spark still splits a month that is too large for a task.
-    typed = typed.drop("trx_date", "month_index", "amount").hint("rebalance", "month")
-    table = replace_table(typed, table_path, partition_by=["month"])
+    typed = typed.drop("trx_date", "month_index", "amount").hint("rebalance", MONTH_PARTITION)
+    table = replace_table(typed, table_path, partition_by=[MONTH_PARTITION])
     quarantine = replace_table(undated_rows(ledger).drop("reason"), quarantine_path)
-    written = table.select(F.col("month").alias("destination"), F.col("bal_amt").alias("amount")).unionByName(
-        with_amount(quarantine).select(F.lit(QUARANTINE).alias("destination"), "amount")
-    )
+    written = with_amount(table).select(F.col(MONTH_PARTITION).alias("destination"), "amount")
+    written = written.union(with_amount(quarantine).select(F.lit(QUARANTINE), "amount"))
     return written.groupBy("destination").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("amount").isNull()).alias("null_amounts"),

@@ -56,8 +56,7 @@ def stored_deliveries(files: DataFrame, block_length: int = 1_000_000) -> DataFr
     Only such files are shuffled.
     """
     start = r"^\uFEFF?+(?:\s*\z|\s*\n)?+"
-    header = F.rtrim(F.regexp_extract("file_text", start + r"([^\n]*)", 1), F.lit("\r"))
-    header = F.nullif(header, F.lit("")).alias("header")
+    header = F.nullif(F.regexp_extract("file_text", start + r"([^\n]*?)\r?(?:\n|\z)", 1), F.lit("")).alias("header")
     body = F.regexp_replace("file_text", start + r"[^\n]*", "")
     deliveries, is_long = files.where(is_delivery()), F.octet_length("file_text") > block_length
 

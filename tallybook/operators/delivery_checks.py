@@ -85,8 +85,8 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
         .where(F.col("position") >= 0)
         .select("file_path", "column_no", field_text(F.get("fields", "position")).alias("value"))
     )
-    value = F.col("value")
-    whole = F.when(value.rlike(r"^[+-]?0*\d{1,19}\z"), value.try_cast("decimal(19,0)"))
+    value, whole = F.col("value"), F.col("whole")
+    values = values.withColumn("whole", F.when(value.rlike(r"^[+-]?0*\d{1,19}\z"), value.try_cast("decimal(19,0)")))
     width = (
         F.when(value.isNull(), _TYPES.index("none"))
         .when(whole.between(-(2**31), 2**31 - 1), _TYPES.index("int"))

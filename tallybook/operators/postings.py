@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from tallybook.columns import AMOUNT_TYPE
+from tallybook.columns import AMOUNT_TYPE, MONTH_PARTITION
 from tallybook.functions.dates import date_problem, parse_date
 from tallybook.functions.money import parse_amount
-from tallybook.functions.periods import MONTH, QUARTER, in_months, month_index, period_label
+from tallybook.functions.periods import MONTH, QUARTER, Period, in_months, month_index, period_label
 
 # First and last month index, both included. None leaves that end open.
 MonthSpan = tuple[int | None, int | None]
 
+# Date text is searched for the wanted years before it is parsed, if they are no more than this many.
 _YEARS_SEARCHED = 3
 
 
@@ -43,11 +44,7 @@ def all_postings(ledger: DataFrame) -> DataFrame:
 
 def dated_rows(ledger: DataFrame, first_month: int | None = None, last_month: int | None = None) -> DataFrame:
     """The rows dated in the given months: one period, all history up to a period, a span, or any time."""
-    if first_month is not None and last_month is not None and not _has_typed_dates(ledger):
-        years = range(first_month // 12, last_month // 12 + 1)
-        # Looking for the year in the text is far cheaper than parsing it, and the scan can apply it.
-        if 0 < len(years) <= _YEARS_SEARCHED:
-            ledger = ledger.where(reduce(or_, (F.col("trx_dt").contains(f"/{year:04d}") for year in years)))
+    ledger = _narrow_scan(ledger, first_month, last_month)
     return with_date(ledger).where(in_months(F.col("trx_date"), first_month, last_month))
 
 
@@ -76,6 +73,20 @@ def select_postings(ledger: DataFrame, selections: Mapping[str, MonthSpan]) -> D
     return postings.withColumn("selection", F.explode(F.array(*names))).where(F.col("selection").isNotNull())
 
 
+def _narrow_scan(ledger: DataFrame, first_month: int | None, last_month: int | None) -> DataFrame:
+    """Leave out rows that cannot be dated in these months, by tests that are cheap enough for the scan to apply."""
+    if not _has_typed_dates(ledger):
+        years = () if None in (first_month, last_month) else range(first_month // 12, last_month // 12 + 1)
+        if 0 < len(years) <= _YEARS_SEARCHED:
+            ledger = ledger.where(reduce(or_, (F.col("trx_dt").contains(f"/{year:04d}") for year in years)))
+    elif MONTH_PARTITION in ledger.columns:
+        if first_month is not None:
+            ledger = ledger.where(F.col(MONTH_PARTITION) >= Period(MONTH, first_month).label)
+        if last_month is not None:
+            ledger = ledger.where(F.col(MONTH_PARTITION) <= Period(MONTH, last_month).label)
+    return ledger
+
+
 def _has_typed_dates(ledger: DataFrame) -> bool:
     return isinstance(ledger.schema["trx_dt"].dataType, DateType | TimestampType | TimestampNTZType)
 

@@ -8,7 +8,7 @@ FROM (
            [
                [
                    nullif(CASE WHEN field LIKE '"%' THEN replace(regexp_replace(field, '^"|"$', '', 'g'), '""', '"') ELSE field END, '')
-                   FOR field IN regexp_extract_all(',' || rtrim(line, chr(13)), ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)
+                   FOR field IN regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)
                ]
                FOR line IN string_split(regexp_replace(f.file_text, '^\x{FEFF}', ''), chr(10))
                IF NOT regexp_full_match(line, '[[:space:]]*')

@@ -1,13 +1,11 @@
 """Queries that replay a stored table through a streaming job, stopping and resuming it after every instalment."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.columns import LEDGER_COLUMNS
 from tallybook.frames import instalments
 from tallybook.plans.workspace import ledger_table, output_folder, read_table
-from tallybook.sources.file_tree import list_files, unpack_files
+from tallybook.sources.file_tree import unpack_files
 from tallybook.streaming.alerts import NegativeBalanceAlerts
 from tallybook.streaming.corrections import CorrectedTotals
 from tallybook.streaming.landing import LandingTotals
@@ -52,13 +50,10 @@ def stream_landing_totals(spark: SparkSession, data_dir: str, output_dir: str |
     """Let the files land in order, and add each delivery to the totals as soon as it and its marker exist."""
     output_dir = output_folder(spark, output_dir)
     job = LandingTotals(spark, output_dir, f"{output_dir}/landing")
-
-    def listings() -> Iterator[DataFrame]:
-        for landed in instalments(read_table(spark, data_dir, "landing_files"), "modified_at"):
-            unpack_files(landed, job.landing_dir)
-            yield list_files(spark, job.landing_dir)
-
-    return replay(job, listings())
+    for landed in instalments(read_table(spark, data_dir, "landing_files"), "modified_at"):
+        unpack_files(landed, job.landing_dir)
+        job.poll()
+    return job.result()
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -26,6 +26,8 @@ BLOCK_BYTES = 8 * 1024 * 1024
 # The top levels are listed one by one, each time dealing out the folders found. Below them a task lists a subtree.
 _LEVELS_DEALT_OUT = 2
 
+_WILDCARD = re.compile(r"[*?[{]")
+
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``file_path``, relative to ``root``, of every file at any depth."""
@@ -40,9 +42,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.mapInArrow(partial(_open_folders, root, True), schema).drop("is_folder")
 
 
+def is_pattern(path: str) -> bool:
+    return bool(_WILDCARD.search(path))
+
+
 def split_pattern(pattern: str) -> tuple[str, str]:
     """Split a path with ``*``, ``?``, ``[a-z]`` or ``{a,b}`` into its fixed folder and a regex for paths in it."""
-    root = pattern[: re.search(r"[*?[{]", pattern).start()].rpartition("/")[0]
+    root = pattern[: _WILDCARD.search(pattern).start()].rpartition("/")[0]
 
     def translate(token: re.Match) -> str:
         text = token.group()
@@ -112,7 +118,7 @@ def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 line = file.readline().removeprefix(codecs.BOM_UTF8)
                 while line.isspace():
                     line = file.readline()
-                header = line.rstrip(b"\r\n").decode(errors="replace") or None
+                header = line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace") or None
                 entry.update(header=header, body_start=file.tell(), size=file.raw.size())
         added = {"header": pa.string(), "body_start": pa.int64(), "size": pa.int64()}
         yield pa.RecordBatch.from_pylist(found, pa.schema([*batch.schema, *added.items()]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import LEDGER_COLUMNS
 from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.operators.deliveries import DELIVERY_SUFFIX, USABLE, is_delivery, ledger_lines, manifest, with_layout
-from tallybook.sources.file_tree import BLOCK_BYTES, list_files, read_first_lines, split_pattern, with_body
+from tallybook.sources.file_tree import BLOCK_BYTES, is_pattern, list_files, read_first_lines, split_pattern, with_body
 from tallybook.storage.files import open_filesystem, qualify
 from tallybook.storage.scratch import materialize
 
@@ -90,7 +90,7 @@ def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
         files = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
     elif found.type == FileType.Directory:
         root, files = path, list_files(spark, path).where(is_delivery())
-    elif re.search(r"[*?[{]", path):
+    elif is_pattern(path):
         root, regex = split_pattern(path)
         matches = F.col("file_path").rlike(rf"(?s)^{regex}(?:/.*{re.escape(DELIVERY_SUFFIX)})?\z")
         files = list_files(spark, root).where(matches)

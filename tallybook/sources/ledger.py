@@ -4,6 +4,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.columns import LEDGER_COLUMNS
+from tallybook.sources.file_tree import is_pattern
 from tallybook.sources.landing import csv_deliveries
 from tallybook.storage.batch_tables import COMMITS, AppendTable
 from tallybook.storage.files import exists, open_filesystem, qualify
@@ -60,7 +61,10 @@ def as_ledger(rows: DataFrame) -> DataFrame:
 def detect_format(spark: SparkSession, path: str) -> str:
     """Go by the ending of ``path`` or, for a folder, of the first data file in it."""
     filesystem, name = open_filesystem(qualify(spark, path))
-    if filesystem.get_file_info(name).type == FileType.Directory:
+    found = filesystem.get_file_info(name).type
+    if found == FileType.NotFound and not is_pattern(name):
+        raise FileNotFoundError(f"no input {path}")
+    if found == FileType.Directory:
         if exists(filesystem, f"{name}/{COMMITS}"):
             return BATCHES
         if name.rpartition(".")[2] not in _FORMAT_BY_SUFFIX:

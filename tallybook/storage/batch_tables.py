@@ -116,7 +116,7 @@ class KeyedTable(AppendTable):
         return self._newest(self.versions(before)).drop("_batch")
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
+        """The current rows of the keys in ``wanted``, which should hold each key once."""
         versions = join_on_keys(self.versions(before), wanted.select(*self.keys), self.keys, "left_semi")
         return self._newest(versions).drop("_batch")
 

@@ -42,7 +42,7 @@ class NegativeBalanceAlerts(StreamJob):
         events = finished
         if earlier:
             # With no time of its own, the stored balance sorts before all steps of its account.
-            stored = materialize(self.balances.lookup(steps, before=batch_id))
+            stored = materialize(self.balances.lookup(steps.select(*ACCOUNT).distinct(), before=batch_id))
             events = finished.unionByName(stored, allowMissingColumns=True)
         running = with_running_sums(events, ACCOUNT, ["loaded_at"], {"balance_after": F.col("amount")})
         self.alerts.append(batch_id, _crossings(running.where(F.isnotnull("loaded_at"))))

@@ -45,6 +45,8 @@ class StreamJob(ABC):
         defaults = {
             # No row is ever too late here, so state is never dropped and must not be limited to executor memory.
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            # Counting the rows in the state would take one more lookup for every write.
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
         }
         with default_settings(stream.sparkSession, defaults):

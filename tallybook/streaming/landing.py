@@ -9,9 +9,11 @@ from tallybook.functions.periods import MONTH
 from tallybook.operators.deliveries import manifest
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.totals import with_period_label
+from tallybook.sources.file_tree import list_files
 from tallybook.sources.landing import Deliveries
 from tallybook.storage.batch_tables import KeyedTable
 from tallybook.streaming.job import StreamJob, drain
+from tallybook.streaming.replay import feed
 
 
 class LandingTotals(StreamJob):
@@ -29,6 +31,10 @@ class LandingTotals(StreamJob):
         self.landing_dir = landing_dir
         self.table = KeyedTable(spark, f"{self.state_dir}/totals", ["month_index", COUNTRY])
 
+    def poll(self) -> None:
+        """Where there are no notifications: list the folder once, and take in whatever has become ready."""
+        feed(self, list_files(self.spark, self.landing_dir))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         # With repeated announcements gone, a delivery's group changes twice at most and turns ready just once.
         return manifest(stream.select("file_path").distinct())

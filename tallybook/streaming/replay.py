@@ -1,4 +1,4 @@
-"""Running a streaming job over stored rows, to fill its tables with history."""
+"""Running a streaming job on a schedule, over rows that do not come from a stream of their own."""
 
 from collections.abc import Iterable
 
@@ -8,14 +8,18 @@ from tallybook.storage.batch_tables import AppendTable
 from tallybook.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, parts: Iterable[DataFrame]) -> DataFrame:
-    """Feed ``parts`` to ``job`` one after the other, and return its result.
+def feed(job: StreamJob, rows: DataFrame, number: int | None = None) -> None:
+    """Add ``rows`` to the job's feed folder. Then start the job, let it take in what is new, and stop it.
 
-    Each part is added to a feed folder, and the job is then started, takes it in and stops, as it would on a
-    schedule. A replay that was interrupted goes on from where it was when it is run again.
+    Rows that are given the ``number`` of an earlier call are not added again.
     """
-    feed = AppendTable(job.spark, f"{job.state_dir}/feed")
+    table = AppendTable(job.spark, f"{job.state_dir}/feed")
+    table.append(len(table.batch_ids()) if number is None else number, rows)
+    job.start(table.read_stream(rows.schema)).awaitTermination()
+
+
+def replay(job: StreamJob, parts: Iterable[DataFrame]) -> DataFrame:
+    """Feed stored history to ``job`` part by part, and return its result. If interrupted, just run it again."""
     for number, part in enumerate(parts):
-        feed.append(number, part)
-        job.start(feed.read_stream(part.schema)).awaitTermination()
+        feed(job, part, number)
     return job.result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import ACCOUNT, LEDGER_COLUMNS
 from tallybook.jobs import loads
 from tallybook.operators.postings import with_amount
-from tallybook.operators.reports import all_reports
+from tallybook.operators.reports import all_reports, last_report, upto_report
 from tallybook.plans.maintenance.queries import monthly_totals_upsert
 from tallybook.plans.workspace import ledger_table, read_table
 from tallybook.sources.ledger import read_ledger
@@ -23,9 +23,12 @@ def test_a_typed_load_replaces_the_last_and_gives_the_same_reports(spark, awkwar
     figures = loads.load_typed_ledger(ledger, *paths)
 
     assert figures.agg(F.sum("row_count")).first()[0] == ledger.count()
-    assert (tmp_path / "typed" / "month=2018M09").is_dir()
+    assert (tmp_path / "typed" / "trx_month=2018M09").is_dir()
     assert bag(spark.read.parquet(paths[1])) == bag(ask(awkward_dir, f"SELECT {RAW} FROM postings WHERE month IS NULL"))
-    assert bag(all_reports(read_ledger(spark, paths[0]), "quarter")) == bag(all_reports(ledger, "quarter"))
+    typed = read_ledger(spark, paths[0])
+    assert bag(all_reports(typed, "quarter")) == bag(all_reports(ledger, "quarter"))
+    for report in (last_report, upto_report):
+        assert bag(report(typed, "quarter", date(2018, 10, 1))) == bag(report(ledger, "quarter", date(2018, 10, 1)))
 
 
 def test_a_load_refuses_input_without_a_ledger_column(spark, awkward_dir, tmp_path):

@@ -67,6 +67,7 @@ def test_dates_are_filtered_in_the_scan(spark, sample_dir, tmp_path):
     load_typed_ledger(raw, str(tmp_path / "typed"), str(tmp_path / "quarantine"))
     typed_plan = physical_plan(reports.last_report(read_ledger(spark, str(tmp_path / "typed")), "quarter", AS_OF))
     assert "GreaterThanOrEqual(trx_dt,2018-07-01), LessThan(trx_dt,2018-10-01)" in typed_plan
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2018M07[^]]*<= 2018M09", typed_plan)
     assert "StringContains(trx_dt,/2018)" in physical_plan(reports.last_report(raw, "quarter", AS_OF))
 
 

@@ -104,7 +104,7 @@ def test_bad_input_is_refused_before_anything_is_written(spark, ledger_file, tmp
         (ValueError, "no valid item", (ledger_file, output, ReportOptions(range_expr="2018M13,"))),
         (ValueError, "lacks", (str(tmp_path / "other"), output, options)),
         (ValueError, "lacks", (str(tmp_path / "short.csv"), output, options)),
-        (FileNotFoundError, "no input", (str(tmp_path / "nothing"), output, options)),
+        (FileNotFoundError, "no input", (str(tmp_path / "nothing.parquet"), output, options)),
         (FileNotFoundError, "no input", (str(tmp_path / "*.txt"), output, options)),
     ]:
         with pytest.raises(error, match=message):
