@@ -1,4 +1,4 @@
-"""Helpers for any DataFrame: joining on keys that may be null, and dividing rows into batches or among tasks."""
+"""Helpers that suit any DataFrame and know nothing of ledgers."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,14 @@ from pyspark.sql.types import NumericType
 from tallybook.session import task_count
 
 
+def opaque(value: Column) -> Column:
+    """``value`` as a new column that Catalyst cannot see into, made by exploding an array of just that value.
+
+    A costly parse is then done once per row, rather than copied into every filter and sum that uses it.
+    """
+    return F.explode(F.array(value))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null equals null, as it does within an account."""
     renamed = {key: f"_right_{key}" for key in keys}

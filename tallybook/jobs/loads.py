@@ -125,11 +125,11 @@ class IncrementalLoader:
         lines = with_amount(self.ledger.read()).groupBy("file_path")
         figures = lines.agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount_sum"))
         return (
-            self.record.read_batches(self.ledger.batch_ids())
+            self.record.read(before=self.ledger.batch_ids()[-1] + 1)
             .join(figures, "file_path", "left")
             .select("file_path", "load_no", *(or_zero(name).alias(name) for name in ("line_count", "amount_sum")))
         )
 
     def _append_lines(self, load_no: int) -> None:
         if self.ledger.needs(load_no):
-            self.ledger.append(load_no, Deliveries(self.landing_dir, self.record.read_batches([load_no])).ledger())
+            self.ledger.append(load_no, Deliveries(self.landing_dir, self.record.read_batch(load_no)).ledger())

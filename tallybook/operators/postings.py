@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallybook.columns import AMOUNT_TYPE, MONTH_PARTITION
+from tallybook.frames import opaque
 from tallybook.functions.dates import date_problem, parse_date
 from tallybook.functions.money import parse_amount
 from tallybook.functions.periods import MONTH, QUARTER, Period, in_months, month_index, period_label
@@ -27,13 +28,13 @@ def with_amount(ledger: DataFrame) -> DataFrame:
     """Add ``amount``, which is null if ``bal_amt`` cannot be read."""
     raw = F.col("bal_amt")
     typed = isinstance(ledger.schema["bal_amt"].dataType, NumericType)
-    return ledger.withColumn("amount", raw.try_cast(AMOUNT_TYPE) if typed else _once(parse_amount(raw)))
+    return ledger.withColumn("amount", raw.try_cast(AMOUNT_TYPE) if typed else opaque(parse_amount(raw)))
 
 
 def with_date(ledger: DataFrame) -> DataFrame:
     """Add ``trx_date`` and its ``month_index``, which are null for an *undated* row."""
     raw = F.col("trx_dt")
-    day = raw.cast("date") if _has_typed_dates(ledger) else _once(parse_date(raw))
+    day = raw.cast("date") if _has_typed_dates(ledger) else opaque(parse_date(raw))
     return ledger.withColumn("trx_date", day).withColumn("month_index", month_index("trx_date"))
 
 
@@ -89,8 +90,3 @@ def _narrow_scan(ledger: DataFrame, first_month: int | None, last_month: int | N
 
 def _has_typed_dates(ledger: DataFrame) -> bool:
     return isinstance(ledger.schema["trx_dt"].dataType, DateType | TimestampType | TimestampNTZType)
-
-
-def _once(value: Column) -> Column:
-    """Exploding the one value keeps Catalyst from copying a costly parse into every filter and sum that uses it."""
-    return F.explode(F.array(value))

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
 from tallybook.functions.money import format_total
-from tallybook.functions.ordering import report_order
 from tallybook.functions.periods import Period, period_label
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.ranges import EACH, RangeItem, valid_items
-from tallybook.operators.running import with_running_sums
 from tallybook.operators.totals import account_totals, period_totals
 
 
@@ -64,10 +62,5 @@ def range_reports(ledger: DataFrame, items: Sequence[RangeItem]) -> DataFrame:
     return _lines(account_totals(postings, "period"), F.col("period"))
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, the position of each line of one report in its file, from 1."""
-    return with_running_sums(lines, [], report_order(lines), {"line_no": F.lit(1)})
-
-
 def _lines(totals: DataFrame, period: Column) -> DataFrame:
     return totals.select(period.alias("period"), *ACCOUNT, format_total("exact_total").alias("total"))

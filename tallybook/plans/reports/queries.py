@@ -12,7 +12,8 @@ from tallybook.functions.names import ALL, LAST, UPTO
 from tallybook.functions.periods import MONTH, QUARTER
 from tallybook.jobs.report_run import ReportOptions, ReportSet, compute_reports, run_report
 from tallybook.operators.editions import compare_editions, report_figures
-from tallybook.operators.reports import upto_report, with_line_numbers
+from tallybook.operators.ordering import with_line_numbers
+from tallybook.operators.reports import upto_report
 from tallybook.operators.totals import balance_totals
 from tallybook.plans.workspace import AS_OF, RUN_TIME, ledger_table, output_folder, table_path
 from tallybook.sinks.report_folders import REPORT_FILE, REPORT_HEADER, write_report

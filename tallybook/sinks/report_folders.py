@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
-from tallybook.frames import spread
+from tallybook.frames import opaque, spread
 from tallybook.functions.csv_fields import CSV_DIALECT
-from tallybook.functions.ordering import report_order
+from tallybook.operators.ordering import with_sort_keys
 from tallybook.storage.files import exists, open_filesystem, path_under, qualify, write_file
 from tallybook.storage.scratch import materialize
 
@@ -39,7 +39,8 @@ def write_reports(lines: DataFrame, folders: DataFrame, output_dir: str, key: st
     """
     output_dir = qualify(lines.sparkSession, output_dir)
     folders = spread(folders.select(F.col(key).alias("key"), "folder").distinct(), "folder")
-    lines = lines.select(F.col(key).alias("key"), *ACCOUNT, "total")
+    # A key known to be constant would drop out of the sort, and the writer might then sort again by it alone.
+    lines = lines.select(opaque(F.col(key)).alias("key"), *ACCOUNT, "total")
     if resume:
         folders = materialize(folders.mapInArrow(partial(_unfinished, output_dir), folders.schema))
         lines = lines.join(folders, "key", "left_semi")
@@ -49,8 +50,8 @@ def write_reports(lines: DataFrame, folders: DataFrame, output_dir: str, key: st
     filesystem, root = open_filesystem(output_dir)
     filesystem.create_dir(f"{root}/{staging}")
     try:
-        order = [F.col("key"), *report_order(lines)]
-        pieces = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        sortable, order = with_sort_keys(lines)
+        pieces = sortable.repartitionByRange("key", *order).sortWithinPartitions("key", *order).select(*lines.columns)
         writer = pieces.write.partitionBy("key").options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=0)
         writer.csv(f"{output_dir}/{staging}/pieces")
         published = folders.mapInArrow(partial(_publish, output_dir, staging), folders.schema)

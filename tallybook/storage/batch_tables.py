@@ -5,6 +5,7 @@ write leaves the table as it was, and writing a batch again changes nothing. A t
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,22 @@ from tallybook.storage.scratch import materialize
 
 COMMITS = "_commits"
 
+# A folder holds either the rows of its batch, or the whole table as of that batch.
 _ROWS = "rows"
 _SNAPSHOT = "snapshot"
 
 
-class AppendTable:
-    """A table to which batches add rows. Batches are numbered and must come in rising order."""
+class _Batch(NamedTuple):
+    id: int
+    kind: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.kind}-{self.id:08d}"
+
+
+class BatchTable:
+    """What both kinds of table share. Batches are numbered and must come in rising order."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -32,11 +43,7 @@ class AppendTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches in the table, oldest first; with ``before``, only the earlier ones."""
-        return [batch_id for batch_id, _ in self._commits(before)]
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        if self.needs(batch_id):
-            self._commit(batch_id, _ROWS, rows)
+        return [batch.id for batch in self._batches(before)]
 
     def needs(self, batch_id: int) -> bool:
         """Whether the batch has yet to be written."""
@@ -45,38 +52,45 @@ class AppendTable:
             raise ValueError(f"batch {batch_id} comes after batch {stored[-1]} of {self.path}")
         return batch_id not in stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows; with ``before``, as they were before that batch."""
-        return self._scan(self._commits(before))
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        return self._scan([commit for commit in self._commits() if commit[0] in batch_ids])
-
-    def read_stream(self, schema: StructType) -> DataFrame:
-        """The table as a stream, for a reader that runs between writes rather than during them."""
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/{_ROWS}-*")
-
-    def _commits(self, before: int | None = None) -> list[tuple[int, str]]:
+    def _batches(self, before: int | None = None) -> list[_Batch]:
         markers = self._filesystem.get_file_info(FileSelector(f"{self._root}/{COMMITS}", allow_not_found=True))
-        commits = sorted((int(number), kind) for kind, number in (m.base_name.split("-") for m in markers))
-        return [commit for commit in commits if before is None or commit[0] < before]
+        batches = (_Batch(int(number), kind) for kind, number in (marker.base_name.split("-") for marker in markers))
+        return sorted(batch for batch in batches if before is None or batch.id < before)
 
-    def _commit(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        name = f"{kind}-{batch_id:08d}"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        write_file(self._filesystem, f"{self._root}/{COMMITS}/{name}")
+    def _commit(self, batch: _Batch, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{batch.folder}")
+        write_file(self._filesystem, f"{self._root}/{COMMITS}/{batch.folder}")
         self._schema = rows.schema
 
-    def _scan(self, commits: Sequence[tuple[int, str]]) -> DataFrame:
-        if not commits:
+    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+        if not batches:
             raise LookupError(f"no batch has been written to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(f"{self.path}/{kind}-{batch_id:08d}" for batch_id, kind in commits))
+        rows = reader.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
         self._schema = rows.schema
         return rows
 
 
-class KeyedTable(AppendTable):
+class AppendTable(BatchTable):
+    """A table to which batches add rows."""
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        if self.needs(batch_id):
+            self._commit(_Batch(batch_id, _ROWS), rows)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows; with ``before``, as they were before that batch."""
+        return self._scan(self._batches(before))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._scan([batch for batch in self._batches() if batch.id == batch_id])
+
+    def read_stream(self, schema: StructType) -> DataFrame:
+        """The table as a stream, for a reader that runs between writes rather than during them."""
+        return self.spark.readStream.schema(schema).parquet(f"{self.path}/{_ROWS}-*")
+
+
+class KeyedTable(BatchTable):
     """A table with one row per key, in which a batch updates known keys and inserts new ones. Nulls are keys too.
 
     A batch writes only the rows that it changes. Every ``compact_every`` batches the whole table is written
@@ -93,10 +107,10 @@ class KeyedTable(AppendTable):
         if not self.needs(batch_id):
             return
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if len(self._live_commits()) < self.compact_every:
-            self._commit(batch_id, _ROWS, rows)
+        if len(self._live_batches()) < self.compact_every:
+            self._commit(_Batch(batch_id, _ROWS), rows)
         else:
-            self._commit(batch_id, _SNAPSHOT, self._newest(self.versions().unionByName(rows)))
+            self._commit(_Batch(batch_id, _SNAPSHOT), self._newest(self.versions().unionByName(rows)))
 
     def merge(self, batch_id: int, changes: DataFrame, combine: Mapping[str, Callable[[str], Column]]) -> None:
         """Fold ``changes`` into the stored rows, using one aggregate function per column, such as ``sum``."""
@@ -113,6 +127,7 @@ class KeyedTable(AppendTable):
         self.upsert(batch_id, changes)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows; with ``before``, as they were before that batch."""
         return self._newest(self.versions(before)).drop("_batch")
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -122,12 +137,12 @@ class KeyedTable(AppendTable):
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The current rows together with those that they replaced since the last compaction. Needs no shuffle."""
-        return self._scan(self._live_commits(before))
+        return self._scan(self._live_batches(before))
 
-    def _live_commits(self, before: int | None = None) -> list[tuple[int, str]]:
-        commits = self._commits(before)
-        start = max((place for place, (_, kind) in enumerate(commits) if kind == _SNAPSHOT), default=0)
-        return commits[start:]
+    def _live_batches(self, before: int | None = None) -> list[_Batch]:
+        batches = self._batches(before)
+        start = max((place for place, batch in enumerate(batches) if batch.kind == _SNAPSHOT), default=0)
+        return batches[start:]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self.keys]

@@ -34,7 +34,7 @@ class NegativeBalanceAlerts(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if earlier := self.held.batch_ids(before=batch_id):
-            batch = batch.unionByName(self.held.read_batches(earlier[-1:]))
+            batch = batch.unionByName(self.held.read_batch(earlier[-1]))
         steps = materialize(batch.groupBy(*_STEP).agg(sum_or_zero("amount").alias("amount")))
         unfinished = F.col("loaded_at") == steps.agg(F.max("loaded_at")).scalar()
         finished = steps.where(~unfinished)
@@ -51,13 +51,13 @@ class NegativeBalanceAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored alerts, and those that the last instant raises as far as its rows have arrived."""
-        done = self.held.batch_ids()
-        held = self.held.read_batches(done[-1:])
-        balances = self.balances.lookup(held, before=done[-1] + 1).withColumnRenamed("amount", "stored")
+        last_batch = max(self.held.batch_ids(), default=0)
+        held = self.held.read_batch(last_batch)
+        balances = self.balances.lookup(held, before=last_batch + 1).withColumnRenamed("amount", "stored")
         pending = join_on_keys(held, balances, ACCOUNT, "left").withColumn(
             "balance_after", F.coalesce(F.col("stored") + F.col("amount"), "amount")
         )
-        return self.alerts.read_batches(done).unionByName(_crossings(pending))
+        return self.alerts.read(before=last_batch + 1).unionByName(_crossings(pending))
 
 
 def _crossings(steps: DataFrame) -> DataFrame:

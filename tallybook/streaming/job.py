@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What the job has stored so far."""
+        """What the job has stored so far. Raises ``LookupError`` before its first batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs a batch ``every`` so often, like "1 minute", or else takes what is there and ends."""

@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Sorts spill early, as they do on large data.
+        "spark.shuffle.spill.numElementsForceSpillThreshold": "4000",
         # A zone with daylight saving, to show up anything that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallybook.jobs.run_table import execute_runs
 from tallybook.operators.editions import compare_editions
+from tallybook.operators.ordering import with_line_numbers
 from tallybook.plans.reports.queries import csv_fanout_sink, report_order, report_resume_after_stop
 from tallybook.plans.workspace import ledger_table, read_table
+from tallybook.session import default_settings
 from tallybook.sinks.report_folders import REPORT_FILE, write_report, write_reports
 from tallybook.sources.published import published_reports, read_report_lines
 from tests.awkward_tables import COUNTRIES
@@ -35,11 +37,27 @@ def test_reports_sorted_in_many_pieces_come_out_whole_and_in_order(spark, tmp_pa
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b", "e", "m", "s"]
 
 
+@pytest.mark.parametrize("planned_write", ["true", "false"])
+def test_the_writer_keeps_the_order_when_sorts_spill(spark, tmp_path, planned_write):
+    lines = spark.range(30_000).selectExpr("'US' trx_iso_cntry_cd", "-id dist_id", "1 bal_type_id", "'0.00' total")
+    with default_settings(spark, {"spark.sql.optimizer.plannedWrite.enabled": planned_write}):
+        write_report(lines, str(tmp_path))
+    assert [int(row[1]) for row in csv_rows(tmp_path / REPORT_FILE)] == list(range(-29_999, 1))
+
+
 def test_text_ids_sort_by_value_with_nulls_first_and_words_last(spark, tmp_path):
     ids = [None, "-3", "007", "7", "20", "100", "122.0", "7000000079461", "T-122", "UNKNOWN"]
-    rows = [("US", value, "1", "0.00") for value in reversed(ids)]
-    write_report(spark.createDataFrame(rows, LINES.replace("bigint", "string")), str(tmp_path))
-    assert [row[1] or None for row in csv_rows(tmp_path / REPORT_FILE)] == ids
+    ordered = [("US", dist_id, bal_type_id, "0.00") for bal_type_id in ids for dist_id in ids]
+    lines = spark.createDataFrame(random.Random(2).sample(ordered, len(ordered)), LINES.replace("bigint", "string"))
+    write_reports(
+        lines.withColumn("name", F.explode(F.lit(["a", "b"]))),
+        spark.createDataFrame([("a", "a"), ("b", "b")], "name string, folder string"),
+        str(tmp_path),
+        "name",
+    )
+    for folder in "ab":
+        assert [tuple(v or None for v in row) for row in csv_rows(tmp_path / folder / REPORT_FILE)] == ordered
+    assert [line[:4] for line in with_line_numbers(lines).orderBy("line_no").collect()] == ordered
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
