@@ -48,7 +48,8 @@ def apply_corrections(ledger: DataFrame, winners: DataFrame) -> DataFrame:
     """
     ids = winners.select("trx_id")
     untouched = ledger.join(ids, "trx_id", "left_anti").withColumn("origin", F.lit("ledger"))
-    known = ledger.select("trx_id").join(ids, "trx_id", "left_semi").distinct().withColumn("origin", F.lit("updated"))
+    # Taking distinct ids first thins out the copies of one posting before they are shuffled.
+    known = ledger.select("trx_id").distinct().join(ids, "trx_id", "left_semi").withColumn("origin", F.lit("updated"))
     corrected = updated_rows(winners).join(known, "trx_id", "left").fillna({"origin": "inserted"})
     return untouched.unionByName(corrected, allowMissingColumns=True)
 
