@@ -26,7 +26,7 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     """Score every ledger row against the other rows of its account. A row never counts toward its own norm.
 
     - ``amount_score``: how far the size of the amount is from the usual, in standard deviations on a log scale.
-    - ``timing_score``: the same for the days between its date and its arrival.
+    - ``timing_score``: the same for ``days_to_arrive``, the days from its date until it was loaded.
     - ``memo_score``: the rarity of its memo's wording, as the deviation that would be equally rare.
 
     The first two are null if the amount or date cannot be read. ``score`` combines the three as a root of squares,
@@ -38,6 +38,7 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
         "trx_date",
         *ACCOUNT,
         "amount",
+        delay.alias("days_to_arrive"),
         F.log1p(F.abs("amount").cast("double")).alias("amount_trait"),
         (F.signum(delay) * F.log1p(F.abs(delay))).alias("timing_trait"),
         memo_wording(F.col("memo")).alias("wording"),
@@ -77,6 +78,7 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
             "trx_date",
             *ACCOUNT,
             "amount",
+            "days_to_arrive",
             *scores,
             F.sqrt(sum(F.coalesce(F.col(name) ** 2, F.lit(0.0)) for name in scores)).alias("score"),
             F.greatest(*ranked)["reason"].alias("main_reason"),

@@ -6,7 +6,7 @@ holds for one account, however many postings the account has.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
@@ -19,7 +19,7 @@ from tallybook.operators.totals import monthly_movements
 AGE_BANDS = {"days_0_30": 30, "days_31_90": 90, "days_91_365": 365, "days_over_365": None}
 
 
-def _by_account(order: str) -> Window:
+def _by_account(order: str) -> WindowSpec:
     return Window.partitionBy(*ACCOUNT).orderBy(order)
 
 
@@ -27,17 +27,12 @@ def running_balances(ledger: DataFrame) -> DataFrame:
     """``movement``, ``year_to_date`` and ``closing`` for every month in which an account has a posting."""
     month = F.col("month_index")
     this_year = Window.partitionBy(*ACCOUNT, year_of(month)).orderBy(month)
-    return (
-        monthly_movements(dated_postings(ledger))
-        .withColumn("closing", F.sum("movement").over(_by_account("month_index")))
-        # Adding this window second lets it use the partitioning of the first.
-        .select(
-            *ACCOUNT,
-            period_label(month, MONTH).alias("period"),
-            "movement",
-            (F.first(F.col("movement") - F.col("closing")).over(this_year) + F.col("closing")).alias("year_to_date"),
-            "closing",
-        )
+    return monthly_movements(dated_postings(ledger)).select(
+        *ACCOUNT,
+        period_label(month, MONTH).alias("period"),
+        "movement",
+        F.sum("movement").over(this_year).alias("year_to_date"),
+        F.sum("movement").over(_by_account("month_index")).alias("closing"),
     )
 
 

@@ -11,6 +11,7 @@ from tallybook.storage.files import exists, open_filesystem, qualify
 
 CSV = "csv"
 UNIFORM_CSV = "uniform-csv"
+INFERRED_CSV = "inferred-csv"
 TABLE = "table"
 BATCHES = "batches"
 
@@ -23,7 +24,7 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
     ``input_format`` is told from the file names if left out:
 
     - ``csv``: every file is read by its own header. Files that lack a ledger column are skipped with a warning.
-    - ``uniform-csv``: see :func:`read_uniform_csv`.
+    - ``uniform-csv``, ``inferred-csv``: :func:`read_uniform_csv`, without and with inferred types.
     - ``table``: a table in the session's catalog.
     - ``batches``: a table that is appended to batch by batch, as by the incremental load.
     - anything else that Spark reads, such as ``parquet`` or ``orc``.
@@ -33,8 +34,8 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
         deliveries = csv_deliveries(spark, source)
         deliveries.name_ignored()
         return deliveries.ledger()
-    if input_format == UNIFORM_CSV:
-        return read_uniform_csv(spark, source)
+    if input_format in (UNIFORM_CSV, INFERRED_CSV):
+        return read_uniform_csv(spark, source, infer_types=input_format == INFERRED_CSV)
     if input_format == BATCHES:
         return as_ledger(AppendTable(spark, source).read())
     return as_ledger(spark.table(source) if input_format == TABLE else spark.read.load(source, input_format))

@@ -12,8 +12,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.plans.cross_check import with_shared_views
+from tallybook.session import default_settings
 
 _TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us"), "date": pa.date32()}
 _POSTING = "trx_dt string, trx_iso_cntry_cd string, dist_id bigint, bal_type_id bigint, bal_amt string"
@@ -51,6 +53,12 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def evaluate(spark, function, values, kind="string") -> dict:
+    """What a column function makes of each of ``values``."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return dict(rows.select("value", function(F.col("value"))).collect())
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
@@ -103,6 +111,7 @@ def csv_rows(file: Path) -> list[list[str]]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    in_full = default_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"})
+    with in_full, redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()

@@ -12,11 +12,7 @@ from tallybook.functions.money import format_total, parse_amount
 from tallybook.functions.names import parse_report_name, report_name
 from tallybook.functions.periods import MONTH, QUARTER, Period, month_index, period_label, previous_period
 from tests.awkward_tables import SKIPPED_HOUR
-
-
-def evaluate(spark, function, values, kind="string") -> dict:
-    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
-    return dict(rows.select("value", function(F.col("value"))).collect())
+from tests.support import evaluate
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

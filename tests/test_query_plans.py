@@ -62,7 +62,6 @@ def test_only_long_files_and_finished_counts_are_shuffled(spark, sample_dir, nam
 
 
 def test_dates_are_filtered_in_the_scan(spark, sample_dir, tmp_path):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     raw = ledger_table(spark, sample_dir)
     load_typed_ledger(raw, str(tmp_path / "typed"), str(tmp_path / "quarantine"))
     typed_plan = physical_plan(reports.last_report(read_ledger(spark, str(tmp_path / "typed")), "quarter", AS_OF))

@@ -150,7 +150,8 @@ def test_typed_tables_and_compressed_files_give_the_same_report(spark, ledger_fi
     )
     typed.write.partitionBy("bal_type_id").parquet(str(tmp_path / "typed"))
     typed.createOrReplaceTempView("typed_ledger")
-    sources = [(str(tmp_path / "ledger.csv.gz"), None), (str(tmp_path / "typed"), None), ("typed_ledger", "table")]
+    sources = [(str(tmp_path / "ledger.csv.gz"), None), (ledger_file, "inferred-csv")]
+    sources += [(str(tmp_path / "typed"), None), ("typed_ledger", "table")]
     for number, (source, input_format) in enumerate(sources):
         output = tmp_path / f"out{number}"
         run_report(spark, source, str(output), ReportOptions("last", "quarter", run_time=RUN_TIME), input_format)
@@ -161,7 +162,7 @@ def test_ids_stay_text_unless_types_are_inferred(spark, tmp_path):
     header = LEDGER.splitlines()[0]
     folder = write_files(tmp_path, {"a.csv": f"{header}\n1,1/1/2018,US,007,1,1\n2,1/1/2018,US,7,1,1\n"})
     assert {row.dist_id for row in read_uniform_csv(spark, folder).collect()} == {"007", "7"}
-    assert {row.dist_id for row in read_uniform_csv(spark, folder, infer_types=True).collect()} == {7}
+    assert {row.dist_id for row in read_ledger(spark, folder, "inferred-csv").collect()} == {7}
 
 
 def test_uniform_files_must_share_their_header(spark, tmp_path):
