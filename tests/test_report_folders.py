@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tallybook.jobs.run_table import execute_runs
 from tallybook.operators.editions import compare_editions
 from tallybook.operators.ordering import with_line_numbers
-from tallybook.plans.reports.queries import csv_fanout_sink, report_order, report_resume_after_stop
+from tallybook.plans.reports.queries import (
+    csv_fanout_sink,
+    report_order,
+    report_rerun_late_rows,
+    report_resume_after_stop,
+)
 from tallybook.plans.workspace import ledger_table, read_table
 from tallybook.session import default_settings
 from tallybook.sinks.report_folders import REPORT_FILE, write_report, write_reports
@@ -76,6 +81,13 @@ def test_line_numbers_are_positions_in_the_file(spark, awkward_dir, tmp_path, ma
     assert csv_rows(tmp_path / REPORT_FILE) == [["" if v is None else str(v) for v in line[1:]] for line in numbered]
 
 
+def test_both_editions_of_a_rerun_are_on_disk_as_returned(spark, awkward_dir, tmp_path):
+    returned = report_rerun_late_rows(spark, awkward_dir, str(tmp_path))
+    written = read_report_lines(spark, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 2
+    assert bag(written.withColumn("total", F.col("total").cast("string"))) == bag(returned)
+
+
 def test_a_restart_gives_the_same_folders_wherever_the_stop_fell(spark, sample_dir, tmp_path):
     for stop_at in (0, 1):
         report_resume_after_stop(spark, sample_dir, str(tmp_path / str(stop_at)), stop_at=stop_at)
