@@ -3,19 +3,22 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.session import is_local
+from tallybook.session import default_settings, is_local
 from tallybook.storage.files import open_filesystem, qualify
 
 # Scratch folders made in the current scope. Outside any scope they live until the process ends.
 _process_folders: list[str] = []
 _scope_folders: ContextVar[list[str]] = ContextVar("scratch_folders", default=_process_folders)
 
+# Once a table is stored, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without naming one."""
@@ -40,11 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives a lost executor. Unlike a checkpoint, it tells Spark its true size,
     which is what Spark checks before it broadcasts one side of a join.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    _scope_folders.get().append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _scope_folders.get())
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way there."""
+    outer = _scope_folders.get()
+    with scratch_scope():
+        return _store(compute(), outer)
 
 
 @contextmanager
@@ -59,6 +65,15 @@ def scratch_scope() -> Iterator[None]:
         _remove(folders)
 
 
+def _store(rows: DataFrame, scope: list[str]) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    scope.append(folder)
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _remove(folders: list[str]) -> None:
     for folder in folders:
         filesystem, path = open_filesystem(folder)
