@@ -24,18 +24,25 @@ def drop_frequent_lines(docs: DataFrame, min_length: int = 40, min_documents: in
     share an id count as one document; a row without an id is not counted, but loses frequent lines. Other columns
     are carried along, and ones with the two new names are replaced.
     """
+    counts = {"n_lines": F.size("lines"), "n_dropped": F.coalesce(F.array_size("positions"), F.lit(0))}
+    changes = {"text": _kept_text(), **{name: count.cast("long") for name, count in counts.items()}}
+    return unbox(_with_dropped_positions(docs, min_length, min_documents), changes)
+
+
+def without_frequent_lines(docs: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
+    """As ``drop_frequent_lines``, but with no column added or replaced other than ``text``."""
+    return unbox(_with_dropped_positions(docs, min_length, min_documents), {"text": _kept_text()})
+
+
+def _with_dropped_positions(docs: DataFrame, min_length: int, min_documents: int) -> DataFrame:
     dropped = materialize_result(lambda: _dropped_positions(docs, min_length, min_documents))
-    attached = attach(docs, dropped).withColumn("lines", _lines(F.col("doc.text")))
+    return attach(docs, dropped).withColumn("lines", _lines(F.col("doc.text")))
+
+
+def _kept_text() -> Column:
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
-    kept_text = F.array_join(F.transform(kept_positions, lambda position: F.col("lines")[position]), "\n")
-    return unbox(
-        attached,
-        {
-            "text": F.when(F.col("positions").isNull(), F.col("doc.text")).otherwise(kept_text),
-            "n_lines": F.size("lines").cast("long"),
-            "n_dropped": F.coalesce(F.array_size("positions"), F.lit(0)).cast("long"),
-        },
-    )
+    reassembled = F.array_join(F.transform(kept_positions, lambda position: F.col("lines")[position]), "\n")
+    return F.when(F.col("positions").isNull(), F.col("doc.text")).otherwise(reassembled)
 
 
 def _lines(text: Column) -> Column:

@@ -10,17 +10,35 @@ from tallybook.llm import packing
 from tallybook.llm.corpus import text_or_empty
 from tallybook.llm.line_dedup import drop_frequent_lines
 from tallybook.llm.mixing import plan_mix
+from tallybook.llm.near_dedup import near_duplicate_classes
+from tallybook.llm.quality import score_quality
 from tallybook.llm.repetition import apply_quality_rules
 from tallybook.llm.secret_scan import BASE_RULES, find_secrets
+from tallybook.llm.substring_dedup import remove_repeated_spans
+from tallybook.llm.top_k import quantize, top_inner_products
 from tallybook.plans.workspace import read_table
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document has and loses to earlier ones, and a digest of those that it keeps."""
+    kept_words = F.trim(F.regexp_replace(text_or_empty(), r"\s{2,}|[\t-\r]", " "))
+    return remove_repeated_spans(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     pieces = packing.tokenize(_documents(spark, data_dir), vocabulary)
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those known by their look alone."""
     base_kinds = [rule.kind for rule in BASE_RULES]
@@ -39,6 +57,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one of them to keep."""
+    classes = near_duplicate_classes(_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality scores and verdict. Its source stands for the host, and its language for the path."""
+    scores = score_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return scores.select("doc_id", "kept", "score", "text_score", "site_prior")
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the quality rules keep it."""
     return apply_quality_rules(_documents(spark, data_dir).select("doc_id", "text")).select(
