@@ -23,8 +23,12 @@ def row_keys(*more: Column | str) -> list[Column]:
 
 
 def attach(docs: DataFrame, findings: DataFrame, *more: Column | str) -> DataFrame:
-    """Every row of ``docs`` as the struct ``doc``, beside the one row of ``findings``, if any, with its keys."""
-    return join_on_keys(docs.select(*row_keys(*more), F.struct("*").alias("doc")), findings, ROW_KEYS, "left")
+    """Every row of ``docs`` as the struct ``doc``, beside the one row of ``findings``, if any, with its keys.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them spares the documents a sort.
+    """
+    boxed = docs.select(*row_keys(*more), F.struct("*").alias("doc"))
+    return join_on_keys(boxed, findings.hint("shuffle_hash"), ROW_KEYS, "left")
 
 
 def unbox(attached: DataFrame, changes: Mapping[str, Column] | None = None) -> DataFrame:
