@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import local_time
 from tallybook.functions.names import ALL, DEFAULT_PREFIX, LAST, RANGE, report_name
 from tallybook.functions.periods import Period
+from tallybook.operators.archive import require_whole_windows
 from tallybook.operators.reports import all_reports, last_report, parse_range, range_reports, upto_report
 from tallybook.operators.runs import FREQUENCIES, MODES
 from tallybook.sinks.report_folders import write_reports
@@ -78,6 +79,7 @@ def run_report(
     """Read the ledger at ``input_path`` and write the reports that ``options`` ask for under ``output_dir``.
 
     A requested report without postings is written with only its header. Folders of other runs are left alone.
+    The input may be the live table that archiving leaves, if no report covers only part of the archived time.
     CSV files that lack a ledger column are skipped, and listed under ``_ignored_files``.
     To finish a run that stopped, start it again with the same ``run_time`` and with ``resume``.
     """
@@ -96,7 +98,10 @@ def run_report(
 def run_landing_report(
     spark: SparkSession, landing_dir: str, output_dir: str, options: ReportOptions, resume: bool = False
 ) -> ReportSet:
-    """The scheduled job: report on the deliveries that are marked as done. If there are none, nothing is written."""
+    """The scheduled job: report on the deliveries that are marked as done. If there are none, nothing is written.
+
+    Files that are left out are listed under ``_ignored_files``, or in the log when nothing is written.
+    """
     _require_paths(landing_dir, output_dir)
     deliveries = ready_deliveries(spark, landing_dir)
     reports = compute_reports(deliveries.ledger(), options)
@@ -105,7 +110,10 @@ def run_landing_report(
         reports.write(output_dir, resume)
     else:
         deliveries.name_ignored()
-        log.info("no delivery under %s is ready", landing_dir)
+        if deliveries.files.where("ready").isEmpty():
+            log.info("no delivery under %s is ready", landing_dir)
+        else:
+            log.warning("every ready delivery under %s is empty or lacks a ledger column", landing_dir)
     return reports
 
 
@@ -114,15 +122,19 @@ def compute_reports(ledger: DataFrame, options: ReportOptions) -> ReportSet:
     spark, ledger = ledger.sparkSession, as_ledger(ledger)
     if options.range_expr is not None:
         items = parse_range(spark, options.range_expr)
+        require_whole_windows(ledger, [(item.lo_month, item.hi_month) for item in items])
         lines = materialize(range_reports(ledger, items))
         periods = _periods(spark, {label for item in items for label in item.window_labels()})
     elif options.mode == ALL:
+        require_whole_windows(ledger, None)
         lines = materialize(all_reports(ledger, options.freq))
         periods = lines.select("period").distinct()
     else:
+        period = Period.before(options.reporting_day, options.freq)
+        require_whole_windows(ledger, [(period.first_month if options.mode == LAST else None, period.last_month)])
         report = last_report if options.mode == LAST else upto_report
         lines = materialize(report(ledger, options.freq, options.reporting_day))
-        periods = _periods(spark, {Period.before(options.reporting_day, options.freq).label})
+        periods = _periods(spark, {period.label})
 
     mode = options.mode if options.range_expr is None else RANGE
     name = report_name(F.lit(options.prefix), F.lit(mode), F.col("period"), local_time(options.run_time))

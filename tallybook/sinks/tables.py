@@ -1,20 +1,59 @@
-"""Result tables."""
+"""Result tables, which are replaced in such a way that a stop never leaves readers without one."""
 
+import uuid
 from collections.abc import Sequence
+from contextlib import suppress
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.storage.files import exists, is_within, open_filesystem, qualify
 
+# A table's earlier editions are kept in a folder beside it, whose name ends in this.
+EARLIER = ".earlier"
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the Parquet table at ``path``, and return the table as written.
 
-    Raises ``ValueError`` if ``rows`` are read from there, since Spark would empty the table before reading it.
+    An existing table stays in place until the new one is whole. Then two renames switch them over, and the old one is
+    kept under ``<path>.earlier``. Raises ``ValueError`` if ``rows`` are read from ``path``.
     """
-    path = qualify(rows.sparkSession, path)
-    if exists(*open_filesystem(path)) and any(is_within(unquote(file), path) for file in rows.inputFiles()):
+    spark = rows.sparkSession
+    path = qualify(spark, path)
+    filesystem, name = open_filesystem(path)
+
+    def write(folder: str) -> None:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        # A divided table without rows has no files, and so would have no columns either.
+        if partition_by and spark.read.schema(rows.schema).parquet(folder).isEmpty():
+            rows.limit(0).write.parquet(folder, "append")
+
+    if not exists(filesystem, name) and not exists(filesystem, name + EARLIER):
+        write(path)
+    elif any(is_within(unquote(file), path) for file in rows.inputFiles()):
         raise ValueError(f"{path} is an input of this job, and so cannot be its output")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    else:
+        new = f".new-{uuid.uuid4().hex}"
+        try:
+            write(path + new)
+            if exists(filesystem, name):
+                filesystem.create_dir(name + EARLIER)
+                filesystem.move(name, f"{name}{EARLIER}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}")
+            filesystem.move(name + new, name)
+        finally:
+            with suppress(FileNotFoundError):
+                filesystem.delete_dir(name + new)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def current_table(spark: SparkSession, path: str) -> str:
+    """``path``, or its latest earlier edition if a switch-over stopped between its two renames."""
+    qualified = qualify(spark, path)
+    filesystem, name = open_filesystem(qualified)
+    if exists(filesystem, name):
+        return path
+    editions = filesystem.get_file_info(FileSelector(name + EARLIER, allow_not_found=True))
+    return f"{qualified}{EARLIER}/{max(edition.base_name for edition in editions)}" if editions else path

@@ -13,33 +13,42 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.frames import spread
 from tallybook.storage.files import open_filesystem, path_under, qualify, write_file
+from tallybook.storage.scratch import materialize
 
 # A file is read in blocks of this size, so a large one is shared among many tasks.
 BLOCK_BYTES = 8 * 1024 * 1024
 
-# The top levels are listed one by one, each time dealing out the folders found. Below them a task lists a subtree.
-_LEVELS_DEALT_OUT = 2
+# Levels of a tree that are listed in one job. A deeper tree takes further jobs.
+_LEVELS_PER_JOB = 4
 
 _WILDCARD = re.compile(r"[*?[{]")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, relative to ``root``, of every file at any depth."""
+    """The ``file_path``, relative to ``root``, of every file at any depth, as they are now.
+
+    The folders found at each level are dealt out anew, so a task never lists more than single folders.
+    """
     root = qualify(spark, root)
     filesystem, path = open_filesystem(root)
     if filesystem.get_file_info(path).type != FileType.Directory:
         raise FileNotFoundError(f"no folder {root}")
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
-    schema = "file_path string, is_folder boolean"
-    for _ in range(_LEVELS_DEALT_OUT):
-        entries = spread(entries.mapInArrow(partial(_open_folders, root, False), schema), "file_path")
-    return entries.mapInArrow(partial(_open_folders, root, True), schema).drop("is_folder")
+    open_folders = partial(_open_folders, root)
+    while True:
+        for level in range(_LEVELS_PER_JOB):
+            entries = (spread(entries, "file_path") if level else entries).mapInArrow(open_folders, entries.schema)
+        unopened = Observation()
+        entries = materialize(entries.observe(unopened, F.count_if("is_folder").alias("folders")))
+        if not unopened.get["folders"]:
+            return entries.drop("is_folder")
+        entries = spread(entries, "file_path")
 
 
 def is_pattern(path: str) -> bool:
@@ -95,16 +104,15 @@ def _open(filesystem: FileSystem, base: str, file_path: str) -> io.BufferedReade
     return io.BufferedReader(filesystem.open_input_file(path_under(base, file_path)))
 
 
-def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = open_filesystem(root)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
         for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-            found = filesystem.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
             entries = [
                 {"file_path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file}
-                for entry in found
-                if entry.is_file or (entry.type == FileType.Directory and not recursive)
+                for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/")))
+                if entry.type in (FileType.File, FileType.Directory)
             ]
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 

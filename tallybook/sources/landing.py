@@ -20,8 +20,6 @@ log = logging.getLogger(__name__)
 
 NOT_READY = "no_marker"
 
-_NAMES_IN_LOG = 20
-
 # A task reads about this much text at most, so that little is lost with an executor.
 _BYTES_PER_TASK = 256 * 1024 * 1024
 
@@ -60,14 +58,13 @@ class Deliveries:
         return ledger_lines(with_body(files, self.root, block_bytes, self.usable_bytes // _BYTES_PER_TASK + 1))
 
     def name_ignored(self, list_dir: str | None = None) -> None:
-        """If files were left out, warn of the first few by name, and list all of them as CSV in ``list_dir``."""
-        first = self.ignored.orderBy("file_path").limit(_NAMES_IN_LOG + 1).collect()
-        if not first:
-            return
-        names = ", ".join(f"{file.file_path} ({file.reason})" for file in first[:_NAMES_IN_LOG])
-        log.warning("ignored under %s: %s%s", self.root, names, " and more" * (len(first) > _NAMES_IN_LOG))
-        if list_dir:
+        """Name every file that was left out: as CSV in ``list_dir`` if that is given, and otherwise in the log."""
+        if list_dir is None:
+            for file in self.ignored.toLocalIterator():
+                log.warning("ignored under %s: %s (%s)", self.root, file.file_path, file.reason)
+        elif count := self.ignored.count():
             self.ignored.hint("rebalance").write.options(**CSV_DIALECT).csv(list_dir, "overwrite", header=True)
+            log.warning("ignored %d files under %s; they are listed in %s", count, self.root, list_dir)
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:

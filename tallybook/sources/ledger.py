@@ -1,10 +1,13 @@
 """Reading a ledger, whatever it is stored as."""
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
-from tallybook.sources.file_tree import is_pattern
+from tallybook.operators.archive import with_ledger_columns
+from tallybook.sinks.tables import current_table
+from tallybook.sources.file_tree import is_pattern, list_files
 from tallybook.sources.landing import csv_deliveries
 from tallybook.storage.batch_tables import COMMITS, AppendTable
 from tallybook.storage.files import exists, open_filesystem, qualify
@@ -27,7 +30,7 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
     - ``uniform-csv``, ``inferred-csv``: :func:`read_uniform_csv`, without and with inferred types.
     - ``table``: a table in the session's catalog.
     - ``batches``: a table that is appended to batch by batch, as by the incremental load.
-    - anything else that Spark reads, such as ``parquet`` or ``orc``.
+    - anything else that Spark reads, such as ``parquet`` or ``orc``, and the live table of an archived ledger.
     """
     input_format = input_format or detect_format(spark, source)
     if input_format == CSV:
@@ -38,7 +41,8 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
         return read_uniform_csv(spark, source, infer_types=input_format == INFERRED_CSV)
     if input_format == BATCHES:
         return as_ledger(AppendTable(spark, source).read())
-    return as_ledger(spark.table(source) if input_format == TABLE else spark.read.load(source, input_format))
+    rows = spark.table(source) if input_format == TABLE else spark.read.load(current_table(spark, source), input_format)
+    return as_ledger(with_ledger_columns(rows))
 
 
 def read_uniform_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -60,23 +64,26 @@ def as_ledger(rows: DataFrame) -> DataFrame:
 
 
 def detect_format(spark: SparkSession, path: str) -> str:
-    """Go by the ending of ``path`` or, for a folder, of the first data file in it."""
+    """Go by the ending of ``path`` or, for a folder, of all the data files in it. Refuses a folder of mixed kinds."""
+    path = current_table(spark, path)
     filesystem, name = open_filesystem(qualify(spark, path))
     found = filesystem.get_file_info(name).type
     if found == FileType.NotFound and not is_pattern(name):
         raise FileNotFoundError(f"no input {path}")
-    if found == FileType.Directory:
-        if exists(filesystem, f"{name}/{COMMITS}"):
-            return BATCHES
-        if name.rpartition(".")[2] not in _FORMAT_BY_SUFFIX:
-            name = _first_data_file(filesystem, name) or name
-    return _FORMAT_BY_SUFFIX.get(name.rpartition(".")[2], CSV)
-
-
-def _first_data_file(filesystem: FileSystem, folder: str) -> str | None:
-    for entry in sorted(filesystem.get_file_info(FileSelector(folder)), key=lambda entry: entry.path):
-        if not entry.base_name.startswith(("_", ".")):
-            found = entry.path if entry.is_file else _first_data_file(filesystem, entry.path)
-            if found and found.rpartition(".")[2] in (CSV, *_FORMAT_BY_SUFFIX):
-                return found
-    return None
+    if found == FileType.Directory and exists(filesystem, f"{name}/{COMMITS}"):
+        return BATCHES
+    if found != FileType.Directory or name.rpartition(".")[2] in _FORMAT_BY_SUFFIX:
+        return _FORMAT_BY_SUFFIX.get(name.rpartition(".")[2], CSV)
+
+    suffixes = _data_suffixes(spark, path)
+    formats = {_FORMAT_BY_SUFFIX.get(suffix, CSV) for suffix in suffixes} or {CSV}
+    if len(formats) > 1:
+        raise ValueError(f"{path} mixes .{' and .'.join(suffixes)} files; name the input format that is meant")
+    return formats.pop()
+
+
+def _data_suffixes(spark: SparkSession, folder: str) -> list[str]:
+    visible = list_files(spark, folder).where(~F.col("file_path").rlike("(^|/)[_.]"))
+    suffixes = visible.select(F.substring_index("file_path", ".", -1).alias("suffix"))
+    known = suffixes.where(F.col("suffix").isin(CSV, *_FORMAT_BY_SUFFIX)).distinct()
+    return sorted(row.suffix for row in known.collect())

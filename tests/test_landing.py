@@ -121,3 +121,34 @@ def test_each_file_is_loaded_once_however_late_its_marker_and_wherever_a_load_st
     assert bag(loader().loaded_files()) == bag(expected)
     run_report(spark, str(tmp_path / "out" / "ledger"), str(tmp_path / "reports"), OPTIONS)
     assert report_files(tmp_path / "reports") == {REPORT: ["US,1,1,112.00"]}
+
+
+def test_every_ignored_file_is_named_even_when_nothing_is_written(spark, tmp_path, caplog):
+    names = [f"branch/{number}.csv" for number in range(50)]
+    landing = write_files(tmp_path / "in", dict.fromkeys(names, delivery(1)))
+    caplog.set_level("INFO", "tallybook")
+    run_landing_report(spark, landing, str(tmp_path / "out"), OPTIONS)
+    assert all(f"{name} (no_marker)" in caplog.text for name in names)
+    assert "no delivery" in caplog.text
+
+    caplog.clear()
+    write_files(tmp_path / "in", {"short.csv": "TRX_DT\n1/1/2018\n", "short.csv.done": ""})
+    run_landing_report(spark, landing, str(tmp_path / "out"), OPTIONS)
+    assert "short.csv (missing_column)" in caplog.text
+    assert "lacks a ledger column" in caplog.text and "no delivery" not in caplog.text
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_stray_compressed_file_does_not_decide_how_a_folder_is_read(spark, tmp_path):
+    landing = write_files(tmp_path / "in", {"a.csv.gz": "", "z/deep/b.csv": delivery(2), "_old/c.parquet": ""})
+    with pytest.raises(ValueError, match="mixes .csv and .gz files"):
+        run_report(spark, landing, str(tmp_path / "out"), OPTIONS)
+    run_report(spark, landing, str(tmp_path / "out"), OPTIONS, "csv")
+    assert report_files(tmp_path / "out") == {REPORT: ["US,1,1,2.00"]}
+
+
+def test_a_tree_is_listed_to_any_depth(spark, tmp_path):
+    names = ["d/" * depth + "a.csv" for depth in range(10)]
+    assert dict(
+        file_manifest(spark, write_files(tmp_path, dict.fromkeys(names, ""))).collect()
+    ) == dict.fromkeys(names, False)
