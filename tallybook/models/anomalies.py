@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT, BALANCE_TYPE, COUNTRY
-from tallybook.frames import join_on_keys
 from tallybook.functions.text import memo_wording
 from tallybook.operators.postings import all_postings
-from tallybook.storage.scratch import materialize
+from tallybook.skew import busy_keys, look_up
+from tallybook.storage.scratch import materialize, materialize_result
 
 _PEERS = (COUNTRY, BALANCE_TYPE)
 _TRAITS = ("amount", "timing")
@@ -52,16 +52,17 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     measures = ["rows", *(f"{trait}_{moment}" for trait in _TRAITS for moment in _MOMENTS)]
 
     def summed(keys: tuple[str, ...], scope: str, names: list[str]) -> DataFrame:
-        return by_wording.groupBy(*keys).agg(*(F.sum(name).alias(f"{scope}_{name}") for name in names))
+        return materialize(by_wording.groupBy(*keys).agg(*(F.sum(name).alias(f"{scope}_{name}") for name in names)))
+
+    def gather_norms() -> DataFrame:
+        peer_wording = (*_PEERS, "wording")
+        peers = look_up(summed(peer_wording, "peer_wording", ["rows"]), summed(_PEERS, "peer", measures), _PEERS)
+        wordings = by_wording.select(*ACCOUNT, "wording", F.col("rows").alias("own_wording_rows"))
+        own = look_up(wordings, summed(ACCOUNT, "own", measures), ACCOUNT)
+        return look_up(own, materialize(peers), peer_wording, busy=busy_keys(by_wording, peer_wording))
 
     # All norms are gathered per account and wording first, so the postings themselves are joined only once.
-    norms = by_wording.select(*ACCOUNT, "wording", F.col("rows").alias("own_wording_rows"))
-    for keys, scope, names in (
-        (ACCOUNT, "own", measures),
-        (_PEERS, "peer", measures),
-        ((*_PEERS, "wording"), "peer_wording", ["rows"]),
-    ):
-        norms = join_on_keys(norms, summed(keys, scope, names), keys)
+    norms, keys = materialize_result(gather_norms), (*ACCOUNT, "wording")
 
     peer_share = (F.col("peer_wording_rows") - 0.5) / F.col("peer_rows")
     share = (F.col("own_wording_rows") - 1 + _PEER_WEIGHT * peer_share) / (F.col("own_rows") - 1 + _PEER_WEIGHT)
@@ -71,7 +72,7 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
         for reason in (*_TRAITS, "memo")
     ]
     return (
-        join_on_keys(postings, norms, [*ACCOUNT, "wording"])
+        look_up(postings, norms, keys, busy=busy_keys(by_wording, keys, weight="rows"))
         .withColumns(scores)
         .select(
             "trx_id",

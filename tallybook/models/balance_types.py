@@ -9,7 +9,8 @@ from tallybook.columns import BALANCE_TYPE, COUNTRY, DISTRIBUTOR
 from tallybook.functions.dates import local_time
 from tallybook.functions.text import memo_wording
 from tallybook.operators.postings import with_amount
-from tallybook.storage.scratch import materialize
+from tallybook.skew import look_up
+from tallybook.storage.scratch import materialize, materialize_result
 
 # A rule's confidence is judged as if it had also failed this many times, so that a rare clue cannot look certain.
 _DOUBT = 2
@@ -39,12 +40,16 @@ def suggest_types(ledger: DataFrame, train_before: date) -> DataFrame:
     )
     commonest = rules.where(F.col("clue_no") == len(clues)).agg(F.max("rule.type")).scalar()
 
-    rows = rows.where(~trained_on).select("trx_id", "bal_amt", BALANCE_TYPE, *clues)
-    for number, name in enumerate(clues):
-        known = rules.where(F.col("clue_no") == number).select("clue", "rule").toDF(name, f"{name}_rule")
-        rows = rows.join(known, name, "left")
+    def with_rules() -> DataFrame:
+        asked = rows.where(~trained_on).select("trx_id", "bal_amt", BALANCE_TYPE, *clues)
+        for number, name in enumerate(clues):
+            known = rules.where(F.col("clue_no") == number).select("clue", "rule").toDF(name, f"{name}_rule")
+            # Half of all rows can share one value of a clue, such as having no memo.
+            asked = look_up(materialize(asked), known, [name], "left")
+        return asked
+
     suggestion = F.greatest(*(f"{name}_rule" for name in clues))["type"]
-    return rows.select(
+    return materialize_result(with_rules).select(
         "trx_id",
         "bal_amt",
         BALANCE_TYPE,

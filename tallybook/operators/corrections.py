@@ -11,6 +11,7 @@ from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import MONTH
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.totals import with_period_label
+from tallybook.skew import look_up, might_be_in
 from tallybook.storage.scratch import materialize
 
 UPDATE = "U"
@@ -32,8 +33,13 @@ def rejected_corrections(corrections: DataFrame) -> DataFrame:
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """The one correction per ``trx_id`` that takes effect. Repeats and the order of the feed do not matter."""
-    winner = F.max(F.struct(*PRECEDENCE, "change_kind", *LEDGER_COLUMNS))
-    return corrections.where(_counts()).groupBy("trx_id").agg(winner.alias("winner")).select("trx_id", "winner.*")
+    return latest_corrections(corrections, "trx_id")
+
+
+def latest_corrections(corrections: DataFrame, *by: str) -> DataFrame:
+    """Of the corrections that count, the one with precedence in each group."""
+    winner = F.max(F.struct(*(name for name in (*PRECEDENCE, "change_kind", *LEDGER_COLUMNS) if name not in by)))
+    return corrections.where(_counts()).groupBy(*by).agg(winner.alias("winner")).select(*by, "winner.*")
 
 
 def updated_rows(winners: DataFrame) -> DataFrame:
@@ -41,29 +47,39 @@ def updated_rows(winners: DataFrame) -> DataFrame:
     return winners.where(F.col("change_kind") == UPDATE).select("trx_id", *LEDGER_COLUMNS)
 
 
+def split_by_corrections(ledger: DataFrame, per_posting: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger rows that surely have no row in the stored ``per_posting``, and the others left-joined to it.
+
+    The former, which are nearly all rows and all those without a ``trx_id``, are never shuffled. The latter are
+    stored, and a posting number that is repeated very often does not send its rows to one task.
+    """
+    concerned = might_be_in(per_posting, "trx_id")
+    return ledger.where(~concerned), look_up(materialize(ledger.where(concerned)), per_posting, ["trx_id"], "left")
+
+
 def apply_corrections(ledger: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ledger after ``winners``, raw as it was, with each row's ``origin``: ledger, updated or inserted.
+    """The ledger after the stored ``winners``, raw as it was, with each row's ``origin``: ledger, updated or inserted.
 
     Columns that corrections lack are null in corrected rows.
     """
-    ids = winners.select("trx_id")
-    untouched = ledger.join(ids, "trx_id", "left_anti").withColumn("origin", F.lit("ledger"))
-    # Taking distinct ids first thins out the copies of one posting before they are shuffled.
-    known = ledger.select("trx_id").distinct().join(ids, "trx_id", "left_semi").withColumn("origin", F.lit("updated"))
+    replaced = F.isnotnull("_change")
+    untouched, joined = split_by_corrections(ledger, winners.select("trx_id", F.col("change_kind").alias("_change")))
+    kept = untouched.unionByName(joined.where(~replaced).drop("_change")).withColumn("origin", F.lit("ledger"))
+    known = joined.where(replaced).select("trx_id").distinct().withColumn("origin", F.lit("updated"))
     corrected = updated_rows(winners).join(known, "trx_id", "left").fillna({"origin": "inserted"})
-    return untouched.unionByName(corrected, allowMissingColumns=True)
+    return kept.unionByName(corrected, allowMissingColumns=True)
 
 
 def restated_totals(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The monthly account totals that ``corrections`` change: before, after and the ``difference``.
 
-    Both ledgers are summed together, from one scan of the original.
+    Both ledgers are summed together.
     """
     winners = materialize(winning_corrections(corrections))
-    original = (
-        dated_postings(ledger)
-        .join(winners.select("trx_id", "change_kind"), "trx_id", "left")
-        .select("month_index", *ACCOUNT, "amount", F.lit(True).alias("before"), F.isnull("change_kind").alias("after"))
+    rows = ledger.select("trx_id", *LEDGER_COLUMNS)
+    untouched, joined = split_by_corrections(rows, winners.select("trx_id", "change_kind"))
+    original = dated_postings(untouched.unionByName(joined, allowMissingColumns=True)).select(
+        "month_index", *ACCOUNT, "amount", F.lit(True).alias("before"), F.isnull("change_kind").alias("after")
     )
     replacements = dated_postings(updated_rows(winners)).select(
         "month_index", *ACCOUNT, "amount", F.lit(False).alias("before"), F.lit(True).alias("after")

@@ -16,6 +16,7 @@ from tallybook.functions.money import or_zero, sum_or_zero
 from tallybook.functions.text import EXPONENT, NUMBER
 from tallybook.operators.deliveries import USABLE, ledger_lines, manifest, stored_deliveries, with_fields, with_layout
 from tallybook.operators.postings import dated_postings
+from tallybook.skew import look_up
 from tallybook.storage.scratch import materialize
 
 # The types that a column's values are tried against, narrowest first.
@@ -121,7 +122,7 @@ def repeated_files(files: DataFrame) -> DataFrame:
         .agg(earliest["file_path"].alias("original_path"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    repeats = ready.join(originals, "digest").where(F.col("file_path") != F.col("original_path"))
+    repeats = look_up(ready, materialize(originals), ["digest"]).where(F.col("file_path") != F.col("original_path"))
     return repeats.select("file_path", "original_path", "copies")
 
 

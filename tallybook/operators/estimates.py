@@ -21,6 +21,7 @@ _QUANTILE_ACCURACY = 10_000
 
 # Counts are off by at most about 3.5 parts in this many of all rows.
 _HEAVY_ITEMS_TRACKED = 20_000
+_HEAVY_SHARE_ERROR = 3.5 / _HEAVY_ITEMS_TRACKED
 
 _STRATUM = (COUNTRY, BALANCE_TYPE)
 
@@ -69,7 +70,12 @@ def balance_quantiles(ledger: DataFrame, through: Period, percents: Sequence[int
 
 
 def heavy_distributors(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """Distributors with at least about ``min_share`` of a quarter's postings, give or take 0.02% of those."""
+    """Distributors with at least about ``min_share`` of a quarter's postings, give or take 0.02% of those.
+
+    Raises ``ValueError`` for a share so small that the sketch could miss such a distributor altogether.
+    """
+    if min_share < _HEAVY_SHARE_ERROR:
+        raise ValueError(f"min_share must be at least {_HEAVY_SHARE_ERROR}, the error of the sketch")
     candidates = F.call_function(
         "approx_top_k", F.col(DISTRIBUTOR), F.lit(_HEAVY_ITEMS_TRACKED), F.lit(_HEAVY_ITEMS_TRACKED)
     )

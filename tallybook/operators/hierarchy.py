@@ -6,7 +6,7 @@ table ever holds more than one row per distributor.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallybook.columns import BALANCE_TYPE, COUNTRY, DISTRIBUTOR
 from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import Period
 from tallybook.operators.postings import dated_postings
+from tallybook.skew import look_up
 from tallybook.storage.scratch import materialize
 
 ROOTED = "rooted"
@@ -49,13 +50,14 @@ class _Step:
         return self.climbing.agg(F.count_distinct("ancestor"), F.sum(F.col("lowest").cast("decimal(38,0)"))).first()
 
     def doubled(self) -> "_Step":
-        here, there = self.climbing.alias("here"), self.positions.alias("there")
-        moved = here.join(there, F.col("here.ancestor") == F.col(f"there.{DISTRIBUTOR}")).select(
-            f"here.{DISTRIBUTOR}",
+        there = self.positions.select(F.col(DISTRIBUTOR).alias("ancestor"), F.struct("*").alias("there"))
+        # Ever more distributors come to have the same few ancestors.
+        moved = look_up(self.climbing, there, ["ancestor"]).select(
+            DISTRIBUTOR,
             "there.ancestor",
-            (F.col("here.depth") + F.col("there.depth")).alias("depth"),
+            (F.col("depth") + F.col("there.depth")).alias("depth"),
             "there.status",
-            F.least("here.lowest", "there.lowest").alias("lowest"),
+            F.least("lowest", "there.lowest").alias("lowest"),
         )
         return _Step.store(self.positions.where(F.isnotnull("status")).unionByName(moved))
 
@@ -64,7 +66,7 @@ def _climb(distributors: DataFrame, name_loops: bool = False) -> list[_Step]:
     """The steps up the chains. Step k has jumped 2**k links, and whoever still climbs in the last is in a loop."""
     parent, has_parent = F.col("parent_id"), F.isnotnull("_listed")
     listed = distributors.select(F.col(DISTRIBUTOR).alias("parent_id"), F.lit(True).alias("_listed"))
-    first = distributors.join(listed, "parent_id", "left").select(
+    first = look_up(distributors, listed, ["parent_id"], "left").select(
         DISTRIBUTOR,
         F.when(has_parent, parent).otherwise(F.col(DISTRIBUTOR)).alias("ancestor"),
         has_parent.cast("long").alias("depth"),
@@ -121,19 +123,22 @@ def group_totals(ledger: DataFrame, distributors: DataFrame, period: Period) ->
     members = own.withColumnRenamed("own_total", "group_total").withColumn("active_members", F.lit(1).cast("long"))
 
     # Before step k a row covers the members fewer than 2**k links below; after it, twice as many links.
-    below = members
+    # A row with no jump that long has no longer one either, so it is set aside until the final sum.
+    moving, settled = members, []
     for k, step in enumerate(steps[:-1]):
         jumps = step.positions.where(F.col("depth") == 2**k).select(DISTRIBUTOR, "ancestor")
-        below = (
-            below.join(jumps, DISTRIBUTOR, "left")
+        placed = materialize(moving.join(jumps, DISTRIBUTOR, "left"))
+        settled.append(placed.where(F.isnull("ancestor")).drop("ancestor"))
+        moving = (
+            placed.where(F.isnotnull("ancestor"))
             .withColumn(DISTRIBUTOR, F.explode(F.array(DISTRIBUTOR, "ancestor")))
-            .where(F.isnotnull(DISTRIBUTOR))
             .groupBy(DISTRIBUTOR, *series)
             .agg(*sums)
         )
+    below = reduce(DataFrame.unionByName, settled, moving)
 
     # Jumps within a loop count its members again. Its members all have one group: whoever ends up in that loop.
-    loop_of = looping.join(loop_members.toDF("ancestor", "loop"), "ancestor").select(DISTRIBUTOR, "loop")
+    loop_of = look_up(looping, loop_members.toDF("ancestor", "loop"), ["ancestor"]).select(DISTRIBUTOR, "loop")
     around_loops = members.join(loop_of, DISTRIBUTOR).groupBy("loop", *series).agg(*sums).join(loop_members, "loop")
     groups = below.join(loop_members, DISTRIBUTOR, "left_anti").unionByName(around_loops.drop("loop"))
     return (

@@ -15,6 +15,7 @@ from tallybook.operators.postings import dated_postings
 from tallybook.operators.ranges import label_of_window, narrow_to_window, valid_items
 from tallybook.operators.running import with_running_sums
 from tallybook.operators.totals import account_totals
+from tallybook.skew import look_up
 from tallybook.storage.scratch import materialize
 
 _WINDOW = (DISTRIBUTOR, "lo_month", "hi_month")
@@ -85,7 +86,7 @@ class LedgerHistory:
 def _requested_months(requests: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per valid item and month in it that ``activity`` has for the distributor, with the month's window."""
     # The calendar bounds the length of these lists, however many postings a distributor has.
-    calendars = activity.groupBy(DISTRIBUTOR).agg(F.collect_set("month_index").alias("months"))
+    calendars = materialize(activity.groupBy(DISTRIBUTOR).agg(F.collect_set("month_index").alias("months")))
     covered = F.filter("months", lambda month: month.between(F.col("lo_month"), F.col("hi_month")))
-    months = valid_items(requests).join(calendars, DISTRIBUTOR).withColumn("month_index", F.explode(covered))
+    months = valid_items(look_up(requests, calendars, [DISTRIBUTOR])).withColumn("month_index", F.explode(covered))
     return narrow_to_window(months).drop("pos", "item", "form", "months")

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows, whatever the session's settings."""
+"""Joins that shuffle little, and stay balanced when a few keys hold many rows, whatever the session's settings."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.frames import join_on_keys
 from tallybook.session import task_count
+from tallybook.storage.scratch import materialize
 
 # A key with fewer rows than this is not worth a route of its own.
 BUSY_ROWS = 200
@@ -14,16 +15,21 @@ BUSY_ROWS = 200
 # The most keys that are set apart, and so the most rows that are broadcast, however large the cluster.
 MAX_BUSY_KEYS = 20_000
 
+# A Bloom filter has a 64-bit word for about this many values, and at most this many words, which is 16 MB.
+_VALUES_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 21
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+
+def busy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column:
     """A condition on ``keys`` that holds for the commonest keys of ``rows``, as many as there are tasks.
 
-    Any other key then has at most one task's share of the rows. Finding them reads ``rows`` once.
+    Any other key then has at most one task's share of the rows. Finding them reads ``rows`` once, so where rows
+    have been counted already, give the counts instead, and name their column as ``weight``.
     """
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     commonest = (
         rows.groupBy(fingerprint.alias("key"))
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .where(F.col("count") >= BUSY_ROWS)
         .orderBy(F.desc("count"), "key")
         .limit(min(task_count(rows.sparkSession), MAX_BUSY_KEYS))
@@ -43,3 +49,28 @@ def look_up(
     busy = busy_keys(rows, keys) if busy is None else busy
     in_place = join_on_keys(rows.where(busy), F.broadcast(table.where(busy)), keys, how)
     return in_place.unionByName(join_on_keys(rows.where(~busy), table.where(~busy), keys, how))
+
+
+def might_be_in(table: DataFrame, key: str) -> Column:
+    """A condition on ``key`` that holds for every value that ``table`` has in it, for few others, and never for null.
+
+    It is a Bloom filter of bounded size, so rows that fail it need not be shuffled to learn that they have no match.
+    Beyond some ten million values it lets more and more rows pass, and the join behind it does the rest.
+    """
+    words = min(table.count() // _VALUES_PER_WORD + 1, _MAX_FILTER_WORDS)
+    hashed = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    word = F.pmod(hashed, F.lit(words))
+    one = F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, n).cast("int")) for n in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    filled = (
+        table.select(word.alias("id"), bits.alias("bits"))
+        .union(table.sparkSession.range(words).select("id", F.lit(0)))
+        .groupBy("id")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
+    )
+    stored_bits = materialize(filled.toDF("words")).scalar()[word.cast("int")]
+    return F.col(key).isNotNull() & (stored_bits.bitwiseAND(bits) == bits)

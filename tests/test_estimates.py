@@ -123,3 +123,8 @@ def test_copies_of_a_row_each_have_the_same_chance_as_any_other_row(spark):
     # The mean and variance of drawing 25 of 120 rows, of which a third are copies.
     assert mean == pytest.approx(25 / 3, abs=0.6)
     assert variance == pytest.approx(25 * (1 / 3) * (2 / 3) * 95 / 119, rel=0.4)
+
+
+def test_a_share_below_the_error_of_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="min_share"):
+        estimates.heavy_distributors(table(spark, "ledger", []), min_share=0.00001)
