@@ -1,22 +1,27 @@
 """Balance reports: the total per account within a window of time.
 
 A set of reports is one frame of *lines*: ``period``, the account, and ``total`` as printed. However many reports
-it holds, it takes one scan of the ledger and one shuffle.
+it holds, it takes one scan of the ledger, and one shuffle unless many of its windows overlap.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
 from tallybook.functions.money import format_total
-from tallybook.functions.periods import Period, period_label
+from tallybook.functions.periods import MONTHS_IN, Period, period_label
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.ranges import EACH, RangeItem, valid_items
 from tallybook.operators.totals import account_totals, period_totals
 
+# Up to this many windows over one month, summing a posting into each costs less than another shuffle.
+_FEW_WINDOWS = 4
+
 
 def last_report(ledger: DataFrame, freq: str, as_of: date) -> DataFrame:
     """The report of the last month or quarter that was complete on ``as_of``."""
@@ -47,19 +52,33 @@ def parse_range(spark: SparkSession, range_expr: str) -> list[RangeItem]:
 
 
 def range_reports(ledger: DataFrame, items: Sequence[RangeItem]) -> DataFrame:
-    """One report per window of ``items``. A posting counts once in every window that covers it."""
-    month = F.col("month_index")
-    own_period = {freq: period_label(month, freq) for freq in {item.freq for item in items if item.form == EACH}}
-    labels = [
-        F.when(month.between(item.lo_month, item.hi_month), own_period[item.freq] if item.form == EACH else item.label)
-        for item in items
+    """One report per window of ``items``. A posting counts once in every window that covers it.
+
+    A month's windows are looked up, not tested one by one. Where many overlap, postings are first summed by month,
+    which takes a second, smaller shuffle but spares copying each posting into all of them.
+    """
+    first, last = min(item.lo_month for item in items), max(item.hi_month for item in items)
+    cuts = sorted({end for item in items for end in (item.lo_month, item.hi_month + 1)})
+    # A window of one period goes by its frequency, and gets its label from the month later.
+    names = [item.label if item.form != EACH and ".." in item.label else item.freq for item in items]
+    windows_of_stretch = [
+        sorted({name for name, item in zip(names, items) if item.lo_month <= start <= item.hi_month}) for start in cuts
     ]
-    postings = (
-        dated_postings(ledger, min(item.lo_month for item in items), max(item.hi_month for item in items))
-        .withColumn("period", F.explode(F.array_distinct(F.array(*labels))))
-        .where(F.col("period").isNotNull())
-    )
-    return _lines(account_totals(postings, "period"), F.col("period"))
+    stretch_of_month = [number for number, (start, end) in enumerate(pairwise(cuts)) for _ in range(start, end)]
+
+    postings = dated_postings(ledger, first, last)
+    if max(map(len, windows_of_stretch)) > _FEW_WINDOWS:
+        postings = account_totals(postings, "month_index").withColumnRenamed("exact_total", "amount")
+    month, window = F.col("month_index"), F.col("window")
+    windows = _constant(windows_of_stretch, "array<string>")[_constant(stretch_of_month, "int")[month - first]]
+    period = F.when(window.isin(*MONTHS_IN), period_label(month, window)).otherwise(window)
+    postings = postings.withColumn("window", F.explode(windows))
+    return _lines(account_totals(postings, period.alias("period")), F.col("period"))
+
+
+def _constant(values: list, element_type: str) -> Column:
+    """An array literal. Going through JSON takes one call to the JVM, where ``lit`` takes one per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
 def _lines(totals: DataFrame, period: Column) -> DataFrame:

@@ -1,12 +1,13 @@
 """A table of report runs: each row holds the options of one start of the report job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
 from tallybook.functions.names import ALL, LAST, RANGE, UPTO, report_name
 from tallybook.functions.periods import MONTHS_IN, months_in, period_label, period_start, previous_period
 from tallybook.operators.ranges import OK, distinct_windows, valid_items
+from tallybook.skew import busy_keys, look_up
 from tallybook.storage.scratch import materialize
 
 MODES = (LAST, UPTO, ALL)
@@ -15,6 +16,9 @@ RANGE_ROUTE = "range"
 
 _RUN = ("run_id", "output_dir", "name_prefix", "started_at")
 
+# The month in which a cumulative window starts.
+_BEFORE_ALL_POSTINGS = 0
+
 
 def check_runs(runs: DataFrame) -> DataFrame:
     """Add ``status`` and, if that is ok, the ``route``: ``range`` if a range is given, else the mode.
@@ -53,7 +57,7 @@ def planned_reports(runs: DataFrame, months: DataFrame) -> DataFrame:
             *_RUN,
             route.alias("mode"),
             period_label(start, freq).alias("period"),
-            F.when(route == UPTO, F.least(start, F.lit(0))).otherwise(start).alias("lo_month"),
+            F.when(route == UPTO, F.least(start, F.lit(_BEFORE_ALL_POSTINGS))).otherwise(start).alias("lo_month"),
             (start + months_in(freq) - 1).alias("hi_month"),
         )
     )
@@ -68,17 +72,42 @@ def planned_reports(runs: DataFrame, months: DataFrame) -> DataFrame:
 def window_totals(monthly: DataFrame, windows: DataFrame) -> DataFrame:
     """Add up ``monthly`` account totals over each distinct ``lo_month`` to ``hi_month`` in ``windows``.
 
-    Windows are listed month by month, which turns the range test into an equi-join. The list is stored, so Spark
-    broadcasts it if it proves small and otherwise shuffles it and splits the busy months.
+    Windows that start with the ledger read off each account's running total, so history is added up once for all
+    of them. The others are listed under each month that they cover, and looked up from there.
     """
-    window_months = materialize(
-        windows.select("lo_month", "hi_month")
-        .distinct()
-        .withColumn("month_index", F.explode(F.sequence("lo_month", "hi_month")))
-        .join(monthly.select("month_index").distinct(), "month_index")
+    month = F.col("month_index")
+    months = materialize(monthly.groupBy(month).count())
+    first, last = (F.lit(end).cast("int") for end in months.agg(F.min(month), F.max(month)).first())
+    has_postings = (F.col("lo_month") <= last) & (F.col("hi_month") >= first)
+    windows = windows.select("lo_month", "hi_month").distinct().where(has_postings)
+    window, from_start = F.struct("lo_month", "hi_month"), F.col("lo_month") <= _BEFORE_ALL_POSTINGS
+
+    covering = materialize(
+        windows.where(~from_start)
+        .withColumn("month_index", F.explode(F.sequence(F.greatest("lo_month", first), F.least("hi_month", last))))
+        .groupBy(month)
+        .agg(F.collect_list(window).alias("windows"))
+    )
+    bounded = (
+        look_up(monthly, covering, ["month_index"], busy=busy_keys(months, ["month_index"], weight="count"))
+        .select(F.inline("windows"), *ACCOUNT, "exact_total")
+        .groupBy("lo_month", "hi_month", *ACCOUNT)
+        .agg(F.sum("exact_total").alias("exact_total"))
+    )
+
+    # The calendar bounds both the number of such windows and an account's number of months.
+    cumulative = windows.where(from_start).collect()
+    if not cumulative:
+        return bounded
+    by_month = Window.partitionBy(*ACCOUNT).orderBy(month)
+    running = monthly.withColumns(
+        {"exact_total": F.sum("exact_total").over(by_month), "next": F.lead(month).over(by_month)}
+    )
+    ending_here = F.filter(
+        F.array(*(F.struct(F.lit(low).alias("lo_month"), F.lit(high).alias("hi_month")) for low, high in cumulative)),
+        lambda end: (end["hi_month"] >= month) & (F.isnull("next") | (end["hi_month"] < F.col("next"))),
     )
-    totals = monthly.join(window_months, "month_index").groupBy("lo_month", "hi_month", *ACCOUNT)
-    return totals.agg(F.sum("exact_total").alias("exact_total"))
+    return bounded.unionByName(running.select(F.inline(ending_here), *ACCOUNT, "exact_total"))
 
 
 def _option_problem() -> Column:
