@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.frames import join_on_keys
+from tallybook.storage.clustering import PART, clustered, near_keys
 from tallybook.storage.files import open_filesystem, qualify, write_file
 from tallybook.storage.scratch import materialize
 
@@ -94,23 +95,26 @@ class KeyedTable(BatchTable):
     """A table with one row per key, in which a batch updates known keys and inserts new ones. Nulls are keys too.
 
     A batch writes only the rows that it changes. Every ``compact_every`` batches the whole table is written
-    instead, so a reader never has to pick from more versions of a row than that.
+    instead, so a reader never has to pick from more versions of a row than that. A table that is ``indexed``
+    is clustered by key, which costs each write a shuffle, and lets a lookup of few keys skip most of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16, indexed: bool = False
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.indexed = indexed
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the current rows of their keys."""
         if not self.needs(batch_id):
             return
-        rows = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if len(self._live_batches()) < self.compact_every:
-            self._commit(_Batch(batch_id, _ROWS), rows)
-        else:
-            self._commit(_Batch(batch_id, _SNAPSHOT), self._newest(self.versions().unionByName(rows)))
+        rows, kind = rows.withColumn("_batch", F.lit(batch_id).cast("long")), _ROWS
+        if len(self._live_batches()) >= self.compact_every:
+            rows, kind = self._newest(self.versions().unionByName(rows)), _SNAPSHOT
+        self._commit(_Batch(batch_id, kind), clustered(rows, self.keys) if self.indexed else rows)
 
     def merge(self, batch_id: int, changes: DataFrame, combine: Mapping[str, Callable[[str], Column]]) -> None:
         """Fold ``changes`` into the stored rows, using one aggregate function per column, such as ``sum``."""
@@ -132,12 +136,13 @@ class KeyedTable(BatchTable):
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the keys in ``wanted``, which should hold each key once."""
-        versions = join_on_keys(self.versions(before), wanted.select(*self.keys), self.keys, "left_semi")
-        return self._newest(versions).drop("_batch")
+        stored = self._scan(self._live_batches(before))
+        stored = near_keys(stored, wanted, self.keys) if self.indexed else stored
+        return self._newest(join_on_keys(stored, wanted.select(*self.keys), self.keys, "left_semi")).drop("_batch")
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The current rows together with those that they replaced since the last compaction. Needs no shuffle."""
-        return self._scan(self._live_batches(before))
+        return self._scan(self._live_batches(before)).drop(PART)
 
     def _live_batches(self, before: int | None = None) -> list[_Batch]:
         batches = self._batches(before)

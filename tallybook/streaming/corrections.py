@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tallybook.columns import ACCOUNT, LEDGER_COLUMNS
 from tallybook.functions.money import or_zero
 from tallybook.functions.periods import QUARTER, period_start
-from tallybook.operators.corrections import PRECEDENCE, updated_rows, winning_corrections
+from tallybook.operators.corrections import PRECEDENCE, split_by_corrections, updated_rows, winning_corrections
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.totals import with_period_label
-from tallybook.storage.batch_tables import KeyedTable
+from tallybook.skew import look_up, might_be_in
+from tallybook.storage.batch_tables import AppendTable, KeyedTable
+from tallybook.storage.clustering import clustered, near_keys
 from tallybook.storage.scratch import materialize
 from tallybook.streaming.job import StreamJob
 
@@ -21,13 +23,16 @@ class CorrectedTotals(StreamJob):
 
     The correction in force for each posting is stored. One that beats it takes back what was counted before, which
     is that correction or else the ledger's own rows, and adds its own values. Any other changes nothing.
+
+    The first batch copies the ledger into a table clustered by ``trx_id``, so later ones read only what they touch.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, ledger: DataFrame):
         super().__init__(spark, state_dir)
         self.ledger = ledger.select("trx_id", *LEDGER_COLUMNS)
-        self.totals = KeyedTable(spark, f"{self.state_dir}/totals", _LINE)
-        self.in_force = KeyedTable(spark, f"{self.state_dir}/in_force", ["trx_id"])
+        self.totals = KeyedTable(spark, f"{self.state_dir}/totals", _LINE, indexed=True)
+        self.in_force = KeyedTable(spark, f"{self.state_dir}/in_force", ["trx_id"], indexed=True)
+        self.postings = AppendTable(spark, f"{self.state_dir}/postings")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         offered = materialize(winning_corrections(batch))
@@ -37,13 +42,15 @@ class CorrectedTotals(StreamJob):
             beaten = offered.join(bar, "trx_id").where(F.struct(*PRECEDENCE) <= F.col("bar"))
             winners = materialize(offered.join(beaten, "trx_id", "left_anti"))
             first_time = offered.join(former, "trx_id", "left_anti")
-            taken_back = self.ledger.join(first_time, "trx_id", "left_semi").unionByName(
-                updated_rows(former.join(winners, "trx_id", "left_semi"))
-            )
+            nearby = near_keys(self.postings.read(), offered, ["trx_id"]).where(might_be_in(offered, "trx_id"))
+            originals = look_up(materialize(nearby), first_time.select("trx_id"), ["trx_id"])
+            taken_back = originals.unionByName(updated_rows(former.join(winners, "trx_id", "left_semi")))
             rows = _signed(taken_back, -1)
         else:
             winners = offered
-            rows = _signed(self.ledger.join(winners, "trx_id", "left_anti"), 1)
+            self.postings.append(0, clustered(self.ledger.where(F.isnotnull("trx_id")), ["trx_id"]))
+            untouched, joined = split_by_corrections(self.ledger, winners.select("trx_id", "change_kind"))
+            rows = _signed(untouched.unionByName(joined.where(F.isnull("change_kind")).drop("change_kind")), 1)
 
         sign = F.col("sign")
         changes = (

@@ -12,8 +12,9 @@ from tallybook.operators.totals import with_period_label
 from tallybook.sources.file_tree import list_files
 from tallybook.sources.landing import Deliveries
 from tallybook.storage.batch_tables import KeyedTable
+from tallybook.storage.scratch import scratch_scope
 from tallybook.streaming.job import StreamJob, drain
-from tallybook.streaming.replay import feed
+from tallybook.streaming.replay import feed_unseen
 
 
 class LandingTotals(StreamJob):
@@ -32,8 +33,9 @@ class LandingTotals(StreamJob):
         self.table = KeyedTable(spark, f"{self.state_dir}/totals", ["month_index", COUNTRY])
 
     def poll(self) -> None:
-        """Where there are no notifications: list the folder once, and take in whatever has become ready."""
-        feed(self, list_files(self.spark, self.landing_dir))
+        """Where there are no notifications: list the folder once, announce the new names, and take in what is ready."""
+        with scratch_scope():
+            feed_unseen(self, list_files(self.spark, self.landing_dir))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # With repeated announcements gone, a delivery's group changes twice at most and turns ready just once.

@@ -5,21 +5,35 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tallybook.storage.batch_tables import AppendTable
+from tallybook.storage.scratch import materialize
 from tallybook.streaming.job import StreamJob
 
 
-def feed(job: StreamJob, rows: DataFrame, number: int | None = None) -> None:
+def feed(job: StreamJob, rows: DataFrame, number: int) -> None:
     """Add ``rows`` to the job's feed folder. Then start the job, let it take in what is new, and stop it.
 
     Rows that are given the ``number`` of an earlier call are not added again.
     """
-    table = AppendTable(job.spark, f"{job.state_dir}/feed")
-    table.append(len(table.batch_ids()) if number is None else number, rows)
+    table = _feed_table(job)
+    table.append(number, rows)
     job.start(table.read_stream(rows.schema)).awaitTermination()
 
 
+def feed_unseen(job: StreamJob, rows: DataFrame) -> None:
+    """As :func:`feed`, with those of ``rows`` that were never fed before. If there are none, nothing is stored."""
+    table = _feed_table(job)
+    number = len(table.batch_ids())
+    if number:
+        rows = materialize(rows.join(table.read(), rows.columns, "left_anti"))
+    feed(job, rows, number - 1 if number and rows.isEmpty() else number)
+
+
 def replay(job: StreamJob, parts: Iterable[DataFrame]) -> DataFrame:
     """Feed stored history to ``job`` part by part, and return its result. If interrupted, just run it again."""
     for number, part in enumerate(parts):
         feed(job, part, number)
     return job.result()
+
+
+def _feed_table(job: StreamJob) -> AppendTable:
+    return AppendTable(job.spark, f"{job.state_dir}/feed")

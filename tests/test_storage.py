@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallybook.storage.batch_tables import AppendTable, KeyedTable
 from tallybook.storage.files import open_filesystem, path_under, qualify
 from tallybook.storage.scratch import materialize, scratch_scope, shared_folder
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 def pairs(spark, *rows):
@@ -74,3 +75,16 @@ def test_a_stop_during_a_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert bag(table.read()) == bag([("a", 1)])
     table.merge(1, pairs(spark, ("a", 2)), {"value": F.sum})
     assert bag(table.read()) == bag([("a", 3)])
+
+
+def test_a_lookup_of_few_keys_skips_most_of_an_indexed_table(spark, tmp_path, many_small_partitions):
+    table = KeyedTable(spark, str(tmp_path), ["key"], indexed=True)
+    table.upsert(0, spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+    table.merge(1, pairs(spark, ("7", 1), (None, 2)), {"value": F.sum})
+    found = table.lookup(pairs(spark, ("7", 0), (None, 0), ("unknown", 0)))
+    assert bag(found) == bag([("7", 8), (None, 2)])
+    assert "PushedFilters: [In(_part" in physical_plan(found)
+
+    # Parquet skips a row group whose dictionary lacks the wanted parts, and each part is in just one.
+    parts = [set(pq.read_table(file)["_part"].to_pylist()) for file in (tmp_path / "rows-00000000").glob("*.parquet")]
+    assert len(parts) == 13 and sum(map(len, parts)) == len(set().union(*parts))
