@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import ACCOUNT, MONTH_PARTITION, SUM_TYPE
 from tallybook.functions.money import or_zero, sum_or_zero
 from tallybook.functions.periods import MONTH, period_label
+from tallybook.operators.archive import BROUGHT_FORWARD, POSTING, ROW_KIND
 from tallybook.operators.corrections import apply_corrections, rejected_corrections, winning_corrections
 from tallybook.operators.postings import all_postings, dated_postings, undated_rows, with_amount, with_date
 from tallybook.operators.totals import period_totals, with_period_label
@@ -55,14 +56,12 @@ def archive_postings(ledger: DataFrame, through: date, archive_path: str, live_p
     archive = replace_table(with_date(ledger).where(is_old).select(*ledger.columns), archive_path)
 
     brought_forward = with_amount(archive).groupBy(*ACCOUNT).agg(F.sum("amount").alias("amount"))
-    brought_forward = brought_forward.withColumns({"row_kind": F.lit("brought_forward"), "trx_date": F.lit(through)})
+    brought_forward = brought_forward.withColumns({ROW_KIND: F.lit(BROUGHT_FORWARD), "trx_date": F.lit(through)})
     kept = all_postings(ledger).where(~is_old)
-    kept = kept.select(
-        F.lit("posting").alias("row_kind"), "trx_id", "trx_date", *ACCOUNT, F.col("amount").cast(SUM_TYPE)
-    )
+    kept = kept.select(F.lit(POSTING).alias(ROW_KIND), "trx_id", "trx_date", *ACCOUNT, F.col("amount").cast(SUM_TYPE))
     live = replace_table(kept.unionByName(brought_forward, allowMissingColumns=True), live_path)
 
-    accounted_for, expected = archive.count() + live.where(F.col("row_kind") == "posting").count(), ledger.count()
+    accounted_for, expected = archive.count() + live.where(F.col(ROW_KIND) == POSTING).count(), ledger.count()
     if accounted_for != expected:
         raise RuntimeError(f"archive and live table hold {accounted_for} postings, but the ledger has {expected}")
     return live
@@ -79,7 +78,7 @@ class MonthlyTotalsTable:
     """Stored totals per month and account, kept current by merging in batches of new ledger rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["period", *ACCOUNT])
+        self.table = KeyedTable(spark, path, ["period", *ACCOUNT], indexed=True)
 
     def merge(self, batch_id: int, new_rows: DataFrame) -> None:
         """Add a batch, however late its postings are. A batch that was merged before changes nothing."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from tallybook.columns import AMOUNT_TYPE, MONTH_PARTITION
+from tallybook.columns import AMOUNT_TYPE, MONTH_PARTITION, SUM_TYPE
 from tallybook.frames import opaque
 from tallybook.functions.dates import date_problem, parse_date
 from tallybook.functions.money import parse_amount
@@ -27,7 +27,11 @@ _YEARS_SEARCHED = 3
 def with_amount(ledger: DataFrame) -> DataFrame:
     """Add ``amount``, which is null if ``bal_amt`` cannot be read."""
     raw = F.col("bal_amt")
-    typed = isinstance(ledger.schema["bal_amt"].dataType, NumericType)
+    kind = ledger.schema["bal_amt"].dataType
+    if kind.simpleString() == SUM_TYPE:
+        # A brought-forward balance may be larger than any one amount.
+        return ledger.withColumn("amount", raw)
+    typed = isinstance(kind, NumericType)
     return ledger.withColumn("amount", raw.try_cast(AMOUNT_TYPE) if typed else opaque(parse_amount(raw)))
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
+from tallybook.frames import join_on_keys
 from tallybook.functions.dates import local_time
 from tallybook.functions.names import ALL, LAST, UPTO
-from tallybook.functions.periods import MONTH, QUARTER
+from tallybook.functions.periods import MONTH, QUARTER, Period
+from tallybook.jobs.loads import archive_postings, load_typed_ledger
 from tallybook.jobs.report_run import ReportOptions, ReportSet, compute_reports, run_report
+from tallybook.operators.archive import archive_shares
 from tallybook.operators.editions import compare_editions, report_figures
 from tallybook.operators.ordering import with_line_numbers
 from tallybook.operators.reports import upto_report
@@ -91,6 +94,32 @@ def report_range_mixed(
     return _run(spark, data_dir, output_dir, ReportOptions(range_expr=range_expr))
 
 
+def report_from_typed_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Last quarter's report, read from just its three months of a typed table that is first loaded."""
+    output_dir = output_folder(spark, output_dir)
+    load_typed_ledger(ledger_table(spark, data_dir), f"{output_dir}/ledger", f"{output_dir}/quarantine")
+    options = ReportOptions(LAST, QUARTER, as_of=as_of)
+    return run_report(spark, f"{output_dir}/ledger", f"{output_dir}/reports", options, "parquet").lines
+
+
+def report_after_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    through: date = date(2017, 12, 31),
+) -> DataFrame:
+    """Cumulative balances through last month, from only the live table that archiving old postings leaves."""
+    output_dir = output_folder(spark, output_dir)
+    live = archive_postings(ledger_table(spark, data_dir), through, f"{output_dir}/archive", f"{output_dir}/live")
+    options = ReportOptions(UPTO, MONTH, as_of=as_of)
+    lines = run_report(spark, f"{output_dir}/live", f"{output_dir}/reports", options, "parquet").lines
+    shares = archive_shares(live, Period.before(as_of, MONTH).last_month)
+    return join_on_keys(lines, shares, ACCOUNT).select("period", *shares.columns, "total")
+
+
 def report_order(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """The cumulative report through last quarter as one ordered file, with each account's line number in it."""
     lines = materialize(upto_report(ledger_table(spark, data_dir), QUARTER, as_of).drop("period"))

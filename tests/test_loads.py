@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT, LEDGER_COLUMNS
 from tallybook.jobs import loads
+from tallybook.jobs.report_run import ReportOptions, run_report
 from tallybook.operators.postings import with_amount
 from tallybook.operators.reports import all_reports, last_report, upto_report
 from tallybook.plans.maintenance.queries import monthly_totals_upsert
 from tallybook.plans.workspace import ledger_table, read_table
+from tallybook.sinks.tables import replace_table
 from tallybook.sources.ledger import read_ledger
 from tests.support import ask, bag, posting, table
 
@@ -76,3 +78,38 @@ def test_a_job_refuses_to_write_over_its_own_input(spark, awkward_dir, tmp_path)
 def test_merging_all_batches_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = bag(monthly_totals_upsert(spark, awkward_dir, str(tmp_path)))
     assert bag(monthly_totals_upsert(spark, awkward_dir, str(tmp_path))) == first
+
+
+def test_cumulative_reports_are_the_same_after_archiving_and_partial_windows_are_refused(spark, tmp_path):
+    rows = [posting("1/1/2017", "9" * 22)] * 2 + [
+        posting("12/31/2017", None, dist_id=None), posting("1/5/2018", "0.005")
+    ]
+    ledger, live = table(spark, "ledger", rows), str(tmp_path / "live")
+    loads.archive_postings(ledger, date(2017, 12, 31), str(tmp_path / "archive"), live)
+
+    def report(**options):
+        return bag(run_report(spark, live, str(tmp_path / "out"), ReportOptions(**options), "parquet").lines)
+
+    for as_of in (date(2018, 1, 1), date(2018, 2, 1)):
+        assert report(mode="upto", freq="month", as_of=as_of) == bag(upto_report(ledger, "month", as_of))
+    assert report(range_expr="2018Q1") == bag([("2018Q1", "US", 1, 1, "0.00")])
+    december = {"freq": "month", "as_of": date(2017, 12, 31)}
+    for partial in ({"mode": "all", **december}, {"mode": "upto", **december}, {"range_expr": "2017Q4..2018Q1"}):
+        with pytest.raises(ValueError, match="archived"):
+            report(**partial)
+
+
+def test_a_stop_while_a_table_is_replaced_leaves_the_earlier_one_readable(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    old, new = (table(spark, "ledger", [posting("1/1/2018", amount)]) for amount in "12")
+    replace_table(old, path)
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(new.withColumn("memo", F.raise_error("stopped").cast("string")), path)
+    assert bag(read_ledger(spark, path)) == bag(old)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["ledger"]
+
+    replace_table(new, path)
+    assert bag(spark.read.parquet(path)) == bag(new)
+    # As if the job had stopped between its two renames.
+    (tmp_path / "ledger").rename(tmp_path / "not switched in")
+    assert bag(read_ledger(spark, path)) == bag(old)
