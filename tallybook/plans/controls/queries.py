@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.functions.periods import MONTH, QUARTER, Period
 from tallybook.operators import quality, reconciliation, repairs
 from tallybook.operators.reversals import match_reversals
+from tallybook.operators.switchover import date_rule_differences
 from tallybook.plans.workspace import AS_OF, BOOKS_OPENED, ledger_table, read_table
 
 
@@ -68,3 +69,8 @@ def repair_unreadable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelt_country_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that are split off by a lower-case or padded country, and what merging them would give."""
     return repairs.misspelt_countries(ledger_table(spark, data_dir))
+
+
+def switchover_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report lines that change when moving here from a job that did not check dates."""
+    return date_rule_differences(ledger_table(spark, data_dir))

@@ -9,11 +9,14 @@ from pathlib import Path
 _SHARED_VIEWS = (
     "winning_corrections",
     "corrected_ledger",
+    "closing_corrections",
+    "closing_ledger",
     "deliveries",
     "delivery_lines",
     "delivered_ledger",
     "postings",
     "corrected_postings",
+    "closing_postings",
     "delivered_postings",
     "range_items",
     "range_windows",

@@ -10,8 +10,11 @@ from tallybook.columns import LEDGER_COLUMNS
 from tallybook.frames import split_at
 from tallybook.functions.dates import local_time
 from tallybook.jobs.loads import MonthlyTotalsTable, archive_postings, load_typed_ledger, merge_corrections
+from tallybook.jobs.quarter_close import close_quarter
 from tallybook.operators.corrections import restated_totals
-from tallybook.plans.workspace import ledger_table, output_folder, read_table
+from tallybook.operators.versions import posting_versions
+from tallybook.plans.workspace import AS_OF, ledger_table, output_folder, read_table
+from tallybook.sinks.tables import replace_table
 
 
 def ledger_validated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,3 +56,15 @@ def corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 def corrections_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals that the corrections change, including by moving postings between months or accounts."""
     return restated_totals(ledger_table(spark, data_dir), read_table(spark, data_dir, "ledger_corrections"))
+
+
+def quarter_close(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Close and publish last quarter, and show each account's way from its raw to its closed total."""
+    ledger, corrections = ledger_table(spark, data_dir), read_table(spark, data_dir, "ledger_corrections")
+    return close_quarter(ledger, corrections, output_folder(spark, output_dir), as_of)
+
+
+def posting_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a table of every version of every posting, from which the ledger of any past moment can be read."""
+    versions = posting_versions(ledger_table(spark, data_dir), read_table(spark, data_dir, "ledger_corrections"))
+    return replace_table(versions, f"{output_folder(spark, output_dir)}/posting_versions")

@@ -10,7 +10,7 @@ from tallybook.operators import reports
 from tallybook.plans.catalog import standard_queries
 from tallybook.plans.workspace import ledger_table
 from tallybook.sources.ledger import read_ledger
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 
 AS_OF = date(2018, 11, 15)
 
@@ -23,7 +23,7 @@ SHUFFLES = {
     **dict.fromkeys(["running_balances", "trailing_twelve_months", "average_daily_balance", "top_distributors"], 2),
     **dict.fromkeys(["negative_balance_spells", "report_subtotals", "missing_months", "unusual_month_totals"], 2),
     **dict.fromkeys(["ledger_quality_profile", "duplicate_postings", "approx_active_distributors"], 2),
-    "misspelt_country_accounts": 2,
+    **dict.fromkeys(["misspelt_country_accounts", "switchover_differences"], 2),
 }
 
 
@@ -73,3 +73,28 @@ def test_dates_are_filtered_in_the_scan(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("name", ["top_distributors", "audit_sample"])
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(standard_queries()[name](spark, sample_dir)))
+
+
+def test_many_overlapping_windows_are_expanded_only_after_summing_by_month(spark, sample_dir):
+    ledger = ledger_table(spark, sample_dir)
+    spans = [f"2016M{first}..{year}M{last}" for first in range(1, 11) for year in (2017, 2018) for last in range(1, 11)]
+    items = reports.parse_range(spark, ", ".join([*spans, "2017M01-2017M05", "2017M03", "2017Q1", "0001Q1..9999Q4"]))
+    lines = reports.range_reports(ledger, items)
+    plan = physical_plan(lines)
+    check_plan(plan, shuffles=2)
+    assert "[window#" not in plan.rpartition("Exchange")[2] and "CASE WHEN ((month_index" not in plan
+    in_twos = [reports.range_reports(ledger, items[start : start + 2]) for start in (0, 198, 200, 202)]
+    expected = set().union(*(bag(some) for some in in_twos))
+    labels = {row[0] for row in expected}
+    assert len(labels) == 11 and bag(lines.where(lines.period.isin(*labels))) == bag(expected)
+    assert lines.select("period").distinct().count() == 207
+
+
+def test_a_report_on_the_typed_table_opens_only_its_three_months(spark, sample_dir, tmp_path):
+    raw = ledger_table(spark, sample_dir)
+    load_typed_ledger(raw, str(tmp_path / "typed"), str(tmp_path / "quarantine"))
+    typed = read_ledger(spark, str(tmp_path / "typed"))
+    for file in (tmp_path / "typed").rglob("*.parquet"):
+        if file.parent.name[-7:] not in ("2018M07", "2018M08", "2018M09"):
+            file.write_text("spoilt on purpose")
+    assert bag(reports.last_report(typed, "quarter", AS_OF)) == bag(reports.last_report(raw, "quarter", AS_OF))
