@@ -126,5 +126,5 @@ def _cells(blocks: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, tally: T
 
 def _unpack(cells: pa.Table) -> tuple[list[int], Tally]:
     keys, holders, tags = (cells[name].to_pylist() for name in Tally._fields)
-    unpacked = (np.frombuffer(b"".join(parts), kind) for parts, kind in ((keys, "<u4"), (holders, "<u4"), (tags, "<i8")))
+    unpacked = map(np.frombuffer, map(b"".join, (keys, holders, tags)), ("<u4", "<u4", "<i8"))
     return [len(part) // 4 for part in keys], Tally(*unpacked)

@@ -109,7 +109,8 @@ def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> Da
     later_sections = numbered.where((F.col("position") % section_turns == 1) & (F.col("position") > 1))
     system_turns = numbered.where((F.col("position") == 1) & (F.col("role") == "system"))
     repeated = join_on_keys(later_sections.select("conv_id", section(0).alias("section")), system_turns, ["conv_id"])
-    return numbered.withColumn("section", F.explode(F.sequence(section(0), section(history_turns)))).unionByName(repeated)
+    own_and_next = F.explode(F.sequence(section(0), section(history_turns)))
+    return numbered.withColumn("section", own_and_next).unionByName(repeated)
 
 
 def _render(batch: pa.RecordBatch, encoder: TextEncoder) -> Iterator[_Turn]:

@@ -34,7 +34,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     schema = pa.schema(_COLUMNS)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 100) for row in batch[at : at + 100].to_pylist())
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_PER_BATCH))
+        rows = (row for part in parts for row in part.to_pylist())
         audited = ((conv_id, *_read_back(own)) for conv_id, own in groupby(rows, itemgetter("conv_id")))
         while chunk := list(islice(audited, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema)

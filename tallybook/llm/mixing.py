@@ -92,7 +92,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _source_targets(sized: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
     """One row per source. There may be any number of them, so only sums over them reach the driver."""
-    totals = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")))
+    totals = materialize(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    )
     ranked = with_running_sums(totals, [], [F.asc_nulls_last("source")], {"source_rank": F.lit(1)})
     sources = materialize(ranked.withColumn("weight", _weight(weights)))
 

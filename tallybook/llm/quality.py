@@ -52,7 +52,8 @@ class TextModel:
             if np.abs(step).max() < 1e-8:
                 break
         slopes = weights[:-1] / spread
-        return cls(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre), float(labels.sum() + 1) / (len(labels) + 2))
+        base_rate = (labels.sum() + 1) / (len(labels) + 2)
+        return cls(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre), float(base_rate))
 
     def log_odds(self, features: Column) -> Column:
         return sum((features[place] * slope for place, slope in enumerate(self.coefficients)), F.lit(self.intercept))

@@ -1,4 +1,4 @@
-"""Find credentials in text: a keyword automaton says where to look, a pattern what is there, a checksum if it is real."""
+"""Find credentials: a keyword automaton says where to look, a pattern what is there, and a checksum if it is real."""
 
 import re
 import zlib
@@ -139,7 +139,9 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
         return F.struct(F.concat(done["text"], more).alias("text"), F.greatest(done["end"], secret["end"]).alias("end"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(secrets, nothing, mask_next, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.aggregate(
+        secrets, nothing, mask_next, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
+    )
 
 
 def _fold(text: str) -> str:

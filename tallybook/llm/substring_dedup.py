@@ -131,7 +131,8 @@ class _Block:
         passages = self._passages(windows)
         matched = _flags(common.seen_before(p.text.split(), self._window, p.doc_id) for p in passages)
         if (crowded := crowded & ~matched).any():
-            matched[crowded] = _flags(seen for _, seen in _match_in_order(self._passages(windows[crowded]), self._window))
+            within_block = _match_in_order(self._passages(windows[crowded]), self._window)
+            matched[crowded] = _flags(seen for _, seen in within_block)
             shards[crowded] = self._words.gram_hashes(self._window)[windows[crowded]].view(np.int64)
 
         shards[matched] = self._number

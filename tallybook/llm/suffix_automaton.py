@@ -49,7 +49,7 @@ class SuffixAutomaton:
         return seen[window - 1 :]
 
     def _state_after(self, state: int, word: Hashable) -> int:
-        """The state whose longest run is that of ``state`` and then ``word``, split off from a deeper one if need be."""
+        """The state whose longest run is that of ``state`` and then ``word``, split from a deeper one if need be."""
         moves, link, depth = self._moves, self._link, self._depth
         deeper = moves[state][word]
         if depth[deeper] == depth[state] + 1:

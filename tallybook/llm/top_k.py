@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with branch and bound over a columnar layout.
 
-Candidates are stored one dimension after another (as in BOND, de Vries et al., 2002), and scores are accumulated a block
-of dimensions at a time. By Cauchy and Schwarz, the dimensions still to come can add no more than the product of the two
-vectors' remaining norms. A candidate that cannot reach the query's k-th best score even so is dropped at once.
+Candidates are stored one dimension after another (as in BOND, de Vries et al., 2002), and scores are accumulated a
+block of dimensions at a time. By Cauchy and Schwarz, the dimensions still to come add no more than the product of the
+two vectors' remaining norms. A candidate that cannot reach the query's k-th best score even so is dropped at once.
 """
 
 import numpy as np
@@ -47,7 +47,9 @@ def top_inner_products(
     Each block of about ``query_block`` queries meets each shard of about ``shard_size`` candidates in one task, so
     nothing is broadcast. Rows are dealt by id, so many equal vectors do not crowd a shard.
     """
-    queries, candidates = (rows.select(F.col("vec_id").cast("long"), "vector").dropna() for rows in (queries, candidates))
+    queries, candidates = (
+        rows.select(F.col("vec_id").cast("long"), "vector").dropna() for rows in (queries, candidates)
+    )
     blocks, shards = 1 + queries.count() // query_block, 1 + candidates.count() // shard_size
     tasks = max(task_count(queries.sparkSession), blocks * shards // 16)
 
@@ -69,7 +71,9 @@ def top_inner_products(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_columns(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
+def search_columns(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> pa.Table:
     """The best ``k`` of ``vectors``, whose ``ids`` ascend, for each of ``queries``."""
     # The heaviest dimensions come first, which leaves the least mass for the bounds.
     order = np.argsort(-(queries.astype(float) ** 2).sum(axis=0) * (vectors.astype(float) ** 2).sum(axis=0))
@@ -126,7 +130,9 @@ def _survivors(
     return rows, columns, partial
 
 
-def _merge(scores: np.ndarray, places: np.ndarray, rows: np.ndarray, new_places: np.ndarray, new_scores: np.ndarray) -> None:
+def _merge(
+    scores: np.ndarray, places: np.ndarray, rows: np.ndarray, new_places: np.ndarray, new_scores: np.ndarray
+) -> None:
     """Let newcomers, which are ordered by row and then by place, into the ranked lists ``scores`` and ``places``."""
     counts = np.bincount(rows, minlength=len(scores))
     k, columns = scores.shape[1], ranges(np.zeros_like(counts), counts)

@@ -71,7 +71,9 @@ def test_odd_conversations_are_read_back_whole(spark):
         said = [turn[2:] for turn in sorted(turns)]
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
         loss = "".join(text for role, text in said if role == "assistant")
-        expected.append((conv_id, len(said), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        expected.append(
+            (conv_id, len(said), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        )
     audit = audit_windows(format_conversations(conversations(spark, rows), Budget(tokens=60), section_turns=4))
     assert bag(audit.drop("formatted_chars", "n_windows")) == bag(expected)
 

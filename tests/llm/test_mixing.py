@@ -45,7 +45,8 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
         planned[row.doc_id] += row.copies
         taken[row.source] += row.size * row.copies
         targets[row.source] = row.target
-    assert abs(taken["big"] - targets["big"]) <= 30 and abs(taken["twins"] - targets["twins"]) <= 1 and not taken["other"]
+    assert abs(taken["big"] - targets["big"]) <= 30 and abs(taken["twins"] - targets["twins"]) <= 1
+    assert not taken["other"]
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == planned

@@ -46,7 +46,9 @@ def test_classes_match_brute_force(spark):
     # Each is near only its neighbours, so most links are not with a bucket's centre.
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 500, 17)]
     texts += [f"{boilerplate} {edited(prose(seed // 2, 45), seed, seed % 2)}" for seed in range(100, 140)]
-    texts += [prose(seed, 80) for seed in range(200, 230)] + [prose(200, 80).upper(), long_text, edited(long_text, 9, 50)]
+    texts += [prose(seed, 80) for seed in range(200, 230)] + [
+        prose(200, 80).upper(), long_text, edited(long_text, 9, 50)
+    ]
     texts += ["so short", "so short", "so  short", None, "", "la " * 50, "la " * 51, *[prose(5, 30)] * 250]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
     expected = brute_force(rows)

@@ -39,7 +39,9 @@ def brute_force(text):
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4))
 def test_measures_match_brute_force(texts):
     found, expected = measure_repetition(Words(pa.array(texts, pa.string()))), list(map(brute_force, texts))
-    assert {name: found[name].tolist() for name in MEASURES} == {name: [own[name] for own in expected] for name in MEASURES}
+    assert {name: found[name].tolist() for name in MEASURES} == {
+        name: [own[name] for own in expected] for name in MEASURES
+    }
 
 
 def test_verdicts_at_the_edges_and_on_odd_rows(spark):

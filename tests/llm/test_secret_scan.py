@@ -12,7 +12,9 @@ from tallybook.llm.secret_scan import BASE_RULES, Scanner, find_secrets, redacte
 from tests.llm.support import documents
 from tests.support import bag
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 FRAGMENTS = (
     *("password", "PassWd", "secre", "token", "toKen", "API_KEY", "apikey", "=", " : ", '"', "'", " ", "\n", "é", "😀"),
     *("AKIA", "akia", "ABCDEFGH", "0123456789ab", "0123456789ABCDEF", "f", "x-y"),
@@ -28,7 +30,9 @@ def scan_everywhere(text):
 
 def checked_token(body):
     checksum = zlib.crc32(body.encode())
-    return "ghp_" + body + "".join((digits + ascii_uppercase + ascii_lowercase)[checksum // 62**p % 62] for p in range(6))[::-1]
+    return "ghp_" + body + "".join(
+        (digits + ascii_uppercase + ascii_lowercase)[checksum // 62**p % 62] for p in range(6)
+    )[::-1]
 
 
 @settings(max_examples=1500, deadline=None)

@@ -29,7 +29,12 @@ def outcome(result):
 def tangled_corpus():
     rng = random.Random(5)
     passage, long_text = prose(1, 60), prose(2, 30_000)
-    rows = [(900, long_text), (901, edited(long_text, 3, 200)), (-4, prose(4, 13)), (902, prose(4, 13).replace(" ", "\x0b\t"))]
+    rows = [
+        (900, long_text),
+        (901, edited(long_text, 3, 200)),
+        (-4, prose(4, 13)),
+        (902, prose(4, 13).replace(" ", "\x0b\t")),
+    ]
     rows += [(number, f"{prose(number, rng.randrange(30))} {passage} {prose(-number, 9)}") for number in range(10, 70)]
     rows += [(number, edited(passage, number, 2)) for number in range(100, 130)]
     rows += [(number, prose(number, 150, vocabulary=2)) for number in range(200, 230)]
@@ -39,7 +44,8 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize(
-    "division", [{}, {"broadcast_pieces": 0}, {"broadcast_pieces": 0, "crowded_holders": 2}, {"window": 4, "crowded_holders": 9}]
+    "division",
+    [{}, {"broadcast_pieces": 0}, {"broadcast_pieces": 0, "crowded_holders": 2}, {"window": 4, "crowded_holders": 9}],
 )
 def test_every_way_of_dividing_the_work_matches_brute_force(spark, division):
     rows = tangled_corpus()
@@ -66,7 +72,9 @@ def test_the_three_passes_share_one_shuffle_of_the_texts(spark, sample_dir):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab", max_size=14), max_size=5), st.text("abc", max_size=20), st.integers(1, 5), st.integers(0, 5))
+@given(
+    st.lists(st.text("ab", max_size=14), max_size=5), st.text("abc", max_size=20), st.integers(1, 5), st.integers(0, 5)
+)
 def test_the_automaton_knows_the_first_document_of_every_window(passages, text, window, document):
     automaton = SuffixAutomaton()
     for number, passage in enumerate(passages):

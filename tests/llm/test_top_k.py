@@ -7,7 +7,9 @@ from tests.support import bag
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, vector)), other) for other, vector in candidates if other != query_id
+        ]
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -27,9 +29,13 @@ def test_blocks_and_shards_give_the_overall_best(spark):
     rng = np.random.default_rng(1)
     good = [(number, rng.normal(0, 0.2, 20).round(2).tolist()) for number in range(-20, 200)]
     good += [(300, good[0][1]), (320, []), (340, [0.5])]
-    odd = [(1000, None), (1020, [None, 1.0]), (1040, [float("nan")]), (1060, [float("inf")]), (1080, [1e30]), (None, [1.0])]
+    odd = [
+        (1000, None), (1020, [None, 1.0]), (1040, [float("nan")]), (1060, [float("inf")]), (1080, [1e30]), (None, [1.0])
+    ]
     table = spark.createDataFrame([*good, *odd, good[0], (340, [0.9])], "vec_id long, embedding array<double>")
-    vectors = table.selectExpr("*", "0 AS block", "0 AS shard", "0 AS score").withColumn("vector", quantize("embedding"))
+    vectors = table.selectExpr(
+        "*", "0 AS block", "0 AS shard", "0 AS score"
+    ).withColumn("vector", quantize("embedding"))
     found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=5, query_block=6, shard_size=50)
     whole = [(number, np.floor(64 * np.array(vector)).astype(int).tolist()) for number, vector in good]
     assert bag(found) == bag(brute_force([row for row in whole if row[0] % 20 == 0], whole, 5))
