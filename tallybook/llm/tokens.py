@@ -6,11 +6,12 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallybook.llm.shipping import Shipped
-from tallybook.llm.words import Words, offsets, ranges
+from tallybook.llm.words import Words, byte_strings, offsets, ranges
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -18,14 +19,17 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _SLOT_BITS = 22
 _MAX_REMEMBERED_IDS = 1 << 23
 
-_SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaces .\r\nÜber\x0bwörter\x0c"
+# A shortcut is taken only if it gives this text, and the tokenizer's added tokens, the ids that they should have.
+_PROBE = " It's  a\ttest,\n\nOf 12 Plain words.\r\nÜber\x0bwörter, unheardofness.\x0c"
 
 
 class TextEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Then only words that the worker
-    has not seen lately go to the tokenizer, which is several times faster. Other tokenizers get whole texts.
+    has not seen lately go to the tokenizer, which is several times faster. If it also ignores case and splits off
+    punctuation, "Word," is remembered as "word" and ",", and a word of plain letters goes straight to the tokenizer's
+    model. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,12 +38,14 @@ class TextEncoder:
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the offsets at which each text's ids begin and end."""
         if self._memory is None:
-            ids, counts = self._tokenize(words.texts)
+            ids, counts = _flatten(self._tokenize(words.texts))
             return ids, offsets(counts)
+        words = _simplified(words) if self._may_simplify else words
         places, counts = self._memory.find(words.hashes)
         unseen = np.flatnonzero(places < 0)
         hashes, examples, which = np.unique(words.hashes[unseen], return_index=True, return_inverse=True)
-        new_ids, new_counts = self._tokenize(words.passages(unseen[examples], 1))
+        tokenize = self._tokenize_words if self._may_simplify else self._tokenize
+        new_ids, new_counts = _flatten(tokenize(words.passages(unseen[examples], 1)))
         places[unseen], counts[unseen] = self._memory.add(hashes, new_ids, new_counts)[which], new_counts[which]
         return self._memory.ids[ranges(places, counts)], offsets(counts)[words.first]
 
@@ -49,16 +55,55 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _probe(self) -> bytes:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return " ".join([_PROBE, *(f"{token.content}." for token in added)]).encode()
+
     @cached_property
     def _memory(self) -> "_WordMemory | None":
-        probe = _SPACING_PROBE.encode()
-        by_word = np.array_equal(self._tokenize([probe])[0], self._tokenize(probe.split())[0])
-        return _WordMemory() if by_word else None
+        return _WordMemory() if self._fits_probe(self._tokenize(self._probe.split())) else None
+
+    @cached_property
+    def _may_simplify(self) -> bool:
+        return self._fits_probe(self._tokenize_words(_simplified(Words(pa.array([self._probe]))).buffer.split()))
 
-    def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _fits_probe(self, ids_by_word: list[list[int]]) -> bool:
+        return list(chain.from_iterable(ids_by_word)) == self._tokenize([self._probe])[0]
+
+    def _tokenize(self, texts: list[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int32)
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+
+    def _tokenize_words(self, words: list[bytes]) -> list[list[int]]:
+        plain = [word.isalpha() and word.islower() for word in words]
+        others = iter(self._tokenize([word for word, is_plain in zip(words, plain) if not is_plain]))
+        by_model = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in by_model(word.decode())] if is_plain else next(others)
+            for word, is_plain in zip(words, plain)
+        ]
+
+
+def _simplified(words: Words) -> Words:
+    """The texts with ASCII capitals at the start of words lowered, and a space before a closing full stop or comma.
+
+    Both only where an ASCII letter is next to them, so that no accent and no other punctuation is affected.
+    """
+    text = words.bytes.copy()
+
+    def letter_at(places: np.ndarray) -> np.ndarray:
+        return (text[places] | 0x20) - np.uint8(ord("a")) < 26
+
+    text[words.starts[letter_at(words.starts) & letter_at(words.starts + 1)]] |= 0x20
+    last = words.ends - 1
+    stops = last[((text[last] == ord(".")) | (text[last] == ord(","))) & letter_at(last - 1)]
+    bounds = words.text_starts + np.searchsorted(stops, words.text_starts)
+    return Words(byte_strings(np.insert(text, stops, ord(" ")), bounds))
+
+
+def _flatten(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int32)
 
 
 class _WordMemory:
@@ -86,7 +131,8 @@ class _WordMemory:
             self.ids = np.concatenate([self.ids[: self._used], ids])
         self.ids[self._used : end], self._used = ids, end
         slots, winners = np.unique(self._slots(hashes), return_index=True)
-        self._hashes[slots], self._places[slots], self._counts[slots] = hashes[winners], places[winners], counts[winners]
+        self._hashes[slots] = hashes[winners]
+        self._places[slots], self._counts[slots] = places[winners], counts[winners]
         return places
 
     @staticmethod

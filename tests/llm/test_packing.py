@@ -17,7 +17,10 @@ from tests.llm.support import documents, prose
 from tests.support import bag
 
 # Made up to try normalisation, special tokens and odd spacing.
-ODD_TEXTS = ["", " \n", "ΟΔΟΣ İx é ́e", "a<|endoftext|>b <|ENDOFTEXT|>", "it 's\xa0x\x1cy\x85z\0", "é" * 9000, "😀 1234"]
+ODD_TEXTS = [
+    "", " \n", "ΟΔΟΣ İx é ́e", "a<|endoftext|>b <|ENDOFTEXT|>", "it 's\xa0x\x1cy\x85z\0", "é" * 9000, "😀 1234"
+]
+ODD_TEXTS += ["J\u030c Ja\u030c A. Ab, it's. It'S, a!. .a., é. <|ENDOFTEXT|>. Zz<|endoftext|>, @A [z. `b,"]
 
 
 def vocabulary(name=tokens.DEFAULT_VOCABULARY) -> Path:
@@ -48,7 +51,9 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
     pieces = packed.collect()
 
     expected = [(doc_id, [*plain_ids(text), 2]) for doc_id, text in rows]
-    assert bag((p.doc_id, p.start, p.doc_tokens, p.length, *np.frombuffer(p.ids, "<u4").tolist()) for p in pieces) == bag(
+    assert bag(
+        (p.doc_id, p.start, p.doc_tokens, p.length, *np.frombuffer(p.ids, "<u4").tolist()) for p in pieces
+    ) == bag(
         (doc_id, at, len(ids), len(ids[at : at + 256]), *ids[at : at + 256])
         for doc_id, ids in expected
         for at in range(0, len(ids), 256)
