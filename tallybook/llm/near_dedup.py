@@ -26,8 +26,9 @@ from tallybook.storage.scratch import materialize, materialize_result
 _MOST_COPIED = 50_000
 _MANY_COPIES = 8
 
-# The members of a bucket are dealt into this many parts to meet its strays.
-_SALTS = 16
+# The weights of the members of a cell differ by about this share. They are dealt into this many parts to meet strays.
+_CELL_WIDTH = 0.03
+_SALTS = 8
 
 # Weights are single-precision, so a pair that is exactly at the threshold can come out this much below it.
 _ROUNDING = 1e-6
@@ -125,7 +126,9 @@ class _Shingles:
 
         sampled = hopeful[self.owners]
         count = settings.bands * settings.rows_per_band
-        samples = consistent_samples(self.keys[self.which[sampled]], weights[sampled], sizes(sampled), count, settings.seed)
+        samples = consistent_samples(
+            self.keys[self.which[sampled]], weights[sampled], sizes(sampled), count, settings.seed
+        )
         bands = band_keys(samples, settings.bands)
         stored = sampled & is_shared
         return pa.table(
@@ -181,10 +184,14 @@ def _connect(vectors: DataFrame, copies: DataFrame, threshold: float) -> DataFra
 
 
 def _undecided_pairs(members: DataFrame, to_centre: DataFrame, threshold: float) -> DataFrame:
-    """Pairs within a bucket that are in different classes and might be similar. The stray one is named ``centre``."""
-    members = materialize(
-        members.join(to_centre.groupBy("doc_id", "centre").agg(F.max("similarity").alias("near")), ["doc_id", "centre"], "left")
-    )
+    """Pairs within a bucket that are in different classes and might be similar. The stray one is named ``centre``.
+
+    A text's weight lies ``inside`` the bucket's centre, or ``outside`` it but in some other text, or nowhere else. Two
+    texts have at most the lesser of each of the first two in common. Members are gathered into cells of like weights,
+    and a stray meets only the members of cells for which that bound reaches the threshold.
+    """
+    overlaps = to_centre.groupBy("doc_id", "centre").agg(F.max("common").alias("inside"))
+    members = materialize(members.join(overlaps, ["doc_id", "centre"], "left"))
     main_class = F.max(F.when(F.col("doc_id") == F.col("centre"), F.col("class_id")))
     divided = (
         members.groupBy("band")
@@ -192,41 +199,62 @@ def _undecided_pairs(members: DataFrame, to_centre: DataFrame, threshold: float)
         .where(F.col("low") != F.col("high"))
         .select("band", "main_class")
     )
-    rest = look_up(members.where(F.col("doc_id") != F.col("centre")), materialize(divided), ["band"])
-    strays = rest.where(F.col("class_id") != F.col("main_class")).select(
-        "band",
-        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"),
-        F.struct("doc_id", "class_id", "total", "shared", "near").alias("stray"),
+    is_stray, total = F.col("class_id") != F.col("main_class"), F.col("total")
+    shares = (F.log(total), F.col("inside") / total, F.col("outside") / total)
+    rest = materialize(
+        look_up(members.where(F.col("doc_id") != F.col("centre")), materialize(divided), ["band"])
+        .withColumn("outside", F.col("shared") - F.col("inside"))
+        .withColumn("cell", F.xxhash64("band", is_stray, *(F.floor(share / _CELL_WIDTH) for share in shares)))
+    )
+    cells = rest.groupBy("band", "cell").agg(
+        F.max("inside").alias("inside"),
+        F.max("outside").alias("outside"),
+        F.min("total").alias("total"),
+        F.min(F.when(is_stray, F.col("class_id"))).alias("least_stray_class"),
     )
+
     stray = F.col("stray")
-    most_in_common = F.least("shared", stray["shared"])
+    at_most = F.least("inside", stray["inside"]) + F.least("outside", stray["outside"])
+    within_reach = at_most >= threshold * (total + stray["total"] - at_most)
+    visits = (
+        rest.where(is_stray)
+        .select("band", F.struct("doc_id", "class_id", "total", "inside", "outside").alias("stray"))
+        .join(cells, "band")
+        .where(within_reach & (F.isnull("least_stray_class") | (F.col("least_stray_class") < stray["class_id"])))
+        .select("cell", "stray", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    )
     return (
         rest.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
-        .join(strays, ["band", "salt"])
-        .where((F.col("class_id") == F.col("main_class")) | (F.col("class_id") < stray["class_id"]))
-        # One minus the similarity is a metric, so similar texts are about equally near the centre.
-        .where(F.abs(F.col("near") - stray["near"]) <= 1 - threshold)
-        .where(most_in_common >= threshold * (F.col("total") + stray["total"] - most_in_common))
+        .join(visits, ["cell", "salt"])
+        .where(within_reach & (~is_stray | (F.col("class_id") < stray["class_id"])))
         .select("doc_id", stray["doc_id"].alias("centre"))
     )
 
 
 def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The distinct pairs of ``doc_id`` and ``centre``, each with its weighted Jaccard ``similarity``."""
+    """The distinct pairs of ``doc_id`` and ``centre``, with their weight in ``common`` and their ``similarity``."""
     pairs = materialize(pairs.select("doc_id", "centre").distinct())
-    centres = vectors.select(F.col("doc_id").alias("centre"), *(F.col(name).alias(f"centre_{name}") for name in _VECTOR))
+    centres = vectors.select(
+        F.col("doc_id").alias("centre"), *(F.col(name).alias(f"centre_{name}") for name in _VECTOR)
+    )
     with_own = pairs.join(vectors.select("doc_id", *_VECTOR), "doc_id")
     both = look_up(with_own, centres, ["centre"], busy=busy_keys(pairs, ["centre"]))
-    return materialize(both.mapInArrow(_compare, "doc_id long, centre long, similarity double"))
+    return materialize(both.mapInArrow(_compare, "doc_id long, centre long, common double, similarity double"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def arrays(column: pa.Array, kind: type) -> Iterator[np.ndarray]:
+        return (np.frombuffer(value.as_buffer(), kind) for value in column)
+
     for batch in batches:
-        columns = (batch[name] for name in ("keys", "weights", "centre_keys", "centre_weights"))
-        kinds = (np.uint64, np.float32) * 2
-        common = np.array([overlap(*map(np.frombuffer, (part.as_py() for part in pair), kinds)) for pair in zip(*columns)])
+        own, centre = (
+            (arrays(batch[f"{side}keys"], np.uint64), arrays(batch[f"{side}weights"], np.float32))
+            for side in ("", "centre_")
+        )
+        common = np.fromiter(map(overlap, *own, *centre), np.float64)
         union = batch["total"].to_numpy() + batch["centre_total"].to_numpy() - common
-        yield batch.select(["doc_id", "centre"]).append_column("similarity", pa.array(common / union, pa.float64()))
+        pair = {name: batch[name] for name in ("doc_id", "centre")}
+        yield pa.record_batch({**pair, "common": common, "similarity": common / union})
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
