@@ -67,8 +67,8 @@ def format_conversations(
     are the code point ranges in ``text`` of the new assistant texts; repeated ones are masked.
 
     Nothing is cut: a turn that cannot fit gets a window that is ``over_budget``. A null role or text is empty. Turns
-    are ordered by ``turn``, nulls last, then by role and text, and repeated rows are turns of their own. Rows with a
-    null id form one conversation. Other columns are ignored.
+    go by ``turn``, nulls last, and ties by role and text. Repeated rows are turns of their own. Rows with a
+    null id form one conversation. Other columns are ignored. An empty table gives no windows.
 
     A conversation is worked on in parallel sections of ``section_turns``, each starting a new window, so that one of
     any length is never in one task.
@@ -100,7 +100,8 @@ def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> Da
     clean = turns.select(
         F.col("conv_id").cast("long"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
     )
-    order = [F.asc_nulls_last("turn"), "role", "text"]
+    # Spark collects a sample of the sort keys, so ties are broken by stand-ins of bounded size for the text.
+    order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 64), F.xxhash64("text")]
     numbered = with_running_sums(clean, ["conv_id"], order, {"position": F.lit(1)}).drop("turn")
 
     def section(turns_ahead: int) -> Column:

@@ -10,7 +10,7 @@ from tallybook.storage.scratch import materialize, materialize_result
 def component_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` of the two-column ``links`` with the least node of its component as ``root``, roots left out.
 
-    In each round a node keeps only its least smaller neighbour, hands the others over to that one, and skips on to
+    In each step a node keeps only its least smaller neighbour, hands the others over to that one, and skips on to
     that one's own least neighbour. Paths halve, and a hub is only ever looked up, never grouped.
     """
 

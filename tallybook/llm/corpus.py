@@ -1,7 +1,7 @@
 """What all the operators share about a table of documents, which has at least ``doc_id`` and ``text``.
 
 Operators work on thin rows of their own, and join what they find back to the documents at the end. Meanwhile a
-document's columns travel inside one struct, so they may have any names.
+document's columns travel inside one struct, so they may have any names. Every operator gives no rows for no rows.
 """
 
 from collections.abc import Mapping
@@ -9,8 +9,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.frames import join_on_keys
-
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # These tell rows apart even where an id is null, or is used for several texts.
@@ -19,7 +17,7 @@ ROW_KEYS = ("doc_id", "row_hash")
 
 def row_keys(*more: Column | str) -> list[Column]:
     """``ROW_KEYS`` for an operator whose findings depend on the text and on ``more``."""
-    return [F.col("doc_id"), F.xxhash64("text", *more).alias("row_hash")]
+    return [F.col("doc_id"), F.xxhash64("doc_id", "text", *more).alias("row_hash")]
 
 
 def attach(docs: DataFrame, findings: DataFrame, *more: Column | str) -> DataFrame:
@@ -28,7 +26,12 @@ def attach(docs: DataFrame, findings: DataFrame, *more: Column | str) -> DataFra
     Findings grow with the corpus, so they are never broadcast. Hashing them spares the documents a sort.
     """
     boxed = docs.select(*row_keys(*more), F.struct("*").alias("doc"))
-    return join_on_keys(boxed, findings.hint("shuffle_hash"), ROW_KEYS, "left")
+    found = findings.withColumnsRenamed({"doc_id": "found_id", "row_hash": "found_hash"}).hint("shuffle_hash")
+    # The hash alone divides the rows among tasks, so a later step by ``ROW_KEYS`` needs no shuffle of its own.
+    same_id = F.coalesce(F.col("doc_id") == F.col("found_id"), F.isnull("doc_id") & F.isnull("found_id"))
+    return boxed.join(
+        found, (F.col("row_hash") == F.col("found_hash")) & same_id, "left"
+    ).drop("found_id", "found_hash")
 
 
 def unbox(attached: DataFrame, changes: Mapping[str, Column] | None = None) -> DataFrame:

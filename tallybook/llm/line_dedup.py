@@ -22,7 +22,7 @@ def drop_frequent_lines(docs: DataFrame, min_length: int = 40, min_documents: in
 
     Every row comes back, whatever its length. A null or empty text is one empty line, and stays as it is. Rows that
     share an id count as one document; a row without an id is not counted, but loses frequent lines. Other columns
-    are carried along, and ones with the two new names are replaced.
+    are carried along, and ones with the two new names are replaced. An empty table stays empty.
     """
     counts = {"n_lines": F.size("lines"), "n_dropped": F.coalesce(F.array_size("positions"), F.lit(0))}
     changes = {"text": _kept_text(), **{name: count.cast("long") for name, count in counts.items()}}

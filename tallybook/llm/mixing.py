@@ -45,8 +45,9 @@ def plan_mix(
     its source; the excess goes to the others by weight. Each source ends within half a document of its target.
 
     One row comes back per row, with ``ROW_KEYS`` and ``source``; other columns are ignored. Null is a source of its
-    own, ordered last. A null or empty text has size 0 and is not taken. Repeated rows are rounded one by one. The same
-    rows and ``seed`` give the same plan however they are partitioned. A node of the tree has about ``fan_in`` rows.
+    own, ordered last. A null or empty text has size 0 and is not taken, and a very long one is taken whole or not at
+    all. Repeated rows are rounded one by one. An empty table gives an empty plan. The same rows and ``seed`` give the
+    same plan however they are partitioned. A node of the tree has about ``fan_in`` rows.
     """
     if fan_in < 2:
         raise ValueError("a tree needs a fan-in of at least 2")
@@ -91,7 +92,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _source_targets(sized: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
-    """One row per source. There may be any number of them, so only sums over them reach the driver."""
+    """One row per source. There may be any number of them, so only sums over them are collected."""
     totals = materialize(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     )

@@ -35,8 +35,8 @@ def tokenize(
     """Each document's ids and then ``end_id``, cut only where a whole ``window`` is full.
 
     One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``ids``.
-    A null or empty text is just ``end_id``. Repeated rows are tokenized each time, a null id stays null, and other
-    columns are ignored.
+    A null or empty text is just ``end_id``, and a very long one gives many pieces. Repeated rows are tokenized each
+    time, a null id stays null, other columns are ignored, and an empty table gives no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, vocabulary)
 
@@ -69,12 +69,12 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
     columns are carried along, and ones with the two new names are replaced. Repeated rows each get a place, and no
     pieces give no sequences. The planner combines up to ``depth`` pieces; what that leaves is packed greedily.
 
-    Only the histogram of lengths reaches the driver. Pieces of one size are numbered in parallel, however many there
+    Only the histogram of lengths is ever collected. Pieces of one size are numbered in parallel, however many there
     are, and a piece's number decides its sequence.
     """
     stored = materialize(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("doc")))
     sizes = stored.select("piece", "doc.doc_id", "doc.start", "doc.length")
-    placed = stored.join(materialize_result(lambda: _places(sizes, window, depth)), "piece")
+    placed = stored.join(materialize_result(lambda: _places(sizes, window, depth)).hint("shuffle_hash"), "piece")
     return unbox(placed, {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
 
 

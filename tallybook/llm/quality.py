@@ -81,7 +81,8 @@ def score_quality(
 
     Texts are taken whole. One that is null or has no words scores 0. A null host or path is a site of its own. Null
     labels are ignored, and several labels for one id are averaged. Repeated rows each count for their site, and get
-    the same scores. A score at the threshold is kept. Other columns are ignored.
+    the same scores. A score at the threshold is kept. Other columns are ignored. An empty table stays empty, and
+    without any labels every text that has words is kept.
     """
     describe = text_function(_describe, "n_words long, features array<float>")
     site = [F.col(part) if isinstance(part, str) else part for part in (host, path)]

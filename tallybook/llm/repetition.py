@@ -49,6 +49,7 @@ def apply_quality_rules(
 
     Each row is judged alone and whole, so nothing is shuffled and repeated rows get the same verdict. A null or empty
     text measures 0 throughout and is too short. Other columns are carried along; ones with a new name are replaced.
+    An empty table stays empty.
     """
 
     def measure(words: Words) -> pa.Array:

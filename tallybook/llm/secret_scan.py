@@ -119,7 +119,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Finds of different kinds may overlap. Each row is scanned alone and whole, so nothing is shuffled and repeated
     rows get the same list. A null or empty text has an empty one. Other columns are carried along, and one that is
-    already named ``secrets`` is replaced.
+    already named ``secrets`` is replaced. An empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -64,7 +64,7 @@ def remove_repeated_spans(
     nothing is returned as it is, null and empty ones included; otherwise its kept stretches are joined by a space.
 
     Every row comes back, whatever its length. Repeats within a text, or among rows that share an id, do not count.
-    A null id comes after all others. Other columns are ignored.
+    A null id comes after all others. Other columns are ignored. An empty table stays empty.
 
     The last two arguments change only how work is divided. At most ``broadcast_pieces`` pieces of 4 KB are broadcast.
     A minimizer with more than ``crowded_holders`` documents would overload its shard, so its windows are first

@@ -42,7 +42,7 @@ def top_inner_products(
     Both inputs have a ``vec_id`` and a ``vector`` from ``quantize``; other columns are ignored. A query never finds
     its own id, and finds all the others if they are fewer than ``k``. Ties go to the smaller id. A row with a null id
     or vector takes no part. A shorter vector counts as padded with zeros. Of rows that share an id, the one with the
-    least vector counts.
+    least vector counts. With no queries or no candidates, the result is empty.
 
     Each block of about ``query_block`` queries meets each shard of about ``shard_size`` candidates in one task, so
     nothing is broadcast. Rows are dealt by id, so many equal vectors do not crowd a shard.
