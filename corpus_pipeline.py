@@ -1,8 +1,8 @@
 """From raw documents to packed training pieces, in five stages that each store their output as Parquet.
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``. The folder ``TABLES`` holds ``documents.parquet`` and
-``labels.parquet``. All stages but the last return the columns of the documents, other columns included, and all take
-null, empty, very long and repeated rows and empty tables as their operators describe.
+``labels.parquet``. All stages but the last return the documents' own columns, whatever extra ones they have. Every
+stage takes texts whole, however long, and gives no rows for no rows.
 """
 
 import argparse
@@ -21,27 +21,42 @@ from tallybook.storage.scratch import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, null and empty texts included."""
+    """Drop what the classifier rejects, null and empty texts included.
+
+    A null source or language is a site of its own, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop frequent lines. Every document stays, even one that loses all its lines, and ``n_chars`` is kept true."""
+    """Drop frequent lines, and keep ``n_chars`` true.
+
+    Every row stays, even one that loses all its lines. Null texts stay null, and repeated rows count as one document.
+    """
     return without_frequent_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies."""
+    """Keep the least id of each group of exact or near copies.
+
+    Null and empty texts are copies of each other. Of repeated rows one stays, and so does every row without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, keep or repeat each document, so that the sources meet their targets."""
+    """Leave out, keep or repeat each document, so that the sources meet their targets.
+
+    Texts without words are left out. Null is a source of its own, and repeated rows are rounded one by one.
+    """
     return apply_mix(docs, plan_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row, with its token ids and its place in a sequence. ``packing.assemble`` joins them up."""
+    """Each piece of each row, with its token ids and its place in a sequence. ``packing.assemble`` joins them up.
+
+    A null or empty text is just the end token, and a repeated row is packed each time. Extra columns are dropped.
+    """
     return packing.pack(packing.tokenize(docs))
 
 
