@@ -16,7 +16,7 @@ from tallybook.sinks.tables import replace_table
 from tallybook.sources.landing import Deliveries, file_manifest
 from tallybook.sources.ledger import as_ledger
 from tallybook.storage.batch_tables import AppendTable, KeyedTable
-from tallybook.storage.scratch import materialize
+from tallybook.storage.scratch import materialize, scratch_scope
 
 QUARANTINE = "quarantine"
 
@@ -70,8 +70,9 @@ def archive_postings(ledger: DataFrame, through: date, archive_path: str, live_p
 def merge_corrections(ledger: DataFrame, corrections: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the corrected ledger, and a quarantine of the corrections that do not count. Returns the former."""
     replace_table(rejected_corrections(corrections), quarantine_path)
-    winners = materialize(winning_corrections(corrections))
-    return replace_table(apply_corrections(as_ledger(ledger), winners), table_path)
+    with scratch_scope():
+        winners = materialize(winning_corrections(corrections))
+        return replace_table(apply_corrections(as_ledger(ledger), winners), table_path)
 
 
 class MonthlyTotalsTable:
@@ -104,6 +105,7 @@ class IncrementalLoader:
         self.record = AppendTable(spark, f"{output_dir}/loaded_files")
         self.ledger = AppendTable(spark, f"{output_dir}/ledger")
 
+    @scratch_scope()
     def load(self) -> int:
         """Load the ready files that are not on record yet, and return the number of this load.
 

@@ -11,7 +11,7 @@ from tallybook.operators.runs import planned_reports, window_totals
 from tallybook.operators.totals import period_totals
 from tallybook.sinks.report_folders import write_reports
 from tallybook.sources.ledger import as_ledger
-from tallybook.storage.scratch import materialize
+from tallybook.storage.scratch import materialize, materialize_result
 
 
 def execute_runs(runs: DataFrame, ledger: DataFrame, output_root: str) -> DataFrame:
@@ -21,6 +21,10 @@ def execute_runs(runs: DataFrame, ledger: DataFrame, output_root: str) -> DataFr
     once. Invalid runs are skipped; ``check_runs`` tells why. The log has ``run_id``, ``period``, the folder
     name ``report``, ``line_count`` and ``sum_of_totals``.
     """
+    return materialize_result(lambda: _write_and_log(runs, ledger, output_root))
+
+
+def _write_and_log(runs: DataFrame, ledger: DataFrame, output_root: str) -> DataFrame:
     monthly = materialize(period_totals(dated_postings(as_ledger(ledger)), MONTH).drop("row_count"))
     window = F.concat_ws("-", "lo_month", "hi_month")
     planned = planned_reports(runs, monthly.select("month_index").distinct())
