@@ -7,6 +7,7 @@ were it unbounded, the shingles of a very large family of copies would weigh not
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,16 @@ _MANY_COPIES = 8
 _CELL_WIDTH = 0.03
 _SALTS = 8
 
+# A shingle is rare if no more than this many distinct texts have it.
+_RARE_HOLDERS = 16
+
 # Weights are single-precision, so a pair that is exactly at the threshold can come out this much below it.
 _ROUNDING = 1e-6
 
-_VECTOR_SCHEMA = "doc_id long, total double, shared double, keys binary, weights binary, bands array<long>"
+_VECTOR_SCHEMA = (
+    "doc_id long, total double, shared double, keys binary, weights binary, bands array<long>, "
+    "rare array<long>, distinctive boolean"
+)
 _VECTOR = ("total", "keys", "weights")
 
 
@@ -57,6 +64,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 
     Texts are taken whole. One shorter than a shingle is linked only to equal ones, and null equals empty. Rows that
     share an id are one document. A row without an id takes no part, and its class is null. Other columns are ignored.
+    An empty table stays empty.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.md5("text")))
@@ -114,31 +122,62 @@ class _Shingles:
         holders[found] = np.minimum(shared.holders[entries], corpus_size)
         rarity = 2 - np.log(holders) / np.log(max(corpus_size, 2))
         weights = ((1 + np.log(self.frequencies)) * rarity[self.which]).astype(np.float32)
-        is_shared = (holders > 1)[self.which]
+        texts = _WeightedTexts(self.ids, self.owners, self.keys[self.which], weights, holders[self.which])
 
         # A shingle that no other text has adds to the union of every pair, and to no intersection.
-        totals = np.bincount(self.owners, weights, len(self.ids))
-        shared_totals = np.bincount(self.owners, weights * is_shared, len(self.ids))
-        hopeful = (shared_totals > 0) & (shared_totals >= (settings.threshold - _ROUNDING) * totals)
+        in_others = texts.weight_of(texts.holders > 1)
+        hopeful = (in_others > 0) & (in_others >= (settings.threshold - _ROUNDING) * texts.weight_of())
+        return texts.only(hopeful).as_vectors(settings)
+
+
+class _WeightedTexts(NamedTuple):
+    """Texts by their ``ids``, and one entry in each other array for every shingle, ordered by text and then by key."""
+
+    ids: np.ndarray
+    owners: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+    holders: np.ndarray
+
+    def only(self, wanted: np.ndarray) -> "_WeightedTexts":
+        chosen = wanted[self.owners]
+        owners = np.cumsum(wanted)[self.owners[chosen]] - 1
+        return _WeightedTexts(self.ids[wanted], owners, self.keys[chosen], self.weights[chosen], self.holders[chosen])
 
-        def sizes(chosen: np.ndarray) -> np.ndarray:
-            return np.bincount(self.owners[chosen], minlength=len(self.ids))[hopeful]
+    def count_of(self, shingles: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.bincount(self.owners[shingles], minlength=len(self.ids))
 
-        sampled = hopeful[self.owners]
+    def weight_of(self, shingles: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.bincount(self.owners[shingles], self.weights[shingles], len(self.ids)).astype(np.float64)
+
+    def rarest_part(self, threshold: float) -> np.ndarray:
+        """Each text's rarest shingles, until the rest is too light to reach ``threshold`` by itself.
+
+        Two similar texts have a shingle in both of their rarest parts (prefix filtering; Chaudhuri et al., 2006).
+        """
+        order = np.lexsort((self.holders, self.owners))
+        totals = self.weight_of()
+        left = np.cumsum(totals)[self.owners] - np.cumsum(self.weights[order], dtype=np.float64) + self.weights[order]
+        return order[left >= threshold * totals[self.owners]]
+
+    def as_vectors(self, settings: Settings) -> pa.Table:
+        """One row per text. It is ``distinctive`` if its rarest part has only ``rare`` shingles and its own."""
         count = settings.bands * settings.rows_per_band
-        samples = consistent_samples(
-            self.keys[self.which[sampled]], weights[sampled], sizes(sampled), count, settings.seed
-        )
+        samples = consistent_samples(self.keys, self.weights, self.count_of(), count, settings.seed)
         bands = band_keys(samples, settings.bands)
-        stored = sampled & is_shared
+        shared, rarest = self.holders > 1, self.rarest_part(settings.threshold - 2 * _ROUNDING)
+        common = self.holders[rarest] > _RARE_HOLDERS
+        rare = rarest[shared[rarest] & ~common]
         return pa.table(
             {
-                "doc_id": self.ids[hopeful],
-                "total": pa.array(totals[hopeful], pa.float64()),
-                "shared": pa.array(shared_totals[hopeful], pa.float64()),
-                "keys": byte_strings(self.keys[self.which[stored]], offsets(sizes(stored))),
-                "weights": byte_strings(weights[stored], offsets(sizes(stored))),
+                "doc_id": self.ids,
+                "total": self.weight_of(),
+                "shared": self.weight_of(shared),
+                "keys": byte_strings(self.keys[shared], offsets(self.count_of(shared))),
+                "weights": byte_strings(self.weights[shared], offsets(self.count_of(shared))),
                 "bands": pa.ListArray.from_arrays(np.arange(len(bands) + 1) * settings.bands, bands.ravel()),
+                "rare": pa.ListArray.from_arrays(offsets(self.count_of(rare)), self.keys[rare].view(np.int64)),
+                "distinctive": self.count_of(rarest[common]) == 0,
             }
         )
 
@@ -167,9 +206,11 @@ def _connect(vectors: DataFrame, copies: DataFrame, threshold: float) -> DataFra
     """The roots of the graph of ``copies`` and of similar texts that share a bucket.
 
     Each member of a bucket is first compared with the bucket's centre: its most typical text. That connects a family
-    of copies with one comparison each. Only members that are then still in another class are compared with the rest.
+    of copies with one comparison each. Members that are then still in different classes are compared only if they
+    could be similar. For a distinctive text, that takes a rare shingle in common, which boilerplate never provides.
+    For the others, which are mostly made of common shingles, it takes enough of the same centre.
     """
-    banded = vectors.select("doc_id", "total", "shared", F.explode("bands").alias("band"))
+    banded = vectors.select("doc_id", "total", "shared", "distinctive", F.explode("bands").alias("band"))
     typical_first = F.struct(-F.col("shared") / F.col("total"), "doc_id")
     buckets = banded.groupBy("band").agg(F.min_by("doc_id", typical_first).alias("centre"), F.count("*").alias("size"))
     members = materialize(look_up(banded, materialize(buckets.where(F.col("size") > 1).drop("size")), ["band"]))
@@ -178,17 +219,16 @@ def _connect(vectors: DataFrame, copies: DataFrame, threshold: float) -> DataFra
     links = to_centre.where(F.col("similarity") >= threshold).select("doc_id", "centre")
     roots = component_roots(links.union(copies))
 
-    undecided = _undecided_pairs(_with_class(members, roots), to_centre, threshold)
+    rest = _in_divided_buckets(_with_class(members, roots), to_centre)
+    undecided = _sharing_rare_shingles(rest, vectors).union(_within_reach(rest.where(~F.col("distinctive")), threshold))
     more = _similarities(undecided, vectors).where(F.col("similarity") >= threshold).select("doc_id", "centre")
     return roots if more.isEmpty() else component_roots(roots.union(more))
 
 
-def _undecided_pairs(members: DataFrame, to_centre: DataFrame, threshold: float) -> DataFrame:
-    """Pairs within a bucket that are in different classes and might be similar. The stray one is named ``centre``.
+def _in_divided_buckets(members: DataFrame, to_centre: DataFrame) -> DataFrame:
+    """The members, centres aside, of buckets with several classes. One that is not in the centre's class ``is_stray``.
 
-    A text's weight lies ``inside`` the bucket's centre, or ``outside`` it but in some other text, or nowhere else. Two
-    texts have at most the lesser of each of the first two in common. Members are gathered into cells of like weights,
-    and a stray meets only the members of cells for which that bound reaches the threshold.
+    A text's weight lies ``inside`` the bucket's centre, or ``outside`` it but in some other text, or nowhere else.
     """
     overlaps = to_centre.groupBy("doc_id", "centre").agg(F.max("common").alias("inside"))
     members = materialize(members.join(overlaps, ["doc_id", "centre"], "left"))
@@ -199,13 +239,39 @@ def _undecided_pairs(members: DataFrame, to_centre: DataFrame, threshold: float)
         .where(F.col("low") != F.col("high"))
         .select("band", "main_class")
     )
-    is_stray, total = F.col("class_id") != F.col("main_class"), F.col("total")
-    shares = (F.log(total), F.col("inside") / total, F.col("outside") / total)
-    rest = materialize(
-        look_up(members.where(F.col("doc_id") != F.col("centre")), materialize(divided), ["band"])
-        .withColumn("outside", F.col("shared") - F.col("inside"))
-        .withColumn("cell", F.xxhash64("band", is_stray, *(F.floor(share / _CELL_WIDTH) for share in shares)))
+    rest = look_up(members.where(F.col("doc_id") != F.col("centre")), materialize(divided), ["band"])
+    added = {"is_stray": F.col("class_id") != F.col("main_class"), "outside": F.col("shared") - F.col("inside")}
+    return materialize(rest.withColumns(added))
+
+
+def _sharing_rare_shingles(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Pairs in different classes with a rare shingle in the rarest part of both. Being rare bounds each group."""
+    groups = (
+        members.select("doc_id", "class_id")
+        .distinct()
+        .join(vectors.select("doc_id", "rare"), "doc_id")
+        .select(F.struct("class_id", "doc_id").alias("holder"), F.explode("rare").alias("key"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("holder")).alias("holders"))
+        .where(F.size(F.array_distinct("holders.class_id")) > 1)
+        .select("holders")
+        .distinct()
+    )
+    later = F.filter("holders", lambda other: other["class_id"] > F.col("one.class_id"))
+    return groups.withColumn("one", F.explode("holders")).select(
+        "one.doc_id", F.explode(later["doc_id"]).alias("centre")
     )
+
+
+def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs within a bucket that are in different classes and might be similar. The stray one is named ``centre``.
+
+    Two texts have at most the lesser ``inside`` and the lesser ``outside`` in common. Members are gathered into cells
+    of like weights, and a stray meets only the members of cells for which that bound reaches the threshold.
+    """
+    is_stray, total = F.col("is_stray"), F.col("total")
+    shares = (F.log(total), F.col("inside") / total, F.col("outside") / total)
+    rest = members.withColumn("cell", F.xxhash64("band", is_stray, *(F.floor(share / _CELL_WIDTH) for share in shares)))
     cells = rest.groupBy("band", "cell").agg(
         F.max("inside").alias("inside"),
         F.max("outside").alias("outside"),

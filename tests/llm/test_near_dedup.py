@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallybook.llm import near_dedup
 from tallybook.llm.components import component_roots
 from tallybook.llm.near_dedup import Settings, drop_near_duplicates, near_duplicate_classes
 from tallybook.llm.weighted_minhash import consistent_samples
@@ -39,7 +40,9 @@ def brute_force(rows):
     return least_connected([doc_id for doc_id, _ in rows], links)
 
 
-def test_classes_match_brute_force(spark):
+@pytest.mark.parametrize("rare_holders", [1, 16])
+def test_classes_match_brute_force(spark, monkeypatch, rare_holders):
+    monkeypatch.setattr(near_dedup, "_RARE_HOLDERS", rare_holders)
     rng = random.Random(2)
     family, chain, boilerplate, long_text = prose(1, 300), prose(2, 700).split(), prose(3, 120), prose(4, 20_000)
     texts = [edited(family, seed, rng.randrange(9)) for seed in range(70)]
@@ -56,12 +59,23 @@ def test_classes_match_brute_force(spark):
     assert bag(near_duplicate_classes(documents(spark, rows, clashing=True))) == bag(expected.items())
 
 
-def test_links_are_found_in_buckets_whose_centre_is_unlike_them(spark):
-    common = prose(1, 100)
-    rows = [(seed, f"{common} {edited(prose(seed // 2, 60), seed, 1)}") for seed in range(10, 50)]
-    # One sample to a band puts nearly all of these in the same buckets.
-    classes = near_duplicate_classes(documents(spark, rows), Settings(bands=6, rows_per_band=1))
+@pytest.mark.parametrize("rare_holders", [1, 16])
+def test_links_are_found_in_buckets_whose_centre_is_unlike_them(spark, monkeypatch, rare_holders):
+    common = prose(1, 250)
+    rows = [(seed, f"{common} {edited(prose(seed // 2, 60), seed, 1)}") for seed in range(10, 110)]
+    compare, comparisons = near_dedup._similarities, []
+
+    def counted(pairs, vectors):
+        compared = compare(pairs, vectors)
+        comparisons.append(compared.count())
+        return compared
+
+    monkeypatch.setattr(near_dedup, "_similarities", counted)
+    monkeypatch.setattr(near_dedup, "_RARE_HOLDERS", rare_holders)
+    # One sample to a band puts most of these in the same buckets, by their boilerplate alone.
+    classes = near_duplicate_classes(documents(spark, rows), Settings(bands=4, rows_per_band=1))
     assert bag(classes) == bag((doc_id, doc_id - doc_id % 2) for doc_id, _ in rows)
+    assert comparisons[1] > 0 and (sum(comparisons) < 5 * len(rows)) == (rare_holders > 1)
 
 
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
