@@ -100,7 +100,7 @@ def run_landing_report(
 ) -> ReportSet:
     """The scheduled job: report on the deliveries that are marked as done. If there are none, nothing is written.
 
-    Files that are left out are listed under ``_ignored_files``, or in the log when nothing is written.
+    Files that are left out are all named in the log, and listed under ``_ignored_files`` beside any reports.
     """
     _require_paths(landing_dir, output_dir)
     deliveries = ready_deliveries(spark, landing_dir)

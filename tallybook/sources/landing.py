@@ -4,6 +4,7 @@ import logging
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 NOT_READY = "no_marker"
 
+_NAMES_PER_LOG_LINE = 20
+
 # A task reads about this much text at most, so that little is lost with an executor.
 _BYTES_PER_TASK = 256 * 1024 * 1024
 
@@ -58,13 +61,15 @@ class Deliveries:
         return ledger_lines(with_body(files, self.root, block_bytes, self.usable_bytes // _BYTES_PER_TASK + 1))
 
     def name_ignored(self, list_dir: str | None = None) -> None:
-        """Name every file that was left out: as CSV in ``list_dir`` if that is given, and otherwise in the log."""
-        if list_dir is None:
-            for file in self.ignored.toLocalIterator():
-                log.warning("ignored under %s: %s (%s)", self.root, file.file_path, file.reason)
-        elif count := self.ignored.count():
-            self.ignored.hint("rebalance").write.options(**CSV_DIALECT).csv(list_dir, "overwrite", header=True)
-            log.warning("ignored %d files under %s; they are listed in %s", count, self.root, list_dir)
+        """Warn of every file that was left out, by name. If there are any, also list them as CSV in ``list_dir``."""
+        if self.ignored.isEmpty():
+            return
+        files = self.ignored.hint("rebalance")
+        names = (f"{file.file_path} ({file.reason})" for file in files.toLocalIterator())
+        while line := ", ".join(islice(names, _NAMES_PER_LOG_LINE)):
+            log.warning("ignored under %s: %s", self.root, line)
+        if list_dir:
+            files.write.options(**CSV_DIALECT).csv(list_dir, "overwrite", header=True)
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
