@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.frames import join_on_keys
@@ -20,6 +20,8 @@ from tallybook.llm.tokens import TextEncoder, shared_encoder
 from tallybook.llm.words import Words, slice_bounds
 from tallybook.operators.running import with_running_sums
 from tallybook.session import task_count
+from tallybook.skew import might_be_in
+from tallybook.storage.scratch import materialize
 
 _WINDOW_SCHEMA = (
     "conv_id long, first_turn long, n_repeated long, n_tokens long, over_budget boolean, text string, "
@@ -70,8 +72,8 @@ def format_conversations(
     go by ``turn``, nulls last, and ties by role and text. Repeated rows are turns of their own. Rows with a
     null id form one conversation. Other columns are ignored. An empty table gives no windows.
 
-    A conversation is worked on in parallel sections of ``section_turns``, each starting a new window, so that one of
-    any length is never in one task.
+    A long conversation is worked on in parallel sections of ``section_turns``, each starting a new window, so that it
+    is never in one task. All others take a single shuffle.
     """
     if section_turns <= budget.history_turns:
         raise ValueError("a section must have more turns than the history")
@@ -87,22 +89,34 @@ def format_conversations(
         while chunk := list(islice(windows, _WINDOWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), _WINDOWS)
 
+    clean = turns.select(
+        F.col("conv_id").cast("long"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    )
+    # Only long conversations need numbering across tasks. It does no harm if the filter lets others through as well.
+    lengths = clean.groupBy("conv_id").count()
+    is_long = might_be_in(materialize(lengths.where(F.col("count") > section_turns)), "conv_id") | F.isnull("conv_id")
+    short = clean.where(~is_long).withColumn("section", F.lit(0))
+    long = _in_sections(clean.where(is_long), section_turns, budget.history_turns)
+
+    order = ["position", *_turn_order()]
+    place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order))
     return (
-        _in_sections(turns, section_turns, budget.history_turns)
+        short.unionByName(long, allowMissingColumns=True)
         .repartition(task_count(turns.sparkSession), "conv_id", "section")
+        .select("conv_id", "section", F.coalesce("position", place).alias("position"), "role", "text")
         .sortWithinPartitions("conv_id", "section", "position")
         .mapInArrow(to_windows, _WINDOW_SCHEMA)
     )
 
 
+def _turn_order() -> list[Column]:
+    """Spark collects a sample of sort keys to cut ranges, so ties are broken by small stand-ins for the text."""
+    return [F.asc_nulls_last("turn"), F.col("role"), F.substring("text", 1, 64), F.xxhash64("text")]
+
+
 def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Each turn in its own section, and again in those that may repeat it."""
-    clean = turns.select(
-        F.col("conv_id").cast("long"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    )
-    # Spark collects a sample of the sort keys, so ties are broken by stand-ins of bounded size for the text.
-    order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 64), F.xxhash64("text")]
-    numbered = with_running_sums(clean, ["conv_id"], order, {"position": F.lit(1)}).drop("turn")
+    """Each turn with its ``position``, in its own ``section``, and again in those that may repeat it."""
+    numbered = with_running_sums(turns, ["conv_id"], _turn_order(), {"position": F.lit(1)})
 
     def section(turns_ahead: int) -> Column:
         return F.expr(f"(position - 1 + {turns_ahead}) div {section_turns}")
