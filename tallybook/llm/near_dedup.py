@@ -19,7 +19,7 @@ from tallybook.llm.blocks import Grid, Tally, read_answers
 from tallybook.llm.components import component_roots
 from tallybook.llm.corpus import text_or_empty, unbox
 from tallybook.llm.weighted_minhash import band_keys, consistent_samples, overlap
-from tallybook.llm.words import Words, byte_strings, offsets, run_starts
+from tallybook.llm.words import Words, byte_strings, offsets, row_lists, run_starts
 from tallybook.skew import busy_keys, look_up
 from tallybook.storage.scratch import materialize, materialize_result
 
@@ -27,21 +27,25 @@ from tallybook.storage.scratch import materialize, materialize_result
 _MOST_COPIED = 50_000
 _MANY_COPIES = 8
 
-# The weights of the members of a cell differ by about this share. They are dealt into this many parts to meet strays.
+# The weights of the members of a cell differ by about this share. A large bucket is also cut into parts of this size.
 _CELL_WIDTH = 0.03
-_SALTS = 8
+_PART_SIZE = 2000
 
 # A shingle is rare if no more than this many distinct texts have it.
 _RARE_HOLDERS = 16
 
+# A text's parity bitmap has this many 64-bit words.
+_PARITY_WORDS = 16
+
 # Weights are single-precision, so a pair that is exactly at the threshold can come out this much below it.
 _ROUNDING = 1e-6
 
 _VECTOR_SCHEMA = (
     "doc_id long, total double, shared double, keys binary, weights binary, bands array<long>, "
-    "rare array<long>, distinctive boolean"
+    "rare array<long>, distinctive boolean, parity array<long>, lightest float"
 )
 _VECTOR = ("total", "keys", "weights")
+_STRAY = ("doc_id", "class_id", "total", "shared", "inside", "outside", "parity", "lightest")
 
 
 @dataclass(frozen=True)
@@ -160,11 +164,20 @@ class _WeightedTexts(NamedTuple):
         left = np.cumsum(totals)[self.owners] - np.cumsum(self.weights[order], dtype=np.float64) + self.weights[order]
         return order[left >= threshold * totals[self.owners]]
 
+    def parity(self, shingles: np.ndarray) -> np.ndarray:
+        """A bitmap per text, in which each of ``shingles`` flips one bit (Sandes et al., "Bitmap Filter", 2020).
+
+        Two texts differ in at least as many of those shingles as their bitmaps do in bits.
+        """
+        places = self.keys[shingles] % np.uint64(64 * _PARITY_WORDS)
+        bitmaps = np.zeros((len(self.ids), _PARITY_WORDS), np.uint64)
+        np.bitwise_xor.at(bitmaps, (self.owners[shingles], places // 64), np.uint64(1) << places % 64)
+        return bitmaps.view(np.int64)
+
     def as_vectors(self, settings: Settings) -> pa.Table:
         """One row per text. It is ``distinctive`` if its rarest part has only ``rare`` shingles and its own."""
         count = settings.bands * settings.rows_per_band
         samples = consistent_samples(self.keys, self.weights, self.count_of(), count, settings.seed)
-        bands = band_keys(samples, settings.bands)
         shared, rarest = self.holders > 1, self.rarest_part(settings.threshold - 2 * _ROUNDING)
         common = self.holders[rarest] > _RARE_HOLDERS
         rare = rarest[shared[rarest] & ~common]
@@ -175,9 +188,11 @@ class _WeightedTexts(NamedTuple):
                 "shared": self.weight_of(shared),
                 "keys": byte_strings(self.keys[shared], offsets(self.count_of(shared))),
                 "weights": byte_strings(self.weights[shared], offsets(self.count_of(shared))),
-                "bands": pa.ListArray.from_arrays(np.arange(len(bands) + 1) * settings.bands, bands.ravel()),
+                "bands": row_lists(band_keys(samples, settings.bands)),
                 "rare": pa.ListArray.from_arrays(offsets(self.count_of(rare)), self.keys[rare].view(np.int64)),
                 "distinctive": self.count_of(rarest[common]) == 0,
+                "parity": row_lists(self.parity(shared)),
+                "lightest": np.minimum.reduceat(self.weights, offsets(self.count_of())[:-1]),
             }
         )
 
@@ -220,7 +235,8 @@ def _connect(vectors: DataFrame, copies: DataFrame, threshold: float) -> DataFra
     roots = component_roots(links.union(copies))
 
     rest = _in_divided_buckets(_with_class(members, roots), to_centre)
-    undecided = _sharing_rare_shingles(rest, vectors).union(_within_reach(rest.where(~F.col("distinctive")), threshold))
+    generic = rest.where(~F.col("distinctive"))
+    undecided = _sharing_rare_shingles(rest, vectors).union(_within_reach(generic, vectors, threshold))
     more = _similarities(undecided, vectors).where(F.col("similarity") >= threshold).select("doc_id", "centre")
     return roots if more.isEmpty() else component_roots(roots.union(more))
 
@@ -235,9 +251,12 @@ def _in_divided_buckets(members: DataFrame, to_centre: DataFrame) -> DataFrame:
     main_class = F.max(F.when(F.col("doc_id") == F.col("centre"), F.col("class_id")))
     divided = (
         members.groupBy("band")
-        .agg(main_class.alias("main_class"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        .where(F.col("low") != F.col("high"))
-        .select("band", "main_class")
+        .agg(
+            main_class.alias("main_class"),
+            (F.min("class_id") != F.max("class_id")).alias("divided"),
+            F.ceil(F.count("*") / _PART_SIZE).alias("parts"),
+        )
+        .where("divided")
     )
     rest = look_up(members.where(F.col("doc_id") != F.col("centre")), materialize(divided), ["band"])
     added = {"is_stray": F.col("class_id") != F.col("main_class"), "outside": F.col("shared") - F.col("inside")}
@@ -263,15 +282,19 @@ def _sharing_rare_shingles(members: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
+def _within_reach(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Pairs within a bucket that are in different classes and might be similar. The stray one is named ``centre``.
 
     Two texts have at most the lesser ``inside`` and the lesser ``outside`` in common. Members are gathered into cells
-    of like weights, and a stray meets only the members of cells for which that bound reaches the threshold.
+    of like weights, and a stray meets only the members of cells for which that bound reaches the threshold. Of those,
+    it is paired with the ones whose parity bitmap is close enough to its own.
     """
     is_stray, total = F.col("is_stray"), F.col("total")
-    shares = (F.log(total), F.col("inside") / total, F.col("outside") / total)
-    rest = members.withColumn("cell", F.xxhash64("band", is_stray, *(F.floor(share / _CELL_WIDTH) for share in shares)))
+    shares = (
+        F.floor(share / _CELL_WIDTH) for share in (F.log(total), F.col("inside") / total, F.col("outside") / total)
+    )
+    rest = members.withColumn("cell", F.xxhash64("band", is_stray, F.pmod(F.hash("doc_id"), "parts"), *shares))
+    sketched = materialize(rest.join(vectors.select("doc_id", "parity", "lightest"), "doc_id"))
     cells = rest.groupBy("band", "cell").agg(
         F.max("inside").alias("inside"),
         F.max("outside").alias("outside"),
@@ -283,16 +306,19 @@ def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
     at_most = F.least("inside", stray["inside"]) + F.least("outside", stray["outside"])
     within_reach = at_most >= threshold * (total + stray["total"] - at_most)
     visits = (
-        rest.where(is_stray)
-        .select("band", F.struct("doc_id", "class_id", "total", "inside", "outside").alias("stray"))
+        sketched.where(is_stray)
+        .select("band", F.struct(*_STRAY).alias("stray"))
         .join(cells, "band")
         .where(within_reach & (F.isnull("least_stray_class") | (F.col("least_stray_class") < stray["class_id"])))
-        .select("cell", "stray", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+        .select("cell", "stray")
     )
+    flipped = sum(F.bit_count(F.col("parity")[n].bitwiseXOR(stray["parity"][n])) for n in range(_PARITY_WORDS))
+    both = total + stray["total"]
+    apart = both - F.col("shared") - stray["shared"] + flipped.cast("double") * F.least("lightest", stray["lightest"])
     return (
-        rest.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
-        .join(visits, ["cell", "salt"])
+        sketched.join(visits, "cell")
         .where(within_reach & (~is_stray | (F.col("class_id") < stray["class_id"])))
+        .where(both - apart >= threshold * (both + apart))
         .select("doc_id", stray["doc_id"].alias("centre"))
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import ROW_KEYS, attach, row_keys, unbox
 from tallybook.llm.repetition import measure_repetition
-from tallybook.llm.words import Words, text_function
+from tallybook.llm.words import Words, row_lists, text_function
 from tallybook.skew import look_up
 from tallybook.storage.scratch import materialize, materialize_result
 
@@ -126,9 +126,8 @@ def text_features(words: Words) -> np.ndarray:
 
 
 def _describe(words: Words) -> pa.Array:
-    features = text_features(words).astype(np.float32)
-    lists = pa.ListArray.from_arrays(np.arange(len(features) + 1) * _FEATURE_COUNT, features.ravel())
-    return pa.StructArray.from_arrays([words.counts, lists], ["n_words", "features"])
+    features = row_lists(text_features(words).astype(np.float32))
+    return pa.StructArray.from_arrays([words.counts, features], ["n_words", "features"])
 
 
 def _fit(described: DataFrame, labels: DataFrame, max_rows: int) -> TextModel:

@@ -146,6 +146,11 @@ def byte_strings(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of ``matrix``, each as a list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> list[tuple[int, int]]:
     """Cut ``texts`` into consecutive slices of about ``size`` bytes. A text itself is never cut."""
     before = offsets(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

@@ -75,7 +75,7 @@ def test_links_are_found_in_buckets_whose_centre_is_unlike_them(spark, monkeypat
     # One sample to a band puts most of these in the same buckets, by their boilerplate alone.
     classes = near_duplicate_classes(documents(spark, rows), Settings(bands=4, rows_per_band=1))
     assert bag(classes) == bag((doc_id, doc_id - doc_id % 2) for doc_id, _ in rows)
-    assert comparisons[1] > 0 and (sum(comparisons) < 5 * len(rows)) == (rare_holders > 1)
+    assert comparisons[1] > 0 and sum(comparisons) < 5 * len(rows)
 
 
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
