@@ -139,7 +139,8 @@ def _round_in_tree(rows: DataFrame, total: int, largest_source: int, fan_in: int
 
 
 def _trade_in_nodes(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in ("source_rank", "node", "draw", "chance")])
+    # Long documents trade first, so the one left over, whose rounding is the only error, tends to be short.
+    rows = rows.sort_by([(name, "descending") for name in ("source_rank", "node", "size", "draw", "chance")])
     chances, capacities = rows["chance"].to_pylist(), (rows["size"].to_numpy() * _PARTS).tolist()
     coins = (scramble(rows["draw"].to_numpy().view(np.uint64)) / 2.0**64).tolist()
     cuts = [*run_starts(rows["source_rank"].to_numpy(), rows["node"].to_numpy()).tolist(), rows.num_rows]
