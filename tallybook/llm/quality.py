@@ -1,12 +1,14 @@
 """A quality classifier that weighs what a text looks like against what its site is known for.
 
-A logistic model, fitted to labelled documents, gives each text's evidence. Summed by host and by path, the evidence of
-the whole corpus gives each site a beta-binomial posterior: a path shrinks towards its host, and a host towards the
-corpus, by strengths that are estimated from how much sites differ (empirical Bayes). That posterior is then the prior
-for each document on the site. It decides doubtful texts, and leaves clear ones as they are.
+A logistic model of its shape, and any marker words in it, give each text's evidence. Both are learnt from labelled
+documents. Summed by host and by path, the evidence of the whole corpus gives each site a beta-binomial posterior: a
+path shrinks towards its host, and a host towards the corpus, by strengths that are estimated from how much sites differ
+(empirical Bayes). That posterior is then the prior for each document on the site. It decides doubtful texts, and leaves
+clear ones as they are.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import ROW_KEYS, attach, row_keys, unbox
+from tallybook.llm.marker_words import Markers, learn_markers
 from tallybook.llm.repetition import measure_repetition
 from tallybook.llm.words import Words, row_lists, text_function
 from tallybook.skew import look_up
@@ -72,6 +75,7 @@ def score_quality(
     path: Column | str = "lang",
     threshold: float = 0.5,
     max_training_rows: int = 20_000,
+    veto: str | None = None,
 ) -> DataFrame:
     """For each row, the chance that it is good by its text alone, by its site alone and by both, and if it is kept.
 
@@ -79,12 +83,16 @@ def score_quality(
     ``quality`` of 0 or 1. The text model is fitted to a fixed pseudo-random ``max_training_rows`` of the labelled
     documents; the sites' figures cover every document. For crawled pages, take ``host`` and ``path`` from ``site_of``.
 
+    ``veto`` names another column of ``labels``, such as ``toxic``, that is 1 for documents which are unwanted however
+    well they are written. The words that give those away are learnt from as many rows, and lower all three scores.
+
     Texts are taken whole. One that is null or has no words scores 0. A null host or path is a site of its own. Null
     labels are ignored, and several labels for one id are averaged. Repeated rows each count for their site, and get
     the same scores. A score at the threshold is kept. Other columns are ignored. An empty table stays empty, and
     without any labels every text that has words is kept.
     """
-    describe = text_function(_describe, "n_words long, features array<float>")
+    markers = learn_markers(docs, labels, veto, max_training_rows) if veto else Markers()
+    describe = text_function(partial(_describe, markers), "n_words long, features array<float>, log_clear double")
     site = [F.col(part) if isinstance(part, str) else part for part in (host, path)]
 
     def score() -> DataFrame:
@@ -92,10 +100,12 @@ def score_quality(
             docs.select(*row_keys(*site), site[0].alias("host"), site[1].alias("path"), describe("text").alias("text"))
         )
         model = _fit(described.where(F.col("text.n_words") > 0), labels, max_training_rows)
-        log_odds = F.when(F.col("text.n_words") > 0, model.log_odds(F.col("text.features"))).otherwise(float("-inf"))
+        good_and_clear = _odds_of_both(model.log_odds(F.col("text.features")), F.col("text.log_clear"))
+        log_odds = F.when(F.col("text.n_words") > 0, good_and_clear).otherwise(float("-inf"))
         rows = described.select(*ROW_KEYS, "host", "path", log_odds.alias("log_odds"))
         rows = _with_site_prior(rows.withColumn("text_score", _chance(F.col("log_odds"))))
-        combined = _chance(F.col("log_odds") - _logit(F.lit(model.base_rate)) + _logit(F.col("site_prior")))
+        base_rate = F.lit(model.base_rate * (1 - markers.rate))
+        combined = _chance(F.col("log_odds") - _logit(base_rate) + _logit(F.col("site_prior")))
         return rows.select(
             *ROW_KEYS, "text_score", "site_prior", combined.alias("score"), (combined >= threshold).alias("kept")
         )
@@ -125,9 +135,10 @@ def text_features(words: Words) -> np.ndarray:
     return np.column_stack([np.sqrt(np.minimum(shares, 1)).T, np.log(n_words), np.log(chars / n_words)])
 
 
-def _describe(words: Words) -> pa.Array:
+def _describe(markers: Markers, words: Words) -> pa.Array:
     features = row_lists(text_features(words).astype(np.float32))
-    return pa.StructArray.from_arrays([words.counts, features], ["n_words", "features"])
+    parts = [words.counts, features, markers.log_chance_clear(words)]
+    return pa.StructArray.from_arrays(parts, ["n_words", "features", "log_clear"])
 
 
 def _fit(described: DataFrame, labels: DataFrame, max_rows: int) -> TextModel:
@@ -171,6 +182,11 @@ def _prior_strength(sites: DataFrame, level: str, parent_mean: Column) -> float:
     return min(max(scale / excess - 1, least), most) if scale and excess > 0 else most
 
 
+def _odds_of_both(log_odds: Column, log_chance: Column) -> Column:
+    """The log odds of two independent events, from the log odds of one and the log of the other's chance."""
+    return F.when(log_chance < 0, log_chance - F.log(F.exp(-log_odds) - F.expm1(log_chance))).otherwise(log_odds)
+
+
 def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

@@ -64,8 +64,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality scores and verdict. Its source stands for the host, and its language for the path."""
-    scores = score_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    """Each document's scores, and whether it is kept: junk and toxic ones are not.
+
+    Its source stands for the host, and its language for the path.
+    """
+    scores = score_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"), veto="toxic")
     return scores.select("doc_id", "kept", "score", "text_score", "site_prior")
 
 

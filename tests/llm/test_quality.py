@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallybook.llm.marker_words import Markers, learn_markers
 from tallybook.llm.quality import drop_low_quality, score_quality, site_of
 from tests.llm.support import documents, prose
 from tests.support import bag
@@ -11,8 +14,14 @@ def junk(seed):
     return prose(seed, 60).upper().replace(" ", "!! ")
 
 
-def label_table(spark, rows):
-    return spark.createDataFrame(rows, "doc_id long, quality int")
+def rude(seed, insult="grumbolt"):
+    """Good prose with one made-up insult in it."""
+    return f"{prose(seed, 75)} {insult} {prose(-seed, 75)}"
+
+
+def label_table(spark, rows, toxic=()):
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
+    return labels.withColumn("toxic", F.col("doc_id").isin(list(toxic)).cast("int"))
 
 
 def test_held_out_documents_are_judged_rightly(spark, larger_dir):
@@ -23,6 +32,38 @@ def test_held_out_documents_are_judged_rightly(spark, larger_dir):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, larger_dir):
+    folder = Path(larger_dir).with_name("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    scores = score_quality(docs, labels.where("doc_id % 2 = 0"), veto="toxic")
+    held_out = scores.join(labels.where("doc_id % 2 = 1 AND quality = 1"), "doc_id")
+    kept = dict(held_out.groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] > 0.99 and kept[1] < 0.2
+
+
+def test_a_learnt_insult_is_found_in_any_spelling_and_anywhere_in_a_text(spark):
+    rows = [(n, junk(n) if n < 20 else rude(n) if n < 40 else prose(n, 150)) for n in range(160)]
+    labels = label_table(spark, [(n, int(n >= 20)) for n in range(160)] + [(None, 1)], toxic=range(20, 40))
+    unwanted = [(200, rude(200, '"GrumBolt!"')), (201, f"{prose(201, 30_000)} grumbolt"), (None, rude(202))]
+    clean = [(300, rude(300, "grumbolts")), (301, prose(301, 30_000))]
+    docs = documents(spark, rows + unwanted + clean + [(400, None), (401, "")], clashing=True)
+    kept = drop_low_quality(docs, labels, veto="toxic")
+    assert bag(kept.select("doc_id")) == bag((n,) for n in [*range(40, 160), 300, 301])
+
+
+def test_copies_of_a_toxic_text_do_not_make_markers_of_all_its_words(spark):
+    rows = [(n, rude(0) if n < 60 else rude(n) if n < 80 else prose(n, 150)) for n in range(200)]
+    labels = label_table(spark, [(n, 1) for n in range(200)], toxic=range(80))
+    markers = learn_markers(documents(spark, rows), labels, "toxic", 1000)
+    assert len(markers.hashes) < 15 and max(markers.chances) > 0.99
+
+
+@pytest.mark.parametrize("toxic", [range(0), range(0, 60, 5), range(60)])
+def test_labels_that_no_word_explains_give_no_markers(spark, toxic):
+    docs = documents(spark, [(n, prose(n, 150)) for n in range(60)])
+    assert learn_markers(docs, label_table(spark, [(n, 1) for n in range(60)], toxic), "toxic", 1000) == Markers()
+
+
 def test_sites_move_doubtful_texts_and_sparse_sites_stay_near_their_parent(spark):
     sites = [("good", "a", 150, 0), ("bad", "a", 0, 150), ("mixed", "clean", 80, 0), ("mixed", "spam", 0, 80)]
     sites += [("tiny", "a", 0, 1), ("good", "new", 0, 0), ("bad", "new", 0, 0), (None, None, 0, 0)]
