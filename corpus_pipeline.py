@@ -21,11 +21,11 @@ from tallybook.storage.scratch import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, null and empty texts included.
+    """Drop what the classifier rejects: junk, toxic documents, and null and empty texts.
 
     A null source or language is a site of its own, and repeated rows stay or go together.
     """
-    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), veto="toxic")
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
