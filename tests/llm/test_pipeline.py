@@ -8,16 +8,16 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose
 from tests.llm.test_packing import plain_ids
-from tests.llm.test_quality import junk, label_table
+from tests.llm.test_quality import junk, label_table, rude
 
 NOTICE = "all rights in this page are kept by its several owners"
 
 
-def write_tables(spark, folder, rows, labels):
+def write_tables(spark, folder, rows, labels, toxic=()):
     documents(spark, rows, clashing=True).selectExpr(
         "*", "length(text) AS n_chars"
     ).write.parquet(f"{folder}/documents.parquet")
-    label_table(spark, labels).write.parquet(f"{folder}/labels.parquet")
+    label_table(spark, labels, toxic).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -34,8 +34,9 @@ def outputs(spark, tmp_path_factory):
         (302, prose(302, 30_000), None, None),
         (None, prose(303, 150), "s0", "en"),
     ]
-    labels = [(row[0], int(row in good)) for row in good + bad]
-    tables = write_tables(spark, folder, good + bad + copies + odd, labels)
+    toxic = [(n, rude(n), f"s{n % 3}", "en") for n in range(400, 420)]
+    labels = [(row[0], int(row not in bad)) for row in good + bad + toxic[:15]]
+    tables = write_tables(spark, folder, good + bad + toxic + copies + odd, labels, toxic=range(400, 415))
 
     docs, written = spark.read.parquet(f"{tables}/documents.parquet"), {}
     written["input"] = docs.columns, docs.collect()
@@ -57,7 +58,7 @@ def test_all_stages_but_the_last_return_the_documents_own_columns(outputs):
         assert {(row.doc, row.kept, row["a.b"], row.n_chars - len(row.text)) for row in rows} == {("own",) * 3 + (0,)}
 
 
-def test_junk_lines_and_copies_go_and_clean_documents_stay(outputs):
+def test_junk_abuse_lines_and_copies_go_and_clean_documents_stay(outputs):
     clean = [*range(60), 302, None]
     assert ids(outputs, "quality_classifier") == ids(outputs, "line_dedup") == Counter([*clean, 200, 201, 22])
     assert [row.doc_id for row in outputs["line_dedup"][1] if NOTICE in row.text] == [9]
