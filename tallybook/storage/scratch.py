@@ -1,20 +1,26 @@
 """Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``."""
 
 import atexit
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.session import default_settings, is_local
 from tallybook.storage.files import open_filesystem, qualify
 
-# Scratch folders made in the current scope. Outside any scope they live until the process ends.
-_process_folders: list[str] = []
-_scope_folders: ContextVar[list[str]] = ContextVar("scratch_folders", default=_process_folders)
+log = logging.getLogger(__name__)
+
+# Scratch folders made in the current scope, and by which session. Outside any scope they live until the process ends.
+_Folders = list[tuple[SparkSession, str]]
+_process_folders: _Folders = []
+_scope_folders: ContextVar[_Folders] = ContextVar("scratch_folders", default=_process_folders)
 
 # Once a table is stored, nothing reads the shuffle files behind it again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -56,7 +62,7 @@ def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving the block, remove the scratch tables made in it. A stream uses one scope per batch."""
-    folders: list[str] = []
+    folders: _Folders = []
     token = _scope_folders.set(folders)
     try:
         yield
@@ -65,20 +71,33 @@ def scratch_scope() -> Iterator[None]:
         _remove(folders)
 
 
-def _store(rows: DataFrame, scope: list[str]) -> DataFrame:
+def _store(rows: DataFrame, scope: _Folders) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    scope.append(folder)
+    scope.append((spark, folder))
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _remove(folders: list[str]) -> None:
-    for folder in folders:
+def _remove(folders: _Folders) -> None:
+    """A table that cannot be removed only takes up room, so that never fails a job."""
+    for spark, folder in folders:
+        try:
+            _remove_folder(spark, folder)
+        except (OSError, Py4JError, PySparkException) as error:
+            log.warning("could not remove the scratch table %s: %s", folder, error)
+
+
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remote folders go the way that they came, through Spark's file systems. Arrow may lack the driver or the keys."""
+    if folder.startswith("file:"):
         filesystem, path = open_filesystem(folder)
-        with suppress(OSError):
+        with suppress(FileNotFoundError):
             filesystem.delete_dir(path)
+    else:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 atexit.register(_remove, _process_folders)
