@@ -24,6 +24,9 @@ from tallybook.storage.scratch import materialize
 # A file is read in blocks of this size, so a large one is shared among many tasks.
 BLOCK_BYTES = 8 * 1024 * 1024
 
+# A first line that is longer than a block is no header, and this stands in for it. Such a file has other line ends.
+_NO_HEADER = b"(first line too long)"
+
 # Levels of a tree that are listed in one job. A deeper tree takes further jobs.
 _LEVELS_PER_JOB = 4
 
@@ -77,6 +80,7 @@ def read_first_lines(files: DataFrame, root: str) -> DataFrame:
     """Open those of ``files`` that are ``ready``, and note what they hold at this moment.
 
     ``header`` is the first line that is not blank, ``body_start`` the offset after it, and ``size`` the length.
+    A first line of ``BLOCK_BYTES`` or more is not read on: the file counts as naming no columns, and has no body.
     """
     schema = "file_path string, ready boolean, header string, body_start bigint, size bigint"
     read = partial(_read_first_lines, qualify(files.sparkSession, root))
@@ -123,15 +127,23 @@ def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         found = batch.to_pylist()
         for entry in (entry for entry in found if entry["ready"]):
             with _open(filesystem, base, entry["file_path"]) as file:
-                line = file.readline().removeprefix(codecs.BOM_UTF8)
-                while line.isspace():
-                    line = file.readline()
-                header = line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace") or None
+                header = _first_line(file).removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace") or None
                 entry.update(header=header, body_start=file.tell(), size=file.raw.size())
         added = {"header": pa.string(), "body_start": pa.int64(), "size": pa.int64()}
         yield pa.RecordBatch.from_pylist(found, pa.schema([*batch.schema, *added.items()]))
 
 
+def _first_line(file: io.BufferedReader) -> bytes:
+    if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        file.seek(0)
+    while (line := file.readline(BLOCK_BYTES)).isspace():
+        pass
+    if len(line) < BLOCK_BYTES:
+        return line
+    file.seek(0, io.SEEK_END)
+    return _NO_HEADER
+
+
 def _read_blocks(root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block holds the lines that begin within it, so the line across a cut belongs to the block before."""
     filesystem, base = open_filesystem(root)
@@ -142,7 +154,7 @@ def _read_blocks(root: str, block_bytes: int, batches: Iterator[pa.RecordBatch])
             if start < end:
                 with _open(filesystem, base, block["file_path"]) as file:
                     file.seek(start - 1)
-                    file.readline()
+                    file.readline(end - start + 1)
                     body = file.read(max(end - file.tell(), 0))
                     if body and not body.endswith(b"\n"):
                         body += file.readline()

@@ -11,7 +11,7 @@ from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_rep
 from tallybook.operators.deliveries import stored_deliveries, with_layout
 from tallybook.operators.delivery_checks import completeness, infer_types, scan_audit
 from tallybook.plans.workspace import read_table, restore_landing
-from tallybook.sources.file_tree import unpack_files, with_body
+from tallybook.sources.file_tree import BLOCK_BYTES, unpack_files, with_body
 from tallybook.sources.landing import csv_deliveries, file_manifest, ready_deliveries
 from tests.support import bag, csv_rows, report_files, table, write_files
 
@@ -76,6 +76,14 @@ def test_input_may_be_a_folder_a_file_or_a_pattern(spark, tmp_path, source, expe
     assert {line.file_path for line in csv_deliveries(spark, root + source).ledger().collect()} == expected
 
 
+def test_a_large_file_without_line_feeds_is_named_rather_than_read_as_one_header(spark, tmp_path):
+    line = "1/1/2018,US,1,1,5,memo\r"
+    old_style = HEADER.replace("\n", ",MEMO\r") + line * (BLOCK_BYTES // len(line) + 1)
+    deliveries = csv_deliveries(spark, write_files(tmp_path, {"good.csv": delivery(1), "old.csv": old_style}))
+    assert bag(deliveries.ignored) == bag([("old.csv", "missing_column")])
+    assert bag(deliveries.ledger().select("file_path")) == bag([("good.csv",)])
+
+
 def test_ignored_files_are_named(spark, tmp_path, caplog):
     files = {"good.csv": delivery(1), "unmarked.csv": delivery(2), "short.csv": "TRX_DT\n1/1/2018\n", "empty.csv": ""}
     landing = write_files(tmp_path / "in", files | {f"{name}.csv.done": "" for name in ("good", "short", "empty")})
