@@ -14,7 +14,7 @@ from tallybook.functions.periods import Period
 from tallybook.operators.archive import require_whole_windows
 from tallybook.operators.reports import all_reports, last_report, parse_range, range_reports, upto_report
 from tallybook.operators.runs import FREQUENCIES, MODES
-from tallybook.sinks.report_folders import write_reports
+from tallybook.sinks.report_folders import Stop, write_reports
 from tallybook.sources.landing import csv_deliveries, ready_deliveries
 from tallybook.sources.ledger import CSV, as_ledger, detect_format, read_ledger
 from tallybook.storage.scratch import materialize
@@ -60,8 +60,8 @@ class ReportSet:
     lines: DataFrame
     folders: DataFrame
 
-    def write(self, output_dir: str, resume: bool = False) -> None:
-        write_reports(self.lines, self.folders, output_dir, "period", resume)
+    def write(self, output_dir: str, resume: bool = False, stop: Stop | None = None) -> None:
+        write_reports(self.lines, self.folders, output_dir, "period", resume, stop)
 
     def named_lines(self) -> DataFrame:
         """The lines with the name of their folder as ``report``."""

@@ -1,6 +1,6 @@
 """Queries that write report folders and return the reports' lines."""
 
-from dataclasses import replace
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,8 @@ from tallybook.operators.ordering import with_line_numbers
 from tallybook.operators.reports import upto_report
 from tallybook.operators.totals import balance_totals
 from tallybook.plans.workspace import AS_OF, RUN_TIME, ledger_table, output_folder, table_path
-from tallybook.sinks.report_folders import REPORT_FILE, REPORT_HEADER, write_report
+from tallybook.sinks.report_folders import WriteStopped, write_report
 from tallybook.sources.published import published_reports, read_report_lines
-from tallybook.storage.files import exists, open_filesystem, write_file
 from tallybook.storage.scratch import materialize
 
 
@@ -183,7 +182,7 @@ def report_resume_after_stop(
 ) -> DataFrame:
     """A restart drill: a run of all quarterly reports stops while writing one, and is started again.
 
-    The share ``stop_at`` of the reports is finished by then. Returns each report's figures as found in the files.
+    At most the share ``stop_at`` of the reports is finished by then. Returns each one's figures as found in the files.
     """
     output_dir, options = output_folder(spark, output_dir), ReportOptions(ALL, QUARTER, run_time=run_time)
     _write_until_stopped(compute_reports(ledger_table(spark, data_dir), options), output_dir, stop_at)
@@ -206,12 +205,8 @@ def _write_edition(ledger: DataFrame, output_dir: str, options: ReportOptions) -
 
 
 def _write_until_stopped(reports: ReportSet, output_dir: str, stop_at: float) -> None:
-    """Leave ``output_dir`` as a stopped run would: some reports whole, one without its lines, the rest missing."""
-    quarters = sorted(reports.folders.collect())
-    if not quarters:
-        return
-    period, folder = quarters[min(int(len(quarters) * stop_at), len(quarters) - 1)]
-    replace(reports, folders=reports.folders.where(F.col("period") < period)).write(output_dir)
-    filesystem, root = open_filesystem(output_dir)
-    if not exists(filesystem, f"{root}/{folder}"):
-        write_file(filesystem, f"{root}/{folder}/{REPORT_FILE}", REPORT_HEADER)
+    """Start writing all the reports, and stop each task when it comes to a quarter beyond the share ``stop_at``."""
+    folders = sorted(row.folder for row in reports.folders.collect())
+    too_late = folders[min(int(len(folders) * stop_at), len(folders) - 1) :]
+    with suppress(WriteStopped):
+        reports.write(output_dir, stop=lambda folder: folder in too_late)

@@ -6,7 +6,7 @@ consecutive pieces, and the only work left for one task is to copy a report's pi
 
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -27,8 +27,19 @@ REPORT_HEADER = b"TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL\n"
 
 _COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
+# This file is in the staging folder for as long as all the pieces are.
+_INTACT = "intact"
 
-def write_reports(lines: DataFrame, folders: DataFrame, output_dir: str, key: str, resume: bool = False) -> None:
+Stop = Callable[[str], bool]
+
+
+class WriteStopped(Exception):
+    """Writing was told to stop before every report was finished. Writing again with ``resume`` does the rest."""
+
+
+def write_reports(
+    lines: DataFrame, folders: DataFrame, output_dir: str, key: str, resume: bool = False, stop: Stop | None = None
+) -> None:
     """Write one report for each row of ``folders``, at its relative path ``folder`` under ``output_dir``.
 
     A report holds the ``lines`` with the same value in the column ``key``, or only the header if there are none.
@@ -36,6 +47,9 @@ def write_reports(lines: DataFrame, folders: DataFrame, output_dir: str, key: st
 
     An existing report file is replaced, and nothing else in ``output_dir`` is touched. With ``resume``, folders
     that are already finished are left as they are.
+
+    Tasks ask ``stop`` about each folder just before they mark it as finished, for instance to keep a deadline. On a
+    yes the task leaves that folder unmarked and takes up no other, and :class:`WriteStopped` is raised.
     """
     output_dir = qualify(lines.sparkSession, output_dir)
     folders = spread(folders.select(F.col(key).alias("key"), "folder").distinct(), "folder")
@@ -48,15 +62,17 @@ def write_reports(lines: DataFrame, folders: DataFrame, output_dir: str, key: st
 
     staging = f"_staging-{uuid.uuid4().hex}"
     filesystem, root = open_filesystem(output_dir)
-    filesystem.create_dir(f"{root}/{staging}")
+    write_file(filesystem, f"{root}/{staging}/{_INTACT}")
     try:
         sortable, order = with_sort_keys(lines)
         pieces = sortable.repartitionByRange("key", *order).sortWithinPartitions("key", *order).select(*lines.columns)
         writer = pieces.write.partitionBy("key").options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=0)
         writer.csv(f"{output_dir}/{staging}/pieces")
-        published = folders.mapInArrow(partial(_publish, output_dir, staging), folders.schema)
-        published.write.format("noop").mode("append").save()
+        if folders.mapInArrow(partial(_publish, output_dir, staging, stop), "stopped_at string").count():
+            raise WriteStopped(f"some reports under {output_dir} are unfinished")
     finally:
+        # The tasks of a failed job may still be running, and must not take missing pieces for an empty report.
+        filesystem.delete_file(f"{root}/{staging}/{_INTACT}")
         filesystem.delete_dir(f"{root}/{staging}")
 
 
@@ -74,8 +90,13 @@ def _unfinished(output_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield batch.filter(pa.array([not exists(filesystem, marker) for marker in markers], pa.bool_()))
 
 
-def _publish(output_dir: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Assemble each report under a private name and move it into place, so a retried task does no harm."""
+def _publish(
+    output_dir: str, staging: str, stop: Stop | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Assemble each report under a private name and move it into place, so a retried task does no harm.
+
+    Gives a row only if it is stopped.
+    """
     filesystem, root = open_filesystem(output_dir)
     for batch in batches:
         for report in batch.to_pylist():
@@ -85,11 +106,15 @@ def _publish(output_dir: str, staging: str, batches: Iterator[pa.RecordBatch]) -
                 for piece in _pieces(filesystem, f"{root}/{staging}/pieces/key={report['key']}"):
                     with filesystem.open_input_stream(piece) as source:
                         shutil.copyfileobj(source, target, _COPY_BUFFER_BYTES)
+            if not exists(filesystem, f"{root}/{staging}/{_INTACT}"):
+                raise FileNotFoundError(f"the pieces of {report['folder']} were removed while it was being written")
             folder = path_under(root, report["folder"])
             filesystem.create_dir(folder)
             filesystem.move(whole, f"{folder}/{REPORT_FILE}")
+            if stop and stop(report["folder"]):
+                yield pa.record_batch({"stopped_at": [report["folder"]]})
+                return
             write_file(filesystem, f"{folder}/{FINISHED_MARKER}")
-        yield batch
 
 
 def _pieces(filesystem: FileSystem, folder: str) -> list[str]:

@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from tallybook.plans.reports.queries import (
 )
 from tallybook.plans.workspace import ledger_table, read_table
 from tallybook.session import default_settings
-from tallybook.sinks.report_folders import REPORT_FILE, write_report, write_reports
+from tallybook.sinks import report_folders
+from tallybook.sinks.report_folders import FINISHED_MARKER, REPORT_FILE, WriteStopped, write_report, write_reports
 from tallybook.sources.published import published_reports, read_report_lines
 from tests.awkward_tables import COUNTRIES
 from tests.support import HEADER, bag, csv_rows, report_files, write_files
@@ -95,6 +97,33 @@ def test_a_restart_gives_the_same_folders_wherever_the_stop_fell(spark, sample_d
     assert report_files(tmp_path / "0") == report_files(tmp_path / "1") == report_files(tmp_path / "unbroken")
 
 
+def twelve_reports(spark):
+    names = [f"r{number:02d}" for number in range(12)]
+    lines = spark.createDataFrame([(name, "US", 1, 1, "1.00") for name in names], f"name string, {LINES}")
+    return lines, spark.createDataFrame(zip(names, names), "name string, folder string")
+
+
+def test_a_stopped_write_leaves_its_folder_unmarked_and_a_resumed_one_does_only_the_rest(spark, tmp_path):
+    lines, folders = twelve_reports(spark)
+    with pytest.raises(WriteStopped):
+        write_reports(lines, folders, str(tmp_path), "name", stop=lambda folder: folder == "r05")
+    finished = {marker.parent.name for marker in tmp_path.glob(f"*/{FINISHED_MARKER}")}
+    assert finished and "r05" not in finished and (tmp_path / "r05" / REPORT_FILE).exists()
+
+    write_reports(lines.withColumn("total", F.lit("2.00")), folders, str(tmp_path), "name", resume=True)
+    assert report_files(tmp_path) == {
+        row.folder: ["US,1,1,1.00" if row.folder in finished else "US,1,1,2.00"] for row in folders.collect()
+    }
+
+
+def test_a_task_that_outlives_its_job_does_not_publish_a_report_without_its_pieces(tmp_path):
+    (tmp_path / "staging").mkdir()
+    reports = [pa.record_batch({"key": ["a"], "folder": ["a"]})]
+    with pytest.raises(FileNotFoundError, match="were removed"):
+        list(report_folders._publish(f"file:{tmp_path}", "staging", None, iter(reports)))
+    assert not (tmp_path / "a").exists()
+
+
 def test_a_failed_write_publishes_nothing_and_leaves_nothing_behind(spark, tmp_path):
     lines = spark.createDataFrame([("US", 1, 1, "1.00")], LINES)
     with pytest.raises(Exception, match="lost"):
