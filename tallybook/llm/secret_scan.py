@@ -3,7 +3,7 @@
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -124,24 +124,35 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = Scanner(rules)
-        decoded = ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
-        return pa.array([scanner.scan(text) for text in decoded], _SPANS)
+        return pa.array([scanner.scan(text) for text in _decoded(texts)], _SPANS)
 
     return docs.withColumn("secrets", F.arrow_udf(scan, "array<struct<kind string, start long, end long>>")("text"))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with one ``mask`` in place of each of ``secrets``, or of each run of overlapping ones."""
+    """``text`` with one ``mask`` in place of each of ``secrets``, or of each run of overlapping ones.
+
+    It takes one pass over a text, however many secrets that has. A null text stays null.
+    """
+
+    def mask_all(texts: pa.Array, found: pa.Array) -> pa.Array:
+        masked = (_masked(text, spans, mask) for text, spans in zip(_decoded(texts), found.to_pylist()))
+        return pa.array(list(masked), pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(mask_all, "string")(text, secrets)
+
+
+def _masked(text: str, secrets: list[dict] | None, mask: str) -> str:
+    parts, done = [], 0
+    for secret in secrets or []:
+        if secret["start"] >= done:
+            parts += text[done : secret["start"]], mask
+        done = max(done, secret["end"])
+    return "".join([*parts, text[done:]])
 
-    def mask_next(done: Column, secret: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, secret["start"] - done["end"])
-        more = F.when(secret["start"] >= done["end"], F.concat(gap, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done["text"], more).alias("text"), F.greatest(done["end"], secret["end"]).alias("end"))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(
-        secrets, nothing, mask_next, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
 
 
 def _fold(text: str) -> str:

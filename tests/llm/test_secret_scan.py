@@ -60,5 +60,10 @@ def test_odd_rows_and_redaction(spark):
     assert bag(masked) == bag([(None,), ("",), ("é token = '[SECRET]' é",), ("ord word word [SECRET]",)])
 
 
+def test_a_long_text_that_is_full_of_secrets_is_redacted_whole(spark):
+    found = find_secrets(documents(spark, [(1, "é token=made-up\n" * 100_000)]))
+    assert found.select(redacted(F.col("text"), F.col("secrets"))).first()[0] == "é token=[SECRET]\n" * 100_000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_secrets(documents(spark, [])).collect() == []
