@@ -31,13 +31,19 @@ def split_at(rows: DataFrame, value: Column, cuts: Sequence[Column]) -> list[Dat
     return [rows.where(lower & upper) for lower, upper in zip(from_cut, below_next)]
 
 
-def instalments(rows: DataFrame, order_by: str, count: int = 3) -> list[DataFrame]:
-    """Cut ``rows`` into ``count`` equally wide ranges of ``order_by``, a time or number that is never null."""
+def instalment_of(rows: DataFrame, order_by: str, count: int) -> Column:
+    """Which of ``count`` equally wide ranges, from 0, holds a row's ``order_by``: a time or number, never null."""
     value = F.col(order_by)
     if not isinstance(rows.schema[order_by].dataType, NumericType):
         value = F.unix_date(F.to_date(value))
     low, high = (end or 0 for end in rows.agg(F.min(value), F.max(value)).first())
-    return split_at(rows, value, [F.lit(low + (high - low) * place // count) for place in range(1, count)])
+    return sum(((value >= low + (high - low) * place // count).cast("int") for place in range(1, count)), F.lit(0))
+
+
+def instalments(rows: DataFrame, order_by: str, count: int = 3) -> list[DataFrame]:
+    """The rows of each range of :func:`instalment_of`."""
+    instalment = instalment_of(rows, order_by, count)
+    return [rows.where(instalment == number) for number in range(count)]
 
 
 def spread(work_items: DataFrame, *keys: Column | str, min_tasks: int = 1) -> DataFrame:

@@ -8,42 +8,43 @@ from tallybook.plans.workspace import ledger_table, output_folder, read_table
 from tallybook.sources.file_tree import unpack_files
 from tallybook.streaming.alerts import NegativeBalanceAlerts
 from tallybook.streaming.corrections import CorrectedTotals
+from tallybook.streaming.job import StreamJob
 from tallybook.streaming.landing import LandingTotals
-from tallybook.streaming.replay import replay
+from tallybook.streaming.replay import replay_in_instalments
 from tallybook.streaming.statements import StatementRequests
 from tallybook.streaming.totals import DeduplicatedBalances, MonthClose, MonthlyTotals
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every month's report lines current as postings stream in, however late they are."""
-    return replay(MonthlyTotals(spark, output_folder(spark, output_dir)), _arrivals(spark, data_dir))
+    return _replay_ledger(MonthlyTotals(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close each month after its days of grace, and book later arrivals as adjustments in the month then open."""
-    return replay(MonthClose(spark, output_folder(spark, output_dir)), _arrivals(spark, data_dir))
+    return _replay_ledger(MonthClose(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_dedup_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep account balances in which a posting that is sent again counts only once."""
-    return replay(DeduplicatedBalances(spark, output_folder(spark, output_dir)), _arrivals(spark, data_dir))
+    return _replay_ledger(DeduplicatedBalances(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_negative_balance_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever arriving postings take an account's balance below zero."""
-    return replay(NegativeBalanceAlerts(spark, output_folder(spark, output_dir)), _arrivals(spark, data_dir))
+    return _replay_ledger(NegativeBalanceAlerts(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep quarterly totals right while corrections stream in. They come by id, which does not follow time."""
     job = CorrectedTotals(spark, output_folder(spark, output_dir), ledger_table(spark, data_dir))
-    return replay(job, instalments(read_table(spark, data_dir, "ledger_corrections"), "correction_id"))
+    return replay_in_instalments(job, read_table(spark, data_dir, "ledger_corrections"), "correction_id")
 
 
 def stream_statement_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer range requests as they stream in, each from the postings known when it was made."""
     job = StatementRequests(spark, output_folder(spark, output_dir), ledger_table(spark, data_dir))
-    return replay(job, instalments(read_table(spark, data_dir, "range_requests"), "requested_at"))
+    return replay_in_instalments(job, read_table(spark, data_dir, "range_requests"), "requested_at")
 
 
 def stream_landing_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,5 +57,6 @@ def stream_landing_totals(spark: SparkSession, data_dir: str, output_dir: str |
     return job.result()
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return instalments(ledger_table(spark, data_dir).select("trx_id", *LEDGER_COLUMNS, "loaded_at"), "loaded_at")
+def _replay_ledger(job: StreamJob, data_dir: str) -> DataFrame:
+    arrivals = ledger_table(job.spark, data_dir).select("trx_id", *LEDGER_COLUMNS, "loaded_at")
+    return replay_in_instalments(job, arrivals, "loaded_at")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallybook.frames import join_on_keys
 from tallybook.storage.clustering import PART, clustered, near_keys
-from tallybook.storage.files import open_filesystem, qualify, write_file
+from tallybook.storage.files import exists, open_filesystem, qualify, write_file
 from tallybook.storage.scratch import materialize
 
 COMMITS = "_commits"
@@ -79,6 +79,17 @@ class AppendTable(BatchTable):
         if self.needs(batch_id):
             self._commit(_Batch(batch_id, _ROWS), rows)
 
+    def adopt(self, batch_id: int, folder: str) -> None:
+        """Make a folder of Parquet files on the table's file system a batch, by renaming it.
+
+        If there is no such folder, or a stopped write is in the way, the batch is left for :meth:`append`.
+        """
+        batch, (_, source) = _Batch(batch_id, _ROWS), open_filesystem(folder)
+        target = f"{self._root}/{batch.folder}"
+        if self.needs(batch_id) and exists(self._filesystem, source) and not exists(self._filesystem, target):
+            self._filesystem.move(source, target)
+            write_file(self._filesystem, f"{self._root}/{COMMITS}/{batch.folder}")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows; with ``before``, as they were before that batch."""
         return self._scan(self._batches(before))

@@ -1,13 +1,20 @@
 """Running a streaming job on a schedule, over rows that do not come from a stream of their own."""
 
+import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
+from tallybook.frames import instalment_of
+from tallybook.session import default_settings
 from tallybook.storage.batch_tables import AppendTable
+from tallybook.storage.files import open_filesystem
 from tallybook.storage.scratch import materialize
 from tallybook.streaming.job import StreamJob
 
+_INSTALMENT = "_instalment"
+
 
 def feed(job: StreamJob, rows: DataFrame, number: int) -> None:
     """Add ``rows`` to the job's feed folder. Then start the job, let it take in what is new, and stop it.
@@ -35,5 +42,28 @@ def replay(job: StreamJob, parts: Iterable[DataFrame]) -> DataFrame:
     return job.result()
 
 
+def replay_in_instalments(job: StreamJob, rows: DataFrame, order_by: str, count: int = 3) -> DataFrame:
+    """As :func:`replay`, with ``rows`` cut into ``count`` equally wide ranges of ``order_by``.
+
+    The instalments that are not yet in the feed are all written in one pass, and each is renamed into it in its turn.
+    """
+    table, instalment = _feed_table(job), instalment_of(rows, order_by, count)
+    staging, fed = f"{table.path}/_staging-{uuid.uuid4().hex}", len(table.batch_ids())
+    filesystem, staging_name = open_filesystem(staging)
+    try:
+        if fed < count:
+            # With a file open for every instalment, a task need not sort its rows.
+            with default_settings(job.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(count + 1)}):
+                waiting = rows.withColumn(_INSTALMENT, instalment).where(instalment >= fed)
+                waiting.write.partitionBy(_INSTALMENT).parquet(staging)
+        for number in range(count):
+            table.adopt(number, f"{staging}/{_INSTALMENT}={number}")
+            feed(job, rows.where(instalment == number), number)
+    finally:
+        with suppress(FileNotFoundError):
+            filesystem.delete_dir(staging_name)
+    return job.result()
+
+
 def _feed_table(job: StreamJob) -> AppendTable:
     return AppendTable(job.spark, f"{job.state_dir}/feed")
