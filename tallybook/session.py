@@ -1,9 +1,9 @@
 """A Spark session with the settings that suit these jobs. Every job also accepts a session of your own."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # One distributor can hold a large share of all postings; joins rely on Spark splitting such partitions.
@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session that runs one job and ends. Such a job stores what it needs again, so no shuffle file is read twice.
+SINGLE_JOB = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -32,14 +35,20 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``defaults`` that the session does not set itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def in_own_session(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a new session, which has the settings of theirs and ``defaults`` for those that are not set there.
+
+    Other threads may be planning queries in the caller's session, so the library never changes its settings.
+    """
+    spark = rows.sparkSession
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    view = f"tallybook_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        spark.catalog.dropGlobalTempView(view)

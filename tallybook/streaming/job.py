@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.session import default_settings, task_count
+from tallybook.session import in_own_session, task_count
 from tallybook.storage.files import qualify
 from tallybook.storage.scratch import scratch_scope
 
@@ -39,9 +39,6 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs a batch ``every`` so often, like "1 minute", or else takes what is there and ends."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.foreachBatch(self._run_batch).option("checkpointLocation", f"{self.state_dir}/progress")
         defaults = {
             # No row is ever too late here, so state is never dropped and must not be limited to executor memory.
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -49,8 +46,14 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
         }
-        with default_settings(stream.sparkSession, defaults):
-            return writer.start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            in_own_session(self.prepare(stream), defaults)
+            .writeStream.outputMode(self.output_mode)
+            .trigger(**trigger)
+            .foreachBatch(self._run_batch)
+            .start(checkpointLocation=f"{self.state_dir}/progress")
+        )
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

@@ -3,8 +3,8 @@
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.plans.cross_check import with_shared_views
-from tallybook.session import default_settings
 
 _TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us"), "date": pa.date32()}
 _POSTING = "trx_dt string, trx_iso_cntry_cd string, dist_id bigint, bal_type_id bigint, bal_amt string"
@@ -110,8 +109,24 @@ def csv_rows(file: Path) -> list[list[str]]:
         return list(csv.reader(text))[1:]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def physical_plan(rows: DataFrame) -> str:
-    in_full = default_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"})
+    in_full = session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"})
     with in_full, redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()

@@ -17,8 +17,7 @@ from tallybook.operators.corrections import (
 )
 from tallybook.operators.hierarchy import group_totals
 from tallybook.operators.statements import statements
-from tallybook.session import default_settings
-from tests.support import NEW_YEAR, bag, physical_plan, posting, table
+from tests.support import NEW_YEAR, bag, physical_plan, posting, session_settings, table
 
 ROWS = 900
 
@@ -26,10 +25,8 @@ ROWS = 900
 @pytest.fixture(autouse=True)
 def plain_session(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    with default_settings(spark, settings):
+    with session_settings(spark, settings | {"spark.sql.adaptive.enabled": "false"}):
         yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 def mostly(busy, number):

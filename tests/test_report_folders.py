@@ -18,12 +18,11 @@ from tallybook.plans.reports.queries import (
     report_resume_after_stop,
 )
 from tallybook.plans.workspace import ledger_table, read_table
-from tallybook.session import default_settings
 from tallybook.sinks import report_folders
 from tallybook.sinks.report_folders import FINISHED_MARKER, REPORT_FILE, WriteStopped, write_report, write_reports
 from tallybook.sources.published import published_reports, read_report_lines
 from tests.awkward_tables import COUNTRIES
-from tests.support import HEADER, bag, csv_rows, report_files, write_files
+from tests.support import HEADER, bag, csv_rows, report_files, session_settings, write_files
 
 LINES = "trx_iso_cntry_cd string, dist_id bigint, bal_type_id bigint, total string"
 
@@ -47,7 +46,7 @@ def test_reports_sorted_in_many_pieces_come_out_whole_and_in_order(spark, tmp_pa
 @pytest.mark.parametrize("planned_write", ["true", "false"])
 def test_the_writer_keeps_the_order_when_sorts_spill(spark, tmp_path, planned_write):
     lines = spark.range(30_000).selectExpr("'US' trx_iso_cntry_cd", "-id dist_id", "1 bal_type_id", "'0.00' total")
-    with default_settings(spark, {"spark.sql.optimizer.plannedWrite.enabled": planned_write}):
+    with session_settings(spark, {"spark.sql.optimizer.plannedWrite.enabled": planned_write}):
         write_report(lines, str(tmp_path))
     assert [int(row[1]) for row in csv_rows(tmp_path / REPORT_FILE)] == list(range(-29_999, 1))
 

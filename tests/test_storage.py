@@ -7,12 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.session import default_settings
 from tallybook.storage import scratch
 from tallybook.storage.batch_tables import AppendTable, KeyedTable
 from tallybook.storage.files import open_filesystem, path_under, qualify
 from tallybook.storage.scratch import materialize, scratch_scope, shared_folder
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, session_settings
 
 
 def pairs(spark, *rows):
@@ -39,7 +38,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
 
 def test_the_shared_folder_may_be_on_a_file_system_that_only_spark_can_open(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://cluster/shared")
-    with default_settings(spark, {"fs.viewfs.mounttable.cluster.link./shared": tmp_path.as_uri()}), scratch_scope():
+    with session_settings(spark, {"fs.viewfs.mounttable.cluster.link./shared": tmp_path.as_uri()}), scratch_scope():
         result = scratch.materialize_result(lambda: materialize(pairs(spark, ("a", 1))))
         assert bag(result) == bag([("a", 1)])
         assert len(list((tmp_path / "tallybook").iterdir())) == 1
