@@ -9,12 +9,12 @@ from tallybook.functions.text import strip
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
-_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
+FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
     """The fields of ``line`` with their quotes still on. Empty fields count, trailing ones too."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 

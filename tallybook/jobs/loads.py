@@ -113,14 +113,19 @@ class IncrementalLoader:
         """
         files, load_no = file_manifest(self.spark, self.landing_dir), 1
         if earlier := self.record.batch_ids():
-            self._append_lines(earlier[-1])
+            self.finish()
             files, load_no = files.join(self.record.read(), "file_path", "left_anti"), earlier[-1] + 1
         deliveries = Deliveries.inspect(files, self.landing_dir)
         deliveries.name_ignored(f"{self.output_dir}/ignored_files/load-{load_no}")
         self.record.append(load_no, deliveries.usable.withColumn("load_no", F.lit(load_no)))
-        self._append_lines(load_no)
+        self.ledger.append(load_no, deliveries.ledger())
         return load_no
 
+    def finish(self) -> None:
+        """If the last load stopped after putting its files on record, append their lines."""
+        for load_no in filter(self.ledger.needs, self.record.batch_ids()[-1:]):
+            self.ledger.append(load_no, Deliveries.inspect(self.record.read_batch(load_no), self.landing_dir).ledger())
+
     def loaded_files(self) -> DataFrame:
         """Each loaded file's ``load_no``, with the ``line_count`` and ``amount_sum`` found in the ledger table."""
         lines = with_amount(self.ledger.read()).groupBy("file_path")
@@ -130,7 +135,3 @@ class IncrementalLoader:
             .join(figures, "file_path", "left")
             .select("file_path", "load_no", *(or_zero(name).alias(name) for name in ("line_count", "amount_sum")))
         )
-
-    def _append_lines(self, load_no: int) -> None:
-        if self.ledger.needs(load_no):
-            self.ledger.append(load_no, Deliveries(self.landing_dir, self.record.read_batch(load_no)).ledger())

@@ -15,12 +15,15 @@ from tallybook.operators.archive import require_whole_windows
 from tallybook.operators.reports import all_reports, last_report, parse_range, range_reports, upto_report
 from tallybook.operators.runs import FREQUENCIES, MODES
 from tallybook.sinks.report_folders import Stop, write_reports
-from tallybook.sources.landing import csv_deliveries, ready_deliveries
+from tallybook.sources.landing import NOT_READY, csv_deliveries, ready_deliveries
 from tallybook.sources.ledger import CSV, as_ledger, detect_format, read_ledger
 from tallybook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The folder beside the reports in which each run lists the files that it left out.
+IGNORED_FILES = "_ignored_files"
+
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -88,7 +91,7 @@ def run_report(
     if input_format == CSV:
         deliveries = csv_deliveries(spark, input_path)
         reports = compute_reports(deliveries.ledger(), options)
-        deliveries.name_ignored(_ignored_list(output_dir, options))
+        deliveries.name_ignored(f"{output_dir}/{IGNORED_FILES}")
     else:
         reports = compute_reports(read_ledger(spark, input_path, input_format), options)
     reports.write(output_dir, resume)
@@ -100,17 +103,17 @@ def run_landing_report(
 ) -> ReportSet:
     """The scheduled job: report on the deliveries that are marked as done. If there are none, nothing is written.
 
-    Files that are left out are all named in the log, and listed under ``_ignored_files`` beside any reports.
+    Files that are left out are all listed under ``_ignored_files`` beside any reports; the log says where.
     """
     _require_paths(landing_dir, output_dir)
     deliveries = ready_deliveries(spark, landing_dir)
     reports = compute_reports(deliveries.ledger(), options)
     if deliveries.usable_bytes:
-        deliveries.name_ignored(_ignored_list(output_dir, options))
+        deliveries.name_ignored(f"{output_dir}/{IGNORED_FILES}")
         reports.write(output_dir, resume)
     else:
         deliveries.name_ignored()
-        if deliveries.files.where("ready").isEmpty():
+        if deliveries.ignored_counts.keys() <= {NOT_READY}:
             log.info("no delivery under %s is ready", landing_dir)
         else:
             log.warning("every ready delivery under %s is empty or lacks a ledger column", landing_dir)
@@ -148,7 +151,3 @@ def _periods(spark: SparkSession, labels: set[str]) -> DataFrame:
 def _require_paths(input_path: str | None, output_dir: str | None) -> None:
     if not input_path or not output_dir:
         raise ValueError("both an input and an output are required")
-
-
-def _ignored_list(output_dir: str, options: ReportOptions) -> str:
-    return f"{output_dir}/_ignored_files/{options.run_time:%Y%m%d-%H%M%S.%f}"

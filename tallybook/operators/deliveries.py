@@ -70,23 +70,25 @@ def with_layout(deliveries: DataFrame) -> DataFrame:
     """Replace ``header`` by what it says about the file.
 
     The struct ``positions`` gives the field number of each of ``DELIVERY_COLUMNS``, from 0, or -1 if it is left
-    out; of a name given twice, the first counts. ``field_count`` is the header's length. ``status`` is ``empty``,
-    ``missing_column`` if one of the ledger columns is left out, or ``ok``.
+    out; of a name given twice, the first counts. ``field_count`` is the header's length, and ``header_digest`` its
+    MD5. For ``status``, see :func:`layout_status`.
     """
     names = F.col("_names")
-    status = (
-        F.when(F.col("header").isNull(), "empty")
-        .when(F.size(F.array_except(F.lit(list(LEDGER_COLUMNS)), names)) > 0, "missing_column")
-        .otherwise(USABLE)
-    )
     positions = F.struct(*((F.array_position(names, name).cast("int") - 1).alias(name) for name in DELIVERY_COLUMNS))
     return (
         deliveries.withColumn("_names", header_names(F.col("header")))
-        .withColumns({"status": status, "positions": positions, "field_count": F.size(names)})
+        .withColumns({"positions": positions, "field_count": F.array_size(names), "header_digest": F.md5("header")})
+        .withColumn("status", layout_status())
         .drop("header", "_names")
     )
 
 
+def layout_status() -> Column:
+    """``empty`` for a file without a header, ``missing_column`` if it leaves out a ledger column, or else ``ok``."""
+    lacks_column = F.least(*(f"positions.{name}" for name in LEDGER_COLUMNS)) < 0
+    return F.when(F.isnull("field_count"), "empty").when(lacks_column, "missing_column").otherwise(USABLE)
+
+
 def with_fields(deliveries: DataFrame) -> DataFrame:
     """Replace ``body`` by one row per line, with its ``fields``. They are null for a blank line.
 

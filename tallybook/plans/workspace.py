@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.sources.file_tree import unpack_files
 from tallybook.sources.ledger import as_ledger
-from tallybook.storage.files import qualify
+from tallybook.storage.paths import qualify
 from tallybook.storage.scratch import new_folder
 
 # The books begin on this day, and are reported on as they stood on the other.

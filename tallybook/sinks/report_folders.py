@@ -1,33 +1,39 @@
 """Report folders: each holds one sorted CSV file and, once that is whole, a ``_SUCCESS`` marker.
 
 A report can be far too large to sort in one task. So the whole cluster sorts and writes all reports together, in
-consecutive pieces, and the only work left for one task is to copy a report's pieces end to end.
+consecutive pieces. Where the file system can join files, it then makes each report of its pieces. Elsewhere one task
+per report copies them end to end.
 """
 
-import shutil
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
 from tallybook.frames import opaque, spread
 from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.operators.ordering import with_sort_keys
-from tallybook.storage.files import exists, open_filesystem, path_under, qualify, write_file
+from tallybook.session import task_count
+from tallybook.storage.files import HadoopStorage, Storage, storage_of
+from tallybook.storage.paths import literal, path_under, qualify
 from tallybook.storage.scratch import materialize
 
 REPORT_FILE = "part-00000.csv"
 FINISHED_MARKER = "_SUCCESS"
 REPORT_HEADER = b"TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL\n"
 
-_COPY_BUFFER_BYTES = 8 * 1024 * 1024
+# A piece may have to pass through Spark as one value, so it has no more lines than this.
+_LINES_PER_PIECE = 1_000_000
 
-# This file is in the staging folder for as long as all the pieces are.
+# Spark names a piece by the range that it belongs to, and by its place within that range.
+_PIECE = r"part-(\d+)-[^/]*\.c(\d+)\.\w+$"
+
+# This folder is in the staging folder for as long as all the pieces are.
 _INTACT = "intact"
 
 Stop = Callable[[str], bool]
@@ -48,32 +54,32 @@ def write_reports(
     An existing report file is replaced, and nothing else in ``output_dir`` is touched. With ``resume``, folders
     that are already finished are left as they are.
 
-    Tasks ask ``stop`` about each folder just before they mark it as finished, for instance to keep a deadline. On a
-    yes the task leaves that folder unmarked and takes up no other, and :class:`WriteStopped` is raised.
+    Each writer asks ``stop`` about a folder just before it marks it as finished, for instance to keep a deadline. On a
+    yes it leaves that folder unmarked and takes up no other, and :class:`WriteStopped` is raised.
     """
     output_dir = qualify(lines.sparkSession, output_dir)
+    storage = storage_of(lines.sparkSession, output_dir)
     folders = spread(folders.select(F.col(key).alias("key"), "folder").distinct(), "folder")
     # A key known to be constant would drop out of the sort, and the writer might then sort again by it alone.
     lines = lines.select(opaque(F.col(key)).alias("key"), *ACCOUNT, "total")
     if resume:
-        folders = materialize(folders.mapInArrow(partial(_unfinished, output_dir), folders.schema))
+        unfinished = storage.map_paths(folders, partial(_unfinished, storage, output_dir), "key string, folder string")
+        folders = materialize(unfinished)
         lines = lines.join(folders, "key", "left_semi")
         folders = spread(folders, "folder")
 
-    staging = f"_staging-{uuid.uuid4().hex}"
-    filesystem, root = open_filesystem(output_dir)
-    write_file(filesystem, f"{root}/{staging}/{_INTACT}")
-    try:
-        sortable, order = with_sort_keys(lines)
-        pieces = sortable.repartitionByRange("key", *order).sortWithinPartitions("key", *order).select(*lines.columns)
-        writer = pieces.write.partitionBy("key").options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=0)
-        writer.csv(f"{output_dir}/{staging}/pieces")
-        if folders.mapInArrow(partial(_publish, output_dir, staging, stop), "stopped_at string").count():
-            raise WriteStopped(f"some reports under {output_dir} are unfinished")
-    finally:
-        # The tasks of a failed job may still be running, and must not take missing pieces for an empty report.
-        filesystem.delete_file(f"{root}/{staging}/{_INTACT}")
-        filesystem.delete_dir(f"{root}/{staging}")
+    with storage.staging(output_dir) as staging:
+        storage.make_folder(f"{staging}/{_INTACT}")
+        try:
+            _write_pieces(lines, staging)
+            if isinstance(storage, HadoopStorage):
+                folders = _copy_unjoinable(folders, staging, storage.can_join(staging))
+            publish = partial(_publish, storage, output_dir, staging, stop)
+            if storage.map_paths(folders, publish, "stopped_at string").collect():
+                raise WriteStopped(f"some reports under {output_dir} are unfinished")
+        finally:
+            # The tasks of a failed job may still be running, and must not take missing pieces for an empty report.
+            storage.remove(f"{staging}/{_INTACT}")
 
 
 def write_report(lines: DataFrame, folder: str) -> None:
@@ -83,42 +89,79 @@ def write_report(lines: DataFrame, folder: str) -> None:
     write_reports(lines.withColumn("key", only), folders, folder, "key")
 
 
-def _unfinished(output_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = open_filesystem(output_dir)
+def _write_pieces(lines: DataFrame, staging: str) -> None:
+    sortable, order = with_sort_keys(lines)
+    pieces = sortable.repartitionByRange("key", *order).sortWithinPartitions("key", *order).select(*lines.columns)
+    writer = pieces.write.partitionBy("key").options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_LINES_PER_PIECE)
+    writer.csv(f"{staging}/pieces")
+
+
+def _copy_unjoinable(folders: DataFrame, staging: str, can_join: bool) -> DataFrame:
+    """Have Spark copy together the reports that the file system cannot join, and add the name of each ``copy``.
+
+    Joining uses the pieces up, so reports that share theirs are copied in any case. Each piece travels as one value,
+    so its lines are neither parsed nor sorted again.
+    """
+    spark = folders.sparkSession
+    joinable = F.count("*").over(Window.partitionBy("key")) == 1 if can_join else F.lit(False)
+    folders = materialize(folders.withColumn("copy", F.when(~joinable, F.md5(F.concat_ws("/", "key", "folder")))))
+    wanted = folders.where(F.isnotnull("copy"))
+
+    key, part, number = (F.regexp_extract("_metadata.file_path", f"/key=([^/]*)/{_PIECE}", n) for n in (1, 2, 3))
+    pieces = spark.read.text(literal(f"{staging}/pieces"), wholetext=True, recursiveFileLookup=True).select(
+        key.alias("key"), F.array(part, number).cast("array<int>").alias("place"), "value"
+    )
+    headers = wanted.select("copy", F.lit([-1]).alias("place"), F.lit(REPORT_HEADER.decode()).alias("value"))
+    in_order = (
+        headers.unionByName(pieces.join(wanted, "key").select(*headers.columns))
+        .repartition(task_count(spark), "copy")
+        .sortWithinPartitions("copy", "place")
+    )
+    # The writer puts back the line feed that ends each value.
+    unended = in_order.select("copy", F.left("value", F.length("value") - 1))
+    unended.write.partitionBy("copy").option("maxRecordsPerFile", 0).text(f"{staging}/copies", lineSep="\n")
+    return folders
+
+
+def _unfinished(storage: Storage, output_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        markers = [f"{path_under(root, folder)}/{FINISHED_MARKER}" for folder in batch["folder"].to_pylist()]
-        yield batch.filter(pa.array([not exists(filesystem, marker) for marker in markers], pa.bool_()))
+        markers = [f"{path_under(output_dir, folder)}/{FINISHED_MARKER}" for folder in batch["folder"].to_pylist()]
+        yield batch.filter(pa.array([not storage.is_file(marker) for marker in markers], pa.bool_()))
 
 
 def _publish(
-    output_dir: str, staging: str, stop: Stop | None, batches: Iterator[pa.RecordBatch]
+    storage: Storage, output_dir: str, staging: str, stop: Stop | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Assemble each report under a private name and move it into place, so a retried task does no harm.
 
     Gives a row only if it is stopped.
     """
-    filesystem, root = open_filesystem(output_dir)
     for batch in batches:
         for report in batch.to_pylist():
-            whole = f"{root}/{staging}/{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(whole) as target:
-                target.write(REPORT_HEADER)
-                for piece in _pieces(filesystem, f"{root}/{staging}/pieces/key={report['key']}"):
-                    with filesystem.open_input_stream(piece) as source:
-                        shutil.copyfileobj(source, target, _COPY_BUFFER_BYTES)
-            if not exists(filesystem, f"{root}/{staging}/{_INTACT}"):
+            whole = _assemble(storage, staging, report["key"], report.get("copy"))
+            if not storage.is_folder(f"{staging}/{_INTACT}"):
                 raise FileNotFoundError(f"the pieces of {report['folder']} were removed while it was being written")
-            folder = path_under(root, report["folder"])
-            filesystem.create_dir(folder)
-            filesystem.move(whole, f"{folder}/{REPORT_FILE}")
+            folder = path_under(output_dir, report["folder"])
+            storage.move(whole, f"{folder}/{REPORT_FILE}")
             if stop and stop(report["folder"]):
                 yield pa.record_batch({"stopped_at": [report["folder"]]})
                 return
-            write_file(filesystem, f"{folder}/{FINISHED_MARKER}")
+            storage.write(f"{folder}/{FINISHED_MARKER}")
+
+
+def _assemble(storage: Storage, staging: str, key: str, copy: str | None) -> str:
+    """The path of a file in ``staging`` that holds one whole report."""
+    if copy:
+        (whole,) = _pieces(storage, f"{staging}/copies/copy={copy}")
+        return whole
+    folder = f"{staging}/pieces/key={key}"
+    whole = f"{folder}/{uuid.uuid4().hex}"
+    storage.write(f"{whole}.header", REPORT_HEADER)
+    storage.join([f"{whole}.header", *_pieces(storage, folder)], whole)
+    return whole
 
 
-def _pieces(filesystem: FileSystem, folder: str) -> list[str]:
-    """The files that Spark wrote for one report, in the order of the ranges that they hold."""
-    files = filesystem.get_file_info(FileSelector(folder, allow_not_found=True))
-    numbered = [(int(file.base_name.split("-")[1]), file.path) for file in files if file.base_name.startswith("part-")]
-    return [path for _, path in sorted(numbered)]
+def _pieces(storage: Storage, folder: str) -> list[str]:
+    """The files that Spark wrote for one report, in the order of the lines that they hold."""
+    found = filter(None, (re.match(_PIECE, name) for name in storage.names(folder)))
+    return [f"{folder}/{piece[0]}" for piece in sorted(found, key=lambda piece: (int(piece[1]), int(piece[2])))]

@@ -2,14 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.storage.files import exists, is_within, open_filesystem, qualify
+from tallybook.storage.files import storage_of
+from tallybook.storage.paths import is_within, qualify
 
 # A table's earlier editions are kept in a folder beside it, whose name ends in this.
 EARLIER = ".earlier"
@@ -23,7 +22,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     spark = rows.sparkSession
     path = qualify(spark, path)
-    filesystem, name = open_filesystem(path)
+    storage = storage_of(spark, path)
 
     def write(folder: str) -> None:
         rows.write.partitionBy(*partition_by).parquet(folder)
@@ -31,29 +30,25 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         if partition_by and spark.read.schema(rows.schema).parquet(folder).isEmpty():
             rows.limit(0).write.parquet(folder, "append")
 
-    if not exists(filesystem, name) and not exists(filesystem, name + EARLIER):
+    if not storage.exists(path) and not storage.exists(path + EARLIER):
         write(path)
     elif any(is_within(unquote(file), path) for file in rows.inputFiles()):
         raise ValueError(f"{path} is an input of this job, and so cannot be its output")
     else:
-        new = f".new-{uuid.uuid4().hex}"
+        new = f"{path}.new-{uuid.uuid4().hex}"
         try:
-            write(path + new)
-            if exists(filesystem, name):
-                filesystem.create_dir(name + EARLIER)
-                filesystem.move(name, f"{name}{EARLIER}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}")
-            filesystem.move(name + new, name)
+            write(new)
+            if storage.exists(path):
+                storage.move(path, f"{path}{EARLIER}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}")
+            storage.move(new, path)
         finally:
-            with suppress(FileNotFoundError):
-                filesystem.delete_dir(name + new)
+            storage.remove(new)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def current_table(spark: SparkSession, path: str) -> str:
     """``path``, or its latest earlier edition if a switch-over stopped between its two renames."""
     qualified = qualify(spark, path)
-    filesystem, name = open_filesystem(qualified)
-    if exists(filesystem, name):
-        return path
-    editions = filesystem.get_file_info(FileSelector(name + EARLIER, allow_not_found=True))
-    return f"{qualified}{EARLIER}/{max(edition.base_name for edition in editions)}" if editions else path
+    storage = storage_of(spark, qualified)
+    editions = [] if storage.exists(qualified) else storage.names(qualified + EARLIER)
+    return f"{qualified}{EARLIER}/{max(editions)}" if editions else path

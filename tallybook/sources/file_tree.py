@@ -1,57 +1,54 @@
-"""A folder tree as a DataFrame of files. Tasks do the listing and reading; no list of paths is ever collected.
+"""A folder tree as a DataFrame of files.
 
-Spark's file sources will not do for a landing folder. They give no row for an empty file, which is what most
-markers are, they hide names that start with ``_`` or ``.``, and they cannot take their paths from a DataFrame.
+Spark's file sources cannot list a landing folder. They give no row for an empty file, which is what most markers
+are, and they hide names that start with ``_`` or ``.``.
 """
 
-import codecs
-import io
 import re
-from collections.abc import Iterator
+import time
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallybook.frames import spread
-from tallybook.storage.files import open_filesystem, path_under, qualify, write_file
-from tallybook.storage.scratch import materialize
+from tallybook.storage.files import HadoopStorage, Storage, storage_of
+from tallybook.storage.paths import path_under, qualify
+from tallybook.storage.scratch import materialize, scratch_scope
 
-# A file is read in blocks of this size, so a large one is shared among many tasks.
-BLOCK_BYTES = 8 * 1024 * 1024
+# For this long a task goes on into the folders that it finds. That is about what dealing them out would cost.
+DESCENT_SECONDS = 1.0
 
-# A first line that is longer than a block is no header, and this stands in for it. Such a file has other line ends.
-_NO_HEADER = b"(first line too long)"
-
-# Levels of a tree that are listed in one job. A deeper tree takes further jobs.
-_LEVELS_PER_JOB = 4
+_ENTRIES_PER_BATCH = 10_000
 
 _WILDCARD = re.compile(r"[*?[{]")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, descent_seconds: float = DESCENT_SECONDS) -> DataFrame:
     """The ``file_path``, relative to ``root``, of every file at any depth, as they are now.
 
-    The folders found at each level are dealt out anew, so a task never lists more than single folders.
+    Files are stored by the task that finds them, and are never shuffled. Only the folders that a task had no time
+    for are dealt out for another pass, so a flat or a small tree takes a single stage.
     """
     root = qualify(spark, root)
-    filesystem, path = open_filesystem(root)
-    if filesystem.get_file_info(path).type != FileType.Directory:
+    storage = storage_of(spark, root)
+    if not storage.is_folder(root):
         raise FileNotFoundError(f"no folder {root}")
-    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
-    open_folders = partial(_open_folders, root)
+    open_folders = partial(_open_folders, storage, root, descent_seconds)
+    folders, files = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), None
     while True:
-        for level in range(_LEVELS_PER_JOB):
-            entries = (spread(entries, "file_path") if level else entries).mapInArrow(open_folders, entries.schema)
+        entries = storage.map_paths(folders, open_folders, "file_path string, is_folder boolean")
         unopened = Observation()
         entries = materialize(entries.observe(unopened, F.count_if("is_folder").alias("folders")))
-        if not unopened.get["folders"]:
-            return entries.drop("is_folder")
-        entries = spread(entries, "file_path")
+        found = entries.where(~F.col("is_folder")).select("file_path")
+        files = found if files is None else files.union(found)
+        if not unopened.get.get("folders"):
+            return files
+        folders = spread(entries.where("is_folder").select("file_path"), "file_path")
 
 
 def is_pattern(path: str) -> bool:
@@ -76,94 +73,77 @@ def split_pattern(pattern: str) -> tuple[str, str]:
     return root, to_regex(pattern[len(root) + 1 :])
 
 
-def read_first_lines(files: DataFrame, root: str) -> DataFrame:
-    """Open those of ``files`` that are ``ready``, and note what they hold at this moment.
-
-    ``header`` is the first line that is not blank, ``body_start`` the offset after it, and ``size`` the length.
-    A first line of ``BLOCK_BYTES`` or more is not read on: the file counts as naming no columns, and has no body.
-    """
-    schema = "file_path string, ready boolean, header string, body_start bigint, size bigint"
-    read = partial(_read_first_lines, qualify(files.sparkSession, root))
-    return spread(files.select("file_path", "ready"), "file_path").mapInArrow(read, schema)
-
-
-def with_body(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES, min_tasks: int = 1) -> DataFrame:
-    """Add the text from ``body_start`` on as ``body``, in one row per block of whole lines; at least one per file."""
-    starts = F.sequence("body_start", F.greatest("body_start", F.col("size") - 1), F.lit(block_bytes))
-    blocks = spread(files.withColumn("body_start", F.explode(starts)), "file_path", "body_start", min_tasks=min_tasks)
-    read = partial(_read_blocks, qualify(files.sparkSession, root), block_bytes)
-    return blocks.mapInArrow(read, StructType(list(files.schema)).add("body", "string"))
-
-
 def unpack_files(files: DataFrame, root: str) -> None:
     """Restore a table of ``file_path`` and ``file_text`` as a folder tree of UTF-8 files under ``root``."""
-    root = qualify(files.sparkSession, root)
-    filesystem, path = open_filesystem(root)
-    filesystem.create_dir(path)
-    written = files.select("file_path", "file_text").mapInArrow(partial(_write_files, root), "file_path string")
-    written.write.format("noop").mode("append").save()
+    root, files = qualify(files.sparkSession, root), files.select("file_path", "file_text")
+    storage = storage_of(files.sparkSession, root)
+    storage.make_folder(root)
+    if isinstance(storage, HadoopStorage):
+        with scratch_scope(), storage.staging(root) as staging:
+            _run(storage.map_paths(_stage(files, staging), partial(_move_files, storage, root), "file_path string"))
+    else:
+        _run(storage.map_paths(files, partial(_write_files, storage, root), "file_path string"))
 
 
-def _open(filesystem: FileSystem, base: str, file_path: str) -> io.BufferedReader:
-    return io.BufferedReader(filesystem.open_input_file(path_under(base, file_path)))
+def _run(work: DataFrame) -> None:
+    work.write.format("noop").mode("append").save()
 
 
-def _open_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = open_filesystem(root)
-    for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"]))
-        for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-            entries = [
-                {"file_path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file}
-                for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/")))
-                if entry.type in (FileType.File, FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-
-def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = open_filesystem(root)
-    for batch in batches:
-        found = batch.to_pylist()
-        for entry in (entry for entry in found if entry["ready"]):
-            with _open(filesystem, base, entry["file_path"]) as file:
-                header = _first_line(file).removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace") or None
-                entry.update(header=header, body_start=file.tell(), size=file.raw.size())
-        added = {"header": pa.string(), "body_start": pa.int64(), "size": pa.int64()}
-        yield pa.RecordBatch.from_pylist(found, pa.schema([*batch.schema, *added.items()]))
-
-
-def _first_line(file: io.BufferedReader) -> bytes:
-    if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        file.seek(0)
-    while (line := file.readline(BLOCK_BYTES)).isspace():
-        pass
-    if len(line) < BLOCK_BYTES:
-        return line
-    file.seek(0, io.SEEK_END)
-    return _NO_HEADER
-
-
-def _read_blocks(root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block holds the lines that begin within it, so the line across a cut belongs to the block before."""
-    filesystem, base = open_filesystem(root)
-    for batch in batches:
-        for place, block in enumerate(batch.select(["file_path", "body_start", "size"]).to_pylist()):
-            start, body = block["body_start"], b""
-            end = min(start + block_bytes, block["size"])
-            if start < end:
-                with _open(filesystem, base, block["file_path"]) as file:
-                    file.seek(start - 1)
-                    file.readline(end - start + 1)
-                    body = file.read(max(end - file.tell(), 0))
-                    if body and not body.endswith(b"\n"):
-                        body += file.readline()
-            yield batch.slice(place, 1).append_column("body", pa.array([body.decode(errors="replace")]))
-
-
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = open_filesystem(root)
+def _stage(files: DataFrame, staging: str) -> DataFrame:
+    """Have Spark write each text to a ``folder`` of its own, which is null for an empty one.
+
+    Spark's writer ends every value with a separator. So there is one write for each character that texts end in,
+    which is nearly always a line feed, with that character as the separator.
+    """
+    text, ending = F.col("file_text"), F.col("ending")
+    cut = {"ending": F.right(text, F.lit(1)), "file_text": F.left(text, F.length(text) - 1), "file": F.md5("file_path")}
+    files = materialize(files.withColumns(cut).sortWithinPartitions(ending))
+    for (last,) in files.select(ending).where(ending != "").distinct().collect():
+        writer = files.where(ending == last).select("file", text).write.partitionBy("file")
+        writer.text(f"{staging}/{last.encode().hex().upper()}", lineSep=last)
+    folder = F.concat(F.lit(f"{staging}/"), F.hex(ending), F.lit("/file="), "file")
+    return files.select("file_path", F.when(ending != "", folder).alias("folder"))
+
+
+def _open_folders(
+    storage: Storage, root: str, descent_seconds: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    given = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+    for entries in batched(_walk(storage, root, given, time.monotonic() + descent_seconds), _ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(zip(*entries)), names=["file_path", "is_folder"])
+
+
+def _walk(storage: Storage, root: str, given: Iterable[str], deadline: float) -> Iterator[tuple[str, bool]]:
+    """The files in the ``given`` folders and, until the ``deadline``, in those below. Then the unopened folders."""
+    waiting: deque[str] = deque()
+
+    def files_in(folder: str) -> Iterator[tuple[str, bool]]:
+        for name, is_folder in storage.entries(path_under(root, folder)):
+            if is_folder:
+                waiting.append(f"{folder}{name}/")
+            else:
+                yield folder + name, False
+
+    for folder in given:
+        yield from files_in(folder)
+    while waiting and time.monotonic() < deadline:
+        yield from files_in(waiting.popleft())
+    yield from ((folder, True) for folder in waiting)
+
+
+def _write_files(storage: Storage, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_path, text in zip(batch["file_path"], batch["file_text"]):
-            write_file(filesystem, path_under(base, file_path.as_py()), text.as_buffer())
+            storage.write(path_under(root, file_path.as_py()), text.as_buffer())
+        yield batch.select(["file_path"])
+
+
+def _move_files(storage: Storage, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_path, folder in zip(batch["file_path"].to_pylist(), batch["folder"].to_pylist()):
+            if folder:
+                (name,) = (name for name in storage.names(folder) if name.startswith("part-"))
+                storage.move(f"{folder}/{name}", path_under(root, file_path))
+            else:
+                storage.write(path_under(root, file_path))
         yield batch.select(["file_path"])

@@ -3,73 +3,104 @@
 import logging
 import re
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
-from itertools import islice
 
-from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
 from tallybook.functions.csv_fields import CSV_DIALECT
-from tallybook.operators.deliveries import DELIVERY_SUFFIX, USABLE, is_delivery, ledger_lines, manifest, with_layout
-from tallybook.sources.file_tree import BLOCK_BYTES, is_pattern, list_files, read_first_lines, split_pattern, with_body
-from tallybook.storage.files import open_filesystem, qualify
-from tallybook.storage.scratch import materialize
+from tallybook.operators.deliveries import DELIVERY_SUFFIX, USABLE, is_delivery, ledger_lines, manifest
+from tallybook.sources import spark_reader, task_reader
+from tallybook.sources.file_tree import is_pattern, list_files, split_pattern
+from tallybook.sources.task_reader import BLOCK_BYTES
+from tallybook.storage.files import ArrowStorage, storage_of
+from tallybook.storage.paths import qualify
+from tallybook.storage.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 NOT_READY = "no_marker"
 
-_NAMES_PER_LOG_LINE = 20
-
 # A task reads about this much text at most, so that little is lost with an executor.
 _BYTES_PER_TASK = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The files that one run works on. They are fixed when it starts, so files that land later change nothing."""
+    """The files that one run works on. They are fixed when it starts, so files that land later change nothing.
+
+    If tasks cannot open the files, their text has been read along with their headers, and is in ``stored_blocks``.
+    """
 
     root: str
     files: DataFrame
+    stored_blocks: DataFrame | None = None
 
     @classmethod
     def inspect(cls, files: DataFrame, root: str) -> "Deliveries":
         """Read the headers of ``files``, a frame of ``file_path`` and ``ready``. Only ready ones are opened."""
-        laid_out = with_layout(read_first_lines(files, root))
+        root, blocks = qualify(files.sparkSession, root), None
+        if isinstance(storage_of(files.sparkSession, root), ArrowStorage):
+            laid_out = task_reader.read_layouts(files, root)
+        else:
+            files = materialize(files.select("file_path", "ready"))
+            blocks = spark_reader.read_blocks(files, root)
+            laid_out = spark_reader.layouts(files, blocks)
         status = F.when(F.col("ready"), F.col("status")).otherwise(NOT_READY)
-        return cls(root, materialize(laid_out.withColumn("status", status)))
+        return cls(root, materialize(laid_out.withColumn("status", status)), blocks)
 
     @property
     def usable(self) -> DataFrame:
         return self.files.where(F.col("status") == USABLE)
 
-    @cached_property
+    @property
     def usable_bytes(self) -> int:
         """The size of the usable files together; zero only if there are none."""
-        return self.usable.agg(F.sum("size")).first()[0] or 0
+        return sum(kind.size for kind in self._by_status if kind.status == USABLE)
 
     @property
     def ignored(self) -> DataFrame:
         """``file_path`` and ``reason`` of the files left out: ``no_marker``, ``missing_column`` or ``empty``."""
         return self.files.where(F.col("status") != USABLE).select("file_path", F.col("status").alias("reason"))
 
+    @property
+    def ignored_counts(self) -> dict[str, int]:
+        """How many files are left out for each reason that applies to any."""
+        return {kind.status: kind.files for kind in self._by_status if kind.status != USABLE}
+
+    def blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """The usable files with the text after their header as ``body``, in blocks that ``body_start`` orders."""
+        files = self.usable.drop("ready", "status")
+        if self.stored_blocks is not None:
+            return spark_reader.with_body(files, self.stored_blocks)
+        return task_reader.with_body(files, self.root, block_bytes, self.usable_bytes // _BYTES_PER_TASK + 1)
+
     def ledger(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The lines of the usable files, with their ``file_path``. All values are text, so 007 stays 007."""
-        files = self.usable.select("file_path", "size", "body_start", "positions")
-        return ledger_lines(with_body(files, self.root, block_bytes, self.usable_bytes // _BYTES_PER_TASK + 1))
+        return ledger_lines(self.blocks(block_bytes))
+
+    def name_ignored(self, lists_dir: str | None = None) -> str | None:
+        """If files were left out, have tasks list them all as CSV, and return the folder of that list.
+
+        The folder is a new one in ``lists_dir``, or else on shared storage. The log gets only its path and counts.
+        """
+        if not self.ignored_counts:
+            return None
+        if lists_dir:
+            folder = f"{lists_dir}/{datetime.now():%Y%m%d-%H%M%S.%f}"
+        else:
+            folder = new_folder(self.files.sparkSession, "ignored-files")
+        self.ignored.hint("rebalance").write.options(**CSV_DIALECT).csv(folder, header=True)
+        counts = ", ".join(f"{count} {reason}" for reason, count in self.ignored_counts.items())
+        log.warning("files ignored under %s: %s; they are listed in %s", self.root, counts, folder)
+        return folder
 
-    def name_ignored(self, list_dir: str | None = None) -> None:
-        """Warn of every file that was left out, by name. If there are any, also list them as CSV in ``list_dir``."""
-        if self.ignored.isEmpty():
-            return
-        files = self.ignored.hint("rebalance")
-        names = (f"{file.file_path} ({file.reason})" for file in files.toLocalIterator())
-        while line := ", ".join(islice(names, _NAMES_PER_LOG_LINE)):
-            log.warning("ignored under %s: %s", self.root, line)
-        if list_dir:
-            files.write.options(**CSV_DIALECT).csv(list_dir, "overwrite", header=True)
+    @cached_property
+    def _by_status(self) -> list[Row]:
+        figures = self.files.groupBy("status").agg(F.count("*").alias("files"), F.sum("size").alias("size"))
+        return sorted(figures.collect())
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -85,12 +116,12 @@ def ready_deliveries(spark: SparkSession, landing_dir: str) -> Deliveries:
 def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
     """One file, the deliveries in a folder tree, or the files and folders that match a pattern; marked or not."""
     path = qualify(spark, path)
-    filesystem, local_path = open_filesystem(path)
-    found = filesystem.get_file_info(local_path)
-    if found.type == FileType.File:
+    storage = storage_of(spark, path)
+    is_file, is_folder = storage.is_file(path), storage.is_folder(path)
+    if is_file:
         root, _, name = path.rpartition("/")
         files = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
-    elif found.type == FileType.Directory:
+    elif is_folder:
         root, files = path, list_files(spark, path).where(is_delivery())
     elif is_pattern(path):
         root, regex = split_pattern(path)
@@ -101,9 +132,9 @@ def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
 
     deliveries = Deliveries.inspect(files.withColumn("ready", F.lit(True)), root)
     if not deliveries.usable_bytes:
-        if found.type == FileType.File:
+        if is_file:
             raise ValueError(f"{path} lacks one of the columns {', '.join(LEDGER_COLUMNS)}")
-        if found.type == FileType.NotFound and deliveries.files.isEmpty():
+        if not is_folder and deliveries.files.isEmpty():
             raise FileNotFoundError(f"no input matches {path}")
         log.warning("%s has no CSV file with all ledger columns", path)
     return deliveries

@@ -1,6 +1,5 @@
 """Reading a ledger, whatever it is stored as."""
 
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,8 @@ from tallybook.sinks.tables import current_table
 from tallybook.sources.file_tree import is_pattern, list_files
 from tallybook.sources.landing import csv_deliveries
 from tallybook.storage.batch_tables import COMMITS, AppendTable
-from tallybook.storage.files import exists, open_filesystem, qualify
+from tallybook.storage.files import storage_of
+from tallybook.storage.paths import qualify
 
 CSV = "csv"
 UNIFORM_CSV = "uniform-csv"
@@ -65,15 +65,15 @@ def as_ledger(rows: DataFrame) -> DataFrame:
 
 def detect_format(spark: SparkSession, path: str) -> str:
     """Go by the ending of ``path`` or, for a folder, of all the data files in it. Refuses a folder of mixed kinds."""
-    path = current_table(spark, path)
-    filesystem, name = open_filesystem(qualify(spark, path))
-    found = filesystem.get_file_info(name).type
-    if found == FileType.NotFound and not is_pattern(name):
+    path = qualify(spark, current_table(spark, path))
+    storage, suffix = storage_of(spark, path), path.rpartition(".")[2]
+    is_folder = storage.is_folder(path)
+    if not (is_folder or storage.is_file(path) or is_pattern(path)):
         raise FileNotFoundError(f"no input {path}")
-    if found == FileType.Directory and exists(filesystem, f"{name}/{COMMITS}"):
+    if is_folder and storage.is_folder(f"{path}/{COMMITS}"):
         return BATCHES
-    if found != FileType.Directory or name.rpartition(".")[2] in _FORMAT_BY_SUFFIX:
-        return _FORMAT_BY_SUFFIX.get(name.rpartition(".")[2], CSV)
+    if not is_folder or suffix in _FORMAT_BY_SUFFIX:
+        return _FORMAT_BY_SUFFIX.get(suffix, CSV)
 
     suffixes = _data_suffixes(spark, path)
     formats = {_FORMAT_BY_SUFFIX.get(suffix, CSV) for suffix in suffixes} or {CSV}

@@ -1,5 +1,7 @@
 """Reading published report folders back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.functions.names import parse_report_name
 from tallybook.sinks.report_folders import FINISHED_MARKER, REPORT_FILE
 from tallybook.sources.file_tree import list_files
+from tallybook.storage.paths import decoded_path, literal
 from tallybook.storage.scratch import materialize
 
 
@@ -21,18 +24,24 @@ def published_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return materialize(folders.where(F.col("name.run_at").isNotNull()).select("report", "name.*"))
 
 
-def read_report_lines(spark: SparkSession, output_dir: str, id_type: str = "bigint") -> DataFrame:
-    """The lines of all report files under ``output_dir``, with the name of their folder as ``report``."""
+def read_report_lines(
+    spark: SparkSession, output_dir: str, id_type: str = "bigint", reports: Sequence[str] | None = None
+) -> DataFrame:
+    """The lines of the report files under ``output_dir``, with the name of their folder as ``report``.
+
+    If the names of some ``reports`` are given, no other folder is opened.
+    """
+    paths = [literal(output_dir)] if reports is None else [literal(f"{output_dir}/{name}") for name in reports]
     files = {"recursiveFileLookup": True, "pathGlobFilter": REPORT_FILE}
     # Only a key with a line break in it leaves a quote open, and only then must a file be read in one piece.
-    text = spark.read.options(**files).text(output_dir)
+    text = spark.read.options(**files).text(paths)
     multi_line = text.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
     lines = (
         spark.read.options(**files, **CSV_DIALECT, header=True, multiLine=multi_line, mode="FAILFAST")
         # Any null value but the default lets an empty key, which is written in quotes, differ from a null one.
         .option("nullValue", "\0null\0")
         .schema(f"{COUNTRY} string, {DISTRIBUTOR} {id_type}, {BALANCE_TYPE} {id_type}, total {CENTS_TYPE}")
-        .csv(output_dir)
+        .csv(paths)
     )
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return lines.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("report"), "*")
+    folder = F.split_part(decoded_path("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    return lines.select(folder.alias("report"), "*")

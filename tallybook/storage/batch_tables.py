@@ -7,14 +7,14 @@ write leaves the table as it was, and writing a batch again changes nothing. A t
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.frames import join_on_keys
 from tallybook.storage.clustering import PART, clustered, near_keys
-from tallybook.storage.files import exists, open_filesystem, qualify, write_file
+from tallybook.storage.files import storage_of
+from tallybook.storage.paths import qualify
 from tallybook.storage.scratch import materialize
 
 COMMITS = "_commits"
@@ -39,7 +39,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = qualify(spark, path)
-        self._filesystem, self._root = open_filesystem(self.path)
+        self._storage = storage_of(spark, self.path)
         self._schema: StructType | None = None
 
     def batch_ids(self, before: int | None = None) -> list[int]:
@@ -54,15 +54,18 @@ class BatchTable:
         return batch_id not in stored
 
     def _batches(self, before: int | None = None) -> list[_Batch]:
-        markers = self._filesystem.get_file_info(FileSelector(f"{self._root}/{COMMITS}", allow_not_found=True))
-        batches = (_Batch(int(number), kind) for kind, number in (marker.base_name.split("-") for marker in markers))
+        markers = (name.split("-") for name in self._storage.names(f"{self.path}/{COMMITS}") if name[0] != ".")
+        batches = (_Batch(int(number), kind) for kind, number in markers)
         return sorted(batch for batch in batches if before is None or batch.id < before)
 
     def _commit(self, batch: _Batch, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{batch.folder}")
-        write_file(self._filesystem, f"{self._root}/{COMMITS}/{batch.folder}")
+        self._mark(batch)
         self._schema = rows.schema
 
+    def _mark(self, batch: _Batch) -> None:
+        self._storage.write(f"{self.path}/{COMMITS}/{batch.folder}")
+
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         if not batches:
             raise LookupError(f"no batch has been written to {self.path}")
@@ -84,11 +87,11 @@ class AppendTable(BatchTable):
 
         If there is no such folder, or a stopped write is in the way, the batch is left for :meth:`append`.
         """
-        batch, (_, source) = _Batch(batch_id, _ROWS), open_filesystem(folder)
-        target = f"{self._root}/{batch.folder}"
-        if self.needs(batch_id) and exists(self._filesystem, source) and not exists(self._filesystem, target):
-            self._filesystem.move(source, target)
-            write_file(self._filesystem, f"{self._root}/{COMMITS}/{batch.folder}")
+        batch = _Batch(batch_id, _ROWS)
+        target = f"{self.path}/{batch.folder}"
+        if self.needs(batch_id) and self._storage.exists(folder) and not self._storage.exists(target):
+            self._storage.move(folder, target)
+            self._mark(batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows; with ``before``, as they were before that batch."""

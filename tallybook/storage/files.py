@@ -1,64 +1,268 @@
-"""File access that also works inside tasks, on the file systems that Spark reads and writes."""
+"""Listing, naming and joining files, on any storage that Spark can open.
 
+Python tasks can only reach the file systems that Arrow knows. On those, they do all file work themselves. Anywhere
+else the driver lists and renames through Hadoop, as it does for every table that Spark reads or writes, and the
+content of files goes through Spark's own readers and writers.
+"""
+
+import errno
+import io
 import os
-import re
-from functools import lru_cache
+import shutil
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
+from functools import cached_property, reduce
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark.sql import SparkSession
+from tallybook.storage.paths import Address, parent_of
 
-_URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|$)", re.DOTALL)
+# The setting that lists the schemes, such as "file,hdfs,s3a", which Arrow can open on all executors.
+ARROW_SCHEMES = "spark.tallybook.arrowSchemes"
 
 # Hadoop's names for file systems that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ARROW_NAMES = {"s3a": "s3", "s3n": "s3"}
+
+_COPY_BUFFER_BYTES = 8 * 1024 * 1024
+
+# How a file system says that it cannot copy between two files by itself.
+_NO_COPY_OFFLOAD = (errno.EXDEV, errno.ENOSYS, errno.EOPNOTSUPP, errno.EINVAL, errno.EPERM)
+
+# The driver has this many requests to the storage under way at once, and holds this many paths.
+_DRIVER_THREADS = 16
+_PATHS_AT_ONCE = 50_000
+
+PathWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+class Storage(ABC):
+    """One file system. All methods take qualified paths."""
+
+    @abstractmethod
+    def is_file(self, uri: str) -> bool: ...
+
+    @abstractmethod
+    def is_folder(self, uri: str) -> bool: ...
+
+    @abstractmethod
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """The name of everything in ``folder``, and whether it is a folder. A missing folder has no entries."""
+
+    @abstractmethod
+    def write(self, uri: str, content: bytes = b"") -> None:
+        """Write a small file, and the folders above it."""
+
+    @abstractmethod
+    def make_folder(self, folder: str) -> None: ...
+
+    @abstractmethod
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, making the folders above ``target``. A file takes the place of an existing one."""
+
+    @abstractmethod
+    def join(self, pieces: Sequence[str], target: str) -> None:
+        """Make a new file, in the folder of ``pieces``, that holds them end to end."""
+
+    @abstractmethod
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run made, if it is there."""
+
+    @abstractmethod
+    def map_paths(self, paths: DataFrame, work: PathWork, schema: str) -> DataFrame:
+        """As ``mapInArrow``, for ``work`` that uses this storage. Nothing may be done until the result is read."""
+
+    def exists(self, uri: str) -> bool:
+        return self.is_folder(uri) or self.is_file(uri)
+
+    def names(self, folder: str) -> list[str]:
+        return [name for name, _ in self.entries(folder)]
+
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """The path of a new folder in ``parent`` that readers ignore, and that is removed on leaving the block."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self.remove(folder)
+
+
+class ArrowStorage(Storage):
+    """A file system that tasks open themselves."""
+
+    def __init__(self, scheme: str, authority: str = ""):
+        self._top = f"{_ARROW_NAMES.get(scheme, scheme)}://{authority}/"
+
+    def __getstate__(self) -> dict:
+        # Each executor connects with its own credentials.
+        return {"_top": self._top}
+
+    def open(self, uri: str) -> io.BufferedReader:
+        return io.BufferedReader(self._filesystem.open_input_file(self._path(uri)))
+
+    def is_file(self, uri: str) -> bool:
+        return self._filesystem.get_file_info(self._path(uri)).type == FileType.File
+
+    def is_folder(self, uri: str) -> bool:
+        return self._filesystem.get_file_info(self._path(uri)).type == FileType.Directory
+
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        for entry in self._filesystem.get_file_info(FileSelector(self._path(folder), allow_not_found=True)):
+            if entry.type in (FileType.File, FileType.Directory):
+                yield entry.base_name, not entry.is_file
+
+    def write(self, uri: str, content: bytes = b"") -> None:
+        self.make_folder(parent_of(uri))
+        with self._filesystem.open_output_stream(self._path(uri), compression=None) as file:
+            file.write(content)
+
+    def make_folder(self, folder: str) -> None:
+        self._filesystem.create_dir(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        self.make_folder(parent_of(target))
+        self._filesystem.move(self._path(source), self._path(target))
+
+    def join(self, pieces: Sequence[str], target: str) -> None:
+        with self._filesystem.open_output_stream(self._path(target), compression=None) as whole:
+            for piece in pieces:
+                with self.open(piece) as source:
+                    shutil.copyfileobj(source, whole, _COPY_BUFFER_BYTES)
+
+    def remove(self, folder: str) -> None:
+        with suppress(FileNotFoundError):
+            self._filesystem.delete_dir(self._path(folder))
+
+    def map_paths(self, paths: DataFrame, work: PathWork, schema: str) -> DataFrame:
+        return paths.mapInArrow(work, schema)
+
+    @cached_property
+    def _connection(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self._top)
+
+    @property
+    def _filesystem(self) -> FileSystem:
+        return self._connection[0]
+
+    def _path(self, uri: str) -> str:
+        return self._connection[1].rstrip("/") + Address.of(uri).path
+
+
+class MountedStorage(ArrowStorage):
+    """A file system that is mounted on every machine."""
+
+    @cached_property
+    def _connection(self) -> tuple[FileSystem, str]:
+        return LocalFileSystem(), ""
+
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """Entries are handed on as they are read, so a folder may hold any number."""
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._path(folder)) as found:
+            yield from ((entry.name, entry.is_dir()) for entry in found if entry.is_dir() or entry.is_file())
+
+    def join(self, pieces: Sequence[str], target: str) -> None:
+        """Where it can, the file system joins the pieces itself: a file server then sends none of their bytes."""
+        if hasattr(os, "copy_file_range"):
+            try:
+                return self._join_in_place(pieces, target)
+            except OSError as error:
+                if error.errno not in _NO_COPY_OFFLOAD:
+                    raise
+        return super().join(pieces, target)
+
+    def _join_in_place(self, pieces: Sequence[str], target: str) -> None:
+        with open(self._path(target), "wb") as whole:
+            for piece in map(self._path, pieces):
+                with open(piece, "rb") as source:
+                    left = os.path.getsize(piece)
+                    while left and (copied := os.copy_file_range(source.fileno(), whole.fileno(), left)):
+                        left -= copied
+                if left:
+                    raise OSError(errno.EOPNOTSUPP, "the file system stopped copying", piece)
+
+
+class HadoopStorage(Storage):
+    """Any file system that Spark can open, with the session's settings for it. Only the driver can use this."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._gateway = spark.sparkContext._gateway
+        hadoop = self._gateway.jvm.org.apache.hadoop
+        self._path, self._utilities, self._rename = hadoop.fs.Path, hadoop.fs.FileUtil, hadoop.fs.Options.Rename
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._filesystem = self._path(uri).getFileSystem(self._settings)
+
+    def is_file(self, uri: str) -> bool:
+        return self._filesystem.isFile(self._path(uri))
 
+    def is_folder(self, uri: str) -> bool:
+        return self._filesystem.isDirectory(self._path(uri))
 
-def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """``path`` with its file system named, so that Spark and every task mean the same place by it."""
-    path = os.fspath(path)
-    if not _URI.match(path):
-        default = _default_filesystem(spark)
-        if default.startswith("file:"):
-            path = f"file:{os.path.abspath(path)}"
-        elif path.startswith("/"):
-            path = default.rstrip("/") + path
-        else:
-            raise ValueError(f"give an absolute path on {default}, not {path!r}")
-    return path.rstrip("/")
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        for entry in self._filesystem.listStatus(self._path(folder)) if self.is_folder(folder) else ():
+            yield entry.getPath().getName(), entry.isDirectory()
 
+    def write(self, uri: str, content: bytes = b"") -> None:
+        file = self._filesystem.create(self._path(uri))
+        try:
+            file.write(content)
+        finally:
+            file.close()
 
-def open_filesystem(uri: str) -> tuple[FileSystem, str]:
-    """The file system of a qualified path, and the path within it. As in Spark, nothing is percent-decoded."""
-    scheme, authority, path = _URI.match(uri).groups()
-    if scheme == "file":
-        return LocalFileSystem(), path
-    filesystem, base = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
-    return filesystem, base.rstrip("/") + path
+    def make_folder(self, folder: str) -> None:
+        self._filesystem.mkdirs(self._path(folder))
 
+    def move(self, source: str, target: str) -> None:
+        self.make_folder(parent_of(target))
+        options = self._gateway.new_array(self._rename, 1)
+        options[0] = self._rename.OVERWRITE
+        self._utilities.rename(self._filesystem, self._path(source), self._path(target), options)
 
-def is_within(uri: str, folder: str) -> bool:
-    """Whether one qualified path is the other, or lies below it."""
-    inner, outer = ("{}://{}{}/".format(*_URI.match(path).groups("")) for path in (uri, folder))
-    return inner.startswith(outer)
+    def copy(self, source: str, target: str) -> None:
+        """Copy one file to any file system. Its bytes stream through the driver, so this is a last resort."""
+        destination = self._path(target).getFileSystem(self._settings)
+        self._utilities.copy(self._filesystem, self._path(source), destination, self._path(target), False, self._settings)
 
+    def can_join(self, folder: str) -> bool:
+        """Whether :meth:`join` works in ``folder``, as on HDFS."""
+        return self._filesystem.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
-def exists(filesystem: FileSystem, path: str) -> bool:
-    return filesystem.get_file_info(path).type != FileType.NotFound
+    def join(self, pieces: Sequence[str], target: str) -> None:
+        """The file system hands the blocks of the pieces over to the new file, so each piece serves only once."""
+        sources = self._gateway.new_array(self._path, len(pieces))
+        for place, piece in enumerate(pieces):
+            sources[place] = self._path(piece)
+        self.write(target)
+        self._filesystem.concat(self._path(target), sources)
 
+    def remove(self, folder: str) -> None:
+        self._filesystem.delete(self._path(folder), True)
 
-def write_file(filesystem: FileSystem, path: str, content: bytes = b"") -> None:
-    """Write a small file, and the folders above it."""
-    filesystem.create_dir(path.rpartition("/")[0])
-    with filesystem.open_output_stream(path, compression=None) as file:
-        file.write(content)
+    def map_paths(self, paths: DataFrame, work: PathWork, schema: str) -> DataFrame:
+        spark, given, made = paths.sparkSession, to_arrow_schema(paths.schema), StructType.fromDDL(schema)
 
+        def work_on(rows: Sequence[dict]) -> list[pa.RecordBatch]:
+            return list(work(iter([pa.RecordBatch.from_pylist(list(rows), given)])))
 
-def path_under(root: str, relative: str) -> str:
-    """``root/relative`` for a ``relative`` that comes from data and so must not be able to leave ``root``."""
-    names = ["%2E%2E" if name == ".." else name for name in relative.split("/") if name not in ("", ".")]
-    return "/".join([root, *names]).replace("\0", "%00")
+        results = [spark.createDataFrame(to_arrow_schema(made).empty_table(), made)]
+        with ThreadPoolExecutor(_DRIVER_THREADS) as pool:
+            for rows in batched((row.asDict() for row in paths.toLocalIterator(True)), _PATHS_AT_ONCE):
+                shares = (rows[thread::_DRIVER_THREADS] for thread in range(min(len(rows), _DRIVER_THREADS)))
+                if batches := [batch for done in pool.map(work_on, shares) for batch in done]:
+                    results.append(spark.createDataFrame(pa.Table.from_batches(batches).combine_chunks(), made))
+        return reduce(DataFrame.union, results)
 
 
-@lru_cache(maxsize=4)
-def _default_filesystem(spark: SparkSession) -> str:
-    return spark.sql("SET fs.defaultFS").collect()[0].value
+def storage_of(spark: SparkSession, uri: str) -> ArrowStorage | HadoopStorage:
+    """The storage that a qualified path lies on."""
+    scheme, authority, _ = Address.of(uri)
+    if scheme not in spark.conf.get(ARROW_SCHEMES, "file").split(","):
+        return HadoopStorage(spark, uri)
+    return MountedStorage(scheme) if scheme == "file" else ArrowStorage(scheme, authority)

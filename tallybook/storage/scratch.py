@@ -5,7 +5,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
@@ -13,7 +13,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.session import is_local
-from tallybook.storage.files import open_filesystem, qualify
+from tallybook.storage.files import storage_of
+from tallybook.storage.paths import qualify
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallybook/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new folder that is removed with the scratch tables of the current scope."""
+    return _reserve(spark, _scope_folders.get())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read them from there.
 
@@ -68,10 +74,15 @@ def scratch_scope() -> Iterator[None]:
         _remove(folders)
 
 
-def _store(rows: DataFrame, scope: _Folders) -> DataFrame:
-    spark = rows.sparkSession
+def _reserve(spark: SparkSession, scope: _Folders) -> str:
     folder = new_folder(spark, "scratch")
     scope.append((spark, folder))
+    return folder
+
+
+def _store(rows: DataFrame, scope: _Folders) -> DataFrame:
+    spark = rows.sparkSession
+    folder = _reserve(spark, scope)
     rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -80,20 +91,9 @@ def _remove(folders: _Folders) -> None:
     """A table that cannot be removed only takes up room, so that never fails a job."""
     for spark, folder in folders:
         try:
-            _remove_folder(spark, folder)
+            storage_of(spark, folder).remove(folder)
         except (OSError, Py4JError, PySparkException) as error:
             log.warning("could not remove the scratch table %s: %s", folder, error)
 
 
-def _remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remote folders go the way that they came, through Spark's file systems. Arrow may lack the driver or the keys."""
-    if folder.startswith("file:"):
-        filesystem, path = open_filesystem(folder)
-        with suppress(FileNotFoundError):
-            filesystem.delete_dir(path)
-    else:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-
-
 atexit.register(_remove, _process_folders)

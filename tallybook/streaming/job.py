@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.session import in_own_session, task_count
-from tallybook.storage.files import qualify
+from tallybook.storage.paths import qualify
 from tallybook.storage.scratch import scratch_scope
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

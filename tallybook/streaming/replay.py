@@ -1,14 +1,12 @@
 """Running a streaming job on a schedule, over rows that do not come from a stream of their own."""
 
-import uuid
 from collections.abc import Iterable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from tallybook.frames import instalment_of
 from tallybook.storage.batch_tables import AppendTable
-from tallybook.storage.files import open_filesystem
+from tallybook.storage.files import storage_of
 from tallybook.storage.scratch import materialize
 from tallybook.streaming.job import StreamJob
 
@@ -47,18 +45,14 @@ def replay_in_instalments(job: StreamJob, rows: DataFrame, order_by: str, count:
     The instalments that are not yet in the feed are all written in one pass, and each is renamed into it in its turn.
     """
     table, instalment = _feed_table(job), instalment_of(rows, order_by, count)
-    staging, fed = f"{table.path}/_staging-{uuid.uuid4().hex}", len(table.batch_ids())
-    filesystem, staging_name = open_filesystem(staging)
-    try:
+    fed = len(table.batch_ids())
+    with storage_of(job.spark, table.path).staging(table.path) as staging:
         if fed < count:
             waiting = rows.withColumn(_INSTALMENT, instalment).where(instalment >= fed)
             waiting.write.partitionBy(_INSTALMENT).parquet(staging)
         for number in range(count):
             table.adopt(number, f"{staging}/{_INSTALMENT}={number}")
             feed(job, rows.where(instalment == number), number)
-    finally:
-        with suppress(FileNotFoundError):
-            filesystem.delete_dir(staging_name)
     return job.result()
 
 

@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tallybook.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import SCHEMAS, write_tables
+from tests.support import SCHEMAS, remote, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,8 @@ def spark() -> SparkSession:
         "spark.shuffle.spill.numElementsForceSpillThreshold": "4000",
         # A zone with daylight saving, to show up anything that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # The local disk once more, under a scheme that Spark can open and Arrow cannot.
+        "spark.hadoop.fs.viewfs.mounttable.remote.link./disk": "file:///",
     }
     # Four cores, and two attempts at every task.
     session = build_session("local[4,2]", settings)
@@ -49,6 +52,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(params=[str, remote], ids=["mounted", "remote"])
+def address(request) -> Callable[[Path | str], str]:
+    """How a test names its local files to the library: as they are, or on storage that only Spark can open."""
+    return request.param
+
+
 @pytest.fixture
 def many_small_partitions(spark):
     """Cut even tiny tables into many partitions, as large ones are on a cluster."""

@@ -25,6 +25,7 @@ SCHEMAS = {
         f"correction_id bigint, trx_id bigint, change_kind string, {_POSTING}, corrected_at timestamp_ntz"
     ),
     "landing_files": "file_path string, modified_at timestamp_ntz, file_text string",
+    "branch_files": "file_path string, modified_at timestamp_ntz, file_text string",
     "range_requests": "request_id bigint, dist_id bigint, range_expr string, requested_at timestamp_ntz",
     "report_runs": (
         "run_id bigint, input_path string, output_dir string, run_mode string, run_freq string, "
@@ -71,6 +72,17 @@ def write_files(root: Path, files: Mapping[str, str]) -> str:
     return str(root)
 
 
+def remote(path: Path | str) -> str:
+    """The address of a local path on a file system that only Spark can open."""
+    return f"viewfs://remote/disk{path}"
+
+
+def visible_files(root: Path) -> dict[str, bytes]:
+    """Every file under ``root`` but the checksums that Hadoop keeps beside local files."""
+    files = (path for path in root.rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(root)): path.read_bytes() for path in files}
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
@@ -97,7 +109,7 @@ def report_files(output_dir: Path) -> dict[str, list[str]]:
     for marker in output_dir.rglob("_SUCCESS"):
         if "_ignored_files" in marker.parts:
             continue
-        (file,) = (path for path in marker.parent.iterdir() if path != marker)
+        (file,) = (path for path in marker.parent.iterdir() if path != marker and path.suffix != ".crc")
         header, *lines = file.read_bytes().decode().split("\n")[:-1]
         assert (file.suffix, header) == (".csv", HEADER)
         reports[str(marker.parent.relative_to(output_dir))] = lines

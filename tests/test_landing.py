@@ -1,19 +1,28 @@
 """Landing folders: markers, headers, patterns and incremental loads."""
 
+import io
+import random
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallybook.cli import main
 from tallybook.jobs.loads import IncrementalLoader
 from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_report
-from tallybook.operators.deliveries import stored_deliveries, with_layout
+from tallybook.operators.deliveries import DELIVERY_COLUMNS, stored_deliveries, with_layout
 from tallybook.operators.delivery_checks import completeness, infer_types, scan_audit
 from tallybook.plans.workspace import read_table, restore_landing
-from tallybook.sources.file_tree import BLOCK_BYTES, unpack_files, with_body
+from tallybook.sources import file_tree, spark_reader
+from tallybook.sources.file_tree import list_files, unpack_files
+from tallybook.sources.headers import read_header
 from tallybook.sources.landing import csv_deliveries, file_manifest, ready_deliveries
-from tests.support import bag, csv_rows, report_files, table, write_files
+from tallybook.sources.task_reader import BLOCK_BYTES, with_body
+from tallybook.storage.paths import Address
+from tests.support import bag, csv_rows, remote, report_files, session_settings, table, visible_files, write_files
 
 HEADER = "TRX_DT,TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT\n"
 OPTIONS = ReportOptions("all", "quarter", run_time=datetime(2018, 11, 15))
@@ -24,10 +33,16 @@ def delivery(*amounts: int) -> str:
     return HEADER + "".join(f"1/1/2018,US,1,1,{amount}\n" for amount in amounts)
 
 
-def test_only_a_marker_of_the_exact_name_makes_a_delivery_ready(spark, tmp_path):
+def listed_in(log: str) -> list[list[str]]:
+    """The list of ignored files that the log points to."""
+    folder = Path(Address.of(re.search(r"listed in (\S+)", log)[1]).path)
+    return sorted(row for file in folder.glob("part-*.csv") for row in csv_rows(file))
+
+
+def test_only_a_marker_of_the_exact_name_makes_a_delivery_ready(spark, tmp_path, address):
     names = ["a.csv", "a.csv.done", "b.csv", "s p/c.csv", "s p/c.csv.done", "d.csv", "d.done", "d.csv.DONE"]
     names += ["o.csv.done", "notes.txt", "notes.txt.done", "e.CSV", "e.CSV.done", "f.csv", "f.csv.done/inside.txt"]
-    found = file_manifest(spark, write_files(tmp_path, dict.fromkeys(names, "")))
+    found = file_manifest(spark, address(write_files(tmp_path, dict.fromkeys(names, ""))))
     assert dict(found.collect()) == {"a.csv": True, "b.csv": False, "s p/c.csv": True, "d.csv": False, "f.csv": False}
 
 
@@ -38,6 +53,23 @@ def test_a_restored_tree_has_exactly_the_stored_bytes(spark, awkward_dir, tmp_pa
     assert on_disk == {file.file_path: file.file_text.encode() for file in stored}
 
 
+def test_a_tree_is_restored_and_read_alike_on_storage_that_only_spark_can_open(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    # Hadoop's file systems allow no colon in a name.
+    files = read_table(spark, awkward_dir, "landing_files").where(~F.col("file_path").contains(":"))
+    unpack_files(files, remote(tmp_path))
+    assert visible_files(tmp_path) == {file.file_path: file.file_text.encode() for file in files.collect()}
+
+    mounted = ready_deliveries(spark, str(tmp_path))
+    monkeypatch.setattr(spark_reader, "_FILES_PER_SCAN", 12)
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "3"}
+    with session_settings(spark, tiny_splits | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        through_spark = ready_deliveries(spark, remote(tmp_path))
+    assert bag(through_spark.ledger()) == bag(mounted.ledger())
+    assert bag(through_spark.ignored) == bag(mounted.ignored)
+
+
 def test_a_stored_path_cannot_leave_the_tree(spark, tmp_path):
     files = [(path, datetime(2018, 1, 1), "") for path in ("../../up.csv", "/top.csv")]
     unpack_files(table(spark, "landing_files", files), str(tmp_path / "a" / "tree"))
@@ -76,12 +108,30 @@ def test_input_may_be_a_folder_a_file_or_a_pattern(spark, tmp_path, source, expe
     assert {line.file_path for line in csv_deliveries(spark, root + source).ledger().collect()} == expected
 
 
-def test_a_large_file_without_line_feeds_is_named_rather_than_read_as_one_header(spark, tmp_path):
-    line = "1/1/2018,US,1,1,5,memo\r"
-    old_style = HEADER.replace("\n", ",MEMO\r") + line * (BLOCK_BYTES // len(line) + 1)
-    deliveries = csv_deliveries(spark, write_files(tmp_path, {"good.csv": delivery(1), "old.csv": old_style}))
-    assert bag(deliveries.ignored) == bag([("old.csv", "missing_column")])
-    assert bag(deliveries.ledger().select("file_path")) == bag([("good.csv",)])
+def test_a_header_may_be_of_any_length(spark, tmp_path, address):
+    surplus = BLOCK_BYTES // 8 + 1
+    files = {
+        "long name.csv": '"' + 'x,""' * (BLOCK_BYTES // 4) + '",' + HEADER + ",1/1/2018,US,1,1,1\n",
+        "many names.csv": "unneeded," * surplus + HEADER + "," * surplus + "1/1/2018,US,1,1,2\n",
+        "long blank line.csv": " " * (BLOCK_BYTES + 1) + "\n" + delivery(3),
+        "lacking.csv": "x" * BLOCK_BYTES + HEADER + "1/1/2018,US,1,1,4\n",
+    }
+    deliveries = csv_deliveries(spark, address(write_files(tmp_path, files)))
+    assert bag(deliveries.ignored) == bag([("lacking.csv", "missing_column")])
+    assert bag(deliveries.ledger().select("file_path", "bal_amt")) == bag(zip(files, "123"))
+
+
+def test_a_header_read_in_pieces_says_what_it_says_whole(spark):
+    rng = random.Random(0)
+    parts = [*DELIVERY_COLUMNS[:3], "TRX_DT", '"Memo"', '"', '""', ",", ",", ",", ",", "\r", "\n", " ", "é" * 20]
+    texts = [rng.choice(["", "\ufeff"]) + "".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000)]
+    files = table(spark, "landing_files", [(f"{n}.csv", datetime(2018, 1, 1), text) for n, text in enumerate(texts)])
+    for whole in with_layout(stored_deliveries(files)).collect():
+        content = texts[int(whole.file_path.removesuffix(".csv"))].encode()
+        expected = whole.field_count and (whole.positions.asDict(), whole.field_count, whole.header_digest)
+        for piece_bytes in (1, 7, 1000):
+            header = read_header(io.BytesIO(content), DELIVERY_COLUMNS, piece_bytes)
+            assert (header and header[:3]) == expected, content
 
 
 def test_ignored_files_are_named(spark, tmp_path, caplog):
@@ -96,7 +146,7 @@ def test_ignored_files_are_named(spark, tmp_path, caplog):
         assert report_files(tmp_path / output) == {REPORT: [f"US,1,1,{total}.00"]}
         listed = (tmp_path / output / "_ignored_files").rglob("part-*.csv")
         assert sorted(row for file in listed for row in csv_rows(file)) == ignored
-    assert "unmarked.csv (no_marker)" in caplog.text
+    assert "1 empty, 1 missing_column, 1 no_marker" in caplog.text and "unmarked.csv" not in caplog.text
 
 
 def test_without_a_ready_file_nothing_is_written(spark, tmp_path):
@@ -106,12 +156,14 @@ def test_without_a_ready_file_nothing_is_written(spark, tmp_path):
     assert ready_deliveries(spark, landing).ledger().collect() == []
 
 
-def test_each_file_is_loaded_once_however_late_its_marker_and_wherever_a_load_stops(spark, tmp_path, monkeypatch):
+def test_each_file_is_loaded_once_however_late_its_marker_and_wherever_a_load_stops(
+    spark, tmp_path, address, monkeypatch
+):
     landing = tmp_path / "in"
     write_files(landing, {"a.csv": delivery(1, 1), "a.csv.done": "", "late.csv": delivery(10), "early.csv.done": ""})
 
     def loader() -> IncrementalLoader:
-        return IncrementalLoader(spark, str(landing), str(tmp_path / "out"))
+        return IncrementalLoader(spark, address(landing), address(tmp_path / "out"))
 
     assert loader().load() == 1
     write_files(landing, {"late.csv.done": "", "early.csv": HEADER})
@@ -127,22 +179,26 @@ def test_each_file_is_loaded_once_however_late_its_marker_and_wherever_a_load_st
 
     expected = [("a.csv", 1, 2, 2), ("late.csv", 2, 1, 10), ("early.csv", 2, 0, 0), ("b.csv", 3, 1, 100)]
     assert bag(loader().loaded_files()) == bag(expected)
-    run_report(spark, str(tmp_path / "out" / "ledger"), str(tmp_path / "reports"), OPTIONS)
+    run_report(spark, address(tmp_path / "out" / "ledger"), address(tmp_path / "reports"), OPTIONS)
     assert report_files(tmp_path / "reports") == {REPORT: ["US,1,1,112.00"]}
 
 
-def test_every_ignored_file_is_named_even_when_nothing_is_written(spark, tmp_path, caplog):
+def test_tasks_list_every_ignored_file_even_when_no_report_is_written(spark, tmp_path, caplog, monkeypatch):
+    collected, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+    monkeypatch.setattr(DataFrame, "toLocalIterator", lambda *_: pytest.fail("rows were sent to the driver"))
     names = [f"branch/{number}.csv" for number in range(50)]
     landing = write_files(tmp_path / "in", dict.fromkeys(names, delivery(1)))
     caplog.set_level("INFO", "tallybook")
     run_landing_report(spark, landing, str(tmp_path / "out"), OPTIONS)
-    assert all(f"{name} (no_marker)" in caplog.text for name in names)
-    assert "no delivery" in caplog.text
+    assert listed_in(caplog.text) == sorted([name, "no_marker"] for name in names)
+    assert "50 no_marker" in caplog.text and "no delivery" in caplog.text
+    assert "branch/" not in caplog.text + repr(collected)
 
     caplog.clear()
     write_files(tmp_path / "in", {"short.csv": "TRX_DT\n1/1/2018\n", "short.csv.done": ""})
     run_landing_report(spark, landing, str(tmp_path / "out"), OPTIONS)
-    assert "short.csv (missing_column)" in caplog.text
+    assert ["short.csv", "missing_column"] in listed_in(caplog.text)
     assert "lacks a ledger column" in caplog.text and "no delivery" not in caplog.text
     assert not (tmp_path / "out").exists()
 
@@ -155,8 +211,29 @@ def test_a_stray_compressed_file_does_not_decide_how_a_folder_is_read(spark, tmp
     assert report_files(tmp_path / "out") == {REPORT: ["US,1,1,2.00"]}
 
 
-def test_a_tree_is_listed_to_any_depth(spark, tmp_path):
-    names = ["d/" * depth + "a.csv" for depth in range(10)]
-    assert dict(
-        file_manifest(spark, write_files(tmp_path, dict.fromkeys(names, ""))).collect()
-    ) == dict.fromkeys(names, False)
+@pytest.fixture
+def dealt_out(monkeypatch) -> list[list[str]]:
+    """The paths in each shuffle of a listing."""
+    shuffles, spread = [], file_tree.spread
+
+    def watched(rows, *keys):
+        shuffles.append(sorted(row.file_path for row in rows.collect()))
+        return spread(rows, *keys)
+
+    monkeypatch.setattr(file_tree, "spread", watched)
+    return shuffles
+
+
+def test_a_flat_or_small_tree_is_listed_in_one_stage(spark, tmp_path, dealt_out):
+    flat, deep = [f"{number}.csv" for number in range(30)], ["d/" * depth + "a.csv" for depth in range(10)]
+    for name, files, descent_seconds in (("flat", flat, 0), ("deep", deep, 60)):
+        root = write_files(tmp_path / name, dict.fromkeys(files, ""))
+        assert bag(list_files(spark, root, descent_seconds)) == bag(zip(files))
+    assert dealt_out == []
+
+
+def test_a_listing_shuffles_only_folders_that_are_not_yet_opened(spark, tmp_path, address, dealt_out):
+    files = ["top.csv", "a/1.csv", "a/_x/2.csv", "a/_x/.y/3.csv", "b/4.csv"]
+    root = address(write_files(tmp_path, dict.fromkeys(files, "")))
+    assert bag(list_files(spark, root, descent_seconds=0)) == bag(zip(files))
+    assert dealt_out == [["a/", "b/"], ["a/_x/"], ["a/_x/.y/"]]

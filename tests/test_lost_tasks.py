@@ -8,12 +8,13 @@ from pyspark import TaskContext
 from tallybook.plans.catalog import standard_queries
 from tallybook.plans.cross_check import cross_check_sql
 from tallybook.sinks import report_folders
-from tallybook.sources import file_tree
+from tallybook.sources import file_tree, task_reader
 from tests.support import bag, database
 
 # The functions that do file work inside tasks.
 FILE_WORK = {
-    file_tree: ["_write_files", "_open_folders", "_read_first_lines", "_read_blocks"],
+    file_tree: ["_write_files", "_open_folders"],
+    task_reader: ["_read_headers", "_read_blocks"],
     report_folders: ["_unfinished", "_publish"],
 }
 

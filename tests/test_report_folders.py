@@ -1,5 +1,7 @@
 """Writing report folders and reading them back."""
 
+import errno
+import os
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -21,20 +23,21 @@ from tallybook.plans.workspace import ledger_table, read_table
 from tallybook.sinks import report_folders
 from tallybook.sinks.report_folders import FINISHED_MARKER, REPORT_FILE, WriteStopped, write_report, write_reports
 from tallybook.sources.published import published_reports, read_report_lines
+from tallybook.storage.files import ARROW_SCHEMES, ArrowStorage, HadoopStorage, MountedStorage
 from tests.awkward_tables import COUNTRIES
-from tests.support import HEADER, bag, csv_rows, report_files, session_settings, write_files
+from tests.support import HEADER, bag, csv_rows, report_files, session_settings, visible_files, write_files
 
 LINES = "trx_iso_cntry_cd string, dist_id bigint, bal_type_id bigint, total string"
 
 
-def test_reports_sorted_in_many_pieces_come_out_whole_and_in_order(spark, tmp_path, many_small_partitions):
+def check_reports_of_many_pieces(spark, tmp_path, output_dir: str) -> None:
     sizes = {"big": 6000, "small": 3, "medium": 900}
     rows = [(key, ["US", "JP"][n % 2], n, n % 3, "1.00") for key, size in sizes.items() for n in range(size)]
     random.Random(1).shuffle(rows)
     folders = [("big", "a/big"), ("big", "b/again"), ("big", "b/again"), ("small", "s"), ("medium", "m"), ("none", "e")]
 
     lines = spark.createDataFrame(rows, f"name string, {LINES}")
-    write_reports(lines, spark.createDataFrame(folders, "name string, folder string"), str(tmp_path), "name")
+    write_reports(lines, spark.createDataFrame(folders, "name string, folder string"), output_dir, "name")
 
     ordered = sorted(rows, key=lambda row: (row[1], row[3], row[2]))
     assert report_files(tmp_path) == {
@@ -43,6 +46,45 @@ def test_reports_sorted_in_many_pieces_come_out_whole_and_in_order(spark, tmp_pa
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b", "e", "m", "s"]
 
 
+def test_reports_in_many_pieces_come_out_whole_and_in_order(
+    spark, tmp_path, address, many_small_partitions, monkeypatch
+):
+    monkeypatch.setattr(report_folders, "_LINES_PER_PIECE", 200)
+    check_reports_of_many_pieces(spark, tmp_path, address(tmp_path))
+
+
+def test_a_mounted_file_system_joins_the_pieces_itself(spark, tmp_path, monkeypatch):
+    pieces = [f"file:{tmp_path}/{name}" for name in "abc"]
+    write_files(tmp_path, {"a": "1\n", "b": "", "c": "2\n" * 100_000})
+    with monkeypatch.context() as patch:
+        patch.setattr(ArrowStorage, "join", lambda *_: pytest.fail("the bytes were copied"))
+        MountedStorage("file").join(pieces, f"file:{tmp_path}/joined")
+
+    def refuse(*_):
+        raise OSError(errno.EXDEV, "made up")
+
+    monkeypatch.setattr(os, "copy_file_range", refuse)
+    MountedStorage("file").join(pieces, f"file:{tmp_path}/copied")
+    assert (tmp_path / "joined").read_text() == (tmp_path / "copied").read_text() == "1\n" + "2\n" * 100_000
+
+
+def test_a_hadoop_file_system_that_can_join_files_does_so_unless_reports_share_pieces(
+    spark, tmp_path, many_small_partitions, monkeypatch
+):
+    joined, join = {}, HadoopStorage.join
+
+    def watched(storage, pieces, target):
+        joined[target.split("key=")[1].split("/")[0]] = len(pieces)
+        join(storage, pieces, target)
+
+    monkeypatch.setattr(HadoopStorage, "join", watched)
+    # Without its checksums, Hadoop's local file system can concatenate as HDFS does.
+    raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    with session_settings(spark, raw | {ARROW_SCHEMES: ""}):
+        check_reports_of_many_pieces(spark, tmp_path, str(tmp_path))
+    assert joined.keys() == {"small", "medium", "none"} and joined["medium"] > 2
+
+
 @pytest.mark.parametrize("planned_write", ["true", "false"])
 def test_the_writer_keeps_the_order_when_sorts_spill(spark, tmp_path, planned_write):
     lines = spark.range(30_000).selectExpr("'US' trx_iso_cntry_cd", "-id dist_id", "1 bal_type_id", "'0.00' total")
@@ -67,13 +109,14 @@ def test_text_ids_sort_by_value_with_nulls_first_and_words_last(spark, tmp_path)
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
-def test_keys_survive_the_file_and_writing_again_replaces_it(spark, tmp_path, line_breaks):
+def test_keys_survive_the_file_and_writing_again_replaces_it(spark, tmp_path, address, line_breaks):
     countries = [country for country in COUNTRIES if line_breaks or (country or "").isprintable()]
-    write_report(spark.createDataFrame([("old", 1, 1, "1.00")], LINES), str(tmp_path))
-    write_report(spark.createDataFrame([(country, None, 1, "-0.50") for country in countries], LINES), str(tmp_path))
-    found = read_report_lines(spark, str(tmp_path)).drop("report")
+    folder = address(tmp_path)
+    write_report(spark.createDataFrame([("old", 1, 1, "1.00")], LINES), folder)
+    write_report(spark.createDataFrame([(country, None, 1, "-0.50") for country in countries], LINES), folder)
+    found = read_report_lines(spark, folder).drop("report")
     assert bag(found) == bag((country, None, 1, Decimal("-0.50")) for country in countries)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["_SUCCESS", REPORT_FILE]
+    assert sorted(visible_files(tmp_path)) == ["_SUCCESS", REPORT_FILE]
 
 
 def test_line_numbers_are_positions_in_the_file(spark, awkward_dir, tmp_path, many_small_partitions):
@@ -102,14 +145,14 @@ def twelve_reports(spark):
     return lines, spark.createDataFrame(zip(names, names), "name string, folder string")
 
 
-def test_a_stopped_write_leaves_its_folder_unmarked_and_a_resumed_one_does_only_the_rest(spark, tmp_path):
+def test_a_stopped_write_leaves_its_folder_unmarked_and_a_resumed_one_does_only_the_rest(spark, tmp_path, address):
     lines, folders = twelve_reports(spark)
     with pytest.raises(WriteStopped):
-        write_reports(lines, folders, str(tmp_path), "name", stop=lambda folder: folder == "r05")
+        write_reports(lines, folders, address(tmp_path), "name", stop=lambda folder: folder == "r05")
     finished = {marker.parent.name for marker in tmp_path.glob(f"*/{FINISHED_MARKER}")}
     assert finished and "r05" not in finished and (tmp_path / "r05" / REPORT_FILE).exists()
 
-    write_reports(lines.withColumn("total", F.lit("2.00")), folders, str(tmp_path), "name", resume=True)
+    write_reports(lines.withColumn("total", F.lit("2.00")), folders, address(tmp_path), "name", resume=True)
     assert report_files(tmp_path) == {
         row.folder: ["US,1,1,1.00" if row.folder in finished else "US,1,1,2.00"] for row in folders.collect()
     }
@@ -117,9 +160,9 @@ def test_a_stopped_write_leaves_its_folder_unmarked_and_a_resumed_one_does_only_
 
 def test_a_task_that_outlives_its_job_does_not_publish_a_report_without_its_pieces(tmp_path):
     (tmp_path / "staging").mkdir()
-    reports = [pa.record_batch({"key": ["a"], "folder": ["a"]})]
+    root, reports = f"file:{tmp_path}", [pa.record_batch({"key": ["a"], "folder": ["a"]})]
     with pytest.raises(FileNotFoundError, match="were removed"):
-        list(report_folders._publish(f"file:{tmp_path}", "staging", None, iter(reports)))
+        list(report_folders._publish(MountedStorage("file"), root, f"{root}/staging", None, iter(reports)))
     assert not (tmp_path / "a").exists()
 
 

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallybook.sinks.tables import replace_table
 from tallybook.storage import scratch
 from tallybook.storage.batch_tables import AppendTable, KeyedTable
-from tallybook.storage.files import open_filesystem, path_under, qualify
+from tallybook.storage.files import ARROW_SCHEMES, ArrowStorage, HadoopStorage, storage_of
+from tallybook.storage.paths import Address, path_under, qualify
 from tallybook.storage.scratch import materialize, scratch_scope, shared_folder
-from tests.support import bag, physical_plan, session_settings
+from tests.support import bag, physical_plan, remote, session_settings
 
 
 def pairs(spark, *rows):
@@ -21,16 +23,49 @@ def pairs(spark, *rows):
 def test_paths_mean_the_same_to_spark_and_to_tasks(spark):
     assert qualify(spark, "a b/") == f"file:{Path.cwd()}/a b"
     assert qualify(spark, "s3a://bucket/x") == "s3a://bucket/x"
-    assert open_filesystem("file:///data/50%20.csv")[1] == "/data/50%20.csv"
+    assert qualify(spark, "wasbs://box@host//a/./b/../c/") == "wasbs://box@host/a/c"
+    assert Address.of("file:///data/50%20.csv").path == "/data/50%20.csv"
     assert path_under("/out", "/../a//./b..c/") == "/out/%2E%2E/a/b..c"
 
 
+def test_tasks_open_only_the_schemes_that_they_are_said_to_reach(spark):
+    assert isinstance(storage_of(spark, "file:/data"), ArrowStorage)
+    assert isinstance(storage_of(spark, remote("/data")), HadoopStorage)
+    with session_settings(spark, {ARROW_SCHEMES: "hdfs,s3a"}):
+        assert isinstance(storage_of(spark, "s3a://bucket/data"), ArrowStorage)
+        assert isinstance(storage_of(spark, "file:/data"), HadoopStorage)
+
+
+def test_every_storage_names_and_moves_files_alike(spark, tmp_path, address):
+    root = qualify(spark, address(tmp_path))
+    storage = storage_of(spark, root)
+    storage.write(f"{root}/a b/50%20.csv", b"new")
+    storage.write(f"{root}/c/_old", b"old")
+    storage.move(f"{root}/a b/50%20.csv", f"{root}/c/_old")
+    storage.move(f"{root}/c", f"{root}/d/e")
+    assert (tmp_path / "d/e/_old").read_bytes() == b"new"
+    assert sorted(storage.entries(root)) == [("a b", True), ("d", True)]
+    assert list(storage.entries(f"{root}/d/e")) == [("_old", False)]
+    assert storage.names(f"{root}/c") == storage.names(f"{root}/d/e/_old") == []
+    assert [storage.is_file(f"{root}/{name}") for name in ("d", "d/e/_old", "x")] == [False, True, False]
+    with storage.staging(root) as folder:
+        storage.write(f"{folder}/x")
+    assert not storage.exists(folder)
+
+
+def test_a_table_is_replaced_on_storage_that_only_spark_can_open(spark, tmp_path):
+    for value in (1, 2, 3):
+        assert bag(replace_table(pairs(spark, ("a", value)), remote(tmp_path / "t"))) == bag([("a", value)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["t", "t.earlier"]
+    assert len(list((tmp_path / "t.earlier").iterdir())) == 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     kept = materialize(pairs(spark, ("a", 1)))
     with scratch_scope():
         (file, *_) = materialize(kept).inputFiles()
-        folder = Path(open_filesystem(file)[1]).parent
-        assert folder.is_relative_to(open_filesystem(shared_folder(spark))[1])
+        folder = Path(Address.of(file).path).parent
+        assert folder.is_relative_to(Address.of(shared_folder(spark)).path)
         assert folder.exists()
     assert not folder.exists()
     assert kept.count() == 1
@@ -51,8 +86,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_batch_is_appended_once_and_only_in_order(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
+def test_a_batch_is_appended_once_and_only_in_order(spark, tmp_path, address):
+    table = AppendTable(spark, address(tmp_path))
     with pytest.raises(LookupError):
         table.read()
     for batch_id, key in [(0, "a"), (2, "b"), (2, "again"), (0, "again")]:
