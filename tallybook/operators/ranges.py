@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.frames import opaque
 from tallybook.functions.periods import (
     MONTH,
     MONTHS_IN,
@@ -26,11 +27,12 @@ from tallybook.functions.text import strip
 SINGLE = "single"
 EACH = "each"
 SPAN = "span"
+FORMS = (SINGLE, EACH, SPAN)
 OK = "ok"
 
 # A period is a year, M or Q, and a number. A second period needs the same letter.
 _ITEM = r"^(\d{4})([MQ])(\d\d?)(?:(-|\.\.)(\d{4})\2(\d\d?))?\z"
-_PARTS = ("_year", "_unit", "_number", "_separator", "_end_year", "_end_number")
+_PARTS = ("year", "unit", "number", "separator", "end_year", "end_number")
 
 
 class RangeItem(NamedTuple):
@@ -60,33 +62,15 @@ def request_items(requests: DataFrame) -> DataFrame:
     Adds ``pos`` (from 1), ``item`` and ``status``: ``malformed``, ``out_of_range``, ``reversed`` or ``ok``.
     ``form``, ``freq``, ``lo_month`` and ``hi_month`` are null unless the item is ok.
     """
-    kept = [name for name in requests.columns if name != "range_expr"]
-    item = F.col("item")
-    parts = (F.nullif(F.regexp_extract(item, _ITEM, n), F.lit("")).alias(name) for n, name in enumerate(_PARTS, 1))
+    kept, parts = _other_columns(requests), F.col("_parts")
     pieces = (
         requests.select(*kept, F.posexplode(F.split("range_expr", ",")).alias("pos", "item"))
-        .withColumns({"pos": F.col("pos") + 1, "item": strip(item)})
-        .select("*", F.inline(F.array(F.struct(*parts))))
-    )
-
-    unit, separator = F.col("_unit"), F.col("_separator")
-    freq = F.when(unit == "M", MONTH).otherwise(QUARTER)
-    length = F.when(unit == "M", 1).otherwise(3)
-    number, end_number = F.col("_number").cast("int"), F.coalesce("_end_number", "_number").cast("int")
-    lo_month = F.col("_year").cast("int") * 12 + (number - 1) * length
-    hi_month = F.coalesce("_end_year", "_year").cast("int") * 12 + end_number * length - 1
-    status = (
-        F.when(unit.isNull(), "malformed")
-        .when((F.least(number, end_number) < 1) | (F.greatest(number, end_number) * length > 12), "out_of_range")
-        .when(hi_month < lo_month, "reversed")
-        .otherwise(OK)
-    )
-    form = F.when(separator.isNull(), SINGLE).when(separator == "-", EACH).otherwise(SPAN)
-    ok = F.col("status") == OK
-    parsed = {"form": form, "freq": freq, "lo_month": lo_month, "hi_month": hi_month}
-    return pieces.withColumn("status", status).select(
-        *kept, "pos", "item", "status", *(F.when(ok, value).alias(name) for name, value in parsed.items())
+        .withColumns({"pos": F.col("pos") + 1, "item": strip(F.col("item"))})
+        .withColumn("_parts", opaque(_parts(F.col("item"))))
+        .withColumn("status", _status(parts))
     )
+    item = F.when(F.col("status") == OK, _item(parts))
+    return pieces.select(*kept, "pos", "item", "status", *(item[name].alias(name) for name in RangeItem._fields))
 
 
 def valid_items(requests: DataFrame) -> DataFrame:
@@ -127,7 +111,76 @@ def label_of_window() -> Column:
     return window_label(F.col("lo_month"), F.col("hi_month"), F.col("freq")).alias("period")
 
 
-def distinct_windows(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The labelled windows of valid items, each once per ``by`` however often it was asked for."""
-    windows = item_windows(items).select(*by, "freq", "lo_month", "hi_month").distinct()
-    return windows.select(*by, label_of_window(), "freq", "lo_month", "hi_month")
+def disjoint_items(requests: DataFrame, forms: Sequence[str] = FORMS) -> DataFrame:
+    """Items that ask for the same windows as the valid items of these ``forms`` in each request, but for each once.
+
+    This is worked out within the request's own row. A span that is repeated is dropped. All other items are runs of
+    single periods, and their union depends only on where runs start and where runs end. So starts and ends are sorted
+    separately and paired again, and each pair keeps what lies beyond the end of the one before.
+    """
+
+    def is_run(item: Column) -> Column:
+        return (item["form"] == EACH) | (item["hi_month"] - item["lo_month"] < months_in(item["freq"]))
+
+    def sorted_ends(end: str) -> Column:
+        runs = F.filter("_items", is_run)
+        return F.sort_array(F.transform(runs, lambda run: F.struct(run["freq"].alias("freq"), run[end].alias("month"))))
+
+    def unseen_part(start: Column, place: Column) -> Column:
+        end, end_before = F.get("_ends", place), F.get("_ends", place - 1)
+        lo_month = F.greatest(start["month"], F.when(end_before["freq"] == start["freq"], end_before["month"] + 1))
+        return _as_item(F.lit(EACH), start["freq"], lo_month, end["month"])
+
+    parts = F.transform(F.split("range_expr", ","), lambda text: _parts(strip(text)))
+    items = F.transform(F.filter(parts, lambda own: _status(own) == OK), _item)
+    ends = F.struct(sorted_ends("lo_month").alias("_starts"), sorted_ends("hi_month").alias("_ends"))
+    runs = F.filter(F.transform("_starts", unseen_part), lambda run: run["lo_month"] <= run["hi_month"])
+    spans = F.array_distinct(F.filter("_items", lambda item: ~is_run(item)))
+    return (
+        requests.withColumn("_items", opaque(F.filter(items, lambda item: item["form"].isin(*forms))))
+        .select("*", F.inline(F.array(ends)))
+        .select(*_other_columns(requests), F.inline(F.concat(runs, spans)))
+    )
+
+
+def distinct_windows(requests: DataFrame, forms: Sequence[str] = FORMS) -> DataFrame:
+    """The labelled windows that each request asks for, once however often it does. Nothing is shuffled."""
+    windows = item_windows(disjoint_items(requests, forms))
+    return windows.select(*_other_columns(requests), label_of_window(), "freq", "lo_month", "hi_month")
+
+
+def _other_columns(requests: DataFrame) -> list[str]:
+    return [name for name in requests.columns if name != "range_expr"]
+
+
+def _parts(text: Column) -> Column:
+    """A struct of the ``_PARTS`` that an item has, as text. All are null if it is malformed."""
+    parts = (F.nullif(F.regexp_extract(text, _ITEM, n), F.lit("")).alias(name) for n, name in enumerate(_PARTS, 1))
+    return F.struct(*parts)
+
+
+def _item(parts: Column) -> Column:
+    """A struct of the fields of :class:`RangeItem`. It has meaning only if the status is ok."""
+    separator, freq = parts["separator"], F.when(parts["unit"] == "M", MONTH).otherwise(QUARTER)
+    form = F.when(separator.isNull(), SINGLE).when(separator == "-", EACH).otherwise(SPAN)
+    (year, end_year), (number, end_number) = _at_both_ends(parts, "year"), _at_both_ends(parts, "number")
+    length = months_in(freq)
+    return _as_item(form, freq, year * 12 + (number - 1) * length, end_year * 12 + end_number * length - 1)
+
+
+def _status(parts: Column) -> Column:
+    item, numbers = _item(parts), _at_both_ends(parts, "number")
+    return (
+        F.when(parts["unit"].isNull(), "malformed")
+        .when((F.least(*numbers) < 1) | (F.greatest(*numbers) * months_in(item["freq"]) > 12), "out_of_range")
+        .when(item["hi_month"] < item["lo_month"], "reversed")
+        .otherwise(OK)
+    )
+
+
+def _at_both_ends(parts: Column, name: str) -> tuple[Column, Column]:
+    return parts[name].cast("int"), F.coalesce(parts[f"end_{name}"], parts[name]).cast("int")
+
+
+def _as_item(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, RangeItem._fields, strict=True)))

@@ -61,8 +61,8 @@ def planned_reports(runs: DataFrame, months: DataFrame) -> DataFrame:
             (start + months_in(freq) - 1).alias("hi_month"),
         )
     )
-    range_items = valid_items(runs.where(route == RANGE_ROUTE).select(*_RUN, "range_expr"))
-    range_reports = distinct_windows(range_items, _RUN).withColumn("mode", F.lit(RANGE)).drop("freq")
+    range_runs = runs.where(route == RANGE_ROUTE).select(*_RUN, "range_expr")
+    range_reports = distinct_windows(range_runs).withColumn("mode", F.lit(RANGE)).drop("freq")
     name = report_name(F.col("name_prefix"), F.col("mode"), F.col("period"), F.col("started_at"))
     return mode_reports.unionByName(range_reports).select(
         "run_id", "output_dir", "period", "lo_month", "hi_month", name.alias("report")

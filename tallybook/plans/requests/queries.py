@@ -46,19 +46,19 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of all dash ranges: one for each period, across year ends."""
-    items = ranges.valid_items(_requests(spark, data_dir)).where(F.col("form") == ranges.EACH)
-    return ranges.distinct_windows(items, ["request_id"])
+    requests = _requests(spark, data_dir).select("request_id", "range_expr")
+    return ranges.distinct_windows(requests, [ranges.EACH])
 
 
 def span_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of all spans and single periods: one for each item."""
-    items = ranges.valid_items(_requests(spark, data_dir)).where(F.col("form") != ranges.EACH)
-    return ranges.distinct_windows(items, ["request_id"])
+    requests = _requests(spark, data_dir).select("request_id", "range_expr")
+    return ranges.distinct_windows(requests, [ranges.SINGLE, ranges.SPAN])
 
 
 def report_windows(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every window that a request asks for, once, with its label, its months and the name of its report folder."""
-    windows = ranges.distinct_windows(ranges.valid_items(_requests(spark, data_dir)), ["request_id", "requested_at"])
+    windows = ranges.distinct_windows(_requests(spark, data_dir))
     name = report_name(F.lit(prefix), F.lit(RANGE), F.col("period"), F.col("requested_at"))
     return windows.select(*_WINDOW, name.alias("report"))
 

@@ -1,13 +1,14 @@
 """Range expressions and run options."""
 
 import itertools
+import random
 from datetime import datetime
 
 from tallybook.jobs.report_run import ReportOptions
-from tallybook.operators.ranges import distinct_windows, request_items, valid_items
+from tallybook.operators.ranges import RangeItem, disjoint_items, distinct_windows, request_items, valid_items
 from tallybook.operators.reports import parse_range
 from tallybook.operators.runs import check_runs
-from tests.support import table
+from tests.support import bag, physical_plan, table
 
 
 def requests(spark, expressions):
@@ -24,14 +25,36 @@ def test_windows_of_valid_items(spark):
         "2018Q1,\t2018Q01 ,2018Q1-2018Q1": {"2018Q1"},
         "junk, 2018Q2,": {"2018Q2"},
     }
-    windows = distinct_windows(valid_items(requests(spark, expected)), ["request"]).collect()
+    windows = distinct_windows(requests(spark, expected)).collect()
     assert sorted((w.request, w.period) for w in windows) == sorted((r, p) for r in expected for p in expected[r])
     for text, labels in expected.items():
         assert {label for item in parse_range(spark, text) for label in item.window_labels()} == labels
 
 
 def test_a_range_has_no_length_limit(spark):
-    assert distinct_windows(valid_items(requests(spark, ["0000M01-9999M12"]))).count() == 120_000
+    assert distinct_windows(requests(spark, ["0000M01-9999M12"])).count() == 120_000
+
+
+def test_overlapping_ranges_are_merged_before_they_are_expanded(spark):
+    centuries = requests(spark, [",".join(f"{year}M01-{year + 99}M12" for year in range(1900, 2000))])
+    assert sum(item.hi_month - item.lo_month + 1 for item in disjoint_items(centuries).collect()) == 199 * 12
+    windows = distinct_windows(centuries)
+    assert "Exchange" not in physical_plan(windows)
+    assert sorted(window.lo_month for window in windows.collect()) == list(range(1900 * 12, 2099 * 12))
+
+
+def test_merged_items_ask_for_the_same_windows_as_the_items_one_by_one(spark):
+    rng = random.Random(0)
+
+    def item() -> str:
+        unit, most = rng.choice([("M", 13), ("Q", 5)])
+        first, last = (f"{rng.choice([2017, 2018])}{unit}{rng.randint(1, most)}" for _ in range(2))
+        return rng.choice([first, f"{first}-{last}", f"{first}..{last}", f"{first}..{first}", "2017Q1..2018Q1", ""])
+
+    asked = requests(spark, {",".join(item() for _ in range(rng.randrange(12))) for _ in range(500)} | {None})
+    items = valid_items(asked).select("request", *RangeItem._fields).collect()
+    expected = {(request, label) for request, *item in items for label in RangeItem(*item).window_labels()}
+    assert bag(distinct_windows(asked).select("request", "period")) == bag(expected)
 
 
 def test_invalid_items_say_why(spark):
