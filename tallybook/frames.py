@@ -17,6 +17,14 @@ def opaque(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any of ``conditions`` holds. They form a balanced tree, as a long chain would overflow Spark's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null equals null, as it does within an account."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -3,16 +3,15 @@
 ``trx_dt`` and ``bal_amt`` may be text as delivered, or already typed. No row is ever dropped as a repeat.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallybook.columns import AMOUNT_TYPE, MONTH_PARTITION, SUM_TYPE
-from tallybook.frames import opaque
+from tallybook.frames import any_of, opaque
 from tallybook.functions.dates import date_problem, parse_date
 from tallybook.functions.money import parse_amount
 from tallybook.functions.periods import MONTH, QUARTER, Period, in_months, month_index, period_label
@@ -23,6 +22,9 @@ MonthSpan = tuple[int | None, int | None]
 # Date text is searched for the wanted years before it is parsed, if they are no more than this many.
 _YEARS_SEARCHED = 3
 
+# Dates are compared with the ends of this many spans at most. Beyond that, months are looked up in a set.
+_SPANS_COMPARED = 16
+
 
 def with_amount(ledger: DataFrame) -> DataFrame:
     """Add ``amount``, which is null if ``bal_amt`` cannot be read."""
@@ -49,8 +51,29 @@ def all_postings(ledger: DataFrame) -> DataFrame:
 
 def dated_rows(ledger: DataFrame, first_month: int | None = None, last_month: int | None = None) -> DataFrame:
     """The rows dated in the given months: one period, all history up to a period, a span, or any time."""
-    ledger = _narrow_scan(ledger, first_month, last_month)
-    return with_date(ledger).where(in_months(F.col("trx_date"), first_month, last_month))
+    return rows_in(ledger, [(first_month, last_month)])
+
+
+def rows_in(ledger: DataFrame, spans: Iterable[MonthSpan]) -> DataFrame:
+    """The rows dated in any of ``spans``. A table that is divided by month is not opened for the months between."""
+    spans = merge_spans(spans)
+    dated, day = with_date(_narrow_scan(ledger, spans)), F.col("trx_date")
+    if len(spans) <= _SPANS_COMPARED:
+        return dated.where(any_of([in_months(day, *span) for span in spans]))
+    first, *inner, last = spans
+    wanted = in_months(day, *first) | F.col("month_index").isin(_months_of(inner)) | in_months(day, *last)
+    return dated.where(in_months(day, first[0], last[1]) & wanted)
+
+
+def merge_spans(spans: Iterable[MonthSpan]) -> list[MonthSpan]:
+    """The fewest spans that cover the same months, in order."""
+    merged: list[list] = []
+    for first, last in sorted((-math.inf if a is None else a, math.inf if b is None else b) for a, b in spans):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return [(None if math.isinf(first) else first, None if math.isinf(last) else last) for first, last in merged]
 
 
 def dated_postings(ledger: DataFrame, first_month: int | None = None, last_month: int | None = None) -> DataFrame:
@@ -72,25 +95,34 @@ def undated_rows(ledger: DataFrame) -> DataFrame:
 
 def select_postings(ledger: DataFrame, selections: Mapping[str, MonthSpan]) -> DataFrame:
     """The postings of several named selections, from one scan. A posting appears once per ``selection`` it is in."""
-    firsts, lasts = zip(*selections.values())
-    postings = dated_postings(ledger, None if None in firsts else min(firsts), None if None in lasts else max(lasts))
+    postings = with_amount(rows_in(ledger, selections.values()))
     names = [F.when(in_months(F.col("trx_date"), *months), name) for name, months in selections.items()]
     return postings.withColumn("selection", F.explode(F.array(*names))).where(F.col("selection").isNotNull())
 
 
-def _narrow_scan(ledger: DataFrame, first_month: int | None, last_month: int | None) -> DataFrame:
-    """Leave out rows that cannot be dated in these months, by tests that are cheap enough for the scan to apply."""
-    if not _has_typed_dates(ledger):
-        years = () if None in (first_month, last_month) else range(first_month // 12, last_month // 12 + 1)
-        if 0 < len(years) <= _YEARS_SEARCHED:
-            ledger = ledger.where(reduce(or_, (F.col("trx_dt").contains(f"/{year:04d}") for year in years)))
-    elif MONTH_PARTITION in ledger.columns:
-        if first_month is not None:
-            ledger = ledger.where(F.col(MONTH_PARTITION) >= Period(MONTH, first_month).label)
-        if last_month is not None:
-            ledger = ledger.where(F.col(MONTH_PARTITION) <= Period(MONTH, last_month).label)
+def _narrow_scan(ledger: DataFrame, spans: Sequence[MonthSpan]) -> DataFrame:
+    """Leave out rows that cannot be dated in ``spans``, by tests that are cheap enough for the scan to apply."""
+    if _has_typed_dates(ledger):
+        is_divided = MONTH_PARTITION in ledger.columns
+        return ledger.where(any_of([_in_partitions(*span) for span in spans])) if is_divided else ledger
+    years = () if any(None in span for span in spans) else sorted({month // 12 for month in _months_of(spans)})
+    if 0 < len(years) <= _YEARS_SEARCHED:
+        return ledger.where(any_of([F.col("trx_dt").contains(f"/{year:04d}") for year in years]))
     return ledger
 
 
+def _in_partitions(first_month: int | None, last_month: int | None) -> Column:
+    inside = F.lit(True)
+    if first_month is not None:
+        inside &= F.col(MONTH_PARTITION) >= Period(MONTH, first_month).label
+    if last_month is not None:
+        inside &= F.col(MONTH_PARTITION) <= Period(MONTH, last_month).label
+    return inside
+
+
+def _months_of(spans: Iterable[MonthSpan]) -> list[int]:
+    return [month for first, last in spans for month in range(first, last + 1)]
+
+
 def _has_typed_dates(ledger: DataFrame) -> bool:
     return isinstance(ledger.schema["trx_dt"].dataType, DateType | TimestampType | TimestampNTZType)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import ACCOUNT
 from tallybook.functions.money import format_total
 from tallybook.functions.periods import MONTHS_IN, Period, period_label
-from tallybook.operators.postings import dated_postings
+from tallybook.operators.postings import dated_postings, rows_in, with_amount
 from tallybook.operators.ranges import EACH, RangeItem, valid_items
 from tallybook.operators.totals import account_totals, period_totals
 
@@ -54,10 +54,10 @@ def parse_range(spark: SparkSession, range_expr: str) -> list[RangeItem]:
 def range_reports(ledger: DataFrame, items: Sequence[RangeItem]) -> DataFrame:
     """One report per window of ``items``. A posting counts once in every window that covers it.
 
-    A month's windows are looked up, not tested one by one. Where many overlap, postings are first summed by month,
-    which takes a second, smaller shuffle but spares copying each posting into all of them.
+    Only the months that some window covers are read, and a month's windows are looked up, not tested one by one.
+    Where many overlap, postings are first summed by month, which takes a second, smaller shuffle but spares copying
+    each posting into all of them.
     """
-    first, last = min(item.lo_month for item in items), max(item.hi_month for item in items)
     cuts = sorted({end for item in items for end in (item.lo_month, item.hi_month + 1)})
     # A window of one period goes by its frequency, and gets its label from the month later.
     names = [item.label if item.form != EACH and ".." in item.label else item.freq for item in items]
@@ -66,11 +66,12 @@ def range_reports(ledger: DataFrame, items: Sequence[RangeItem]) -> DataFrame:
     ]
     stretch_of_month = [number for number, (start, end) in enumerate(pairwise(cuts)) for _ in range(start, end)]
 
-    postings = dated_postings(ledger, first, last)
+    postings = with_amount(rows_in(ledger, [(item.lo_month, item.hi_month) for item in items]))
     if max(map(len, windows_of_stretch)) > _FEW_WINDOWS:
         postings = account_totals(postings, "month_index").withColumnRenamed("exact_total", "amount")
     month, window = F.col("month_index"), F.col("window")
-    windows = _constant(windows_of_stretch, "array<string>")[_constant(stretch_of_month, "int")[month - first]]
+    stretch = F.get(_constant(stretch_of_month, "int"), month - cuts[0])
+    windows = F.get(_constant(windows_of_stretch, "array<string>"), stretch)
     period = F.when(window.isin(*MONTHS_IN), period_label(month, window)).otherwise(window)
     postings = postings.withColumn("window", F.explode(windows))
     return _lines(account_totals(postings, period.alias("period")), F.col("period"))

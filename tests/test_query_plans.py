@@ -1,12 +1,15 @@
 """The shape of the physical plans, which decides how the jobs behave on large ledgers."""
 
 import re
+from collections.abc import Collection
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook.jobs.loads import load_typed_ledger
 from tallybook.operators import reports
+from tallybook.operators.postings import merge_spans, with_date
 from tallybook.plans.catalog import standard_queries
 from tallybook.plans.workspace import ledger_table
 from tallybook.sources.ledger import read_ledger
@@ -17,8 +20,9 @@ AS_OF = date(2018, 11, 15)
 # Queries that are one plan from scan to result, and the shuffles that each may take.
 SHUFFLES = {
     **dict.fromkeys(["with_periods", "period_extract", "request_validation", "previous_periods"], 0),
+    **dict.fromkeys(["expand_periods", "span_windows", "report_windows"], 0),
     **dict.fromkeys(["balance_totals", "balance_roll_forward", "balance_aging", "dormant_balances"], 1),
-    **dict.fromkeys(["period_comparison", "quarterly_crosstab", "report_control_totals", "report_windows"], 1),
+    **dict.fromkeys(["period_comparison", "quarterly_crosstab", "report_control_totals"], 1),
     **dict.fromkeys(["quarter_month_reconciliation", "late_row_restatements", "approx_heavy_distributors"], 1),
     **dict.fromkeys(["running_balances", "trailing_twelve_months", "average_daily_balance", "top_distributors"], 2),
     **dict.fromkeys(["negative_balance_spells", "report_subtotals", "missing_months", "unusual_month_totals"], 2),
@@ -90,11 +94,46 @@ def test_many_overlapping_windows_are_expanded_only_after_summing_by_month(spark
     assert lines.select("period").distinct().count() == 207
 
 
+def typed_table_readable_in(raw, folder, months: Collection[str]):
+    """A typed table of ``raw`` that fails whoever opens a file of another month."""
+    load_typed_ledger(raw, str(folder / "typed"), str(folder / "quarantine"))
+    typed = read_ledger(raw.sparkSession, str(folder / "typed"))
+    for file in (folder / "typed").rglob("*.parquet"):
+        if file.parent.name[-7:] not in months:
+            file.write_text("spoilt on purpose")
+    return typed
+
+
 def test_a_report_on_the_typed_table_opens_only_its_three_months(spark, sample_dir, tmp_path):
     raw = ledger_table(spark, sample_dir)
-    load_typed_ledger(raw, str(tmp_path / "typed"), str(tmp_path / "quarantine"))
-    typed = read_ledger(spark, str(tmp_path / "typed"))
-    for file in (tmp_path / "typed").rglob("*.parquet"):
-        if file.parent.name[-7:] not in ("2018M07", "2018M08", "2018M09"):
-            file.write_text("spoilt on purpose")
+    typed = typed_table_readable_in(raw, tmp_path, ["2018M07", "2018M08", "2018M09"])
     assert bag(reports.last_report(typed, "quarter", AS_OF)) == bag(reports.last_report(raw, "quarter", AS_OF))
+
+
+@pytest.mark.parametrize(
+    "months",
+    [["2016M01", "2018M10"], [f"{year}M{month:02d}" for year in range(1900, 2030) for month in (1, 2, 7)]],
+    ids=["two", "hundreds"],
+)
+def test_a_list_of_periods_opens_no_month_between_them(spark, sample_dir, tmp_path, months):
+    raw, items = ledger_table(spark, sample_dir), reports.parse_range(spark, ", ".join(months))
+    expected = bag(line for line in reports.all_reports(raw, "month").collect() if line.period in months)
+    assert len({line[0] for line in expected}) >= 2
+    assert bag(reports.range_reports(typed_table_readable_in(raw, tmp_path, months), items)) == expected
+    assert bag(reports.range_reports(raw, items)) == expected
+
+
+def test_each_interval_of_a_list_reaches_the_scan(spark, sample_dir, tmp_path):
+    raw, items = ledger_table(spark, sample_dir), reports.parse_range(spark, "1999M01, 2018M10, 2018Q3")
+    text_plan = physical_plan(reports.range_reports(raw, items))
+    assert "Or(StringContains(trx_dt,/1999),StringContains(trx_dt,/2018))" in text_plan
+
+    with_date(raw).withColumn("trx_dt", F.col("trx_date")).select(*raw.columns).write.parquet(str(tmp_path / "dated"))
+    dated_plan = physical_plan(reports.range_reports(spark.read.parquet(str(tmp_path / "dated")), items))
+    for first, after in (("1999-01-01", "1999-02-01"), ("2018-07-01", "2018-11-01")):
+        assert f"And(GreaterThanOrEqual(trx_dt,{first}),LessThan(trx_dt,{after}))" in dated_plan
+
+
+def test_spans_merge_where_they_touch_or_overlap():
+    assert merge_spans([(5, 6), (1, 2), (3, 3), (5, 9), (6, 7)]) == [(1, 3), (5, 9)]
+    assert merge_spans([(8, None), (None, 2), (1, 4), (9, 10)]) == [(None, 4), (8, None)]
