@@ -11,7 +11,7 @@ from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import MONTH
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.totals import with_period_label
-from tallybook.skew import look_up, might_be_in
+from tallybook.skew import fits_a_filter, look_up, might_be_in
 from tallybook.storage.scratch import materialize
 
 UPDATE = "U"
@@ -51,9 +51,14 @@ def split_by_corrections(ledger: DataFrame, per_posting: DataFrame) -> tuple[Dat
     """The ledger rows that surely have no row in the stored ``per_posting``, and the others left-joined to it.
 
     The former, which are nearly all rows and all those without a ``trx_id``, are never shuffled. The latter are
-    stored, and a posting number that is repeated very often does not send its rows to one task.
+    stored, and a posting number that is repeated very often does not send its rows to one task. If the corrections are
+    too many for a filter to spare much, all rows with a ``trx_id`` are joined straight from the ledger.
     """
-    concerned = might_be_in(per_posting, "trx_id")
+    corrected = per_posting.count()
+    if not fits_a_filter(corrected):
+        numbered = F.isnotnull("trx_id")
+        return ledger.where(~numbered), look_up(ledger.where(numbered), per_posting, ["trx_id"], "left")
+    concerned = might_be_in(per_posting, "trx_id", corrected)
     return ledger.where(~concerned), look_up(materialize(ledger.where(concerned)), per_posting, ["trx_id"], "left")
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
-from tallybook.frames import join_on_keys, spread
+from tallybook.frames import spread
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.running import with_running_sums
+from tallybook.skew import BUSY_ROWS, busy_keys, look_up
 from tallybook.storage.scratch import materialize
 
 # Postings that can reverse one another share an account and an absolute amount.
@@ -29,13 +30,14 @@ def match_reversals(ledger: DataFrame) -> DataFrame:
         .select(*ACCOUNT, F.abs(amount).alias("amount"), (amount > 0).alias("is_credit"), "trx_date", "trx_id")
     )
     # Most amounts are never reversed. Leaving them out first keeps them away from the sort.
-    two_sided = (
+    groups = materialize(
         postings.groupBy(*_GROUP)
-        .agg(F.least(F.count_if(is_credit), F.count_if(~is_credit)).alias("pair_count"))
-        .where(F.col("pair_count") > 0)
+        .agg(F.least(F.count_if(is_credit), F.count_if(~is_credit)).alias("pair_count"), F.count("*").alias("size"))
+        .where((F.col("pair_count") > 0) | (F.col("size") >= BUSY_ROWS))
     )
+    busy = busy_keys(groups, _GROUP, weight="size")
     candidates = (
-        join_on_keys(postings, materialize(two_sided), _GROUP)
+        look_up(postings, groups.where(F.col("pair_count") > 0), _GROUP, busy=busy)
         .groupBy(*_GROUP, "pair_count", "is_credit", "trx_date", "trx_id")
         .agg(F.count("*").alias("copies"))
     )

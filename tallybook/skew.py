@@ -19,6 +19,9 @@ MAX_BUSY_KEYS = 20_000
 _VALUES_PER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 21
 
+# With this many values in each word, a filter lets about a third of all others pass.
+_VALUES_IN_A_FULL_WORD = 24
+
 
 def busy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column:
     """A condition on ``keys`` that holds for the commonest keys of ``rows``, as many as there are tasks.
@@ -51,13 +54,20 @@ def look_up(
     return in_place.unionByName(join_on_keys(rows.where(~busy), table.where(~busy), keys, how))
 
 
-def might_be_in(table: DataFrame, key: str) -> Column:
+def fits_a_filter(value_count: int) -> bool:
+    """Whether :func:`might_be_in` still turns most other values away when a table has this many."""
+    return value_count <= _VALUES_IN_A_FULL_WORD * _MAX_FILTER_WORDS
+
+
+def might_be_in(table: DataFrame, key: str, value_count: int | None = None) -> Column:
     """A condition on ``key`` that holds for every value that ``table`` has in it, for few others, and never for null.
 
     It is a Bloom filter of bounded size, so rows that fail it need not be shuffled to learn that they have no match.
     Beyond some ten million values it lets more and more rows pass, and the join behind it does the rest.
+    The table is counted, unless its ``value_count`` is given.
     """
-    words = min(table.count() // _VALUES_PER_WORD + 1, _MAX_FILTER_WORDS)
+    value_count = table.count() if value_count is None else value_count
+    words = min(value_count // _VALUES_PER_WORD + 1, _MAX_FILTER_WORDS)
     hashed = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
     word = F.pmod(hashed, F.lit(words))
     one = F.lit(1).cast("long")

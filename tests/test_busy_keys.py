@@ -16,6 +16,7 @@ from tallybook.operators.corrections import (
     winning_corrections,
 )
 from tallybook.operators.hierarchy import group_totals
+from tallybook.operators.reversals import match_reversals
 from tallybook.operators.statements import statements
 from tests.support import NEW_YEAR, bag, physical_plan, posting, session_settings, table
 
@@ -62,6 +63,9 @@ JOBS = {
     ),
     "merge": lambda spark: apply_corrections(lopsided_ledger(spark), winning_corrections(corrections(spark))),
     "restatement": lambda spark: restated_totals(lopsided_ledger(spark), corrections(spark)),
+    "reversals": lambda spark: match_reversals(
+        table(spark, "ledger", [posting("1/1/2018", "+-+"[n % 3] + str(mostly(5, n % 40))) for n in range(ROWS)])
+    ),
     "suggestions": lambda spark: suggest_types(lopsided_ledger(spark), date(2018, 2, 1)),
     "anomalies": lambda spark: anomaly_scores(lopsided_ledger(spark)).select("trx_id", F.round("score", 6)),
     "groups": lambda spark: group_totals(
@@ -114,3 +118,12 @@ def test_rows_without_a_correction_are_not_shuffled(spark):
     assert "Exchange" not in physical_plan(untouched)
     assert joined.where("x = 1").count() == 499 and joined.count() < 1000
     assert untouched.count() + joined.count() == 20_000 and untouched.where("trx_id IS NULL").count() == 1
+
+
+def test_corrections_too_many_for_a_filter_are_joined_without_copying_the_ledger(spark, monkeypatch):
+    ledger, winners = lopsided_ledger(spark), winning_corrections(corrections(spark))
+    expected = bag(apply_corrections(ledger, winners))
+    monkeypatch.setattr(skew, "_MAX_FILTER_WORDS", 1)
+    corrected = apply_corrections(ledger, winners)
+    assert corrected.inputFiles() == []
+    assert bag(corrected) == expected
