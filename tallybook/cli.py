@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from tallybook.functions.names import DEFAULT_PREFIX
+from tallybook.functions.periods import MONTH
 from tallybook.jobs.loads import IncrementalLoader
 from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_report
+from tallybook.jobs.republish import republish_changed
+from tallybook.jobs.verified_load import run_verified_report
+from tallybook.jobs.withdrawals import Withdrawals
 from tallybook.plans.catalog import standard_queries
-from tallybook.session import build_session
+from tallybook.session import job_session
 from tallybook.sinks.tables import replace_table
+from tallybook.sources.ledger import read_ledger
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +50,29 @@ def _parser() -> argparse.ArgumentParser:
     source = report.add_mutually_exclusive_group()
     source.add_argument("--input-format", help="csv, uniform-csv, inferred-csv, table, parquet, ... (default: detect)")
     source.add_argument("--marked-only", action="store_true", help="read only the CSV files that have a .done marker")
+    source.add_argument("--verified-only", action="store_true", help="of those, only what their trailers prove whole")
+
+    republish = commands.add_parser("republish", help="write new editions of just the reports that have changed")
+    republish.set_defaults(action=_republish)
+    republish.add_argument("--input", required=True, help="a file, folder or pattern of CSV files, or a ledger table")
+    republish.add_argument("--output", required=True, help="the folder of all editions so far")
+    republish.add_argument("--freq", default=MONTH, help="month (default) or quarter")
+    republish.add_argument("--prefix", default=DEFAULT_PREFIX, help="the start of the folder names")
+    republish.add_argument("--run-time", type=datetime.fromisoformat, help="the time in the names (default: now)")
+    republish.add_argument("--input-format", help="as for the command 'report'")
 
     load = commands.add_parser("load", help="append newly marked deliveries to a ledger table")
     load.set_defaults(action=_load)
     load.add_argument("--input", required=True, help="the landing folder")
     load.add_argument("--output", required=True, help="the folder of the ledger table and its record of files")
 
+    withdraw = commands.add_parser("withdraw", help="take deliveries back out of a loaded ledger table, for good")
+    withdraw.set_defaults(action=_withdraw)
+    withdraw.add_argument("--store", required=True, help="the --output of the command 'load'")
+    named = withdraw.add_mutually_exclusive_group(required=True)
+    named.add_argument("--files", nargs="+", help="the deliveries' paths within the landing folder")
+    named.add_argument("--files-from", help="a Parquet table that has those paths as file_path")
+
     query = commands.add_parser("query", help="run a standard query on a folder of Parquet tables")
     query.set_defaults(action=_query)
     query.add_argument("name", help="see the command 'list'")
@@ -68,13 +90,28 @@ def _report(args: argparse.Namespace) -> None:
     options = ReportOptions(args.mode, args.freq, args.range, args.prefix, args.as_of, args.run_time or datetime.now())
     log.info("run time %s", options.run_time.isoformat(timespec="milliseconds"))
     if args.marked_only:
-        run_landing_report(build_session(), args.input, args.output, options, args.resume)
+        run_landing_report(job_session(), args.input, args.output, options, args.resume)
+    elif args.verified_only:
+        run_verified_report(job_session(), args.input, args.output, options, args.resume)
     else:
-        run_report(build_session(), args.input, args.output, options, args.input_format, args.resume)
+        run_report(job_session(), args.input, args.output, options, args.input_format, args.resume)
+
+
+def _republish(args: argparse.Namespace) -> None:
+    run_time = args.run_time or datetime.now()
+    log.info("run time %s", run_time.isoformat(timespec="milliseconds"))
+    ledger = read_ledger(job_session(), args.input, args.input_format)
+    editions = republish_changed(ledger, args.output, run_time, args.freq, args.prefix)
+    log.info("%d reports have a new edition", editions.folders.count())
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    spark = job_session()
+    Withdrawals(spark, args.store).withdraw(args.files or spark.read.parquet(args.files_from))
 
 
 def _load(args: argparse.Namespace) -> None:
-    log.info("finished load %d", IncrementalLoader(build_session(), args.input, args.output).load())
+    log.info("finished load %d", IncrementalLoader(job_session(), args.input, args.output).load())
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -86,7 +123,7 @@ def _query(args: argparse.Namespace) -> None:
         raise ValueError(f"{args.name} does not depend on --as-of")
     given = {"output_dir": args.output, "as_of": args.as_of}
     options = {name: value for name, value in given.items() if value and name in parameters}
-    replace_table(query(build_session(), args.data, **options), f"{args.output}/result")
+    replace_table(query(job_session(), args.data, **options), f"{args.output}/result")
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -20,6 +20,12 @@ from tallybook.storage.scratch import materialize, scratch_scope
 
 QUARANTINE = "quarantine"
 
+# The tables in the folder of a ledger that is loaded incrementally.
+LEDGER = "ledger"
+LOADED_FILES = "loaded_files"
+WITHDRAWN_FILES = "withdrawn_files"
+WITHDRAWN_LINES = "withdrawn_lines"
+
 
 def load_typed_ledger(ledger: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Replace a typed table, divided by month, and a quarantine of the undated rows, and account for every row.
@@ -95,15 +101,16 @@ class IncrementalLoader:
     """Appends the deliveries of a landing folder to a ledger table as they become ready, each exactly once.
 
     A load first puts its files on record and then appends their lines. If it stops in between, the next load
-    finishes it from the record.
+    finishes it from the record. Files that have been withdrawn are never loaded.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str):
         self.spark = spark
         self.landing_dir = landing_dir
         self.output_dir = output_dir
-        self.record = AppendTable(spark, f"{output_dir}/loaded_files")
-        self.ledger = AppendTable(spark, f"{output_dir}/ledger")
+        self.record = AppendTable(spark, f"{output_dir}/{LOADED_FILES}")
+        self.ledger = AppendTable(spark, f"{output_dir}/{LEDGER}")
+        self.withdrawn = AppendTable(spark, f"{output_dir}/{WITHDRAWN_FILES}")
 
     @scratch_scope()
     def load(self) -> int:
@@ -115,6 +122,8 @@ class IncrementalLoader:
         if earlier := self.record.batch_ids():
             self.finish()
             files, load_no = files.join(self.record.read(), "file_path", "left_anti"), earlier[-1] + 1
+        if self.withdrawn.batch_ids():
+            files = files.join(self.withdrawn.read(), "file_path", "left_anti")
         deliveries = Deliveries.inspect(files, self.landing_dir)
         deliveries.name_ignored(f"{self.output_dir}/ignored_files/load-{load_no}")
         self.record.append(load_no, deliveries.usable.withColumn("load_no", F.lit(load_no)))

@@ -138,10 +138,14 @@ def compute_reports(ledger: DataFrame, options: ReportOptions) -> ReportSet:
         report = last_report if options.mode == LAST else upto_report
         lines = materialize(report(ledger, options.freq, options.reporting_day))
         periods = _periods(spark, {period.label})
+    return ReportSet(lines, report_folders(periods, options))
 
+
+def report_folders(periods: DataFrame, options: ReportOptions) -> DataFrame:
+    """Each ``period`` with the name of the ``folder`` that a run with these options gives its report."""
     mode = options.mode if options.range_expr is None else RANGE
     name = report_name(F.lit(options.prefix), F.lit(mode), F.col("period"), local_time(options.run_time))
-    return ReportSet(lines, periods.select("period", name.alias("folder")))
+    return periods.select("period", name.alias("folder"))
 
 
 def _periods(spark: SparkSession, labels: set[str]) -> DataFrame:

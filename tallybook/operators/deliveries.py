@@ -100,7 +100,11 @@ def with_fields(deliveries: DataFrame) -> DataFrame:
 
 def ledger_lines(deliveries: DataFrame) -> DataFrame:
     """The lines of laid-out deliveries as a ledger of text columns, with each line's ``file_path``."""
-    lines = with_fields(deliveries.select("file_path", "positions", "body"))
+    return ledger_columns(with_fields(deliveries.select("file_path", "positions", "body")))
+
+
+def ledger_columns(lines: DataFrame) -> DataFrame:
+    """``file_path`` and the ``DELIVERY_COLUMNS`` of the lines that have ``fields``, found at their ``positions``."""
     fields = (F.get("fields", f"positions.{name}").alias(name) for name in DELIVERY_COLUMNS)
     # Passing the fields through a generator has each line split once, whatever later filters make of them.
     picked = lines.select("file_path", F.inline(F.when(F.isnotnull("fields"), F.array(F.struct(*fields)))))

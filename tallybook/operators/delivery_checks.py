@@ -47,7 +47,8 @@ def completeness(deliveries: DataFrame) -> DataFrame:
 
     ``posting_lines`` counts its lines other than trailers and repeated headers; ``declared_lines`` is what its
     trailers say. The ``verdict`` is ``confirmed`` or ``miscounted`` if it has a trailer. Without one it is
-    ``cut_off`` if the file ends within a line that is short of fields, and otherwise ``unconfirmed``.
+    ``cut_off`` if the file ends within quotes or within a line that is short of fields, and otherwise ``unconfirmed``.
+    This goes by the file's sums; :mod:`~tallybook.operators.trailers` judges each export in it by itself.
     """
     size, declared = F.array_size("fields"), F.col("declared")
     trailer = F.regexp_extract(field_text(F.get("fields", 0)), _TRAILER, 1)
@@ -60,9 +61,10 @@ def completeness(deliveries: DataFrame) -> DataFrame:
         .otherwise("unconfirmed")
     )
     unended_line = line_fields(F.substring_index("body", "\n", -1))
+    in_quotes = F.try_element_at(unended_line, F.lit(-1)).rlike(r'^"[^"]*+(?:""[^"]*+)*+\z')
     usable = deliveries.where(F.col("status") == USABLE)
     return (
-        with_fields(usable.withColumn("ends_short", F.array_size(unended_line) < F.col("field_count")))
+        with_fields(usable.withColumn("ends_short", (F.array_size(unended_line) < F.col("field_count")) | in_quotes))
         .withColumn("declared", F.when(size == 1, F.nullif(trailer, F.lit("")).cast("long")))
         .groupBy("file_path")
         .agg(

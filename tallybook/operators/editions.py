@@ -1,6 +1,6 @@
 """Editions of a report. Every run writes newly stamped folders, so a period's report exists once per run."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.columns import ACCOUNT
@@ -31,7 +31,35 @@ def compare_editions(reports: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def report_figures(reports: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-    """Add ``line_count`` and ``sum_of_totals`` of the ``lines`` that share a report's ``key``; zero if none do."""
-    figures = lines.groupBy(key).agg(F.count("*").alias("line_count"), sum_or_zero("total").alias("sum_of_totals"))
+def newest_editions(reports: DataFrame) -> DataFrame:
+    """The name of the ``report`` with the latest ``run_at`` in each series."""
+    return reports.groupBy(*SERIES).agg(F.max_by("report", "run_at").alias("report"))
+
+
+def changed_periods(lines: DataFrame, published: DataFrame) -> DataFrame:
+    """Each ``period`` whose ``lines`` are not exactly its ``published`` ones: one is new, gone or has another total.
+
+    Both sides are compared as they are printed, in one aggregate. Nulls are equal.
+    """
+    printed = [F.col(name).cast("string") for name in ("period", *ACCOUNT, "total")]
+    both = lines.select(*printed).union(published.select(*printed))
+    return both.groupBy(*both.columns).count().where(F.col("count") == 1).select("period").distinct()
+
+
+def edition_history(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the figures of :func:`report_figures` to every edition, and how many ``changed_lines`` it has.
+
+    A line is changed unless the edition just before shows it with the same total. A window sees one line's editions.
+    """
+    editions = reports.withColumn("edition", F.row_number().over(Window.partitionBy(*SERIES).orderBy("run_at")))
+    before = F.lag(F.struct("edition", "total")).over(Window.partitionBy(*SERIES, *ACCOUNT).orderBy("edition"))
+    is_changed = ~before.eqNullSafe(F.struct((F.col("edition") - 1).alias("edition"), "total"))
+    compared = lines.join(editions, "report").withColumn("is_changed", is_changed)
+    return report_figures(reports, compared, "report", changed_lines=F.count_if("is_changed"))
+
+
+def report_figures(reports: DataFrame, lines: DataFrame, key: str, **more: Column) -> DataFrame:
+    """Add ``line_count``, ``sum_of_totals`` and ``more`` over the ``lines`` with a report's ``key``; zero for none."""
+    wanted = {"line_count": F.count("*"), "sum_of_totals": sum_or_zero("total"), **more}
+    figures = lines.groupBy(key).agg(*(figure.alias(name) for name, figure in wanted.items()))
     return reports.join(figures, key, "left").withColumns({name: or_zero(name) for name in figures.columns[1:]})

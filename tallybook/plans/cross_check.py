@@ -14,7 +14,13 @@ _SHARED_VIEWS = (
     "deliveries",
     "delivery_lines",
     "delivered_ledger",
+    "delivery_verdicts",
+    "branch_deliveries",
+    "branch_verdicts",
+    "branch_lines",
+    "verified_ledger",
     "postings",
+    "verified_postings",
     "corrected_postings",
     "closing_postings",
     "delivered_postings",
@@ -24,6 +30,16 @@ _SHARED_VIEWS = (
     "run_reports",
     "run_log",
 )
+
+# Views that apply the rules of another view to another source: that view, its source, and theirs.
+_REUSED = {
+    "branch_deliveries": ("deliveries", "landing_files", "branch_files"),
+    "branch_verdicts": ("delivery_verdicts", "deliveries", "branch_deliveries"),
+    **{
+        f"{kind}_postings": ("postings", "ledger", f"{kind}_ledger")
+        for kind in ("verified", "corrected", "closing", "delivered")
+    },
+}
 _SHARED_DIR = Path(__file__).parent / "shared_sql"
 
 
@@ -48,8 +64,7 @@ def with_shared_views(sql: str) -> str:
 
 
 def _view_sql(name: str) -> str:
-    """All kinds of postings come from their ledger by the same rules, which are written once."""
-    if name.endswith("postings"):
-        ledger = name.replace("postings", "ledger")
-        return (_SHARED_DIR / "postings.sql").read_text().replace("FROM ledger", f"FROM {ledger}")
+    if name in _REUSED:
+        view, source, own_source = _REUSED[name]
+        return re.sub(rf"(FROM|JOIN) {source}\b", rf"\1 {own_source}", _view_sql(view))
     return (_SHARED_DIR / f"{name}.sql").read_text()

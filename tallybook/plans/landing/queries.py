@@ -1,4 +1,4 @@
-"""Queries on the landing folder that the table ``landing_files`` stores."""
+"""Queries on the landing folders that the tables ``landing_files`` and ``branch_files`` store."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.columns import ACCOUNT, LEDGER_COLUMNS
+from tallybook.columns import ACCOUNT, CENTS_TYPE, LEDGER_COLUMNS
 from tallybook.frames import split_at
 from tallybook.functions.dates import local_time
 from tallybook.functions.names import ALL, UPTO
 from tallybook.functions.periods import MONTH, QUARTER
 from tallybook.jobs.loads import IncrementalLoader
 from tallybook.jobs.report_run import ReportOptions, run_landing_report, run_report
+from tallybook.jobs.verified_load import load_verified, run_verified_report
+from tallybook.jobs.withdrawals import Withdrawals
 from tallybook.operators import delivery_checks
 from tallybook.operators.deliveries import stored_deliveries, with_layout
 from tallybook.operators.postings import with_amount
@@ -75,6 +77,34 @@ def landing_incremental_load(
     return loader.loaded_files()
 
 
+def delivery_backout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all marked deliveries, withdraw those that came twice, and show the quarterly lines that they distorted."""
+    output_dir = output_folder(spark, output_dir)
+    IncrementalLoader(spark, restore_landing(spark, data_dir, output_dir), output_dir).load()
+    withdrawals = Withdrawals(spark, output_dir)
+    withdrawals.withdraw(delivery_checks.repeated_files(_files(spark, data_dir)))
+    return withdrawals.distortions(QUARTER)
+
+
+def branch_verified_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarterly reports of only those branch exports that their trailers prove whole. The rest is quarantined."""
+    output_dir = output_folder(spark, output_dir)
+    landing_dir = restore_landing(spark, data_dir, output_dir, "branch_files")
+    lines = run_verified_report(spark, landing_dir, output_dir, ReportOptions(ALL, QUARTER)).lines
+    return lines.withColumn("total", F.col("total").cast(CENTS_TYPE))
+
+
+def branch_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The branch postings that no trailer proves, each with its file, line number and reason: what to ask for again."""
+    output_dir = output_folder(spark, output_dir)
+    return load_verified(spark, restore_landing(spark, data_dir, output_dir, "branch_files"), output_dir).quarantine
+
+
+def branch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each usable branch delivery arrived whole, going by its trailers and by how its last line ends."""
+    return delivery_checks.completeness(with_layout(stored_deliveries(read_table(spark, data_dir, "branch_files"))))
+
+
 def csv_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, whether its header is usable and how many of its lines are misshapen."""
     return delivery_checks.scan_audit(_deliveries(spark, data_dir))

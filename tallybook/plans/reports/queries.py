@@ -1,5 +1,6 @@
 """Queries that write report folders and return the reports' lines."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
 
@@ -13,15 +14,16 @@ from tallybook.functions.names import ALL, LAST, UPTO
 from tallybook.functions.periods import MONTH, QUARTER, Period
 from tallybook.jobs.loads import archive_postings, load_typed_ledger
 from tallybook.jobs.report_run import ReportOptions, ReportSet, compute_reports, run_report
+from tallybook.jobs.republish import republish_changed
 from tallybook.operators.archive import archive_shares
-from tallybook.operators.editions import compare_editions, report_figures
+from tallybook.operators.editions import compare_editions, edition_history, report_figures
 from tallybook.operators.ordering import with_line_numbers
 from tallybook.operators.reports import upto_report
 from tallybook.operators.totals import balance_totals
 from tallybook.plans.workspace import AS_OF, RUN_TIME, ledger_table, output_folder, table_path
 from tallybook.sinks.report_folders import WriteStopped, write_report
 from tallybook.sources.published import published_reports, read_report_lines
-from tallybook.storage.scratch import materialize
+from tallybook.storage.scratch import materialize, scratch_scope
 
 
 def report_last_month(
@@ -193,6 +195,24 @@ def report_resume_after_stop(
     return figures.select("period", "report", "line_count", "sum_of_totals")
 
 
+def republish_changed_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_times: Sequence[datetime] = (datetime(2018, 11, 1, 6), datetime(2018, 11, 2, 6), RUN_TIME),
+) -> DataFrame:
+    """Keep the monthly reports current over several runs, with new editions only of the months that changed.
+
+    Each run sees the rows that were loaded before it. Returns every edition's figures as found in the files.
+    """
+    ledger, output_dir = ledger_table(spark, data_dir), output_folder(spark, output_dir)
+    for run_time in run_times:
+        with scratch_scope():
+            republish_changed(ledger.where(F.col("loaded_at") < local_time(run_time)), output_dir, run_time)
+    history = edition_history(published_reports(spark, output_dir), read_report_lines(spark, output_dir, "string"))
+    return history.select("period", "run_at", "line_count", "changed_lines", "sum_of_totals")
+
+
 def _run(spark: SparkSession, data_dir: str, output_dir: str | None, options: ReportOptions) -> DataFrame:
     return run_report(spark, table_path(data_dir, "ledger"), output_folder(spark, output_dir), options).lines
 

@@ -34,8 +34,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return qualify(spark, output_dir) if output_dir else new_folder(spark, "output")
 
 
-def restore_landing(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """Lay the table ``landing_files`` out as the folder tree that it stores, and return that folder."""
+def restore_landing(spark: SparkSession, data_dir: str, output_dir: str, table: str = "landing_files") -> str:
+    """Lay a table of files out as the folder tree that it stores, and return that folder."""
     landing_dir = f"{output_dir}/landing"
-    unpack_files(read_table(spark, data_dir, "landing_files"), landing_dir)
+    unpack_files(read_table(spark, data_dir, table), landing_dir)
     return landing_dir

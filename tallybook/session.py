@@ -15,7 +15,7 @@ SETTINGS = {
 }
 
 # For a session that runs one job and ends. Such a job stores what it needs again, so no shuffle file is read twice.
-SINGLE_JOB = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SINGLE_JOB = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,6 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """A session for a program that runs one job. If the process has a session already, that is used as it is."""
+    return SparkSession.getActiveSession() or build_session(settings=_SINGLE_JOB)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

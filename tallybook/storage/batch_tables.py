@@ -5,6 +5,7 @@ write leaves the table as it was, and writing a batch again changes nothing. A t
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,18 +20,25 @@ from tallybook.storage.scratch import materialize
 
 COMMITS = "_commits"
 
-# A folder holds either the rows of its batch, or the whole table as of that batch.
+# A folder holds the rows of its batch, a later version of those, or the whole table as of that batch.
 _ROWS = "rows"
+_REVISED = "revised"
 _SNAPSHOT = "snapshot"
 
 
 class _Batch(NamedTuple):
     id: int
     kind: str
+    revision: int = 0
+
+    @classmethod
+    def in_folder(cls, name: str) -> "_Batch":
+        kind, batch_id, *revision = name.split("-")
+        return cls(int(batch_id), kind, *map(int, revision))
 
     @property
     def folder(self) -> str:
-        return f"{self.kind}-{self.id:08d}"
+        return f"{self.kind}-{self.id:08d}" + (f"-{self.revision:08d}" if self.revision else "")
 
 
 class BatchTable:
@@ -54,14 +62,17 @@ class BatchTable:
         return batch_id not in stored
 
     def _batches(self, before: int | None = None) -> list[_Batch]:
-        markers = (name.split("-") for name in self._storage.names(f"{self.path}/{COMMITS}") if name[0] != ".")
-        batches = (_Batch(int(number), kind) for kind, number in markers)
-        return sorted(batch for batch in batches if before is None or batch.id < before)
+        """The latest revision of each batch."""
+        marked = (_Batch.in_folder(name) for name in self._storage.names(f"{self.path}/{COMMITS}") if name[0] != ".")
+        latest = {batch.id: batch for batch in sorted(marked, key=attrgetter("id", "revision"))}
+        return [batch for batch in latest.values() if before is None or batch.id < before]
 
-    def _commit(self, batch: _Batch, rows: DataFrame) -> None:
+    def _commit(self, batch: _Batch, rows: DataFrame, row_count: int | None = None) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{batch.folder}")
-        self._mark(batch)
         self._schema = rows.schema
+        if row_count is not None and (written := self._scan([batch]).count()) != row_count:
+            raise RuntimeError(f"batch {batch.id} of {self.path} would have {written} rows instead of {row_count}")
+        self._mark(batch)
 
     def _mark(self, batch: _Batch) -> None:
         self._storage.write(f"{self.path}/{COMMITS}/{batch.folder}")
@@ -82,6 +93,16 @@ class AppendTable(BatchTable):
         if self.needs(batch_id):
             self._commit(_Batch(batch_id, _ROWS), rows)
 
+    def revise(self, batch_id: int, revision: int, keep: Callable[[DataFrame], DataFrame], removed: int) -> None:
+        """Rewrite one batch with only the rows that ``keep`` leaves of it, unless it has had this ``revision`` already.
+
+        Raises ``RuntimeError``, and leaves the batch as it was, unless exactly ``removed`` rows are then gone.
+        """
+        (current,) = (batch for batch in self._batches() if batch.id == batch_id)
+        if current.revision < revision:
+            rows = self._scan([current])
+            self._commit(_Batch(batch_id, _REVISED, revision), keep(rows), rows.count() - removed)
+
     def adopt(self, batch_id: int, folder: str) -> None:
         """Make a folder of Parquet files on the table's file system a batch, by renaming it.
 
@@ -97,8 +118,9 @@ class AppendTable(BatchTable):
         """The table's rows; with ``before``, as they were before that batch."""
         return self._scan(self._batches(before))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._scan([batch for batch in self._batches() if batch.id == batch_id])
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of one batch, or of several."""
+        return self._scan([batch for batch in self._batches() if batch.id in batch_ids])
 
     def read_stream(self, schema: StructType) -> DataFrame:
         """The table as a stream, for a reader that runs between writes rather than during them."""

@@ -42,6 +42,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "report_runs": _runs(),
         "distributors": _distributors(),
         "balance_types": [(1, "Trade"), (2, None), (250, "Unused")],
+        "branch_files": _branch_files(rng),
     }
 
 
@@ -131,6 +132,27 @@ def _landing_files(rng: random.Random) -> list[tuple]:
     return [(name, rng.choice(times), text) for name, text in files.items()]
 
 
+def _branch_files(rng: random.Random) -> list[tuple]:
+    header = 'TRX_DT,"TRX_ISO_CNTRY_CD",DIST_ID,BAL_TYPE_ID,BAL_AMT,MEMO'
+    postings = ["9/5/2018,US,007,1,10.005,", '1/2/2017,"US,CA",7,,-2.5,"a ""b"""', "N/A,日本,,1,3", "1/2/2017,,,,x,"]
+    postings += [",,,,,", header.lower(), " 1 rows exported", "0000000000001 rows exported", "1 rows exported,"]
+
+    def export() -> list[str]:
+        lines = rng.choices(postings, k=rng.randrange(6))
+        trailer = f"{abs(len(lines) + rng.choice([0, 0, 0, 1, -1])):0{rng.choice([1, 6, 12])}d} rows exported"
+        lines += rng.choices(["", " \t", header], k=rng.randrange(3))
+        return [*rng.sample(lines, len(lines)), trailer]
+
+    def delivery() -> str:
+        lines = [header, *(line for _ in range(rng.randrange(4)) for line in export()), ""]
+        text = rng.choice(["", "﻿", " \n\n"]) + rng.choice(["\n", "\r\n"]).join(lines)
+        return text[: len(text) - rng.choice([0, 0, 0, 1, 5, 20, 24, 30])]
+
+    files = {f"branch {number % 3}/{number}.csv": delivery() for number in range(60)}
+    files |= {f"{name}.done": "" for name in list(files)[3:]}
+    return [(name, datetime(2018, 1, 1), text) for name, text in files.items()]
+
+
 def _requests(rng: random.Random) -> list[tuple]:
     asking = [(dist_id, text) for text in RANGES for dist_id in (BUSY, BUSY, 1, rng.choice(DISTRIBUTORS))]
     return [(n, *request, SKIPPED_HOUR if n % 7 == 0 else _moment(rng)) for n, request in enumerate(asking)]
