@@ -25,11 +25,16 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    ties: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add, for each entry of ``sums``, its sum over the rows of the same ``keys`` up to and including this one.
 
-    Nulls add nothing. Rows that tie in ``order`` come in any order and share a task, so aggregate copies first.
+    Nulls add nothing. Rows that tie in ``order`` share a task, so aggregate copies first. They go by ``ties``, which
+    may be large values such as texts, since the driver sees a sample only of ``order``.
     """
     sliced = ordered_slices(rows.withColumns(dict(sums)), [*keys, *order])
 
@@ -47,7 +52,7 @@ def with_running_sums(
         .drop("_earlier")
     )
 
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, 0)
     within_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in sums})
     # Only the first group of a slice can have begun in an earlier one, so at most one row per slice is broadcast.
     return (
