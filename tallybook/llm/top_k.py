@@ -2,9 +2,13 @@
 
 Candidates are stored one dimension after another (as in BOND, de Vries et al., 2002), and scores are accumulated a
 block of dimensions at a time. By Cauchy and Schwarz, the dimensions still to come add no more than the product of the
-two vectors' remaining norms. A candidate that cannot reach the query's k-th best score even so is dropped at once.
+two vectors' remaining norms. A few leading candidates are scored in full early on, which tells a query what its k-th
+best score is at least. Those that cannot reach that are dropped, and the survivors are compacted into a list.
 """
 
+from operator import mul
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,24 +18,29 @@ from pyspark.sql import functions as F
 from tallybook.llm.words import ranges
 from tallybook.session import task_count
 
-# Below this squared norm, every score fits a 64-bit integer.
-_MAX_SQUARED_NORM = 2.0**62
+_DIMENSIONS_PER_BLOCK = 8
+_QUERIES_PER_TILE = 32
 
-_DIMENSIONS_PER_BLOCK = 16
-_QUERIES_PER_TILE = 128
-_CANDIDATES_PER_TILE = 512
+# The leading candidates are scored in full after this many blocks, and again after as many more.
+_BLOCKS_PER_SEEDING = 2
 
-# Once no more than this share of a tile's pairs survives, they are cheaper to go on with as a list than as a matrix.
-_COMPACT_BELOW = 0.05
+# Once no more than this share of a tile's pairs survives, only those are taken further.
+_COMPACT_BELOW = 0.3
 
-_EMPTY = np.iinfo(np.int64).min
+# Doubles give exact scores while the product of two norms is below the first, and err by less than this share of it.
+_EXACT_IN_DOUBLES = 2.0**52
+_ROUNDING = 1e-11
 
 
 def quantize(vector: Column | str, scale: int = 64) -> Column:
-    """``floor(scale * x)`` for each component. Null if any is null or not finite, or if scores could overflow."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    in_range = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < _MAX_SQUARED_NORM
-    return F.when(in_range, F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` for each component, as a double, so of any size. Null if any is null or not finite."""
+
+    def whole(x: Column) -> Column:
+        # Spark's floor gives a long, and a double too large for that is whole already.
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")), F.transform(vector, whole))
 
 
 def top_inner_products(
@@ -42,7 +51,8 @@ def top_inner_products(
     Both inputs have a ``vec_id`` and a ``vector`` from ``quantize``; other columns are ignored. A query never finds
     its own id, and finds all the others if they are fewer than ``k``. Ties go to the smaller id. A row with a null id
     or vector takes no part. A shorter vector counts as padded with zeros. Of rows that share an id, the one with the
-    least vector counts. With no queries or no candidates, the result is empty.
+    least vector counts. With no queries or no candidates, the result is empty. Vectors may be of any size, and scores
+    are exact. The job fails only if a score that it would return does not fit a long.
 
     Each block of about ``query_block`` queries meets each shard of about ``shard_size`` candidates in one task, so
     nothing is broadcast. Rows are dealt by id, so many equal vectors do not crowd a shard.
@@ -60,94 +70,129 @@ def top_inner_products(
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() or 1 for rows in (asking, offered))
-        return search_columns(*_matrix(asking, width), *_matrix(offered, width), k)
+        return search_columns(*_matrix(asking, width), *_matrix(offered, width), k).best
 
     found = (
         cells(queries, "block", blocks, "shard", shards)
         .cogroup(cells(candidates, "shard", shards, "block", blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_id long, vec_id long, score long, overflow int")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    too_large = F.raise_error(F.format_string("the score of vectors %d and %d overflows a long", "query_id", "vec_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large).alias("score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)
+
+
+class Found(NamedTuple):
+    """Each query's ``best`` candidates in order, and how many ``products`` of two components it took to find them.
+
+    A score beyond the range of a long is cut to it, and has an ``overflow`` of 1 or -1.
+    """
+
+    best: pa.Table
+    products: int
 
 
-def search_columns(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> pa.Table:
-    """The best ``k`` of ``vectors``, whose ``ids`` ascend, for each of ``queries``."""
+def search_columns(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Found:
+    """The best ``k`` of ``vectors``, whose ``ids`` ascend, for each of ``queries``. All components are whole."""
     # The heaviest dimensions come first, which leaves the least mass for the bounds.
     order = np.argsort(-(queries.astype(float) ** 2).sum(axis=0) * (vectors.astype(float) ** 2).sum(axis=0))
-    asking, offered = _Columns(queries.T[order]), _Columns(vectors.T[order])
-    largest = asking.norms.max(initial=0) * offered.norms.max(initial=0)
-    if largest < 2.0**52:
-        asking.use_floats()
-        offered.use_floats()
-    # Candidates come in order of id, so a newcomer must beat the k-th score outright: by 1, less rounding in the bound.
-    margin = 0.5 - largest * 1e-12
-
-    scores, places = np.full((len(query_ids), k), _EMPTY), np.zeros((len(query_ids), k), np.int64)
-    for first_query in range(0, len(query_ids), _QUERIES_PER_TILE):
-        tile = slice(first_query, first_query + _QUERIES_PER_TILE)
-        for first in range(0, len(ids), _CANDIDATES_PER_TILE):
-            chunk = slice(first, first + _CANDIDATES_PER_TILE)
-            rows, columns, exact = _survivors(asking, tile, offered, chunk, scores[tile, -1] + margin)
-            other = query_ids[tile][rows] != ids[chunk][columns]
-            _merge(scores[tile], places[tile], rows[other], first + columns[other], exact[other].astype(np.int64))
-    rows, ranks = np.nonzero(scores != _EMPTY)
-    return pa.table({"query_id": query_ids[rows], "vec_id": ids[places[rows, ranks]], "score": scores[rows, ranks]})
+    offered = _Columns(vectors.T[order])
+    parts, products = [np.zeros((4, 0), np.int64)], 0
+    for first in range(0, len(query_ids) if len(ids) else 0, _QUERIES_PER_TILE):
+        tile = slice(first, first + _QUERIES_PER_TILE)
+        search = _Search(_Columns(queries[tile].T[order]), offered, query_ids[tile, None] != ids, k)
+        rows, columns, scores = search.survivors()
+        if search.is_exact:
+            scores = scores.astype(np.int64)
+        else:
+            scores = np.array(list(map(_exact_score, queries[tile][rows], vectors[columns])), object)
+        best = _best_of_each_row(rows, scores, k)
+        fitting = np.clip(scores[best], -(2**63), 2**63 - 1)
+        found = (query_ids[tile][rows[best]], ids[columns[best]], fitting, np.sign(scores[best] - fitting))
+        parts.append(np.array(found, np.int64))
+        products += search.products
+    query_id, vec_id, score, overflow = np.concatenate(parts, axis=1)
+    named = {"query_id": query_id, "vec_id": vec_id, "score": score, "overflow": overflow.astype(np.int32)}
+    return Found(pa.table(named), products)
 
 
 class _Columns:
     """Vectors in blocks of dimensions, each a matrix with one row per dimension, and their norms beyond each block."""
 
     def __init__(self, by_dimension: np.ndarray):
-        self.blocks = np.split(by_dimension, range(_DIMENSIONS_PER_BLOCK, len(by_dimension), _DIMENSIONS_PER_BLOCK))
-        masses = [(block.astype(float) ** 2).sum(axis=0) for block in self.blocks]
-        self.norms, *self.remaining = np.sqrt(np.cumsum([0 * masses[0], *masses[::-1]], axis=0)[::-1])
-
-    def use_floats(self) -> None:
-        """Doubles multiply much faster than integers, and are as exact while scores are small."""
-        self.blocks = [block.astype(float) for block in self.blocks]
-
-
-def _survivors(
-    asking: _Columns, tile: slice, offered: _Columns, chunk: slice, needed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and score of each pair in the tile whose score reaches what its query ``needed``."""
-    steps = zip(asking.blocks, asking.remaining, offered.blocks, offered.remaining)
-    partial = 0
-    for left, left_norms, right, right_norms in steps:
-        partial = partial + left[:, tile].T @ right[:, chunk]
-        alive = partial + np.outer(left_norms[tile], right_norms[chunk]) >= needed[:, None]
-        if np.count_nonzero(alive) <= _COMPACT_BELOW * alive.size:
-            break
-    rows, columns = np.nonzero(alive)
-    partial = partial[rows, columns]
-    for left, left_norms, right, right_norms in steps:
-        partial = partial + np.einsum("dp,dp->p", left[:, tile][:, rows], right[:, chunk][:, columns])
-        alive = partial + left_norms[tile][rows] * right_norms[chunk][columns] >= needed[rows]
-        rows, columns, partial = rows[alive], columns[alive], partial[alive]
-    return rows, columns, partial
-
-
-def _merge(
-    scores: np.ndarray, places: np.ndarray, rows: np.ndarray, new_places: np.ndarray, new_scores: np.ndarray
-) -> None:
-    """Let newcomers, which are ordered by row and then by place, into the ranked lists ``scores`` and ``places``."""
-    counts = np.bincount(rows, minlength=len(scores))
-    k, columns = scores.shape[1], ranges(np.zeros_like(counts), counts)
-    wider = ((0, 0), (0, counts.max()))
-    all_scores, all_places = np.pad(scores, wider, constant_values=_EMPTY), np.pad(places, wider)
-    all_scores[rows, k + columns], all_places[rows, k + columns] = new_scores, new_places
-    best = np.argsort(~all_scores, axis=1, kind="stable")[:, :k]
-    scores[:], places[:] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_places, best, 1)
+        cuts = range(_DIMENSIONS_PER_BLOCK, len(by_dimension), _DIMENSIONS_PER_BLOCK)
+        self.blocks = np.split(by_dimension.astype(float), cuts)
+        masses = [(block**2).sum(axis=0) for block in self.blocks]
+        self.norms, *self.remaining = np.sqrt(np.cumsum([np.zeros_like(masses[0]), *masses[::-1]], axis=0)[::-1])
+
+
+class _Search:
+    """Branch and bound for a few queries, as rows, against the columns of all candidates that are ``allowed`` them."""
+
+    def __init__(self, asking: _Columns, offered: _Columns, allowed: np.ndarray, k: int):
+        self.asking, self.offered, self.allowed, self.k = asking, offered, allowed, k
+        self.is_exact = asking.norms.max() * offered.norms.max() < _EXACT_IN_DOUBLES
+        self.products = 0
+
+    def survivors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, column and score, in doubles, of pairs among which are the best ``k`` of every row."""
+        asking, offered, steps = self.asking, self.offered, iter(range(len(self.asking.blocks)))
+        partial, needed = np.where(self.allowed, 0.0, -np.inf), np.full(len(self.allowed), -np.inf)
+        error = _ROUNDING * np.outer(asking.norms, offered.norms)
+        for step in steps:
+            partial += asking.blocks[step].T @ offered.blocks[step]
+            self.products += partial.size * len(asking.blocks[step])
+            if (len(asking.blocks) - 1 - step) % _BLOCKS_PER_SEEDING == 0:
+                needed = np.fmax(needed, self._kth_of_leaders(partial, error, step))
+            beaten = partial + np.outer(asking.remaining[step], offered.remaining[step]) + error < needed[:, None]
+            if np.count_nonzero(beaten) >= (1 - _COMPACT_BELOW) * beaten.size:
+                break
+
+        rows, columns = np.nonzero(self.allowed & ~beaten)
+        partial = partial[rows, columns]
+        for step in steps:
+            partial += self._products(step, rows, columns)
+            reach = asking.remaining[step][rows] * offered.remaining[step][columns] + error[rows, columns]
+            alive = ~(partial + reach < needed[rows])
+            rows, columns, partial = rows[alive], columns[alive], partial[alive]
+        return rows, columns, partial
+
+    def _kth_of_leaders(self, partial: np.ndarray, error: np.ndarray, step: int) -> np.ndarray | float:
+        """A score that ``k`` candidates of each row are sure to reach, from finishing those that lead so far."""
+        count = min(2 * self.k, partial.shape[1])
+        if count < self.k:
+            return -np.inf
+        rows = np.repeat(np.arange(len(partial)), count)
+        columns = np.argpartition(partial, -count, axis=1)[:, -count:].ravel()
+        rest = sum(self._products(later, rows, columns) for later in range(step + 1, len(self.asking.blocks)))
+        at_least = np.fmax(partial[rows, columns] + rest - error[rows, columns], -np.inf)
+        return np.sort(at_least.reshape(-1, count), axis=1)[:, -self.k]
+
+    def _products(self, step: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """What one block of dimensions adds to the scores of these pairs."""
+        left, right = self.asking.blocks[step].take(rows, axis=1), self.offered.blocks[step].take(columns, axis=1)
+        self.products += left.size
+        return np.einsum("dp,dp->p", left, right)
+
+
+def _exact_score(query: np.ndarray, vector: np.ndarray) -> int:
+    return sum(map(mul, map(int, query.tolist()), map(int, vector.tolist())))
+
+
+def _best_of_each_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of each row's ``k`` highest scores, in order. Ties stay in the order that they came in."""
+    by_score = np.argsort(-scores, kind="stable")
+    counts = np.bincount(rows)
+    return by_score[np.argsort(rows[by_score], kind="stable")][ranges(np.zeros_like(counts), counts) < k]
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and their vectors as rows."""
     vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((rows.num_rows, width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    components = vectors.flatten().to_numpy()
+    matrix = np.zeros((rows.num_rows, width), components.dtype)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = components
     order = np.lexsort(matrix.T[::-1])
     ids, firsts = np.unique(rows["vec_id"].to_numpy()[order], return_index=True)
     return ids, matrix[order[firsts]]

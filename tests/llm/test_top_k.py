@@ -1,4 +1,8 @@
+import math
+import os
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallybook.llm.top_k import quantize, search_columns, top_inner_products
@@ -19,7 +23,7 @@ def test_pruning_loses_nothing_with_ties_or_huge_scores(spread, width):
     vectors = (rng.integers(-spread, spread, (1500, width)) * 0.93 ** np.arange(width)).astype(np.int64)
     vectors[::3] = vectors[0]
     ids = np.arange(1500) * 2
-    found = search_columns(ids[:140], vectors[:140], ids, vectors, 7)
+    found = search_columns(ids[:140], vectors[:140], ids, vectors, 7).best.drop_columns("overflow")
     rows = list(zip(ids.tolist(), vectors.tolist()))
     expected = [(query, other, score) for query, _, other, score in brute_force(rows[:140], rows, 7)]
     assert list(zip(*found.to_pydict().values())) == expected
@@ -28,16 +32,14 @@ def test_pruning_loses_nothing_with_ties_or_huge_scores(spread, width):
 def test_blocks_and_shards_give_the_overall_best(spark):
     rng = np.random.default_rng(1)
     good = [(number, rng.normal(0, 0.2, 20).round(2).tolist()) for number in range(-20, 200)]
-    good += [(300, good[0][1]), (320, []), (340, [0.5])]
-    odd = [
-        (1000, None), (1020, [None, 1.0]), (1040, [float("nan")]), (1060, [float("inf")]), (1080, [1e30]), (None, [1.0])
-    ]
+    good += [(300, good[0][1]), (320, []), (340, [0.5]), (1080, [4e7, -1e12]), (1100, [0.25] * 20 + [1e30])]
+    odd = [(1000, None), (1020, [None, 1.0]), (1040, [float("nan")]), (1060, [float("-inf")]), (None, [1.0])]
     table = spark.createDataFrame([*good, *odd, good[0], (340, [0.9])], "vec_id long, embedding array<double>")
     vectors = table.selectExpr(
         "*", "0 AS block", "0 AS shard", "0 AS score"
     ).withColumn("vector", quantize("embedding"))
     found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=5, query_block=6, shard_size=50)
-    whole = [(number, np.floor(64 * np.array(vector)).astype(int).tolist()) for number, vector in good]
+    whole = [(number, [math.floor(64 * x) for x in vector]) for number, vector in good]
     assert bag(found) == bag(brute_force([row for row in whole if row[0] % 20 == 0], whole, 5))
 
 
@@ -46,3 +48,27 @@ def test_fewer_candidates_than_k_are_all_returned(spark, count):
     vectors = spark.range(count).selectExpr("id AS vec_id", "array(id, 1L) AS vector")
     rows = [(number, [number, 1]) for number in range(count)]
     assert bag(top_inner_products(vectors, vectors, shard_size=1)) == bag(brute_force(rows, rows, 20))
+
+
+def test_every_finite_vector_takes_part_and_only_a_returned_score_can_overflow(spark):
+    def best(k: int, *embeddings: list[float]):
+        table = spark.createDataFrame(enumerate(embeddings), "vec_id long, embedding array<float>")
+        vectors = table.withColumn("vector", quantize("embedding"))
+        return sorted(top_inner_products(vectors.where("vec_id = 0"), vectors, k).drop("query_id").collect())
+
+    assert best(2, [1.0, 0.0], [4e7, 0.0], [0.5, 0.5], [-1e30, 0.0]) == [(1, 1, 163_840_000_000), (2, 2, 2048)]
+    assert best(1, [1.0, 1.0, 1.0], [1e30, 1.0, -1e30], [0.0, 0.5, 0.0]) == [(1, 1, 4096)]
+    with pytest.raises(Exception, match="vectors 0 and 1 overflows"):
+        best(1, [1.0], [1e30], [2.0])
+
+
+def test_bounds_spare_products_on_the_sample_embeddings_and_more_where_few_dimensions_matter():
+    def share_computed(vectors: np.ndarray, k: int) -> float:
+        ids = np.arange(len(vectors))
+        return search_columns(ids[::20], vectors[::20], ids, vectors, k).products / (len(ids[::20]) * vectors.size)
+
+    table = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    embeddings = np.array(table["embedding"].to_pylist())
+    assert share_computed(np.floor(64 * embeddings), 20) < 0.95
+    uneven = np.random.default_rng(0).normal(0, 64, (8000, 64)) * 0.9 ** np.arange(64)
+    assert share_computed(np.floor(uneven), 20) < 0.35
