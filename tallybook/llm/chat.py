@@ -1,55 +1,44 @@
 """Format conversations as training windows that fit a token budget, with the loss on each answer exactly once."""
 
 import os
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
-from operator import attrgetter
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import accumulate, batched, groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallybook.frames import join_on_keys
+from tallybook.llm.chat_spans import Budget, choose_spans
 from tallybook.llm.chat_template import render_turn
 from tallybook.llm.corpus import text_or_empty
+from tallybook.llm.shipping import Shipped
 from tallybook.llm.tokens import TextEncoder, shared_encoder
 from tallybook.llm.words import Words, slice_bounds
 from tallybook.operators.running import with_running_sums
 from tallybook.session import task_count
-from tallybook.skew import might_be_in
+from tallybook.skew import look_up, might_be_in
 from tallybook.storage.scratch import materialize
 
 _WINDOW_SCHEMA = (
     "conv_id long, first_turn long, n_repeated long, n_tokens long, over_budget boolean, text string, "
     "loss_spans array<struct<start long, end long>>"
 )
-_WINDOWS = pa.schema(
-    [
-        *((name, pa.int64()) for name in ("conv_id", "first_turn", "n_repeated", "n_tokens")),
-        ("over_budget", pa.bool_()),
-        ("text", pa.string()),
-        ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-    ]
-)
-_WINDOWS_PER_BATCH = 1000
-
+_TURN_SCHEMA = "conv_id long, position long, role string, marked string, text_start long, text_end long, tokens long"
+_SPAN_SCHEMA = "conv_id long, start long, first_new long, end long, with_system boolean"
+_ROWS_PER_BATCH = 1000
 
-@dataclass(frozen=True)
-class Budget:
-    """How many tokens a window has, and how much of it may repeat the turns just before."""
-
-    tokens: int = 2048
-    history_turns: int = 2
-    history_tokens: int = 512
+_Batches = Iterator[pa.RecordBatch]
 
 
 class _Turn(NamedTuple):
     conv_id: int | None
-    section: int
     position: int
     role: str
     marked: str
@@ -72,90 +61,85 @@ def format_conversations(
     go by ``turn``, nulls last, and ties by role and text. Repeated rows are turns of their own. Rows with a
     null id form one conversation. Other columns are ignored. An empty table gives no windows.
 
-    A long conversation is worked on in parallel sections of ``section_turns``, each starting a new window, so that it
-    is never in one task. All others take a single shuffle.
+    A conversation of up to ``section_turns`` takes a single shuffle. The texts of a longer one are spread over many
+    tasks, and only its token counts meet in one. Its windows are the same either way.
     """
-    if section_turns <= budget.history_turns:
-        raise ValueError("a section must have more turns than the history")
-    encoder = shared_encoder(turns.sparkSession, vocabulary)
-
-    def to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rendered = (turn for batch in batches for turn in _render(batch, encoder.value))
-        windows = (
-            window
-            for (_, section), group in groupby(rendered, attrgetter("conv_id", "section"))
-            for window in _windows(list(group), section * section_turns + 1, budget)
-        )
-        while chunk := list(islice(windows, _WINDOWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), _WINDOWS)
-
+    render = partial(_render, shared_encoder(turns.sparkSession, vocabulary))
     clean = turns.select(
         F.col("conv_id").cast("long"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    )
-    # Only long conversations need numbering across tasks. It does no harm if the filter lets others through as well.
-    lengths = clean.groupBy("conv_id").count()
-    is_long = might_be_in(materialize(lengths.where(F.col("count") > section_turns)), "conv_id") | F.isnull("conv_id")
-    short = clean.where(~is_long).withColumn("section", F.lit(0))
-    long = _in_sections(clean.where(is_long), section_turns, budget.history_turns)
-
-    order = ["position", *_turn_order()]
-    place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order))
-    return (
-        short.unionByName(long, allowMissingColumns=True)
-        .repartition(task_count(turns.sparkSession), "conv_id", "section")
-        .select("conv_id", "section", F.coalesce("position", place).alias("position"), "role", "text")
-        .sortWithinPartitions("conv_id", "section", "position")
-        .mapInArrow(to_windows, _WINDOW_SCHEMA)
-    )
-
-
-def _turn_order() -> list[Column]:
-    """Spark collects a sample of sort keys to cut ranges, so ties are broken by small stand-ins for the text."""
-    return [F.asc_nulls_last("turn"), F.col("role"), F.substring("text", 1, 64), F.xxhash64("text")]
-
-
-def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Each turn with its ``position``, in its own ``section``, and again in those that may repeat it."""
-    numbered = with_running_sums(turns, ["conv_id"], _turn_order(), {"position": F.lit(1)})
-
-    def section(turns_ahead: int) -> Column:
-        return F.expr(f"(position - 1 + {turns_ahead}) div {section_turns}")
-
-    later_sections = numbered.where((F.col("position") % section_turns == 1) & (F.col("position") > 1))
-    system_turns = numbered.where((F.col("position") == 1) & (F.col("role") == "system"))
-    repeated = join_on_keys(later_sections.select("conv_id", section(0).alias("section")), system_turns, ["conv_id"])
-    own_and_next = F.explode(F.sequence(section(0), section(history_turns)))
-    return numbered.withColumn("section", own_and_next).unionByName(repeated)
-
-
-def _render(batch: pa.RecordBatch, encoder: TextEncoder) -> Iterator[_Turn]:
-    for start, end in slice_bounds(batch["text"]):
-        rows = batch[start:end].to_pydict()
-        rendered = list(map(render_turn, rows["role"], rows["text"]))
-        _, bounds = encoder.encode(Words(pa.array([marked for marked, _, _ in rendered])))
-        keys = zip(rows["conv_id"], rows["section"], rows["position"], rows["role"])
-        yield from (_Turn(*key, *parts, count) for key, parts, count in zip(keys, rendered, np.diff(bounds).tolist()))
+    ).withColumn("key", F.xxhash64("conv_id"))
+    long_ones = materialize(clean.groupBy("key").count().where(F.col("count") > section_turns))
+    if not (long_count := long_ones.count()):
+        return _format_short(clean, render, budget)
+    # It does no harm if the filter takes some short conversations for long ones.
+    is_long = might_be_in(long_ones, "key", long_count)
+    short = _format_short(clean.where(~is_long), render, budget)
+    return short.union(_format_long(clean.where(is_long), render, budget, section_turns))
+
+
+def _format_short(turns: DataFrame, render: Callable[[_Batches], Iterator[_Turn]], budget: Budget) -> DataFrame:
+    def windows(batches: _Batches) -> Iterator[tuple]:
+        for _, group in groupby(render(batches), attrgetter("conv_id")):
+            own = list(group)
+            for span in choose_spans(((turn.role, turn.tokens) for turn in own), budget):
+                yield _window(own[: span.with_system] + own[span.start - 1 : span.end - 1], span.first_new, budget)
+
+    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
+    placed = turns.repartition(task_count(turns.sparkSession), "conv_id").withColumn("position", position)
+    return _map_rows(placed.sortWithinPartitions("conv_id", "position"), windows, _WINDOW_SCHEMA)
+
+
+def _format_long(
+    turns: DataFrame, render: Callable[[_Batches], Iterator[_Turn]], budget: Budget, section_turns: int
+) -> DataFrame:
+    """Render the turns in parallel, choose the spans from sections of their counts, and fetch each span's turns."""
+
+    def spans(batches: _Batches) -> Iterator[tuple]:
+        sections = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+        for conv_id, own in groupby(sections, itemgetter("conv_id")):
+            sizes = ((turn["role"], turn["tokens"]) for section in own for turn in section["sizes"])
+            yield from ((conv_id, *span) for span in choose_spans(sizes, budget))
+
+    def windows(batches: _Batches) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (first_new, _), own in groupby(rows, itemgetter(0, 1)):
+            yield _window([_Turn(*row[1:]) for row in own], first_new, budget)
 
+    tasks, section = task_count(turns.sparkSession), F.expr(f"position div {section_turns}").alias("section")
+    order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 64)]
+    placed = with_running_sums(turns, ["conv_id"], order, {"position": F.lit(1)}, ties=["text"])
+    rendered = materialize(_map_rows(placed.repartition(tasks, "conv_id", section), render, _TURN_SCHEMA))
 
-def _windows(turns: list[_Turn], first_new: int, budget: Budget) -> Iterator[tuple]:
-    """The windows of one section. Its turns before position ``first_new`` are there only to be repeated."""
-    system = turns[:1] if (turns[0].position, turns[0].role) == (1, "system") else []
-    turns = turns[len(system) :]
-    room = budget.tokens - sum(turn.tokens for turn in system)
-    before = [0, *accumulate(turn.tokens for turn in turns)]
-
-    at = sum(turn.position < first_new for turn in turns)
-    if not turns:
-        yield _window(system, first_new, budget)
-    while at < len(turns):
-        # History gives way to the first new turn, and new turns then fill what is left.
-        least_before = max(before[at] - budget.history_tokens, before[at + 1] - room)
-        start = min(at, max(at - budget.history_turns, bisect_left(before, least_before)))
-        end = max(at + 1, bisect_right(before, before[start] + room) - 1)
-        if end < len(turns):
-            end = next((last for last in range(end, at, -1) if turns[last - 1].role == "assistant"), end)
-        yield _window(system + turns[start:end], first_new, budget)
-        at, first_new = end, turns[end - 1].position + 1
+    sizes = F.sort_array(F.collect_list(F.struct("position", "role", "tokens"))).alias("sizes")
+    counted = rendered.groupBy("conv_id", section).agg(sizes).repartition("conv_id")
+    chosen = materialize(_map_rows(counted.sortWithinPartitions("conv_id", "section"), spans, _SPAN_SCHEMA))
+
+    positions = F.explode(F.when(F.col("start") < F.col("end"), F.sequence("start", F.col("end") - 1)))
+    wanted = chosen.select("conv_id", "first_new", positions.alias("position"))
+    openings = look_up(chosen.where("with_system"), rendered.where(F.col("position") == 1), ["conv_id"])
+    columns = ["first_new", *_Turn._fields]
+    parts = join_on_keys(wanted, rendered, ["conv_id", "position"]).select(columns).union(openings.select(columns))
+    in_order = parts.repartition(tasks, "conv_id", "first_new").sortWithinPartitions("conv_id", "first_new", "position")
+    return _map_rows(in_order, windows, _WINDOW_SCHEMA)
+
+
+def _map_rows(rows: DataFrame, produce: Callable[[_Batches], Iterable[tuple]], schema: str) -> DataFrame:
+    """As ``mapInArrow``, for a function that gives its result row by row."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: _Batches) -> _Batches:
+        for chunk in batched(produce(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
+def _render(encoder: Shipped[TextEncoder], batches: _Batches) -> Iterator[_Turn]:
+    for rows in (batch[start:end].to_pydict() for batch in batches for start, end in slice_bounds(batch["text"])):
+        rendered = list(map(render_turn, rows["role"], rows["text"]))
+        _, bounds = encoder.value.encode(Words(pa.array([marked for marked, _, _ in rendered])))
+        keys = zip(rows["conv_id"], rows["position"], rows["role"])
+        yield from (_Turn(*key, *parts, count) for key, parts, count in zip(keys, rendered, np.diff(bounds).tolist()))
 
 
 def _window(turns: list[_Turn], first_new: int, budget: Budget) -> tuple:

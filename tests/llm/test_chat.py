@@ -3,10 +3,12 @@
 import random
 from collections import defaultdict
 from hashlib import sha256
+from unittest.mock import patch
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallybook.llm import chat_spans
 from tallybook.llm.chat import Budget, format_conversations
 from tallybook.llm.chat_audit import audit_windows
 from tallybook.llm.chat_template import parse_turns, render_turn
@@ -49,7 +51,46 @@ def test_windows_fit_the_budget_and_repeat_the_system_turn_and_some_history(spar
         assert [window.text[span.start : span.end] for span in window.loss_spans] == answers
         position += len(new)
     assert position == len(spoken) + 1
-    assert any(window.n_repeated == 3 for window in windows if window.first_turn % 37 == 1)
+    assert any(window.n_repeated == 3 for window in windows)
+    assert windows == format_conversations(conversations(spark, rows), budget).orderBy("first_turn").collect()
+
+
+def spans_by_trial(turns, budget):
+    """Each window by trying every start and every end."""
+    system = int(turns[0][0] == "system")
+
+    def size(start, end):
+        return sum(tokens for _, tokens in turns[start:end])
+
+    def fits(start, end):
+        return size(0, system) + size(start, end) <= budget.tokens
+
+    at, spans = system, []
+    while at < len(turns):
+        starts = range(max(at - budget.history_turns, system), at)
+        start = min((s for s in starts if size(s, at) <= budget.history_tokens and fits(s, at + 1)), default=at)
+        ends = [end for end in range(at + 1, len(turns) + 1) if fits(start, end)] or [at + 1]
+        end = max((end for end in ends if end == len(turns) or turns[end - 1][0] == "assistant"), default=ends[-1])
+        spans.append((start + 1, at + 1 if spans else 1, end + 1, system))
+        at = end
+    return spans or [(2, 1, 2, True)]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["system", "user", "assistant"]), st.integers(1, 12)), min_size=1, max_size=25),
+    st.builds(Budget, st.integers(1, 50), st.integers(0, 3), st.integers(0, 20)),
+    st.integers(1, 30),
+)
+def test_spans_are_those_found_by_trial_however_the_turns_are_read_ahead(turns, budget, at_once):
+    with patch.object(chat_spans, "_TURNS_AT_ONCE", at_once):
+        assert list(chat_spans.choose_spans(turns, budget)) == spans_by_trial(turns, budget)
+
+
+def test_tokens_alone_decide_how_many_turns_a_window_has(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], "ok") for turn in range(514)]
+    (window,) = format_conversations(conversations(spark, rows), Budget(tokens=8192)).collect()
+    assert len(parse_turns(window.text)) == 514
 
 
 def test_odd_conversations_are_read_back_whole(spark):
@@ -60,6 +101,7 @@ def test_odd_conversations_are_read_back_whole(spark):
         (2, None, None, "no turn, no role"),
         (3, 5, "tool\n[TEXT]", ""),
         (3, 9, "system", "late"),
+        *((conv_id, 7, "user", "a long opening " * 9 + end) for conv_id in (2, 3) for end in "zb"),
         (None, 0, "system", "no id"),
         *((None, turn, "assistant", prose(turn, 9)) for turn in range(1, 40)),
     ]
