@@ -1,17 +1,25 @@
 """Corpus-wide counts of keys that are as many as the words, such as shingles, without a Spark row for each key.
 
 Documents are shuffled once, into blocks of a few megabytes. Each block sums up its own keys and sends them, packed four
-bytes to a key, to the buckets that count them. Buckets answer only for keys that several documents hold. However common
-a key is, its bucket hears of it once per block. Blocks and buckets grow in number with the corpus, not in size.
+bytes to a key, to the buckets that count them. Buckets answer only for keys that several documents hold. Blocks and
+buckets grow in number with the corpus, not in size.
+
+Were every block to write to every bucket, their messages would grow as the square of the corpus. So none has more than
+a fixed number of partners. Beyond that, relays stand between them: each adds up what a group of senders has for a range
+of buckets, passes it on in narrower ranges, and later hands the answers back. However common a key is, a bucket or a
+relay hears of it only once from each of its senders.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallybook.llm.words import byte_strings, offsets, run_starts
@@ -23,6 +31,10 @@ _BLOCKS_PER_TASK = 16
 # With this many keys in a bucket, about one in 4,000 shares its 32 bits with another, and is counted with it.
 _KEYS_PER_BUCKET = 1 << 20
 
+# A block, relay or bucket exchanges messages with at most this many on the next level.
+_FAN_OUT = 1024
+
+# A message. Between relays, ``block`` numbers the sender, ``bucket`` numbers a range, and keys are sent whole.
 _CELL_SCHEMA = "block long, bucket long, keys binary, holders binary, tags binary"
 _HALF = np.uint64(32)
 
@@ -69,14 +81,9 @@ class Grid:
         """For each block, the corpus-wide ``tally`` of those of its keys that have two or more holders."""
 
         def report(block: pa.Table) -> pa.Table:
-            keys, holders, tags = tally(block)
-            buckets = (keys >> _HALF).view(np.int64)
-            starts = run_starts(buckets)
-            origin = np.full(len(starts), block["block"][0].as_py())
-            return _cells(origin, buckets[starts], np.append(starts, len(keys)), Tally(keys, holders, tags))
+            return self._report(block["block"][0].as_py(), tally(block), self.relay_levels)
 
-        reports = blocks.groupBy("block").applyInArrow(report, _CELL_SCHEMA)
-        return reports.repartition(self.tasks, "bucket").groupBy("bucket").applyInArrow(_answer, _CELL_SCHEMA)
+        return self._count(blocks.groupBy("block").applyInArrow(report, _CELL_SCHEMA), self.relay_levels)
 
     def revisit(
         self, blocks: DataFrame, news: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -85,12 +92,47 @@ class Grid:
         by_block = news.repartition(self.tasks, "block").groupBy("block")
         return blocks.groupBy("block").cogroup(by_block).applyInArrow(visit, schema)
 
+    @property
+    def relay_levels(self) -> int:
+        return next(levels for levels in count() if _FAN_OUT ** (levels + 1) >= max(self.blocks, self.buckets))
+
+    def _per_level(self, total: int) -> int:
+        """The least number of partners with which all levels together reach ``total``."""
+        levels = self.relay_levels + 1
+        return next(partners for partners in count(math.floor(total ** (1 / levels))) if partners**levels >= total)
+
+    def _report(self, sender: int, tally: Tally, relays_ahead: int) -> pa.Table:
+        """One message for each range of buckets in which ``tally`` has keys."""
+        ranges = (tally.keys >> _HALF).view(np.int64) // self._per_level(self.buckets) ** relays_ahead
+        starts = run_starts(ranges)
+        bounds = np.append(starts, len(ranges))
+        return _cells(np.full(len(starts), sender), ranges[starts], bounds, tally, "<u8" if relays_ahead else "<u4")
+
+    def _count(self, reports: DataFrame, relays_ahead: int) -> DataFrame:
+        """The answers to ``reports``."""
+        if not relays_ahead:
+            return reports.repartition(self.tasks, "bucket").groupBy("bucket").applyInArrow(_answer, _CELL_SCHEMA)
+
+        def at_relays(cells: DataFrame, senders: int, ranges: int) -> GroupedData:
+            place = {"relay": F.expr(f"block div {senders}"), "range": F.expr(f"bucket div {ranges}")}
+            return cells.withColumns(place).repartition(self.tasks, *place).groupBy(*place)
+
+        def pass_on(cells: pa.Table) -> pa.Table:
+            return self._report(cells["relay"][0].as_py(), _merged(_unpack(cells)[1]), relays_ahead - 1)
+
+        inbox = at_relays(reports, self._per_level(self.blocks), 1)
+        answers = self._count(inbox.applyInArrow(pass_on, _CELL_SCHEMA), relays_ahead - 1)
+        returned = at_relays(answers, 1, self._per_level(self.buckets))
+        return inbox.cogroup(returned).applyInArrow(_pass_back, _CELL_SCHEMA)
+
 
 def read_answers(cells: pa.Table) -> Tally:
     """One block's rows of ``Grid.shared_keys``, unpacked."""
     cells = cells.sort_by("bucket")
     sizes, (keys, holders, tags) = _unpack(cells)
-    return Tally(np.repeat(cells["bucket"].to_numpy().view(np.uint64) << _HALF, sizes) | keys, holders, tags)
+    if keys.dtype == np.uint32:
+        keys = np.repeat(cells["bucket"].to_numpy().view(np.uint64) << _HALF, sizes) | keys
+    return Tally(keys, holders, tags)
 
 
 def _answer(cells: pa.Table) -> pa.Table:
@@ -108,16 +150,39 @@ def _answer(cells: pa.Table) -> pa.Table:
     totals = over_blocks(np.add, holders.astype(np.int64))
     shared = np.flatnonzero(totals > 1)
     answers = Tally(keys[shared], totals[shared], over_blocks(np.minimum, tags)[shared] if len(tags) else tags)
+    return _replies(cells, sizes, shared, answers)
+
+
+def _merged(reports: Tally) -> Tally:
+    """One tally of several that lie end to end."""
+    order = np.argsort(reports.keys, kind="stable")
+    starts = run_starts(reports.keys[order])
+    tags = np.minimum.reduceat(reports.tags[order], starts) if len(reports.tags) else reports.tags
+    return Tally(reports.keys[order[starts]], np.add.reduceat(reports.holders[order].astype(np.int64), starts), tags)
+
+
+def _pass_back(cells: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer the reports that a relay had, from the ``answers`` to its own."""
+    sizes, reports = _unpack(cells)
+    known = read_answers(answers)
+    shared, entries = known.locate(reports.keys)
+    tags = known.tags[entries] if len(known.tags) else known.tags
+    return _replies(cells, sizes, shared, Tally(reports.keys[shared], known.holders[entries], tags))
+
+
+def _replies(cells: pa.Table, sizes: list[int], shared: np.ndarray, answers: Tally) -> pa.Table:
+    """The ``answers`` for the keys at the places ``shared`` in ``cells``, each addressed as its report was."""
     bounds = np.searchsorted(shared, offsets(sizes))
-    return _cells(cells["block"].to_numpy(), cells["bucket"].to_numpy(), bounds, answers).filter(np.diff(bounds) > 0)
+    replies = _cells(cells["block"].to_numpy(), cells["bucket"].to_numpy(), bounds, answers, answers.keys.dtype.str)
+    return replies.filter(np.diff(bounds) > 0)
 
 
-def _cells(blocks: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, tally: Tally) -> pa.Table:
+def _cells(blocks: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, tally: Tally, key_type: str) -> pa.Table:
     return pa.table(
         {
             "block": pa.array(blocks, pa.int64()),
             "bucket": buckets,
-            "keys": byte_strings(tally.keys.astype("<u4"), bounds),
+            "keys": byte_strings(tally.keys.astype(key_type), bounds),
             "holders": byte_strings(np.minimum(tally.holders, 0xFFFFFFFF).astype("<u4"), bounds),
             "tags": byte_strings(tally.tags.astype("<i8"), np.minimum(bounds, len(tally.tags))),
         }
@@ -125,6 +190,7 @@ def _cells(blocks: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, tally: T
 
 
 def _unpack(cells: pa.Table) -> tuple[list[int], Tally]:
-    keys, holders, tags = (cells[name].to_pylist() for name in Tally._fields)
-    unpacked = map(np.frombuffer, map(b"".join, (keys, holders, tags)), ("<u4", "<u4", "<i8"))
-    return [len(part) // 4 for part in keys], Tally(*unpacked)
+    keys, holders, tags = (b"".join(cells[name].to_pylist()) for name in Tally._fields)
+    types = ("<u8" if len(keys) > len(holders) else "<u4", "<u4", "<i8")
+    sizes = [size // 4 for size in pc.binary_length(cells["holders"]).to_pylist()]
+    return sizes, Tally(*map(np.frombuffer, (keys, holders, tags), types))
