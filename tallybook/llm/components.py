@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.skew import look_up
+from tallybook.skew import busy_keys, look_up
 from tallybook.storage.scratch import materialize, materialize_result
 
 
@@ -18,15 +18,16 @@ def component_roots(links: DataFrame) -> DataFrame:
         edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
         edges = edges.where(F.col("node") != F.col("root"))
         while True:
-            nodes = materialize(edges.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("last")))
+            ends = F.min("root").alias("root"), F.max("root").alias("last")
+            nodes = materialize(edges.groupBy("node").agg(*ends, F.count("*").alias("degree")))
             above = nodes.select(F.col("node").alias("root"), F.col("root").alias("above"))
             nodes = materialize(look_up(nodes, above, ["root"], "left"))
             if nodes.where(F.col("above").isNotNull() | (F.col("last") != F.col("root"))).isEmpty():
                 return nodes.select("node", "root")
             skipped = nodes.select("node", F.coalesce("above", "root").alias("root"), F.col("root").alias("least"))
+            is_hub = busy_keys(nodes, ["node"], weight="degree")
             handed_over = (
-                edges.select("node", F.col("root").alias("other"))
-                .join(skipped, "node")
+                look_up(edges.select("node", F.col("root").alias("other")), skipped, ["node"], busy=is_hub)
                 .where(F.col("other") != F.col("least"))
                 .select(F.col("other").alias("node"), "root")
             )

@@ -1,8 +1,9 @@
 """Find near-duplicate documents by weighted MinHash over TF-IDF word shingles.
 
-A shingle weighs ``(1 + ln tf) * (1 + ln(N / df) / ln N)``, with ``df`` counted over all ``N`` distinct texts. So
-boilerplate counts half as much as a text's own words. The second factor stays between 1 and 2 at every corpus size:
-were it unbounded, the shingles of a very large family of copies would weigh nothing beside each copy's few edits.
+A shingle weighs ``(1 + ln tf) * (1 + ln(N / df) / ln(N / 16))``, with ``df`` counted over all ``N`` distinct texts and
+taken as 16 at least. So boilerplate counts half as much as a text's own words, while what only a few copies share
+counts in full. The second factor stays between 1 and 2 at every corpus size: were it unbounded, the shingles of a very
+large family of copies would weigh nothing beside each copy's few edits.
 """
 
 from collections.abc import Iterator
@@ -34,6 +35,9 @@ _PART_SIZE = 2000
 # A shingle is rare if no more than this many distinct texts have it.
 _RARE_HOLDERS = 16
 
+# A shingle has its full weight unless more distinct texts than this have it.
+_FEW_HOLDERS = 16
+
 # A text's parity bitmap has this many 64-bit words.
 _PARITY_WORDS = 16
 
@@ -83,7 +87,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
         )
         vectors = materialize(_vectors(rows.where(F.col("doc_id").isNotNull()), texts, settings))
         copied = texts.where(F.col("copies") > 1).select("digest", "first_id")
-        copies = look_up(named, copied, ["digest"]).select("doc_id", "first_id")
+        busy = busy_keys(texts.where(F.col("copies") > 1), ["digest"], weight="copies")
+        copies = look_up(named, copied, ["digest"], busy=busy).select("doc_id", "first_id")
         roots = _connect(vectors, copies, settings.threshold - _ROUNDING)
         return _with_class(members.select("doc_id"), roots)
 
@@ -124,7 +129,7 @@ class _Shingles:
         holders = np.ones(len(self.keys))
         found, entries = shared.locate(self.keys)
         holders[found] = np.minimum(shared.holders[entries], corpus_size)
-        rarity = 2 - np.log(holders) / np.log(max(corpus_size, 2))
+        rarity = 2 - np.log(np.maximum(holders / _FEW_HOLDERS, 1)) / np.log(max(corpus_size / _FEW_HOLDERS, 2))
         weights = ((1 + np.log(self.frequencies)) * rarity[self.which]).astype(np.float32)
         texts = _WeightedTexts(self.ids, self.owners, self.keys[self.which], weights, holders[self.which])
 
@@ -228,7 +233,8 @@ def _connect(vectors: DataFrame, copies: DataFrame, threshold: float) -> DataFra
     banded = vectors.select("doc_id", "total", "shared", "distinctive", F.explode("bands").alias("band"))
     typical_first = F.struct(-F.col("shared") / F.col("total"), "doc_id")
     buckets = banded.groupBy("band").agg(F.min_by("doc_id", typical_first).alias("centre"), F.count("*").alias("size"))
-    members = materialize(look_up(banded, materialize(buckets.where(F.col("size") > 1).drop("size")), ["band"]))
+    buckets = materialize(buckets.where(F.col("size") > 1))
+    members = materialize(look_up(banded, buckets.drop("size"), ["band"], busy=busy_keys(buckets, ["band"], "size")))
 
     to_centre = _similarities(members.where(F.col("doc_id") != F.col("centre")), vectors)
     links = to_centre.where(F.col("similarity") >= threshold).select("doc_id", "centre")

@@ -5,13 +5,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallybook import skew
 from tallybook.llm import near_dedup
 from tallybook.llm.components import component_roots
 from tallybook.llm.near_dedup import Settings, drop_near_duplicates, near_duplicate_classes
 from tallybook.llm.weighted_minhash import consistent_samples
 from tests.llm.support import documents, edited, prose, words_of
-from tests.support import bag
+from tests.support import bag, session_settings
 
 
 def least_connected(nodes, links):
@@ -29,7 +31,7 @@ def brute_force(rows):
         words = words_of((text or "").lower())
         shingles[text or ""] = Counter(zip(*(words[ahead:] for ahead in range(5))))
     holders = Counter(shingle for own in shingles.values() for shingle in own)
-    rarity = {shingle: 2 - math.log(count) / math.log(len(shingles)) for shingle, count in holders.items()}
+    rarity = {shingle: 2 - math.log(max(count / 16, 1), len(shingles) / 16) for shingle, count in holders.items()}
     vectors = {text: {s: (1 + math.log(n)) * rarity[s] for s, n in own.items()} for text, own in shingles.items()}
 
     def linked(a, b):
@@ -78,6 +80,12 @@ def test_links_are_found_in_buckets_whose_centre_is_unlike_them(spark, monkeypat
     assert comparisons[1] > 0 and sum(comparisons) < 5 * len(rows)
 
 
+def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
+    # 80 of 100 shingles are shared, and then 79 of 100.
+    rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
+    assert bag(near_duplicate_classes(documents(spark, rows))) == bag([(1, 1), (2, 1), (3, 3), (4, 4)])
+
+
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (8, None), (9, ""), (5, "alone")]
@@ -99,9 +107,20 @@ def test_samples_agree_as_often_as_the_sets_are_similar(size):
     assert (samples[0] == samples[1]).mean() == pytest.approx(weights.min(0).sum() / weights.max(0).sum(), abs=0.03)
 
 
-def test_components_of_a_shuffled_path_and_a_hub(spark):
+def test_components_of_a_shuffled_path_and_of_a_hub_that_is_never_shuffled_to_one_task(spark, monkeypatch):
+    join, hint, broadcast, largest_groups = skew.join_on_keys, F.broadcast, [], []
+
+    def watched_join(left, right, keys, how):
+        if right not in broadcast:
+            largest_groups.append((*keys, left.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0))
+        return join(left, right, keys, how)
+
+    monkeypatch.setattr(skew, "join_on_keys", watched_join)
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcast.append(hint(rows)) or broadcast[-1])
     path = random.Random(1).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(100, 400)), (77, 77)]
     expected = least_connected({node for link in links for node in link}, links)
-    roots = component_roots(spark.createDataFrame(links, "a long, b long"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        roots = component_roots(spark.createDataFrame(links, "a long, b long"))
+    assert {key for key, _ in largest_groups} == {"node", "root"} and max(size for _, size in largest_groups) < 50
     assert bag(roots) == bag((node, root) for node, root in expected.items() if node != root)
