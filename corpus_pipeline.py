@@ -9,6 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallybook.llm import packing
 from tallybook.llm.line_dedup import without_frequent_lines
@@ -16,30 +17,36 @@ from tallybook.llm.mixing import apply_mix, plan_mix
 from tallybook.llm.near_dedup import drop_near_duplicates
 from tallybook.llm.quality import drop_low_quality
 from tallybook.plans.workspace import read_table
-from tallybook.session import build_session
+from tallybook.session import job_session
 from tallybook.storage.scratch import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects: junk, toxic documents, and null and empty texts.
 
-    A null source or language is a site of its own, and repeated rows stay or go together.
+    A null source or language is a site of its own, and repeated rows stay or go together. A score that ties with the
+    threshold is kept.
     """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), veto="toxic")
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop frequent lines, and keep ``n_chars`` true.
+    """Drop frequent lines, and keep ``n_chars`` true if the documents have it.
 
     Every row stays, even one that loses all its lines. Null texts stay null, and repeated rows count as one document.
+    Rows that tie for the largest id of a frequent line all keep it.
     """
-    return without_frequent_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    kept = without_frequent_lines(docs)
+    if "n_chars" not in docs.columns or not isinstance(kind := docs.schema["n_chars"].dataType, NumericType):
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(kind))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of exact or near copies.
 
     Null and empty texts are copies of each other. Of repeated rows one stays, and so does every row without an id.
+    A pair whose similarity ties with the threshold counts as copies.
     """
     return drop_near_duplicates(docs)
 
@@ -47,7 +54,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out, keep or repeat each document, so that the sources meet their targets.
 
-    Texts without words are left out. Null is a source of its own, and repeated rows are rounded one by one.
+    Texts without words are left out. Null is a source of its own, and repeated rows are rounded one by one. Documents
+    that tie in size trade in the order of a hash, so reruns agree.
     """
     return apply_mix(docs, plan_mix(docs))
 
@@ -56,6 +64,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Each piece of each row, with its token ids and its place in a sequence. ``packing.assemble`` joins them up.
 
     A null or empty text is just the end token, and a repeated row is packed each time. Extra columns are dropped.
+    Pieces that tie in length fill the places of that length in a fixed order, so reruns agree.
     """
     return packing.pack(packing.tokenize(docs))
 
@@ -82,7 +91,7 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the padded sequences")
     options = parser.parse_args()
-    packing.assemble(run(build_session(), options.tables)).write.parquet(options.output)
+    packing.assemble(run(job_session(), options.tables)).write.parquet(options.output)
 
 
 if __name__ == "__main__":
