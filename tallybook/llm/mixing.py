@@ -46,8 +46,9 @@ def plan_mix(
 
     One row comes back per row, with ``ROW_KEYS`` and ``source``; other columns are ignored. Null is a source of its
     own, ordered last. A null or empty text has size 0 and is not taken, and a very long one is taken whole or not at
-    all. Repeated rows are rounded one by one. An empty table gives an empty plan. The same rows and ``seed`` give the
-    same plan however they are partitioned. A node of the tree has about ``fan_in`` rows.
+    all. Repeated rows are rounded one by one. An empty table gives an empty plan. Rows that tie in size trade in the
+    order of a hash, so the same rows and ``seed`` give the same plan however they are partitioned. A node of the tree
+    has about ``fan_in`` rows.
     """
     if fan_in < 2:
         raise ValueError("a tree needs a fan-in of at least 2")

@@ -9,6 +9,7 @@ import corpus_pipeline
 from tests.llm.support import documents, edited, prose
 from tests.llm.test_packing import plain_ids
 from tests.llm.test_quality import junk, label_table, rude
+from tests.support import bag
 
 NOTICE = "all rights in this page are kept by its several owners"
 
@@ -78,3 +79,15 @@ def test_the_mix_repeats_documents_and_every_copy_is_packed(outputs):
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_later_stages_take_null_and_empty_texts_and_add_no_column(spark):
+    text = prose(1, 40)
+    rows = [(1, None, "a", "en"), (2, "", "a", "en"), (3, text, "a", "en"), (4, prose(2, 40), "a", "en")]
+    docs = documents(spark, rows)
+    done = {name: stage(spark, docs, "unused").collect() for name, stage in corpus_pipeline.STAGES[1:]}
+    assert bag(done["line_dedup"]) == bag(rows)
+    assert bag(done["near_dedup"]) == bag([rows[0], *rows[2:]])
+    assert set(bag(done["source_mix"])) == set(rows[2:]) and len(done["source_mix"]) == 3
+    lengths = {row.doc_id: row.length for row in done["packing"]}
+    assert [lengths[doc_id] for doc_id in (1, 2, 3)] == [1, 1, len(plain_ids(text)) + 1]

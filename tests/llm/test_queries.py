@@ -1,13 +1,36 @@
-"""The queries over the sample tables, against their SQL."""
+"""The queries over the sample tables, against their SQL or against plain Python."""
+
+import math
+import struct
+from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import accumulate, cycle
+from zlib import crc32
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tallybook.llm import queries
 from tallybook.plans.cross_check import cross_check_sql
+from tests.llm import test_near_dedup, test_repetition
+from tests.llm.support import words_of
+from tests.llm.test_packing import plain_ids
+from tests.llm.test_secret_scan import scan_everywhere
 from tests.support import bag
 
 
+def by_id(data_dir: str) -> dict[int, dict]:
+    return {doc["doc_id"]: doc for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+
+
+def beside_documents(result, data_dir: str) -> list[tuple]:
+    """Each row of a result that has one per document, with that document."""
+    docs, rows = by_id(data_dir), result.collect()
+    assert sorted(row.doc_id for row in rows) == sorted(docs)
+    return [(row, docs[row.doc_id]) for row in rows]
+
+
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.nearest_vectors, queries.line_dedup])
 def test_query_matches_its_sql(spark, larger_dir, query):
     tables = duckdb.connect()
@@ -17,3 +40,100 @@ def test_query_matches_its_sql(spark, larger_dir, query):
     result = query(spark, larger_dir)
     assert result.columns == [column[0] for column in expected.description]
     assert bag(result) == bag(expected.fetchall())
+
+
+def test_pieces_cover_every_token_once_and_fill_their_sequences_without_gaps(spark, sample_dir):
+    ids = {doc_id: [*plain_ids(doc["text"]), 2] for doc_id, doc in by_id(sample_dir).items()}
+    in_document, in_sequence = defaultdict(list), defaultdict(list)
+    for piece in queries.sequence_packing(spark, sample_dir).collect():
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == crc32(struct.pack(f"<{piece.length}I", *own))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        in_document[piece.doc_id].append((piece.start, piece.length))
+        in_sequence[piece.sequence_id].append((piece.offset, piece.length))
+
+    def gapless_length(parts: list[tuple[int, int]]) -> int:
+        starts, lengths = zip(*sorted(parts))
+        *expected, total = accumulate(lengths, initial=0)
+        assert list(starts) == expected
+        return total
+
+    assert all(gapless_length(in_document[doc_id]) == len(own) for doc_id, own in ids.items())
+    filled = [gapless_length(parts) for parts in in_sequence.values()]
+    assert max(filled) <= 4096 and len(filled) <= 1.05 * sum(filled) / 4096 + 1
+
+
+def test_secrets_are_those_of_a_scan_of_the_whole_text(spark, larger_dir):
+    seen = Counter()
+    for row, doc in beside_documents(queries.secret_scan(spark, larger_dir), larger_dir):
+        found = scan_everywhere(doc["text"])
+        spans, kinds = [":".join(map(str, span)) for span in found], Counter(kind for kind, _, _ in found)
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in spans] == spans
+        seen += kinds
+    assert seen
+
+
+def test_repetition_measures_are_those_of_plain_counting(spark, sample_dir):
+    for row, doc in beside_documents(queries.repetition_rules(spark, sample_dir), sample_dir):
+        found = test_repetition.brute_force(doc["text"])
+        assert all(row[name] == found[name] for name in row.__fields__[1:6])
+        assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
+        assert not (row.kept and row.base_failed)
+
+
+def test_classes_of_near_duplicates_are_those_of_all_pairs(spark, sample_dir):
+    classes = test_near_dedup.brute_force([(doc_id, doc["text"]) for doc_id, doc in by_id(sample_dir).items()])
+    expected = [(doc_id, class_id, doc_id == class_id) for doc_id, class_id in classes.items()]
+    assert bag(queries.near_duplicates(spark, sample_dir)) == bag(expected)
+
+
+def test_sources_get_the_targets_of_sharing_out_the_excess_again_and_again(spark, larger_dir):
+    rows, sizes, taken = beside_documents(queries.source_mix(spark, larger_dir), larger_dir), Counter(), Counter()
+    for row, doc in rows:
+        assert row.size == len(words_of(doc["text"])) and row.taken in (0, row.size, 2 * row.size)
+        sizes[doc["source"]] += row.size
+        taken[doc["source"]] += row.taken
+
+    weights, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while weights:
+        unit = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 2 * sizes[source] for source in weights if unit * weights[source] > 2 * sizes[source]}
+        targets |= full or {source: unit * weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    for row, doc in rows:
+        assert (row.source_size, row.target) == (sizes[doc["source"]], pytest.approx(targets[doc["source"]]))
+    assert dict(taken) == pytest.approx(targets, rel=0.05)
+
+
+def test_site_priors_are_the_posteriors_of_all_other_documents(spark, larger_dir):
+    rows = beside_documents(queries.quality_scores(spark, larger_dir), larger_dir)
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for row, doc in rows:
+        hosts[doc["source"]].append(row.text_score)
+        paths[doc["source"], doc["lang"]].append(row.text_score)
+
+    def posterior(scores: list[float], prior: float, worth: float, own: float | None = None) -> float:
+        return (sum(scores) - (own or 0) + worth * prior) / (len(scores) - (own is not None) + worth)
+
+    def strength(sites: list[tuple[list[float], float]]) -> float:
+        excess = sum(len(own) * (sum(own) / len(own) - mean) ** 2 - mean * (1 - mean) for own, mean in sites)
+        scale = sum((len(own) - 1) * mean * (1 - mean) for own, mean in sites)
+        return min(max(scale / excess - 1, 2), 10_000) if excess > 0 else 10_000
+
+    def logit(chance: float) -> float:
+        return math.log(chance / (1 - chance))
+
+    corpus = (sum(row.text_score for row, _ in rows) + 1) / (len(rows) + 2)
+    of_hosts = strength([(scores, corpus) for scores in hosts.values()])
+    of_paths = strength([(scores, posterior(hosts[host], corpus, of_hosts)) for (host, _), scores in paths.items()])
+    base_rates = []
+    for row, doc in rows:
+        host = posterior(hosts[doc["source"]], corpus, of_hosts, row.text_score)
+        path = posterior(paths[doc["source"], doc["lang"]], host, of_paths, row.text_score)
+        assert row.site_prior == pytest.approx(path) and row.kept == (row.score >= 0.5)
+        if 1e-6 < row.text_score < 1 - 1e-6:
+            base_rates.append(logit(row.text_score) + logit(path) - logit(row.score))
+    # The site's prior takes the place of one and the same base rate in every score.
+    assert max(base_rates) == pytest.approx(min(base_rates))
