@@ -7,6 +7,11 @@ generalised Jaccard similarity: the sum of the lesser weights over the sum of th
 For each sample, a term draws ``r`` and ``c`` from Gamma(2, 1) and ``b`` from (0, 1), all hashed from the term alone.
 Its level is ``t = floor(ln(weight) / r + b)`` and its rank ``c / exp(r (t - b + 1))``. The sample is the term of least
 rank, with its level.
+
+Logarithms are slow in Spark, so the three are drawn in an order that mostly needs none. A Gamma(2, 1) number is the sum
+of two exponential ones, and the share of either is uniform and independent of the sum. From exponential ``x``, ``y``
+and ``z``, take ``c = x + y``, ``r = ln(c / x) + z`` and ``b = z / r``. The rank is then ``x / exp(r t)``. At level 0,
+which is that of every word that occurs once, it is just ``x``.
 """
 
 from collections.abc import Sequence
@@ -24,8 +29,8 @@ _SAMPLE_BITS = 4 * SAMPLE_DIGITS
 # once in e^20 samples, 7,000 times less often than hashes agree. A term that is sure to rank higher is not worked out.
 _RANK_LIMIT = 20.0
 
-# The logarithm of a rank is compared to this many binary places.
-_RANK_PLACES = 36
+# Ranks are compared as 1 - exp(-rank), to this many binary places. At level 0 that is simply a uniform number.
+_RANK_BITS = 63 - _SAMPLE_BITS
 
 
 def fingerprints(docs: DataFrame, samples: int = 64, seed: int = 0, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -42,21 +47,24 @@ def fingerprints(docs: DataFrame, samples: int = 64, seed: int = 0, keys: Sequen
     texts = docs.select(*row, F.xxhash64(text_or_empty()).alias("text_hash"), _runs(text_or_empty()).alias("runs"))
     row = texts.columns[:-1]
 
-    run, sample = F.col("run"), F.col("sample")
-    term = F.substring_index(run, " ", 1)
-    count = F.octet_length(run) / (F.octet_length(term) + 1)
-    # No term weighs less than 1, so their number bounds the total weight. The first is always worked out.
-    limit = F.when(F.col("place") == 0, float("inf")).otherwise(_RANK_LIMIT / F.col("term_count"))
-    terms = (
-        texts.select(*row, F.size("runs").alias("term_count"), F.posexplode_outer("runs").alias("place", "run"))
-        .withColumns({"term": F.xxhash64(F.lit(seed), term), "weight": 1 + F.log(count), "limit": limit})
-        .select(*row, "term", F.log("weight").alias("log_weight"), (F.col("limit") * F.col("weight")).alias("reach"))
+    word = F.substring_index("run", " ", 1)
+    terms = texts.select(*row, F.size("runs").alias("term_count"), F.explode_outer("runs").alias("run")).withColumns(
+        {"term": F.xxhash64(F.lit(seed), word), "count": F.octet_length("run") / (F.octet_length(word) + 1)}
     )
-    drawn = _draw(terms.withColumn("sample", F.explode(F.lit(list(range(samples))))))
-    least = drawn.groupBy(*row).agg(*(F.min(F.when(sample == n, F.col("draw"))).alias(f"s{n}") for n in range(samples)))
-    digits = (F.right(F.lpad(F.hex(name), 16, "0"), F.lit(SAMPLE_DIGITS)) for name in least.columns[len(row) :])
+
+    # Every term is entered at level 0. If its true level is higher, its rank there is lower, so that does no harm.
+    def draw(sample: int) -> Column:
+        at_level_0 = _packed(_random_bits(F.lit(sample), 0), F.col("term"))
+        # The code that Spark generates for ``if`` is faster than that for ``when``.
+        above = F.call_function("if", F.col("sample") == sample, F.col("draw"), F.lit(None))
+        return F.call_function("if", F.isnull("sample"), at_level_0, above)
+
+    drawn = _with_higher_levels(terms, samples)
+    least = drawn.groupBy(*row).agg(*(F.min(draw(n)).alias(f"s{n}") for n in range(samples)))
+    winners = F.array(*least.columns[len(row) :])
+    digits = F.transform(winners, lambda winner: F.lpad(F.hex(_kept_bits(winner)), SAMPLE_DIGITS, "0"))
     named = (F.col(own).alias(name) for own, name in zip(row, keys))
-    return least.select(*named, F.lower(F.concat(*digits)).alias("fingerprint"))
+    return least.select(*named, F.lower(F.array_join(digits, "")).alias("fingerprint"))
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -75,25 +83,41 @@ def _runs(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.array_join(words, " "), F.lit(" ")), F.lit(r"([^ ]*+ )\1*+"), 0)
 
 
-def _draw(pairs: DataFrame) -> DataFrame:
-    """The pairs of ``term`` and ``sample`` that might win, with their ``draw``: the rank, and below it the sample.
+def _with_higher_levels(terms: DataFrame, samples: int) -> DataFrame:
+    """Each term once with a null ``sample``, and again with its ``draw`` for each that it might win above level 0."""
+    is_repeated, weight, sample = F.col("count") > 1, F.col("weight"), F.col("sample")
+    tried = F.when(is_repeated, F.lit([None, *range(samples)])).otherwise(F.array(F.lit(None).cast("int")))
+    u_x, u_y, u_z = ((_random_bits(sample, use) + 0.5) * 2.0**-_RANK_BITS for use in range(3))
+    exponential = {"x": -F.log(1 - u_x), "y": -F.log(1 - u_y), "z": -F.log(u_z)}
 
-    A Gamma(2, 1) number is minus the logarithm of a product of two uniform ones. With ``p`` as that product for ``r``
-    and ``q`` for ``c``, the rank is at least ``p (1 - q) / weight``, which takes no logarithm to tell.
-    """
-    r_bits, c_bits, b_bits = (F.xxhash64(F.lit(use), F.col("term").bitwiseXOR(F.col("sample"))) for use in range(3))
-    p, q = (_uniform(F.shiftrightunsigned(bits, 32)) * _uniform(bits) for bits in (r_bits, c_bits))
-    r, b, level = F.col("r"), F.col("b"), F.col("level")
-    rank = F.floor((F.log(-F.log(q)) - r * (level - b + 1)) * float(2**_RANK_PLACES))
-    chosen = F.xxhash64("term", level).bitwiseAND((1 << _SAMPLE_BITS) - 1)
+    # A level above 0 takes y <= (weight - 1) x, and its rank is at least x exp(-z) / weight. Both are tested with
+    # u <= -ln(1 - u) <= u / (1 - u). No term weighs less than 1, so their number bounds the total weight.
+    might_rise = u_y * (1 - u_x) <= (weight - 1) * u_x
+    might_win = u_x * u_z * F.col("term_count") < _RANK_LIMIT * weight
+
+    x, y, z, r, level = map(F.col, ("x", "y", "z", "r", "level"))
+    rank = F.floor((1 - F.exp(-x * F.exp(-r * level))) * 2.0**_RANK_BITS)
     return (
-        pairs.where(p * (1 - q) < F.col("reach"))
-        .withColumns({"r": -F.log(p), "b": _uniform(b_bits)})
-        .withColumn("level", F.floor(F.col("log_weight") / r + b))
-        .withColumn("draw", F.shiftleft(rank, _SAMPLE_BITS).bitwiseOR(chosen))
+        terms.withColumn("weight", F.when(is_repeated, 1 + F.log("count")))
+        .withColumn("log_weight", F.log(weight))
+        .withColumn("sample", F.explode(tried))
+        .where(sample.isNull() | (might_win & might_rise))
+        .withColumns({name: F.when(sample.isNotNull(), value) for name, value in exponential.items()})
+        .withColumn("r", F.log(1 + y / x) + z)
+        .withColumn("level", F.floor((F.col("log_weight") + z) / r))
+        .withColumn("draw", F.when(level > 0, _packed(rank, F.xxhash64("term", level))))
     )
 
 
-def _uniform(bits: Column) -> Column:
-    """Strictly between 0 and 1, from the lower 32 of ``bits``."""
-    return (bits.bitwiseAND(0xFFFFFFFF) + 0.5) * 2.0**-32
+def _random_bits(sample: Column, use: int) -> Column:
+    """A number of ``_RANK_BITS`` bits for one of a term's three uses in one sample."""
+    return F.shiftrightunsigned(F.xxhash64(F.col("term").bitwiseXOR(3 * sample + use)), 64 - _RANK_BITS)
+
+
+def _packed(rank: Column, identity: Column) -> Column:
+    """One number that sorts by ``rank``, and ends in the bits of ``identity`` that a fingerprint keeps."""
+    return F.shiftleft(rank, _SAMPLE_BITS).bitwiseOR(_kept_bits(identity))
+
+
+def _kept_bits(number: Column) -> Column:
+    return number.bitwiseAND((1 << _SAMPLE_BITS) - 1)
