@@ -64,7 +64,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Each piece of each row, with its token ids and its place in a sequence. ``packing.assemble`` joins them up.
 
     A null or empty text is just the end token, and a repeated row is packed each time. Extra columns are dropped.
-    Pieces that tie in length fill the places of that length in a fixed order, so reruns agree.
+    Pieces that tie in length take their places in order of id and start, so reruns agree.
     """
     return packing.pack(packing.tokenize(docs))
 
