@@ -70,7 +70,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
     pieces give no sequences. The planner combines up to ``depth`` pieces; what that leaves is packed greedily.
 
     Only the histogram of lengths is ever collected. Pieces of one size are numbered in parallel, however many there
-    are, and a piece's number decides its sequence.
+    are, in order of id and start. A piece's number decides its sequence, so ties in length always fall the same way.
     """
     stored = materialize(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("doc")))
     sizes = stored.select("piece", "doc.doc_id", "doc.start", "doc.length")
