@@ -2,7 +2,7 @@
 
 Requests never meet postings directly, since a busy distributor has very many of both. Postings are first summed
 by month, and a request is expanded only to the months in which its distributor has any, so a range of centuries
-costs no more than one of years.
+costs no more than one of years. In every join, the requests of the busiest distributors are split among tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,11 @@ from tallybook.operators.postings import dated_postings
 from tallybook.operators.ranges import label_of_window, narrow_to_window, valid_items
 from tallybook.operators.running import with_running_sums
 from tallybook.operators.totals import account_totals
-from tallybook.skew import look_up
+from tallybook.skew import KeyCensus, look_up, split_join
 from tallybook.storage.scratch import materialize
 
 _WINDOW = (DISTRIBUTOR, "lo_month", "hi_month")
+_MONTH = (DISTRIBUTOR, "month_index")
 
 # One account in one month.
 _CELL = (DISTRIBUTOR, "month_index", COUNTRY, BALANCE_TYPE)
@@ -28,17 +29,17 @@ def statements(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """``total`` per request, window, country and balance type. A request without a distributor matches nothing."""
     postings = dated_postings(ledger.where(F.col(DISTRIBUTOR).isNotNull()))
     monthly = materialize(account_totals(postings, "month_index").drop("row_count"))
-    wanted = materialize(_requested_months(requests.select("request_id", DISTRIBUTOR, "range_expr"), monthly))
+    askers = KeyCensus(requests, [DISTRIBUTOR])
+    wanted = materialize(_requested_months(requests.select("request_id", DISTRIBUTOR, "range_expr"), monthly, askers))
     # Many requests ask for the same window of the same distributor. It is added up once for all of them.
     totals = (
-        wanted.select(*_WINDOW, "month_index")
-        .distinct()
-        .join(monthly, [DISTRIBUTOR, "month_index"])
+        split_join(wanted.select(*_WINDOW, "month_index").distinct(), monthly, _MONTH, askers.parts)
         .groupBy(*_WINDOW, COUNTRY, BALANCE_TYPE)
         .agg(format_total(F.sum("exact_total")).alias("total"))
     )
     windows = wanted.select("request_id", "freq", *_WINDOW).distinct().withColumn("period", label_of_window())
-    return windows.join(totals, list(_WINDOW)).select("request_id", "period", COUNTRY, BALANCE_TYPE, "total")
+    answered = split_join(windows, totals, _WINDOW, askers.parts)
+    return answered.select("request_id", "period", COUNTRY, BALANCE_TYPE, "total")
 
 
 class LedgerHistory:
@@ -59,12 +60,9 @@ class LedgerHistory:
         """``exact_total`` per request, window, country and balance type, of postings loaded by ``requested_at``."""
         asked_at = F.col("requested_at")
         requests = requests.select("request_id", DISTRIBUTOR, "range_expr", "requested_at")
-        wanted = materialize(
-            _requested_months(requests, self.cells)
-            .distinct()
-            .join(self.cells, [DISTRIBUTOR, "month_index"])
-            .where(F.col("first_loaded_at") <= asked_at)
-        )
+        askers = KeyCensus(requests, [DISTRIBUTOR])
+        cells = split_join(_requested_months(requests, self.cells, askers).distinct(), self.cells, _MONTH, askers.parts)
+        wanted = materialize(cells.where(F.col("first_loaded_at") <= asked_at))
         # Most months had all their postings when the request was made. Only the others need their history.
         complete = F.col("last_loaded_at") <= asked_at
         known = wanted.where(complete).unionByName(self._as_known(wanted.where(~complete)))
@@ -83,10 +81,11 @@ class LedgerHistory:
         return summed.where(F.col("request_id").isNotNull()).select(*wanted.columns)
 
 
-def _requested_months(requests: DataFrame, activity: DataFrame) -> DataFrame:
+def _requested_months(requests: DataFrame, activity: DataFrame, askers: KeyCensus) -> DataFrame:
     """One row per valid item and month in it that ``activity`` has for the distributor, with the month's window."""
     # The calendar bounds the length of these lists, however many postings a distributor has.
     calendars = materialize(activity.groupBy(DISTRIBUTOR).agg(F.collect_set("month_index").alias("months")))
     covered = F.filter("months", lambda month: month.between(F.col("lo_month"), F.col("hi_month")))
-    months = valid_items(look_up(requests, calendars, [DISTRIBUTOR])).withColumn("month_index", F.explode(covered))
+    items = valid_items(look_up(requests, calendars, [DISTRIBUTOR], busy=askers.is_busy))
+    months = items.withColumn("month_index", F.explode(covered))
     return narrow_to_window(months).drop("pos", "item", "form", "months")

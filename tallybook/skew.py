@@ -1,5 +1,7 @@
 """Joins that shuffle little, and stay balanced when a few keys hold many rows, whatever the session's settings."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,22 +25,55 @@ _MAX_FILTER_WORDS = 1 << 21
 _VALUES_IN_A_FULL_WORD = 24
 
 
+class KeyCensus:
+    """The commonest ``keys`` of some rows, as many as there are tasks. Any other key has at most one task's share.
+
+    Finding them reads the rows once, so where those have been counted already, give the counts instead, and name their
+    column as ``weight``.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self._tasks = task_count(rows.sparkSession)
+        self._fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        self._counts = dict(
+            rows.groupBy(self._fingerprint.alias("key"))
+            .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
+            .where(F.col("count") >= BUSY_ROWS)
+            .orderBy(F.desc("count"), "key")
+            .limit(min(self._tasks, MAX_BUSY_KEYS))
+            .collect()
+        )
+
+    @property
+    def is_busy(self) -> Column:
+        """Whether a row has one of these keys."""
+        return self._fingerprint.isin(list(self._counts)) if self._counts else F.lit(False)
+
+    @property
+    def parts(self) -> Column:
+        """Into how many parts the rows of a key must be split for each to be one task's share at most."""
+        total, keys_by_parts = sum(self._counts.values()), defaultdict(list)
+        for key, count in self._counts.items():
+            # Rounding up to a power of two leaves few sets to look a key up in.
+            keys_by_parts[1 << (math.ceil(count * self._tasks / total) - 1).bit_length()].append(key)
+        cases = (F.when(self._fingerprint.isin(keys), parts) for parts, keys in keys_by_parts.items() if parts > 1)
+        return F.coalesce(*cases, F.lit(1))
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column:
-    """A condition on ``keys`` that holds for the commonest keys of ``rows``, as many as there are tasks.
+    """A condition on ``keys`` that holds for those of a :class:`KeyCensus`."""
+    return KeyCensus(rows, keys, weight).is_busy
+
 
-    Any other key then has at most one task's share of the rows. Finding them reads ``rows`` once, so where rows
-    have been counted already, give the counts instead, and name their column as ``weight``.
+def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], parts: Column) -> DataFrame:
+    """An inner join to a ``table`` that may have any number of rows per key, and so cannot be broadcast.
+
+    The ``rows`` of a key are dealt into as many ``parts`` as that expression of the keys gives, and the table's rows
+    for it are copied to each. Null equals null.
     """
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    commonest = (
-        rows.groupBy(fingerprint.alias("key"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
-        .where(F.col("count") >= BUSY_ROWS)
-        .orderBy(F.desc("count"), "key")
-        .limit(min(task_count(rows.sparkSession), MAX_BUSY_KEYS))
-        .collect()
-    )
-    return fingerprint.isin([row.key for row in commonest]) if commonest else F.lit(False)
+    dealt = rows.withColumn("_part", F.pmod(F.hash(*rows.columns), parts))
+    copied = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_on_keys(dealt, copied, [*keys, "_part"], "inner").drop("_part")
 
 
 def look_up(

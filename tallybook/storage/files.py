@@ -227,8 +227,9 @@ class HadoopStorage(Storage):
 
     def copy(self, source: str, target: str) -> None:
         """Copy one file to any file system. Its bytes stream through the driver, so this is a last resort."""
-        destination = self._path(target).getFileSystem(self._settings)
-        self._utilities.copy(self._filesystem, self._path(source), destination, self._path(target), False, self._settings)
+        original, copy = self._path(source), self._path(target)
+        destination = copy.getFileSystem(self._settings)
+        self._utilities.copy(self._filesystem, original, destination, copy, False, self._settings)
 
     def can_join(self, folder: str) -> bool:
         """Whether :meth:`join` works in ``folder``, as on HDFS."""

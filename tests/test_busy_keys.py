@@ -127,3 +127,12 @@ def test_corrections_too_many_for_a_filter_are_joined_without_copying_the_ledger
     corrected = apply_corrections(ledger, winners)
     assert corrected.inputFiles() == []
     assert bag(corrected) == expected
+
+
+def test_a_join_of_many_rows_to_many_splits_the_busy_key(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, F.col("id") % 40).alias("key"))
+    values = spark.createDataFrame([(None, "a"), (None, "b"), (4, "c"), (5, "d")], "key bigint, value string")
+    joined = skew.split_join(rows, values, ["key"], skew.KeyCensus(rows, ["key"]).parts)
+    expected = [(n, None, value) for n in range(4000) if n % 4 for value in "ab"]
+    assert bag(joined) == bag([*expected, *((n, 4, "c") for n in range(4, 4000, 40))])
+    assert joined.where("key IS NULL").select(F.spark_partition_id()).distinct().count() > 1
