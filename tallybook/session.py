@@ -48,6 +48,8 @@ def in_own_session(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     spark = rows.sparkSession
     own = spark.newSession()
     inherited = own.conf.getAll
+    # Joining a running session through a builder can leave core settings in it, and those must carry over too.
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for name, value in {**defaults, **spark.conf.getAll}.items():
         if inherited.get(name) != value:
             own.conf.set(name, value)

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tallybook.session import in_own_session
+from tallybook.session import build_session, in_own_session
 from tallybook.streaming.replay import replay_in_instalments
 from tallybook.streaming.totals import MonthlyTotals
 from tests.support import bag, posting, session_settings, table
@@ -20,6 +20,11 @@ def test_a_session_of_its_own_has_the_callers_settings_before_its_defaults(spark
     assert moved.count() == 3
 
 
+def test_core_settings_given_to_a_running_session_carry_over(spark):
+    joined = build_session(settings={"spark.scheduler.revive.interval": "2s"})
+    assert in_own_session(joined.range(1), {}).sparkSession.conf.get("spark.scheduler.revive.interval") == "2s"
+
+
 def test_replays_run_side_by_side_without_touching_the_sessions_settings(spark, tmp_path, monkeypatch):
     rows = [posting("1/1/2018", "2", loaded_at=datetime(2018, 1 + n % 12, 1)) for n in range(600)]
     ledger = table(spark, "ledger", rows)
