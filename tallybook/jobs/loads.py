@@ -16,7 +16,7 @@ from tallybook.sinks.tables import replace_table
 from tallybook.sources.landing import Deliveries, file_manifest
 from tallybook.sources.ledger import as_ledger
 from tallybook.storage.batch_tables import AppendTable, KeyedTable
-from tallybook.storage.scratch import materialize, scratch_scope
+from tallybook.storage.scratch import materialize_counted, scratch_scope
 
 QUARANTINE = "quarantine"
 
@@ -77,8 +77,8 @@ def merge_corrections(ledger: DataFrame, corrections: DataFrame, table_path: str
     """Write the corrected ledger, and a quarantine of the corrections that do not count. Returns the former."""
     replace_table(rejected_corrections(corrections), quarantine_path)
     with scratch_scope():
-        winners = materialize(winning_corrections(corrections))
-        return replace_table(apply_corrections(as_ledger(ledger), winners), table_path)
+        winners, winner_count = materialize_counted(winning_corrections(corrections))
+        return replace_table(apply_corrections(as_ledger(ledger), winners, winner_count), table_path)
 
 
 class MonthlyTotalsTable:

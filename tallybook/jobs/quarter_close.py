@@ -22,7 +22,7 @@ from tallybook.operators.postings import dated_postings, dated_rows, undated_row
 from tallybook.operators.reconciliation import GRACE_DAYS
 from tallybook.sinks.tables import replace_table
 from tallybook.sources.ledger import as_ledger
-from tallybook.storage.scratch import materialize, materialize_result
+from tallybook.storage.scratch import materialize, materialize_counted, materialize_result
 
 _POSTING = ("trx_id", *LEDGER_COLUMNS)
 _STEPS = ("raw_total", "resent_change", "correction_change")
@@ -61,8 +61,8 @@ def close_quarter(
         kept = F.when(F.isnull("trx_id"), F.col("copies")).otherwise(1)
         once = distinct.select(*_POSTING, F.explode(F.sequence(F.lit(1), kept)).alias("copy_no")).drop("copy_no")
 
-        winners = materialize(winning_corrections(corrections))
-        untouched, joined = split_by_corrections(once, winners.select("trx_id", "change_kind"))
+        winners, winner_count = materialize_counted(winning_corrections(corrections))
+        untouched, joined = split_by_corrections(once, winners.select("trx_id", "change_kind"), winner_count)
         replaced = F.isnotnull("change_kind")
         final = untouched.unionByName(joined.where(~replaced).select(*_POSTING)).unionByName(updated_rows(winners))
         postings = replace_table(dated_rows(final, *months).select(*_POSTING), f"{output_dir}/postings")

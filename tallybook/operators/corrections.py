@@ -11,8 +11,8 @@ from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import MONTH
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.totals import with_period_label
-from tallybook.skew import fits_a_filter, look_up, might_be_in
-from tallybook.storage.scratch import materialize
+from tallybook.skew import busy_keys, fits_a_filter, look_up, might_be_in
+from tallybook.storage.scratch import materialize_counted
 
 UPDATE = "U"
 DELETE = "D"
@@ -47,28 +47,36 @@ def updated_rows(winners: DataFrame) -> DataFrame:
     return winners.where(F.col("change_kind") == UPDATE).select("trx_id", *LEDGER_COLUMNS)
 
 
-def split_by_corrections(ledger: DataFrame, per_posting: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_corrections(
+    ledger: DataFrame, per_posting: DataFrame, posting_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The ledger rows that surely have no row in the stored ``per_posting``, and the others left-joined to it.
 
     The former, which are nearly all rows and all those without a ``trx_id``, are never shuffled. The latter are
     stored, and a posting number that is repeated very often does not send its rows to one task. If the corrections are
     too many for a filter to spare much, all rows with a ``trx_id`` are joined straight from the ledger.
+    ``per_posting`` is counted, unless its ``posting_count`` is given.
     """
-    corrected = per_posting.count()
-    if not fits_a_filter(corrected):
-        numbered = F.isnotnull("trx_id")
-        return ledger.where(~numbered), look_up(ledger.where(numbered), per_posting, ["trx_id"], "left")
-    concerned = might_be_in(per_posting, "trx_id", corrected)
-    return ledger.where(~concerned), look_up(materialize(ledger.where(concerned)), per_posting, ["trx_id"], "left")
-
-
-def apply_corrections(ledger: DataFrame, winners: DataFrame) -> DataFrame:
+    posting_count = per_posting.count() if posting_count is None else posting_count
+    if fits_a_filter(posting_count):
+        concerned = might_be_in(per_posting, "trx_id", posting_count)
+        rows, row_count = materialize_counted(ledger.where(concerned))
+    else:
+        concerned = F.isnotnull("trx_id")
+        rows = ledger.where(concerned)
+        row_count = rows.count()
+    busy = busy_keys(rows, ["trx_id"], row_count=row_count)
+    return ledger.where(~concerned), look_up(rows, per_posting, ["trx_id"], "left", busy)
+
+
+def apply_corrections(ledger: DataFrame, winners: DataFrame, winner_count: int | None = None) -> DataFrame:
     """The ledger after the stored ``winners``, raw as it was, with each row's ``origin``: ledger, updated or inserted.
 
     Columns that corrections lack are null in corrected rows.
     """
     replaced = F.isnotnull("_change")
-    untouched, joined = split_by_corrections(ledger, winners.select("trx_id", F.col("change_kind").alias("_change")))
+    changes = winners.select("trx_id", F.col("change_kind").alias("_change"))
+    untouched, joined = split_by_corrections(ledger, changes, winner_count)
     kept = untouched.unionByName(joined.where(~replaced).drop("_change")).withColumn("origin", F.lit("ledger"))
     known = joined.where(replaced).select("trx_id").distinct().withColumn("origin", F.lit("updated"))
     corrected = updated_rows(winners).join(known, "trx_id", "left").fillna({"origin": "inserted"})
@@ -80,9 +88,9 @@ def restated_totals(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Both ledgers are summed together.
     """
-    winners = materialize(winning_corrections(corrections))
+    winners, winner_count = materialize_counted(winning_corrections(corrections))
     rows = ledger.select("trx_id", *LEDGER_COLUMNS)
-    untouched, joined = split_by_corrections(rows, winners.select("trx_id", "change_kind"))
+    untouched, joined = split_by_corrections(rows, winners.select("trx_id", "change_kind"), winner_count)
     original = dated_postings(untouched.unionByName(joined, allowMissingColumns=True)).select(
         "month_index", *ACCOUNT, "amount", F.lit(True).alias("before"), F.isnull("change_kind").alias("after")
     )

@@ -17,6 +17,9 @@ BUSY_ROWS = 200
 # The most keys that are set apart, and so the most rows that are broadcast, however large the cluster.
 MAX_BUSY_KEYS = 20_000
 
+# A census by sample looks at about this many rows for each task, so it knows one task's share to within some 3%.
+_SAMPLED_PER_TASK = 1000
+
 # A Bloom filter has a 64-bit word for about this many values, and at most this many words, which is 16 MB.
 _VALUES_PER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 21
@@ -28,14 +31,23 @@ _VALUES_IN_A_FULL_WORD = 24
 class KeyCensus:
     """The commonest ``keys`` of some rows, as many as there are tasks. Any other key has at most one task's share.
 
-    Finding them reads the rows once, so where those have been counted already, give the counts instead, and name their
-    column as ``weight``.
+    Finding them reads the rows once and shuffles every distinct key. So where those have been counted already, give
+    the counts instead, and name their column as ``weight``. Or else give the ``row_count``: only a sample is then
+    shuffled, whose size depends on the cluster and not on the data. A census chooses a plan, and never changes a result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None, row_count: int | None = None):
         self._tasks = task_count(rows.sparkSession)
         self._fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        self._counts = dict(
+        if weight or row_count is None:
+            self._counts = self._commonest(rows, weight)
+        elif row_count < BUSY_ROWS:
+            self._counts = {}
+        else:
+            self._counts = self._commonest(rows.sample(min(_SAMPLED_PER_TASK * self._tasks / row_count, 1.0), seed=0))
+
+    def _commonest(self, rows: DataFrame, weight: str | None = None) -> dict[int, int]:
+        return dict(
             rows.groupBy(self._fingerprint.alias("key"))
             .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
             .where(F.col("count") >= BUSY_ROWS)
@@ -60,9 +72,9 @@ class KeyCensus:
         return F.coalesce(*cases, F.lit(1))
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column:
+def busy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None, row_count: int | None = None) -> Column:
     """A condition on ``keys`` that holds for those of a :class:`KeyCensus`."""
-    return KeyCensus(rows, keys, weight).is_busy
+    return KeyCensus(rows, keys, weight, row_count).is_busy
 
 
 def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], parts: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators.deliveries import with_layout
-from tallybook.skew import look_up
+from tallybook.skew import busy_keys, look_up
 from tallybook.storage.files import HadoopStorage
 from tallybook.storage.paths import Address, decoded_path, literal, path_under
 from tallybook.storage.scratch import materialize_result, scratch_folder
@@ -64,7 +64,8 @@ def layouts(files: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def with_body(files: DataFrame, blocks: DataFrame) -> DataFrame:
     """The laid-out ``files`` with each of their ``blocks`` as ``body``. A blank line stands in for the header."""
-    joined = look_up(blocks, files.withColumnRenamed("body_start", "header_block"), ["file_path"])
+    largest = busy_keys(files, ["file_path"], weight="size")
+    joined = look_up(blocks, files.withColumnRenamed("body_start", "header_block"), ["file_path"], busy=largest)
     has_header = F.col("body_start") == F.col("header_block")
     body = F.when(has_header, F.regexp_replace("body", _FIRST_LINE, "$1\n")).otherwise(F.col("body"))
     return joined.select(*files.columns, body.alias("body"))

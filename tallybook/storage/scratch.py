@@ -10,7 +10,8 @@ from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.session import is_local
 from tallybook.storage.files import storage_of
@@ -55,6 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _scope_folders.get())
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, with the number of rows. They are counted as they are written, which takes no job."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    # Spark leaves the count out along with a plan that it finds to be empty.
+    return stored, written.get.get("rows", 0)
+
+
 def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the scratch tables that it made on the way there."""
     outer = _scope_folders.get()

@@ -18,6 +18,7 @@ from tallybook.operators.corrections import (
 from tallybook.operators.hierarchy import group_totals
 from tallybook.operators.reversals import match_reversals
 from tallybook.operators.statements import statements
+from tallybook.storage.scratch import materialize_counted
 from tests.support import NEW_YEAR, bag, physical_plan, posting, session_settings, table
 
 ROWS = 900
@@ -110,6 +111,29 @@ def test_no_busy_key_reaches_a_shuffled_join_and_the_rows_are_the_same(spark, mo
     assert split_rows == whole_rows
 
 
+@pytest.mark.parametrize("size", [30_000, 3_000_000])
+def test_a_census_by_sample_finds_the_busy_keys_among_as_few_rows_at_any_size(spark, monkeypatch, size):
+    commonest, looked_at = skew.KeyCensus._commonest, []
+
+    def watched(census, rows):
+        looked_at.append(rows.count())
+        return commonest(census, rows)
+
+    monkeypatch.setattr(skew.KeyCensus, "_commonest", watched)
+    # One busy key is spread all over, and the other, which is null, lies only at the end.
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") < 0.7 * size, F.col("id"))
+    rows = spark.range(0, size, 1, 8).select(key.alias("key"))
+    assert bag(rows.where(skew.busy_keys(rows, ["key"], row_count=size)).distinct()) == bag([(-1,), (None,)])
+    assert looked_at == [pytest.approx(4000, rel=0.1)]
+
+
+@pytest.mark.parametrize(("condition", "expected"), [("false", 0), ("id * id = 2", 0), ("id % 4 = 0", 25)])
+def test_rows_are_counted_as_they_are_stored(spark, condition, expected):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        stored, count = materialize_counted(spark.range(100).where(condition).repartition(3).distinct())
+    assert count == stored.count() == expected
+
+
 def test_rows_without_a_correction_are_not_shuffled(spark):
     ledger = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("trx_id"))
     untouched, joined = split_by_corrections(
