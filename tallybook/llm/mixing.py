@@ -18,7 +18,7 @@ from tallybook.llm.corpus import ROW_KEYS, attach, row_keys, unbox
 from tallybook.llm.words import run_starts, scramble, text_function
 from tallybook.operators.running import with_running_sums
 from tallybook.session import task_count
-from tallybook.skew import look_up
+from tallybook.skew import busy_keys, look_up
 from tallybook.storage.scratch import materialize, materialize_result
 
 # Chances are traded as whole numbers of these parts of a word, so that no trade loses anything to rounding.
@@ -27,6 +27,9 @@ _PARTS = 1 << 20
 # About this many rows, from many nodes of the tree, are handed to Python at a time.
 _ROWS_PER_GROUP = 50_000
 
+# A leaf of the tree has about this many rows at most. Leaves are small so that they can be dealt out evenly.
+_LEAF_ROWS = 64
+
 Weights = Sequence[float] | Mapping[str | None, float]
 
 
@@ -48,7 +51,7 @@ def plan_mix(
     own, ordered last. A null or empty text has size 0 and is not taken, and a very long one is taken whole or not at
     all. Repeated rows are rounded one by one. An empty table gives an empty plan. Rows that tie in size trade in the
     order of a hash, so the same rows and ``seed`` give the same plan however they are partitioned. A node of the tree
-    has about ``fan_in`` rows.
+    has up to about ``fan_in`` rows.
     """
     if fan_in < 2:
         raise ValueError("a tree needs a fan-in of at least 2")
@@ -59,7 +62,8 @@ def plan_mix(
         sources = _source_targets(sized, weights, budget, max_copies)
         total, largest = sources.agg(F.sum("documents"), F.max("documents")).first()
         expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        rows = look_up(sized, sources.drop("documents"), ["source"]).withColumns(
+        busy = busy_keys(sources, ["source"], weight="documents")
+        rows = look_up(sized, sources, ["source"], busy=busy).withColumns(
             {
                 "whole": F.floor(expected),
                 "chance": F.round((expected - F.floor(expected)) * F.col("size") * _PARTS).cast("long"),
@@ -97,7 +101,8 @@ def _source_targets(sized: DataFrame, weights: Weights, budget: float, max_copie
     totals = materialize(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     )
-    ranked = with_running_sums(totals, [], [F.asc_nulls_last("source")], {"source_rank": F.lit(1)})
+    so_far = {"source_rank": F.lit(1), "documents_so_far": F.col("documents")}
+    ranked = with_running_sums(totals, [], [F.asc_nulls_last("source")], so_far)
     sources = materialize(ranked.withColumn("weight", _weight(weights)))
 
     ceiling = F.col("source_size").cast("double") * max_copies
@@ -121,16 +126,24 @@ def _weight(weights: Weights) -> Column:
 
 
 def _round_in_tree(rows: DataFrame, total: int, largest_source: int, fan_in: int) -> DataFrame:
-    """``rows`` with every ``chance`` at none or all of the row's size, except for one row of each source."""
-    tasks = task_count(rows.sparkSession)
-    groups = max(4 * tasks, total // _ROWS_PER_GROUP)
-    nodes = max(1, -(-largest_source // fan_in))
-    rows = rows.withColumn("node", F.pmod("draw", F.lit(nodes)).cast("long"))
+    """``rows`` with every ``chance`` at none or all of the row's size, except for one row of each source.
+
+    A source has as many leaves as its documents fill. The leaves of all sources are numbered through, and dealt to the
+    tasks in turn.
+    """
+    tasks, leaf_rows = task_count(rows.sparkSession), min(fan_in, _LEAF_ROWS)
+    groups = tasks * (total // (tasks * _ROWS_PER_GROUP) + 1)
+    nodes = max(1, -(-largest_source // leaf_rows))
+    leaves = {
+        "node": F.pmod("draw", F.ceil(F.col("documents") / leaf_rows)),
+        "last_leaf": F.expr(f"documents_so_far div {leaf_rows}") + F.col("source_rank"),
+    }
+    rows = rows.withColumns(leaves).drop("documents", "documents_so_far")
     undecided = F.col("chance").between(1, F.col("size") * _PARTS - 1)
     decided = []
     while True:
-        grouped = rows.withColumn("group", F.pmod(F.xxhash64("source_rank", "node"), F.lit(groups)))
-        traded = grouped.repartition(tasks, "group").groupBy("group").applyInArrow(_trade_in_nodes, grouped.schema)
+        grouped = rows.withColumn("group", F.pmod(F.col("last_leaf") - F.col("node"), F.lit(groups)).cast("int"))
+        traded = grouped.repartitionById(tasks, "group").groupBy("group").applyInArrow(_trade_in_nodes, grouped.schema)
         if nodes == 1:
             return reduce(DataFrame.unionByName, decided, traded)
         traded = materialize(traded)

@@ -3,7 +3,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallybook.llm import mixing
 from tallybook.llm.mixing import apply_mix, pivot, plan_mix
 from tests.llm.support import documents
 from tests.support import bag
@@ -52,6 +54,22 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == planned
 
 
+def test_every_task_trades_about_as_many_rows_though_one_source_has_a_third(spark, monkeypatch):
+    store, loads = mixing.materialize, []
+
+    def watched_store(rows):
+        if "group" in rows.columns:
+            loads.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return store(rows)
+
+    docs = documents(spark, [(n, "w " * (1 + n % 7), f"s{n % 20}" if n % 3 else "hot") for n in range(9000)])
+    on_few_tasks = bag(plan_mix(docs))
+    monkeypatch.setattr(mixing, "materialize", watched_store)
+    monkeypatch.setattr(mixing, "task_count", lambda spark: 13)
+    assert bag(plan_mix(docs)) == on_few_tasks
+    assert len(loads) == 13 and max(loads) < 1.25 * 9000 / 13
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs)).collect() == []
