@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import ROW_KEYS, WHITE_SPACE, attach, row_keys, text_or_empty, unbox
-from tallybook.skew import look_up
+from tallybook.skew import BUSY_ROWS, busy_keys, look_up
 from tallybook.storage.scratch import materialize, materialize_result
 
 # Two hashes, because 64 bits do not tell a trillion lines apart.
@@ -64,14 +64,15 @@ def _dropped_positions(docs: DataFrame, min_length: int, min_documents: int) ->
         .withColumn("line", folded)
         .select(*ROW_KEYS, "position", *(F.xxhash64(F.lit(name), line).alias(name) for name in _LINE_KEYS))
     )
+    is_frequent = F.col("holders") >= min_documents
     # Counting distinct ids first groups by line and id, so a line that every document has is spread over all tasks.
-    frequent = materialize(
+    counted = materialize(
         lines.groupBy(*_LINE_KEYS)
-        .agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
-        .where(F.col("holders") >= min_documents)
+        .agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"), F.count("*").alias("uses"))
+        .where(is_frequent | (F.col("uses") >= BUSY_ROWS))
     )
     return (
-        look_up(lines, frequent, _LINE_KEYS)
+        look_up(lines, counted.where(is_frequent), _LINE_KEYS, busy=busy_keys(counted, _LINE_KEYS, weight="uses"))
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(*ROW_KEYS)
         .agg(F.collect_set("position").alias("positions"))
