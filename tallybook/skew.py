@@ -33,7 +33,7 @@ class KeyCensus:
 
     Finding them reads the rows once and shuffles every distinct key. So where those have been counted already, give
     the counts instead, and name their column as ``weight``. Or else give the ``row_count``: only a sample is then
-    shuffled, whose size depends on the cluster and not on the data. A census chooses a plan, and never changes a result.
+    shuffled, whose size depends on the cluster and not on the data. A census never changes a result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None, row_count: int | None = None):
