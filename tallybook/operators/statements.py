@@ -15,7 +15,7 @@ from tallybook.operators.postings import dated_postings
 from tallybook.operators.ranges import label_of_window, narrow_to_window, valid_items
 from tallybook.operators.running import with_running_sums
 from tallybook.operators.totals import account_totals
-from tallybook.skew import KeyCensus, look_up, split_join
+from tallybook.skew import KeyCensus, look_up, materialize_with_census, split_join
 from tallybook.storage.scratch import materialize
 
 _WINDOW = (DISTRIBUTOR, "lo_month", "hi_month")
@@ -29,8 +29,8 @@ def statements(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """``total`` per request, window, country and balance type. A request without a distributor matches nothing."""
     postings = dated_postings(ledger.where(F.col(DISTRIBUTOR).isNotNull()))
     monthly = materialize(account_totals(postings, "month_index").drop("row_count"))
-    askers = KeyCensus(requests, [DISTRIBUTOR])
-    wanted = materialize(_requested_months(requests.select("request_id", DISTRIBUTOR, "range_expr"), monthly, askers))
+    wanted, askers = _requested_months(requests.select("request_id", DISTRIBUTOR, "range_expr"), monthly)
+    wanted = materialize(wanted)
     # Many requests ask for the same window of the same distributor. It is added up once for all of them.
     totals = (
         split_join(wanted.select(*_WINDOW, "month_index").distinct(), monthly, _MONTH, askers.parts)
@@ -60,8 +60,8 @@ class LedgerHistory:
         """``exact_total`` per request, window, country and balance type, of postings loaded by ``requested_at``."""
         asked_at = F.col("requested_at")
         requests = requests.select("request_id", DISTRIBUTOR, "range_expr", "requested_at")
-        askers = KeyCensus(requests, [DISTRIBUTOR])
-        cells = split_join(_requested_months(requests, self.cells, askers).distinct(), self.cells, _MONTH, askers.parts)
+        months, askers = _requested_months(requests, self.cells)
+        cells = split_join(months.distinct(), self.cells, _MONTH, askers.parts)
         wanted = materialize(cells.where(F.col("first_loaded_at") <= asked_at))
         # Most months had all their postings when the request was made. Only the others need their history.
         complete = F.col("last_loaded_at") <= asked_at
@@ -81,11 +81,25 @@ class LedgerHistory:
         return summed.where(F.col("request_id").isNotNull()).select(*wanted.columns)
 
 
-def _requested_months(requests: DataFrame, activity: DataFrame, askers: KeyCensus) -> DataFrame:
-    """One row per valid item and month in it that ``activity`` has for the distributor, with the month's window."""
-    # The calendar bounds the length of these lists, however many postings a distributor has.
-    calendars = materialize(activity.groupBy(DISTRIBUTOR).agg(F.collect_set("month_index").alias("months")))
+def _requested_months(requests: DataFrame, activity: DataFrame) -> tuple[DataFrame, KeyCensus]:
+    """One row per valid item and month in it that ``activity`` has for the distributor, with the month's window.
+
+    Also the census of the distributors who ask most.
+    """
+    calendars, askers = materialize_with_census(requests, [DISTRIBUTOR], lambda asking: _calendars(asking, activity))
     covered = F.filter("months", lambda month: month.between(F.col("lo_month"), F.col("hi_month")))
     items = valid_items(look_up(requests, calendars, [DISTRIBUTOR], busy=askers.is_busy))
     months = items.withColumn("month_index", F.explode(covered))
-    return narrow_to_window(months).drop("pos", "item", "form", "months")
+    return narrow_to_window(months).drop("pos", "item", "form", "months"), askers
+
+
+def _calendars(requests: DataFrame, activity: DataFrame) -> DataFrame:
+    """The ``months`` of ``activity`` of each distributor who has any and who asks. The calendar bounds these lists."""
+    return (
+        requests.select(DISTRIBUTOR)
+        .unionByName(activity.select(*_MONTH), allowMissingColumns=True)
+        .groupBy(DISTRIBUTOR)
+        .agg(F.collect_set("month_index").alias("months"), F.bool_or(F.isnull("month_index")).alias("asks"))
+        .where(F.col("asks") & (F.size("months") > 0))
+        .drop("asks")
+    )

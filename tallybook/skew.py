@@ -1,10 +1,11 @@
 """Joins that shuffle little, and stay balanced when a few keys hold many rows, whatever the session's settings."""
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallybook.frames import join_on_keys
@@ -20,6 +21,9 @@ MAX_BUSY_KEYS = 20_000
 # A census by sample looks at about this many rows for each task, so it knows one task's share to within some 3%.
 _SAMPLED_PER_TASK = 1000
 
+# A census by sketch follows this many keys for each task, so it knows one task's share to within some 8%.
+_TRACKED_PER_TASK = 32
+
 # A Bloom filter has a 64-bit word for about this many values, and at most this many words, which is 16 MB.
 _VALUES_PER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 21
@@ -34,12 +38,23 @@ class KeyCensus:
     Finding them reads the rows once and shuffles every distinct key. So where those have been counted already, give
     the counts instead, and name their column as ``weight``. Or else give the ``row_count``: only a sample is then
     shuffled, whose size depends on the cluster and not on the data. A census never changes a result.
+
+    Nothing is read if the counts are ``known``, by fingerprint, as to :func:`materialize_with_census`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None, row_count: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        weight: str | None = None,
+        row_count: int | None = None,
+        known: Mapping[int, int] | None = None,
+    ):
         self._tasks = task_count(rows.sparkSession)
-        self._fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        if weight or row_count is None:
+        self._fingerprint = _fingerprint(rows, keys)
+        if known is not None:
+            self._counts = {key: count for key, count in known.items() if count >= BUSY_ROWS}
+        elif weight or row_count is None:
             self._counts = self._commonest(rows, weight)
         elif row_count < BUSY_ROWS:
             self._counts = {}
@@ -77,6 +92,20 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None, r
     return KeyCensus(rows, keys, weight, row_count).is_busy
 
 
+def materialize_with_census(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, KeyCensus]:
+    """Store what ``derive`` makes of ``rows``, reading each once, and take a census of their ``keys`` on the way.
+
+    Every task sketches the keys that pass it, in bounded memory. So this census takes no job and shuffles nothing.
+    """
+    passing, wanted = Observation(), min(task_count(rows.sparkSession), MAX_BUSY_KEYS)
+    sketch = F.call_function("approx_top_k", _fingerprint(rows, keys), F.lit(wanted), F.lit(wanted * _TRACKED_PER_TASK))
+    stored = materialize(derive(rows.observe(passing, F.to_json(sketch).alias("keys"))))
+    commonest = json.loads(passing.get.get("keys") or "[]")
+    return stored, KeyCensus(rows, keys, known={key["item"]: key["count"] for key in commonest})
+
+
 def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], parts: Column) -> DataFrame:
     """An inner join to a ``table`` that may have any number of rows per key, and so cannot be broadcast.
 
@@ -131,3 +160,8 @@ def might_be_in(table: DataFrame, key: str, value_count: int | None = None) -> C
     )
     stored_bits = materialize(filled.toDF("words")).scalar()[word.cast("int")]
     return F.col(key).isNotNull() & (stored_bits.bitwiseAND(bits) == bits)
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of ``keys`` that is the same on the other side of a join, where their types may differ."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
