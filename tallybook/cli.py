@@ -48,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--run-time", type=datetime.fromisoformat, help="the time in the folder names (default: now)")
     report.add_argument("--resume", action="store_true", help="keep the reports that a run at --run-time finished")
     source = report.add_mutually_exclusive_group()
-    source.add_argument("--input-format", help="csv, uniform-csv, inferred-csv, table, parquet, ... (default: detect)")
+    formats = "csv, mixed-csv, uniform-csv, inferred-csv, table, parquet, ... (default: detect)"
+    source.add_argument("--input-format", help=formats)
     source.add_argument("--marked-only", action="store_true", help="read only the CSV files that have a .done marker")
     source.add_argument("--verified-only", action="store_true", help="of those, only what their trailers prove whole")
 

@@ -16,7 +16,7 @@ from tallybook.operators.reports import all_reports, last_report, parse_range, r
 from tallybook.operators.runs import FREQUENCIES, MODES
 from tallybook.sinks.report_folders import Stop, write_reports
 from tallybook.sources.landing import NOT_READY, csv_deliveries, ready_deliveries
-from tallybook.sources.ledger import CSV, as_ledger, detect_format, read_ledger
+from tallybook.sources.ledger import CSV, MIXED_CSV, as_ledger, detect_format, read_ledger
 from tallybook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -88,8 +88,8 @@ def run_report(
     """
     _require_paths(input_path, output_dir)
     input_format = input_format or detect_format(spark, input_path)
-    if input_format == CSV:
-        deliveries = csv_deliveries(spark, input_path)
+    if input_format in (CSV, MIXED_CSV):
+        deliveries = csv_deliveries(spark, input_path, with_compressed=input_format == MIXED_CSV)
         reports = compute_reports(deliveries.ledger(), options)
         deliveries.name_ignored(f"{output_dir}/{IGNORED_FILES}")
     else:

@@ -20,6 +20,7 @@ from tallybook.functions.csv_fields import CSV_DIALECT
 from tallybook.operators.ordering import with_sort_keys
 from tallybook.session import task_count
 from tallybook.storage.files import HadoopStorage, Storage, storage_of
+from tallybook.storage.path_work import map_paths
 from tallybook.storage.paths import literal, path_under, qualify
 from tallybook.storage.scratch import materialize
 
@@ -63,8 +64,8 @@ def write_reports(
     # A key known to be constant would drop out of the sort, and the writer might then sort again by it alone.
     lines = lines.select(opaque(F.col(key)).alias("key"), *ACCOUNT, "total")
     if resume:
-        unfinished = storage.map_paths(folders, partial(_unfinished, storage, output_dir), "key string, folder string")
-        folders = materialize(unfinished)
+        unfinished = partial(_unfinished, storage, output_dir)
+        folders = materialize(map_paths(storage, folders, unfinished, "key string, folder string"))
         lines = lines.join(folders, "key", "left_semi")
         folders = spread(folders, "folder")
 
@@ -75,7 +76,7 @@ def write_reports(
             if isinstance(storage, HadoopStorage):
                 folders = _copy_unjoinable(folders, staging, storage.can_join(staging))
             publish = partial(_publish, storage, output_dir, staging, stop)
-            if storage.map_paths(folders, publish, "stopped_at string").collect():
+            if map_paths(storage, folders, publish, "stopped_at string").collect():
                 raise WriteStopped(f"some reports under {output_dir} are unfinished")
         finally:
             # The tasks of a failed job may still be running, and must not take missing pieces for an empty report.

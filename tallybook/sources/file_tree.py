@@ -17,31 +17,37 @@ from pyspark.sql import functions as F
 
 from tallybook.frames import spread
 from tallybook.storage.files import HadoopStorage, Storage, storage_of
+from tallybook.storage.path_work import map_paths
 from tallybook.storage.paths import path_under, qualify
 from tallybook.storage.scratch import materialize, scratch_scope
 
 # For this long a task goes on into the folders that it finds. That is about what dealing them out would cost.
 DESCENT_SECONDS = 1.0
 
+# A task holds no more than this many files, and this many unopened folders, however many one folder has.
 _ENTRIES_PER_BATCH = 10_000
 
 _WILDCARD = re.compile(r"[*?[{]")
 
 
-def list_files(spark: SparkSession, root: str, descent_seconds: float = DESCENT_SECONDS) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, descent_seconds: float = DESCENT_SECONDS, follow_links: bool = False
+) -> DataFrame:
     """The ``file_path``, relative to ``root``, of every file at any depth, as they are now.
 
     Files are stored by the task that finds them, and are never shuffled. Only the folders that a task had no time
     for are dealt out for another pass, so a flat or a small tree takes a single stage.
+
+    Links to folders are entered only with ``follow_links``, since one like ``latest`` would show its files twice.
     """
     root = qualify(spark, root)
     storage = storage_of(spark, root)
     if not storage.is_folder(root):
         raise FileNotFoundError(f"no folder {root}")
-    open_folders = partial(_open_folders, storage, root, descent_seconds)
+    open_folders = partial(_open_folders, storage, root, descent_seconds, follow_links)
     folders, files = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), None
     while True:
-        entries = storage.map_paths(folders, open_folders, "file_path string, is_folder boolean")
+        entries = map_paths(storage, folders, open_folders, "file_path string, is_folder boolean")
         unopened = Observation()
         entries = materialize(entries.observe(unopened, F.count_if("is_folder").alias("folders")))
         found = entries.where(~F.col("is_folder")).select("file_path")
@@ -80,9 +86,9 @@ def unpack_files(files: DataFrame, root: str) -> None:
     storage.make_folder(root)
     if isinstance(storage, HadoopStorage):
         with scratch_scope(), storage.staging(root) as staging:
-            _run(storage.map_paths(_stage(files, staging), partial(_move_files, storage, root), "file_path string"))
+            _run(map_paths(storage, _stage(files, staging), partial(_move_files, storage, root), "file_path string"))
     else:
-        _run(storage.map_paths(files, partial(_write_files, storage, root), "file_path string"))
+        _run(map_paths(storage, files, partial(_write_files, storage, root), "file_path string"))
 
 
 def _run(work: DataFrame) -> None:
@@ -106,23 +112,29 @@ def _stage(files: DataFrame, staging: str) -> DataFrame:
 
 
 def _open_folders(
-    storage: Storage, root: str, descent_seconds: float, batches: Iterator[pa.RecordBatch]
+    storage: Storage, root: str, descent_seconds: float, follow_links: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     given = (folder for batch in batches for folder in batch["file_path"].to_pylist())
-    for entries in batched(_walk(storage, root, given, time.monotonic() + descent_seconds), _ENTRIES_PER_BATCH):
+    found = _walk(storage, root, given, time.monotonic() + descent_seconds, follow_links)
+    for entries in batched(found, _ENTRIES_PER_BATCH):
         yield pa.record_batch(list(zip(*entries)), names=["file_path", "is_folder"])
 
 
-def _walk(storage: Storage, root: str, given: Iterable[str], deadline: float) -> Iterator[tuple[str, bool]]:
-    """The files in the ``given`` folders and, until the ``deadline``, in those below. Then the unopened folders."""
+def _walk(
+    storage: Storage, root: str, given: Iterable[str], deadline: float, follow_links: bool
+) -> Iterator[tuple[str, bool]]:
+    """The files in the ``given`` folders and, until the ``deadline``, in those below. Also the unopened folders."""
     waiting: deque[str] = deque()
 
     def files_in(folder: str) -> Iterator[tuple[str, bool]]:
         for name, is_folder in storage.entries(path_under(root, folder)):
-            if is_folder:
-                waiting.append(f"{folder}{name}/")
-            else:
-                yield folder + name, False
+            path = folder + name
+            if not is_folder:
+                yield path, False
+            elif follow_links or not storage.is_link(path_under(root, path)):
+                waiting.append(f"{path}/")
+                if len(waiting) > _ENTRIES_PER_BATCH:
+                    yield waiting.pop(), True
 
     for folder in given:
         yield from files_in(folder)

@@ -4,14 +4,14 @@ import logging
 import re
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
 from tallybook.functions.csv_fields import CSV_DIALECT
-from tallybook.operators.deliveries import DELIVERY_SUFFIX, USABLE, is_delivery, ledger_lines, manifest
+from tallybook.operators.deliveries import DELIVERY_SUFFIX, USABLE, ledger_lines, manifest
 from tallybook.sources import spark_reader, task_reader
 from tallybook.sources.file_tree import is_pattern, list_files, split_pattern
 from tallybook.sources.task_reader import BLOCK_BYTES
@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 
 NOT_READY = "no_marker"
 
+# The endings of file names by which Spark knows how to decompress them.
+COMPRESSED_SUFFIXES = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
+_COMPRESSED = rf"\.(?:{'|'.join(COMPRESSED_SUFFIXES)})"
+
 # A task reads about this much text at most, so that little is lost with an executor.
 _BYTES_PER_TASK = 256 * 1024 * 1024
 
@@ -31,7 +35,8 @@ _BYTES_PER_TASK = 256 * 1024 * 1024
 class Deliveries:
     """The files that one run works on. They are fixed when it starts, so files that land later change nothing.
 
-    If tasks cannot open the files, their text has been read along with their headers, and is in ``stored_blocks``.
+    Spark's own reader takes the files that are compressed, and those that tasks cannot open. Their text has been read
+    along with their headers, and is in ``stored_blocks``.
     """
 
     root: str
@@ -39,15 +44,16 @@ class Deliveries:
     stored_blocks: DataFrame | None = None
 
     @classmethod
-    def inspect(cls, files: DataFrame, root: str) -> "Deliveries":
+    def inspect(cls, files: DataFrame, root: str, any_compressed: bool = False) -> "Deliveries":
         """Read the headers of ``files``, a frame of ``file_path`` and ``ready``. Only ready ones are opened."""
-        root, blocks = qualify(files.sparkSession, root), None
-        if isinstance(storage_of(files.sparkSession, root), ArrowStorage):
-            laid_out = task_reader.read_layouts(files, root)
+        root = qualify(files.sparkSession, root)
+        if not _tasks_can_open(files.sparkSession, root):
+            laid_out, blocks = _read_by_spark(files, root)
+        elif any_compressed:
+            laid_out, blocks = _read_by_spark(files.where(_is_compressed()), root)
+            laid_out = laid_out.unionByName(task_reader.read_layouts(files.where(~_is_compressed()), root))
         else:
-            files = materialize(files.select("file_path", "ready"))
-            blocks = spark_reader.read_blocks(files, root)
-            laid_out = spark_reader.layouts(files, blocks)
+            laid_out, blocks = task_reader.read_layouts(files, root), None
         status = F.when(F.col("ready"), F.col("status")).otherwise(NOT_READY)
         return cls(root, materialize(laid_out.withColumn("status", status)), blocks)
 
@@ -72,10 +78,13 @@ class Deliveries:
 
     def blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The usable files with the text after their header as ``body``, in blocks that ``body_start`` orders."""
-        files = self.usable.drop("ready", "status")
+        files, blocks = self.usable.drop("ready", "status"), []
         if self.stored_blocks is not None:
-            return spark_reader.with_body(files, self.stored_blocks)
-        return task_reader.with_body(files, self.root, block_bytes, self.usable_bytes // _BYTES_PER_TASK + 1)
+            blocks.append(spark_reader.with_body(files, self.stored_blocks))
+        if _tasks_can_open(files.sparkSession, self.root):
+            tasks = self.usable_bytes // _BYTES_PER_TASK + 1
+            blocks.append(task_reader.with_body(files.where(~_is_compressed()), self.root, block_bytes, tasks))
+        return reduce(DataFrame.unionByName, blocks)
 
     def ledger(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The lines of the usable files, with their ``file_path``. All values are text, so 007 stays 007."""
@@ -113,8 +122,12 @@ def ready_deliveries(spark: SparkSession, landing_dir: str) -> Deliveries:
     return Deliveries.inspect(file_manifest(spark, landing_dir), landing_dir)
 
 
-def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
-    """One file, the deliveries in a folder tree, or the files and folders that match a pattern; marked or not."""
+def csv_deliveries(spark: SparkSession, path: str, with_compressed: bool = False) -> Deliveries:
+    """One file, the deliveries in a folder tree, or the files and folders that match a pattern; marked or not.
+
+    A file that is named or matched may be compressed. Within folders, those like ``a.csv.gz`` need ``with_compressed``.
+    """
+    ending = re.escape(DELIVERY_SUFFIX) + (f"(?:{_COMPRESSED})?" if with_compressed else "")
     path = qualify(spark, path)
     storage = storage_of(spark, path)
     is_file, is_folder = storage.is_file(path), storage.is_folder(path)
@@ -122,15 +135,16 @@ def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
         root, _, name = path.rpartition("/")
         files = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
     elif is_folder:
-        root, files = path, list_files(spark, path).where(is_delivery())
+        root, files = path, list_files(spark, path).where(F.col("file_path").rlike(rf"{ending}\z"))
     elif is_pattern(path):
         root, regex = split_pattern(path)
-        matches = F.col("file_path").rlike(rf"(?s)^{regex}(?:/.*{re.escape(DELIVERY_SUFFIX)})?\z")
-        files = list_files(spark, root).where(matches)
+        matches = F.col("file_path").rlike(rf"(?s)^{regex}(?:/.*{ending})?\z")
+        files = list_files(spark, root, follow_links=True).where(matches)
     else:
         raise FileNotFoundError(f"no input {path}")
 
-    deliveries = Deliveries.inspect(files.withColumn("ready", F.lit(True)), root)
+    any_compressed = (with_compressed or not is_folder) and not files.where(_is_compressed()).isEmpty()
+    deliveries = Deliveries.inspect(files.withColumn("ready", F.lit(True)), root, any_compressed)
     if not deliveries.usable_bytes:
         if is_file:
             raise ValueError(f"{path} lacks one of the columns {', '.join(LEDGER_COLUMNS)}")
@@ -138,3 +152,18 @@ def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
             raise FileNotFoundError(f"no input matches {path}")
         log.warning("%s has no CSV file with all ledger columns", path)
     return deliveries
+
+
+def _is_compressed() -> Column:
+    return F.col("file_path").rlike(rf"{_COMPRESSED}\z")
+
+
+def _tasks_can_open(spark: SparkSession, root: str) -> bool:
+    return isinstance(storage_of(spark, root), ArrowStorage)
+
+
+def _read_by_spark(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """``files`` with their layouts, and their stored blocks."""
+    files = materialize(files.select("file_path", "ready"))
+    blocks = spark_reader.read_blocks(files, root)
+    return spark_reader.layouts(files, blocks), blocks

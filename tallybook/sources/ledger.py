@@ -7,18 +7,19 @@ from tallybook.columns import LEDGER_COLUMNS
 from tallybook.operators.archive import with_ledger_columns
 from tallybook.sinks.tables import current_table
 from tallybook.sources.file_tree import is_pattern, list_files
-from tallybook.sources.landing import csv_deliveries
+from tallybook.sources.landing import COMPRESSED_SUFFIXES, csv_deliveries
 from tallybook.storage.batch_tables import COMMITS, AppendTable
 from tallybook.storage.files import storage_of
 from tallybook.storage.paths import qualify
 
 CSV = "csv"
+MIXED_CSV = "mixed-csv"
 UNIFORM_CSV = "uniform-csv"
 INFERRED_CSV = "inferred-csv"
 TABLE = "table"
 BATCHES = "batches"
 
-_FORMAT_BY_SUFFIX = {"parquet": "parquet", "orc": "orc", "gz": UNIFORM_CSV, "bz2": UNIFORM_CSV, "zst": UNIFORM_CSV}
+_FORMAT_BY_SUFFIX = {"parquet": "parquet", "orc": "orc", **dict.fromkeys(COMPRESSED_SUFFIXES, UNIFORM_CSV)}
 
 
 def read_ledger(spark: SparkSession, source: str, input_format: str | None = None) -> DataFrame:
@@ -27,14 +28,15 @@ def read_ledger(spark: SparkSession, source: str, input_format: str | None = Non
     ``input_format`` is told from the file names if left out:
 
     - ``csv``: every file is read by its own header. Files that lack a ledger column are skipped with a warning.
+    - ``mixed-csv``: the same, and a folder's compressed files count too, such as ``a.csv.gz``.
     - ``uniform-csv``, ``inferred-csv``: :func:`read_uniform_csv`, without and with inferred types.
     - ``table``: a table in the session's catalog.
     - ``batches``: a table that is appended to batch by batch, as by the incremental load.
     - anything else that Spark reads, such as ``parquet`` or ``orc``, and the live table of an archived ledger.
     """
     input_format = input_format or detect_format(spark, source)
-    if input_format == CSV:
-        deliveries = csv_deliveries(spark, source)
+    if input_format in (CSV, MIXED_CSV):
+        deliveries = csv_deliveries(spark, source, with_compressed=input_format == MIXED_CSV)
         deliveries.name_ignored()
         return deliveries.ledger()
     if input_format in (UNIFORM_CSV, INFERRED_CSV):
@@ -83,7 +85,7 @@ def detect_format(spark: SparkSession, path: str) -> str:
 
 
 def _data_suffixes(spark: SparkSession, folder: str) -> list[str]:
-    visible = list_files(spark, folder).where(~F.col("file_path").rlike("(^|/)[_.]"))
+    visible = list_files(spark, folder, follow_links=True).where(~F.col("file_path").rlike("(^|/)[_.]"))
     suffixes = visible.select(F.substring_index("file_path", ".", -1).alias("suffix"))
     known = suffixes.where(F.col("suffix").isin(CSV, *_FORMAT_BY_SUFFIX)).distinct()
     return sorted(row.suffix for row in known.collect())

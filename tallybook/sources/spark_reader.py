@@ -1,7 +1,8 @@
-"""Reading CSV files on storage that only Spark can open, through its text source.
+"""Reading CSV files that are compressed, or on storage that only Spark can open, through its text source.
 
 That source cannot stop after a header. So the files are read once, whole, into a scratch table of blocks of lines,
-and both headers and bodies are taken from there. A large file is split among tasks, and no line is shuffled.
+and both headers and bodies are taken from there. A large file is split among tasks unless its compression forbids
+that, and no line is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,8 +26,8 @@ _FILES_PER_SCAN = 100_000
 
 _BLOCK_SCHEMA = "file_path string, body_start bigint, body string"
 
-# The name under which a file is copied if Spark's readers would pass over its own.
-_VISIBLE = "/content"
+# If Spark's readers would pass over a file's name, it is copied into a folder of that name, with this put in front.
+_VISIBLE = "copy"
 
 # The blank lines that a block begins with, and the line after them.
 _FIRST_LINE = r"\A((?:\s*\n)?+)([^\n]*?)\r?\n"
@@ -41,13 +42,13 @@ def read_blocks(files: DataFrame, root: str) -> DataFrame:
         for rows in batched(files.where("ready").select("file_path").toLocalIterator(True), _FILES_PER_SCAN):
             visible = []
             for (file_path,) in rows:
-                if file_path.rpartition("/")[2].startswith(("_", ".")):
-                    copied.append(path_under(copies, file_path) + _VISIBLE)
+                if (name := file_path.rpartition("/")[2]).startswith(("_", ".")):
+                    copied.append(path_under(copies, f"{file_path}/{_VISIBLE}{name}"))
                     storage.copy(path_under(root, file_path), copied[-1])
                 else:
                     visible.append(path_under(root, file_path))
             yield _scan(spark, visible, root)
-        yield _scan(spark, copied, copies, _VISIBLE)
+        yield _scan(spark, copied, copies).withColumn("file_path", F.regexp_replace("file_path", r"/[^/]*\z", ""))
 
     return materialize_result(lambda: reduce(DataFrame.union, scans()))
 
@@ -71,15 +72,15 @@ def with_body(files: DataFrame, blocks: DataFrame) -> DataFrame:
     return joined.select(*files.columns, body.alias("body"))
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], root: str, suffix: str = "") -> DataFrame:
-    """The blocks of the files at ``paths``, each of which is ``root``, a ``file_path`` and ``suffix``."""
+def _scan(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
+    """The blocks of the files at ``paths``, with their ``file_path`` relative to ``root``."""
     lines = spark.read.text([literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split"),
         F.make_valid_utf8("value").alias("line"),
     )
-    path, skipped = decoded_path("file_path"), len(Address.of(root).path) + 1
-    file_path = F.substring(path, skipped + 1, F.length(path) - skipped - len(suffix))
+    skipped = len(Address.of(root).path) + 1
+    file_path = F.substr(decoded_path("file_path"), F.lit(skipped + 1))
     return lines.mapInArrow(_join_lines, _BLOCK_SCHEMA).withColumn("file_path", file_path)
 
 

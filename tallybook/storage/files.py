@@ -11,17 +11,12 @@ import os
 import shutil
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
-from functools import cached_property, reduce
-from itertools import batched
+from functools import cached_property
 
-import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from tallybook.storage.paths import Address, parent_of
 
@@ -36,12 +31,6 @@ _COPY_BUFFER_BYTES = 8 * 1024 * 1024
 # How a file system says that it cannot copy between two files by itself.
 _NO_COPY_OFFLOAD = (errno.EXDEV, errno.ENOSYS, errno.EOPNOTSUPP, errno.EINVAL, errno.EPERM)
 
-# The driver has this many requests to the storage under way at once, and holds this many paths.
-_DRIVER_THREADS = 16
-_PATHS_AT_ONCE = 50_000
-
-PathWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
 
 class Storage(ABC):
     """One file system. All methods take qualified paths."""
@@ -75,13 +64,13 @@ class Storage(ABC):
     def remove(self, folder: str) -> None:
         """Remove a folder that this run made, if it is there."""
 
-    @abstractmethod
-    def map_paths(self, paths: DataFrame, work: PathWork, schema: str) -> DataFrame:
-        """As ``mapInArrow``, for ``work`` that uses this storage. Nothing may be done until the result is read."""
-
     def exists(self, uri: str) -> bool:
         return self.is_folder(uri) or self.is_file(uri)
 
+    def is_link(self, uri: str) -> bool:
+        """Whether ``uri`` is a symbolic link. Only a mounted file system shows those."""
+        return False
+
     def names(self, folder: str) -> list[str]:
         return [name for name, _ in self.entries(folder)]
 
@@ -141,9 +130,6 @@ class ArrowStorage(Storage):
         with suppress(FileNotFoundError):
             self._filesystem.delete_dir(self._path(folder))
 
-    def map_paths(self, paths: DataFrame, work: PathWork, schema: str) -> DataFrame:
-        return paths.mapInArrow(work, schema)
-
     @cached_property
     def _connection(self) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(self._top)
@@ -163,6 +149,9 @@ class MountedStorage(ArrowStorage):
     def _connection(self) -> tuple[FileSystem, str]:
         return LocalFileSystem(), ""
 
+    def is_link(self, uri: str) -> bool:
+        return os.path.islink(self._path(uri))
+
     def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
         """Entries are handed on as they are read, so a folder may hold any number."""
         with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._path(folder)) as found:
@@ -206,8 +195,12 @@ class HadoopStorage(Storage):
         return self._filesystem.isDirectory(self._path(uri))
 
     def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
-        for entry in self._filesystem.listStatus(self._path(folder)) if self.is_folder(folder) else ():
-            yield entry.getPath().getName(), entry.isDirectory()
+        """Entries are fetched a page at a time, where the file system has pages."""
+        if self.is_folder(folder):
+            found = self._filesystem.listStatusIterator(self._path(folder))
+            while found.hasNext():
+                entry = found.next()
+                yield entry.getPath().getName(), entry.isDirectory()
 
     def write(self, uri: str, content: bytes = b"") -> None:
         file = self._filesystem.create(self._path(uri))
@@ -246,20 +239,6 @@ class HadoopStorage(Storage):
     def remove(self, folder: str) -> None:
         self._filesystem.delete(self._path(folder), True)
 
-    def map_paths(self, paths: DataFrame, work: PathWork, schema: str) -> DataFrame:
-        spark, given, made = paths.sparkSession, to_arrow_schema(paths.schema), StructType.fromDDL(schema)
-
-        def work_on(rows: Sequence[dict]) -> list[pa.RecordBatch]:
-            return list(work(iter([pa.RecordBatch.from_pylist(list(rows), given)])))
-
-        results = [spark.createDataFrame(to_arrow_schema(made).empty_table(), made)]
-        with ThreadPoolExecutor(_DRIVER_THREADS) as pool:
-            for rows in batched((row.asDict() for row in paths.toLocalIterator(True)), _PATHS_AT_ONCE):
-                shares = (rows[thread::_DRIVER_THREADS] for thread in range(min(len(rows), _DRIVER_THREADS)))
-                if batches := [batch for done in pool.map(work_on, shares) for batch in done]:
-                    results.append(spark.createDataFrame(pa.Table.from_batches(batches).combine_chunks(), made))
-        return reduce(DataFrame.union, results)
-
 
 def storage_of(spark: SparkSession, uri: str) -> ArrowStorage | HadoopStorage:
     """The storage that a qualified path lies on."""

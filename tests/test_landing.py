@@ -1,11 +1,15 @@
 """Landing folders: markers, headers, patterns and incremental loads."""
 
+import bz2
+import gzip
 import io
 import random
 import re
+import zlib
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
@@ -21,6 +25,7 @@ from tallybook.sources.file_tree import list_files, unpack_files
 from tallybook.sources.headers import read_header
 from tallybook.sources.landing import csv_deliveries, file_manifest, ready_deliveries
 from tallybook.sources.task_reader import BLOCK_BYTES, with_body
+from tallybook.storage import path_work
 from tallybook.storage.paths import Address
 from tests.support import bag, csv_rows, remote, report_files, session_settings, table, visible_files, write_files
 
@@ -211,6 +216,66 @@ def test_a_stray_compressed_file_does_not_decide_how_a_folder_is_read(spark, tmp
     assert report_files(tmp_path / "out") == {REPORT: ["US,1,1,2.00"]}
 
 
+@pytest.fixture
+def partly_compressed(tmp_path) -> Path:
+    """Exports with headers of their own. Each amount is another power of two, so a total shows which were read."""
+    landing = Path(write_files(tmp_path / "in", {"2018-a.csv": delivery(1), "old/notes.txt": delivery(32)}))
+    reordered = "\ufeffbal_amt,trx_dt,trx_iso_cntry_cd,dist_id,bal_type_id\r\n2,1/1/2018,US,1,1"
+    compressed = {
+        "2018-b.csv.gz": gzip.compress(reordered.encode()),
+        "2018-c.csv.bz2": bz2.compress(delivery(4).encode()),
+        "2018-short.csv.gz": gzip.compress(b"TRX_DT\n1/1/2018\n"),
+        "old/d.csv.deflate": zlib.compress(delivery(8).encode()),
+        "old/_e.csv.zst": pa.compress(delivery(16).encode(), "zstd", asbytes=True),
+        "old/notes.txt.gz": gzip.compress(delivery(64).encode()),
+    }
+    for name, content in compressed.items():
+        (landing / name).write_bytes(content)
+    return landing
+
+
+def test_a_pattern_reads_the_compressed_files_that_it_matches(spark, partly_compressed, address):
+    deliveries = csv_deliveries(spark, address(partly_compressed) + "/2018*")
+    assert bag(deliveries.ledger().select("bal_amt")) == bag(zip("124"))
+    assert bag(deliveries.ignored) == bag([("2018-short.csv.gz", "missing_column")])
+
+
+def test_a_folder_may_mix_plain_and_compressed_files(spark, partly_compressed, tmp_path, address):
+    run_report(spark, address(partly_compressed), str(tmp_path / "out"), OPTIONS, "mixed-csv")
+    assert report_files(tmp_path / "out") == {REPORT: ["US,1,1,31.00"]}
+
+
+def test_a_compressed_file_that_is_cut_off_fails_the_run_before_anything_is_published(spark, tmp_path):
+    landing = Path(write_files(tmp_path / "in", {"a.csv": delivery(1)}))
+    # Damaged on purpose for this test.
+    (landing / "b.csv.gz").write_bytes(gzip.compress(delivery(*range(1000)).encode())[:500])
+    with pytest.raises(Exception, match="b.csv.gz"):
+        run_report(spark, f"{landing}/*", str(tmp_path / "out"), OPTIONS)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_link_to_a_folder_does_not_deliver_its_files_again(spark, tmp_path):
+    landing = Path(write_files(tmp_path / "in", {"2018/a.csv": delivery(1), "2018/a.csv.done": ""}))
+    (landing / "latest").symlink_to("2018")
+    assert bag(csv_deliveries(spark, f"{landing}/l*").ledger().select("file_path")) == bag([("latest/a.csv",)])
+
+    (landing / "2018" / "up").symlink_to("..")
+    (tmp_path / "inbox").symlink_to(landing)
+    for root in (landing, tmp_path / "inbox"):
+        assert bag(file_manifest(spark, str(root))) == bag([("2018/a.csv", True)])
+
+
+def test_the_driver_stores_a_long_listing_as_it_goes(spark, tmp_path, monkeypatch):
+    held, create = [], spark.createDataFrame
+    monkeypatch.setattr(spark, "createDataFrame", lambda rows, schema: held.append(len(rows)) or create(rows, schema))
+    monkeypatch.setattr(file_tree, "_ENTRIES_PER_BATCH", 10)
+    monkeypatch.setattr(path_work, "_ROWS_AT_ONCE", 30)
+    files = [f"{folder}{number}.csv" for folder in ("", "a/", "b/") for number in range(45)]
+    root = remote(write_files(tmp_path, dict.fromkeys(files, "")))
+    assert bag(list_files(spark, root, descent_seconds=0)) == bag(zip(files))
+    assert sum(held) == len(files) + 2 and max(held) < 40
+
+
 @pytest.fixture
 def dealt_out(monkeypatch) -> list[list[str]]:
     """The paths in each shuffle of a listing."""
@@ -232,6 +297,14 @@ def test_a_flat_or_small_tree_is_listed_in_one_stage(spark, tmp_path, dealt_out)
     assert dealt_out == []
 
 
+def test_a_task_hands_on_the_folders_that_it_has_no_room_for(spark, tmp_path, dealt_out, monkeypatch):
+    monkeypatch.setattr(file_tree, "_ENTRIES_PER_BATCH", 3)
+    files = [f"{number}/a.csv" for number in range(10)]
+    root = remote(write_files(tmp_path, dict.fromkeys(files, "")))
+    assert bag(list_files(spark, root, descent_seconds=60)) == bag(zip(files))
+    assert list(map(len, dealt_out)) == [7]
+
+
 def test_a_listing_shuffles_only_folders_that_are_not_yet_opened(spark, tmp_path, address, dealt_out):
     files = ["top.csv", "a/1.csv", "a/_x/2.csv", "a/_x/.y/3.csv", "b/4.csv"]
     root = address(write_files(tmp_path, dict.fromkeys(files, "")))
