@@ -31,7 +31,7 @@ FORMS = (SINGLE, EACH, SPAN)
 OK = "ok"
 
 # A period is a year, M or Q, and a number. A second period needs the same letter.
-_ITEM = r"^(\d{4})([MQ])(\d\d?)(?:(-|\.\.)(\d{4})\2(\d\d?))?\z"
+_ITEM = r"(\d{4})([MQ])(\d\d?)(?:(-|\.\.)(\d{4})\2(\d\d?))?"
 _PARTS = ("year", "unit", "number", "separator", "end_year", "end_number")
 
 
@@ -154,14 +154,20 @@ def _other_columns(requests: DataFrame) -> list[str]:
 
 
 def _parts(text: Column) -> Column:
-    """A struct of the ``_PARTS`` that an item has, as text. All are null if it is malformed."""
-    parts = (F.nullif(F.regexp_extract(text, _ITEM, n), F.lit("")).alias(name) for n, name in enumerate(_PARTS, 1))
-    return F.struct(*parts)
+    """An array of an item's ``_PARTS``, all from a single match. They are empty if the item is malformed."""
+    groups = ",".join(f"${number}" for number, _ in enumerate(_PARTS, 1))
+    return F.split(F.regexp_replace(text, rf"(?s)\A(?:{_ITEM}|.*)\z", groups), ",")
+
+
+def _part(parts: Column, name: str) -> Column:
+    """One of the ``_PARTS`` as text, or null if the item does not have it."""
+    text = parts[_PARTS.index(name)]
+    return F.when(text != "", text)
 
 
 def _item(parts: Column) -> Column:
     """A struct of the fields of :class:`RangeItem`. It has meaning only if the status is ok."""
-    separator, freq = parts["separator"], F.when(parts["unit"] == "M", MONTH).otherwise(QUARTER)
+    separator, freq = _part(parts, "separator"), F.when(_part(parts, "unit") == "M", MONTH).otherwise(QUARTER)
     form = F.when(separator.isNull(), SINGLE).when(separator == "-", EACH).otherwise(SPAN)
     (year, end_year), (number, end_number) = _at_both_ends(parts, "year"), _at_both_ends(parts, "number")
     length = months_in(freq)
@@ -171,7 +177,7 @@ def _item(parts: Column) -> Column:
 def _status(parts: Column) -> Column:
     item, numbers = _item(parts), _at_both_ends(parts, "number")
     return (
-        F.when(parts["unit"].isNull(), "malformed")
+        F.when(_part(parts, "unit").isNull(), "malformed")
         .when((F.least(*numbers) < 1) | (F.greatest(*numbers) * months_in(item["freq"]) > 12), "out_of_range")
         .when(item["hi_month"] < item["lo_month"], "reversed")
         .otherwise(OK)
@@ -179,7 +185,8 @@ def _status(parts: Column) -> Column:
 
 
 def _at_both_ends(parts: Column, name: str) -> tuple[Column, Column]:
-    return parts[name].cast("int"), F.coalesce(parts[f"end_{name}"], parts[name]).cast("int")
+    first, last = _part(parts, name), _part(parts, f"end_{name}")
+    return first.cast("int"), F.coalesce(last, first).cast("int")
 
 
 def _as_item(*values: Column) -> Column:
