@@ -116,7 +116,7 @@ def run_landing_report(
         if deliveries.ignored_counts.keys() <= {NOT_READY}:
             log.info("no delivery under %s is ready", landing_dir)
         else:
-            log.warning("every ready delivery under %s is empty or lacks a ledger column", landing_dir)
+            log.warning("every ready delivery under %s is empty, has no line feeds or lacks a ledger column", landing_dir)
     return reports
 
 

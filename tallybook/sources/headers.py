@@ -20,12 +20,14 @@ class Header(NamedTuple):
 
     ``positions`` gives the field number, from 0, of the first mention of each wanted name, or -1 if there is none.
     ``header_digest`` is the MD5 of the line without its end, and ``lines_before`` counts the lines through this one.
+    ``has_return`` says whether there is a carriage return within it.
     """
 
     positions: dict[str, int]
     field_count: int
     header_digest: str
     lines_before: int
+    has_return: bool
 
 
 def read_header(file: BinaryIO, names: Sequence[str], piece_bytes: int = PIECE_BYTES) -> Header | None:
@@ -60,11 +62,13 @@ class _LineScan:
         self._positions = dict.fromkeys(names, -1)
         self._spellings = {spelling: name for name in names for spelling in (name, f'"{name}"', f'"{name}')}
         self._field_count = 0
+        self._has_return = False
         self._digest = hashlib.md5(usedforsecurity=False)
         self._unfinished = ""
 
     def feed(self, piece: str) -> None:
         self.is_blank &= not piece.strip(WHITE_SPACE)
+        self._has_return |= "\r" in piece
         self._digest.update(piece.encode())
         *fields, last = re.findall(FIELD, f",{self._unfinished}{piece.lower()}")
         self._note(fields)
@@ -75,7 +79,7 @@ class _LineScan:
 
     def finish(self, line_count: int) -> Header:
         self._note([self._unfinished])
-        return Header(self._positions, self._field_count, self._digest.hexdigest(), line_count)
+        return Header(self._positions, self._field_count, self._digest.hexdigest(), line_count, self._has_return)
 
     def _note(self, fields: list[str]) -> None:
         for place in sorted(map(fields.index, self._spellings.keys() & fields)):

@@ -22,6 +22,7 @@ from tallybook.storage.scratch import materialize, new_folder
 log = logging.getLogger(__name__)
 
 NOT_READY = "no_marker"
+NO_LINE_FEEDS = "no_line_feeds"
 
 # The endings of file names by which Spark knows how to decompress them.
 COMPRESSED_SUFFIXES = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
@@ -55,26 +56,31 @@ class Deliveries:
         else:
             laid_out, blocks = task_reader.read_layouts(files, root), None
         status = F.when(F.col("ready"), F.col("status")).otherwise(NOT_READY)
-        return cls(root, materialize(laid_out.withColumn("status", status)), blocks)
+        reason = F.when(F.col("only_returns"), NO_LINE_FEEDS).when(status != USABLE, status)
+        judged = laid_out.withColumns({"status": status, "left_out_for": reason}).drop("only_returns")
+        return cls(root, materialize(judged), blocks)
 
     @property
     def usable(self) -> DataFrame:
-        return self.files.where(F.col("status") == USABLE)
+        return self.files.where(F.col("status") == USABLE).drop("left_out_for")
 
     @property
     def usable_bytes(self) -> int:
-        """The size of the usable files together; zero only if there are none."""
-        return sum(kind.size for kind in self._by_status if kind.status == USABLE)
+        """The size of the files that are not left out; zero only if there are none."""
+        return sum(kind.size for kind in self._by_reason if not kind.left_out_for)
 
     @property
     def ignored(self) -> DataFrame:
-        """``file_path`` and ``reason`` of the files left out: ``no_marker``, ``missing_column`` or ``empty``."""
-        return self.files.where(F.col("status") != USABLE).select("file_path", F.col("status").alias("reason"))
+        """``file_path`` and ``reason`` of the files left out.
+
+        That is ``no_marker``, ``missing_column``, ``empty``, or ``no_line_feeds`` if only carriage returns end lines.
+        """
+        return self.files.select("file_path", F.col("left_out_for").alias("reason")).dropna()
 
     @property
     def ignored_counts(self) -> dict[str, int]:
         """How many files are left out for each reason that applies to any."""
-        return {kind.status: kind.files for kind in self._by_status if kind.status != USABLE}
+        return dict(sorted((kind.left_out_for, kind.files) for kind in self._by_reason if kind.left_out_for))
 
     def blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The usable files with the text after their header as ``body``, in blocks that ``body_start`` orders."""
@@ -107,9 +113,9 @@ class Deliveries:
         return folder
 
     @cached_property
-    def _by_status(self) -> list[Row]:
-        figures = self.files.groupBy("status").agg(F.count("*").alias("files"), F.sum("size").alias("size"))
-        return sorted(figures.collect())
+    def _by_reason(self) -> list[Row]:
+        figures = self.files.groupBy("left_out_for").agg(F.count("*").alias("files"), F.sum("size").alias("size"))
+        return figures.collect()
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -146,6 +152,8 @@ def csv_deliveries(spark: SparkSession, path: str, with_compressed: bool = False
     any_compressed = (with_compressed or not is_folder) and not files.where(_is_compressed()).isEmpty()
     deliveries = Deliveries.inspect(files.withColumn("ready", F.lit(True)), root, any_compressed)
     if not deliveries.usable_bytes:
+        if is_file and NO_LINE_FEEDS in deliveries.ignored_counts:
+            raise ValueError(f"the lines of {path} end in carriage returns alone; read it as uniform-csv")
         if is_file:
             raise ValueError(f"{path} lacks one of the columns {', '.join(LEDGER_COLUMNS)}")
         if not is_folder and deliveries.files.isEmpty():

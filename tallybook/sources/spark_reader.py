@@ -59,8 +59,11 @@ def layouts(files: DataFrame, blocks: DataFrame) -> DataFrame:
     first = F.min(F.when(header.isNotNull(), F.struct("body_start", header.alias("header"))))
     found = blocks.groupBy("file_path").agg(first.alias("first"), F.sum(F.octet_length("body")).alias("size"))
     no_lines = F.lit(0).cast("long").alias("lines_before")
-    headed = files.join(found, "file_path", "left")
-    return with_layout(headed.select("file_path", "ready", "first.body_start", "size", no_lines, "first.header"))
+    headed = files.join(found, "file_path", "left").select(
+        "file_path", "ready", "first.body_start", "size", no_lines, "first.header"
+    )
+    is_all_header = F.col("size") <= F.octet_length("header") + len("\r\n")
+    return with_layout(headed.withColumn("only_returns", F.col("header").contains("\r") & is_all_header))
 
 
 def with_body(files: DataFrame, blocks: DataFrame) -> DataFrame:

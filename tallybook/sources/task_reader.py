@@ -28,6 +28,7 @@ _LAYOUT = pa.schema(
         "positions": pa.struct(dict.fromkeys(DELIVERY_COLUMNS, pa.int32())),
         "field_count": pa.int32(),
         "header_digest": pa.string(),
+        "only_returns": pa.bool_(),
     }
 )
 
@@ -36,7 +37,8 @@ def read_layouts(files: DataFrame, root: str) -> DataFrame:
     """Open those of ``files`` that are ``ready``, and note what they hold at this moment.
 
     Adds what :func:`~tallybook.operators.deliveries.with_layout` makes of a header, the offset ``body_start`` after
-    it, the number of ``lines_before`` that offset, and the file's ``size``.
+    it, the number of ``lines_before`` that offset, and the file's ``size``. A file has ``only_returns`` if it is all
+    header because its lines end in carriage returns alone.
     """
     read = partial(_read_headers, storage_of(files.sparkSession, root), root)
     layouts = spread(files.select("file_path", "ready"), "file_path").mapInArrow(read, from_arrow_schema(_LAYOUT))
@@ -58,6 +60,7 @@ def _read_headers(storage: ArrowStorage, root: str, batches: Iterator[pa.RecordB
             with storage.open(path_under(root, entry["file_path"])) as file:
                 header = read_header(file, DELIVERY_COLUMNS)
                 entry.update(header._asdict() if header else {}, body_start=file.tell(), size=file.raw.size())
+                entry["only_returns"] = header is not None and header.has_return and not file.read(1)
         yield pa.RecordBatch.from_pylist(found, _LAYOUT)
 
 

@@ -24,6 +24,7 @@ from tallybook.sources import file_tree, spark_reader
 from tallybook.sources.file_tree import list_files, unpack_files
 from tallybook.sources.headers import read_header
 from tallybook.sources.landing import csv_deliveries, file_manifest, ready_deliveries
+from tallybook.sources.ledger import read_ledger
 from tallybook.sources.task_reader import BLOCK_BYTES, with_body
 from tallybook.storage import path_work
 from tallybook.storage.paths import Address
@@ -154,6 +155,19 @@ def test_ignored_files_are_named(spark, tmp_path, caplog):
     assert "1 empty, 1 missing_column, 1 no_marker" in caplog.text and "unmarked.csv" not in caplog.text
 
 
+def test_a_file_without_line_feeds_is_named_with_its_true_reason(spark, tmp_path, address):
+    files = {
+        "amount last.csv": delivery(1, 2).replace("\n", "\r"),
+        "memo last.csv": delivery(4).replace("\n", ",memo\r"),
+        "stray return.csv": delivery(8).replace("\n", ",a\rb\r\n"),
+        "header only.csv": HEADER.replace("\n", "\r\n"),
+    }
+    deliveries = csv_deliveries(spark, address(write_files(tmp_path, files)))
+    assert dict(deliveries.ignored.collect()) == dict.fromkeys(["amount last.csv", "memo last.csv"], "no_line_feeds")
+    assert bag(deliveries.ledger().select("bal_amt")) == bag(zip("8"))
+    assert read_ledger(spark, address(tmp_path / "amount last.csv"), "uniform-csv").count() == 2
+
+
 def test_without_a_ready_file_nothing_is_written(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"unmarked.csv": delivery(1)})
     main(["report", "--input", landing, "--output", str(tmp_path / "out"), "--range", "2018Q1", "--marked-only"])
