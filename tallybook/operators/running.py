@@ -37,7 +37,14 @@ def with_running_sums(
     may be large values such as texts, since the driver sees a sample only of ``order``.
     """
     sliced = ordered_slices(rows.withColumns(dict(sums)), [*keys, *order])
+    return accumulate(sliced, keys, [*order, *ties], list(sums)).drop(SLICE)
 
+
+def accumulate(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sums: Sequence[str]) -> DataFrame:
+    """Replace the columns ``sums`` by their running sums, in rows that are already cut into :func:`ordered_slices`.
+
+    The slices stay, so sums of values that depend on these need no second sort of the table.
+    """
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, SLICE)
@@ -52,11 +59,11 @@ def with_running_sums(
         .drop("_earlier")
     )
 
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in sums})
     # Only the first group of a slice can have begun in an earlier one, so at most one row per slice is broadcast.
     return (
         join_on_keys(within_slice, F.broadcast(carried), [*keys, SLICE], "left")
         .withColumns({name: or_zero(name) + or_zero(f"_carried_{name}") for name in sums})
-        .drop(SLICE, *(f"_carried_{name}" for name in sums))
+        .drop(*(f"_carried_{name}" for name in sums))
     )
