@@ -11,7 +11,7 @@ relay hears of it only once from each of its senders.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -182,15 +182,29 @@ def _cells(blocks: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, tally: T
         {
             "block": pa.array(blocks, pa.int64()),
             "bucket": buckets,
-            "keys": byte_strings(tally.keys.astype(key_type), bounds),
+            "keys": _packed_keys(tally.keys.astype(key_type), bounds),
             "holders": byte_strings(np.minimum(tally.holders, 0xFFFFFFFF).astype("<u4"), bounds),
             "tags": byte_strings(tally.tags.astype("<i8"), np.minimum(bounds, len(tally.tags))),
         }
     )
 
 
+def _packed_keys(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each message's keys. Whole ones go as their lower halves and then their upper ones, which compress as runs."""
+    lower = byte_strings(keys.astype("<u4"), bounds)
+    if keys.dtype == np.uint32:
+        return lower
+    upper = byte_strings((keys >> _HALF).astype("<u4"), bounds)
+    return pc.binary_join_element_wise(lower, upper, pa.scalar(b"", lower.type))
+
+
 def _unpack(cells: pa.Table) -> tuple[list[int], Tally]:
-    keys, holders, tags = (b"".join(cells[name].to_pylist()) for name in Tally._fields)
-    types = ("<u8" if len(keys) > len(holders) else "<u4", "<u4", "<i8")
-    sizes = [size // 4 for size in pc.binary_length(cells["holders"]).to_pylist()]
-    return sizes, Tally(*map(np.frombuffer, (keys, holders, tags), types))
+    def joined(values: Iterable[bytes], kind: str = "<u4") -> np.ndarray:
+        return np.frombuffer(b"".join(values), kind)
+
+    packed, holders, tags = (cells[name].to_pylist() for name in Tally._fields)
+    keys = joined(own[: len(counts)] for own, counts in zip(packed, holders))
+    upper = joined(own[len(counts) :] for own, counts in zip(packed, holders))
+    if len(upper):
+        keys = upper.astype(np.uint64) << _HALF | keys
+    return [len(counts) // 4 for counts in holders], Tally(keys, joined(holders), joined(tags, "<i8"))
