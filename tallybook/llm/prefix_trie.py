@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.corpus import text_or_empty
 from tallybook.llm.list_ranking import BLOCK_ITEMS, prefix_sums
-from tallybook.operators.running import with_running_sums
+from tallybook.operators.running import accumulate, ordered_slices, with_running_sums
 from tallybook.skew import busy_keys, look_up
 from tallybook.storage.scratch import materialize, materialize_result
 
@@ -97,9 +97,10 @@ def _prefixes(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column | Non
     thin = turns.select(conv_id, "turn", digest.alias("digest"), cost.cast("long").alias("tokens"))
     thin = materialize(thin.where(F.isnotnull("conv_id")))
 
-    placed = with_running_sums(thin, ["conv_id"], ["turn", "digest"], {"depth": F.lit(1)})
+    sliced = ordered_slices(thin, ["conv_id", "turn", "digest"])
+    placed = accumulate(sliced.withColumn("depth", F.lit(1)), ["conv_id"], ["turn", "digest"], ["depth"])
     terms = {f"sum_{lane}": F.shiftright(F.xxhash64(F.lit(lane), "depth", "digest"), 32) for lane in range(_LANES)}
-    prefixes = with_running_sums(placed, ["conv_id"], ["depth"], terms).select(
+    prefixes = accumulate(placed.withColumns(terms), ["conv_id"], ["depth"], list(terms)).select(
         "conv_id",
         "depth",
         "tokens",
