@@ -62,11 +62,11 @@ class Deliveries:
 
     @property
     def usable(self) -> DataFrame:
-        return self.files.where(F.col("status") == USABLE).drop("left_out_for")
+        return self.files.where(F.isnull("left_out_for")).drop("left_out_for")
 
     @property
     def usable_bytes(self) -> int:
-        """The size of the files that are not left out; zero only if there are none."""
+        """The size of the usable files together; zero only if there are none."""
         return sum(kind.size for kind in self._by_reason if not kind.left_out_for)
 
     @property

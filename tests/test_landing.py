@@ -164,6 +164,7 @@ def test_a_file_without_line_feeds_is_named_with_its_true_reason(spark, tmp_path
     }
     deliveries = csv_deliveries(spark, address(write_files(tmp_path, files)))
     assert dict(deliveries.ignored.collect()) == dict.fromkeys(["amount last.csv", "memo last.csv"], "no_line_feeds")
+    assert bag(deliveries.usable.select("file_path")) == bag(zip(["stray return.csv", "header only.csv"]))
     assert bag(deliveries.ledger().select("bal_amt")) == bag(zip("8"))
     assert read_ledger(spark, address(tmp_path / "amount last.csv"), "uniform-csv").count() == 2
 
