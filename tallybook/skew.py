@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -102,7 +103,11 @@ def materialize_with_census(
     passing, wanted = Observation(), min(task_count(rows.sparkSession), MAX_BUSY_KEYS)
     sketch = F.call_function("approx_top_k", _fingerprint(rows, keys), F.lit(wanted), F.lit(wanted * _TRACKED_PER_TASK))
     stored = materialize(derive(rows.observe(passing, F.to_json(sketch).alias("keys"))))
-    commonest = json.loads(passing.get.get("keys") or "[]")
+    try:
+        commonest = json.loads(passing.get.get("keys") or "[]")
+    except Py4JJavaError:
+        # Spark drops a stage that turns out empty from the plan, and then fails when asked what it observed there.
+        commonest = []
     return stored, KeyCensus(rows, keys, known={key["item"]: key["count"] for key in commonest})
 
 

@@ -127,11 +127,11 @@ def test_a_census_by_sample_finds_the_busy_keys_among_as_few_rows_at_any_size(sp
     assert looked_at == [pytest.approx(4000, rel=0.1)]
 
 
-@pytest.mark.parametrize(("size", "expected"), [(0, []), (300_000, [-1, None])])
+@pytest.mark.parametrize(("size", "expected"), [(0, []), (100_000, [-1, None])])
 def test_a_census_is_taken_while_something_else_is_stored(spark, monkeypatch, size, expected):
     monkeypatch.setattr(skew.KeyCensus, "_commonest", lambda *_: pytest.fail("the keys were counted in a job"))
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") < 0.7 * size, F.col("id"))
-    rows = spark.range(0, size, 1, 8).select(key.alias("key"))
+    rows = spark.range(0, 300_000, 1, 8).where(F.col("id") < size).select(key.alias("key"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
         keys, census = skew.materialize_with_census(rows, ["key"], lambda passing: passing.distinct())
     assert bag(keys.where(census.is_busy)) == bag(zip(expected))
