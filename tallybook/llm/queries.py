@@ -40,7 +40,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those known by their look alone."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those known by their look alone.
+
+    A span is the whole match of its rule, so that of an assignment runs from the keyword to the end of the value.
+    """
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -49,7 +52,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -81,9 +81,10 @@ RULES = BASE_RULES + CHECKSUM_RULES
 
 
 class Scanner:
-    """``rules``, compiled."""
+    """``rules``, compiled. With ``whole_matches``, a find spans all that its pattern matched, not only the secret."""
 
-    def __init__(self, rules: Sequence[Rule] = RULES):
+    def __init__(self, rules: Sequence[Rule] = RULES, whole_matches: bool = False):
+        self._whole_matches = whole_matches
         self._rules = [(rule, re.compile(rule.pattern, re.ASCII)) for rule in rules]
         owners = defaultdict(set)
         for index, rule in enumerate(rules):
@@ -110,20 +111,24 @@ class Scanner:
                     consumed = match.end()
                     begin, end = match.span(pattern.groupindex.get("secret", 0))
                     if end - begin >= rule.min_length and (rule.check is None or rule.check(text[begin:end])):
+                        begin, end = match.span() if self._whole_matches else (begin, end)
                         found.append((begin, index, end, rule.kind))
         return [(kind, begin, end) for begin, _, end, kind in sorted(found)]
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, whole_matches: bool = False) -> DataFrame:
     """``docs`` with ``secrets``: the ``kind``, ``start`` and ``end`` of each find, in code points, end exclusive.
 
+    A find spans just the secret, which suits masking. With ``whole_matches`` it spans all that its rule matched, so an
+    assignment starts at its keyword.
+
     Finds of different kinds may overlap. Each row is scanned alone and whole, so nothing is shuffled and repeated
     rows get the same list. A null or empty text has an empty one. Other columns are carried along, and one that is
     already named ``secrets`` is replaced. An empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        scanner = Scanner(rules)
+        scanner = Scanner(rules, whole_matches)
         return pa.array([scanner.scan(text) for text in _decoded(texts)], _SPANS)
 
     return docs.withColumn("secrets", F.arrow_udf(scan, "array<struct<kind string, start long, end long>>")("text"))

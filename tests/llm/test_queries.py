@@ -66,7 +66,7 @@ def test_pieces_cover_every_token_once_and_fill_their_sequences_without_gaps(spa
 def test_secrets_are_those_of_a_scan_of_the_whole_text(spark, larger_dir):
     seen = Counter()
     for row, doc in beside_documents(queries.secret_scan(spark, larger_dir), larger_dir):
-        found = scan_everywhere(doc["text"])
+        found = scan_everywhere(doc["text"], assignment_group=0)
         spans, kinds = [":".join(map(str, span)) for span in found], Counter(kind for kind, _, _ in found)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()

@@ -2,12 +2,14 @@
 
 import re
 import zlib
+from hashlib import sha256
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallybook.llm import queries
 from tallybook.llm.secret_scan import BASE_RULES, Scanner, find_secrets, redacted
 from tests.llm.support import documents
 from tests.support import bag
@@ -21,8 +23,9 @@ FRAGMENTS = (
 )
 
 
-def scan_everywhere(text):
-    found = [(*match.span(2), 0, "assign") for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+def scan_everywhere(text, assignment_group=2):
+    assignments = [match for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+    found = [(*match.span(assignment_group), 0, "assign") for match in assignments]
     found += [(*match.span(), 1, "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [(*match.span(), 2, "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return [(kind, start, end) for start, end, _, kind in sorted(found, key=lambda find: (find[0], find[2]))]
@@ -41,6 +44,21 @@ def test_looking_only_near_keywords_finds_what_looking_everywhere_does(text):
     assert Scanner(BASE_RULES).scan(text) == scan_everywhere(text)
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+def test_whole_matches_are_those_of_the_plain_patterns(text):
+    assert Scanner(BASE_RULES, whole_matches=True).scan(text) == scan_everywhere(text, assignment_group=0)
+
+
+def test_the_listed_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    text = "😀 Token = '" + "ab12" * 6 + "' passwd=short secret:AKIA" + "Q" * 16
+    documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:50:77,access:57:77"
+    assert bag(queries.secret_scan(spark, str(tmp_path))) == bag(
+        [(1, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans), (2, 0, 0, 0, sha256(b"").hexdigest(), "")]
+    )
+
+
 def test_checksums_tell_real_tokens_and_cards_from_lookalikes():
     token = checked_token("Zz" * 15)
     text = f"{token} {token.replace('Z', 'Y', 1)} 4111 1111 1111 1111, 4111111111111112, 378282246310005"
