@@ -7,10 +7,14 @@ from tallybook.columns import ACCOUNT
 from tallybook.functions.money import sum_or_zero
 from tallybook.functions.periods import MONTH, period_label
 from tallybook.operators.postings import all_postings
+from tallybook.session import task_count
 
 # Three numbers with slashes between them, anywhere before the first white space.
 _LOOSE_DATE = r"^\S*?(\d+)/\d+/(\d{4})"
 
+# Nearly every posting may be a report line of its own, so this bounds the lines that a task holds in memory.
+_POSTINGS_PER_TASK = 250_000
+
 
 def unchecked_month(text: Column) -> Column:
     """The older job's label: ``2018M13`` for ``13/1/2018``, ``M00`` for text without a date, and null for null."""
@@ -19,18 +23,28 @@ def unchecked_month(text: Column) -> Column:
 
 
 def date_rule_differences(ledger: DataFrame) -> DataFrame:
-    """The monthly report lines whose rows or total differ between the ``old`` rule for dates and the ``new`` one."""
-    labels = {"old": unchecked_month(F.col("trx_dt")), "new": period_label(F.col("month_index"), MONTH)}
+    """The monthly report lines whose rows or total differ between the ``old`` rule for dates and the ``new`` one.
+
+    The ledger is counted first, and both sums run in as many tasks as its size calls for. Left to itself, Spark would
+    size them by compressed bytes, which stand for millions of lines.
+    """
+    tasks = max(task_count(ledger.sparkSession), ledger.count() // _POSTINGS_PER_TASK + 1)
+    rules, old = ("old", "new"), unchecked_month(F.col("trx_dt")).alias("old")
+    # The postings of each partition of the ledger are summed apart at first, so a busy line is shared among tasks.
+    share = ("old", "month_index", *ACCOUNT, "origin")
     totals = (
         all_postings(ledger)
-        .groupBy(*(label.alias(rule) for rule, label in labels.items()), *ACCOUNT)
+        .select(old, "month_index", *ACCOUNT, "amount", F.spark_partition_id().alias("origin"))
+        .repartition(tasks, *share)
+        .groupBy(*share)
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
-        .withColumn("period", F.explode(F.array_compact(F.array_distinct(F.array(*labels)))))
+        .withColumn("new", period_label(F.col("month_index"), MONTH))
+        .withColumn("period", F.explode(F.array_compact(F.array_distinct(F.array(*rules)))))
     )
     figures = (
         sum_or_zero(figure, F.col(rule) == F.col("period")).alias(f"{rule}_{figure}")
-        for rule in labels
+        for rule in rules
         for figure in ("rows", "total")
     )
     differs = (F.col("old_rows") != F.col("new_rows")) | (F.col("old_total") != F.col("new_total"))
-    return totals.groupBy("period", *ACCOUNT).agg(*figures).where(differs)
+    return totals.repartition(tasks, "period", *ACCOUNT).groupBy("period", *ACCOUNT).agg(*figures).where(differs)

@@ -3,9 +3,11 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook.columns import LEDGER_COLUMNS
 from tallybook.jobs import quarter_close
+from tallybook.operators import switchover
 from tallybook.operators.corrections import apply_corrections, winning_corrections
 from tallybook.operators.switchover import unchecked_month
 from tallybook.operators.versions import ledger_at, posting_versions
@@ -99,3 +101,13 @@ def test_the_unchecked_rule_for_dates(spark):
         "13/1/2018": "2018M13", "x123/4/20189": "2018M12", "1/2/3/2018": "2018M02", " 1/1/2018": "M00", None: None
     }
     assert evaluate(spark, unchecked_month, labels) == labels
+
+
+def test_the_lines_that_a_task_compares_do_not_grow_with_the_ledger(spark, monkeypatch):
+    monkeypatch.setattr(switchover, "_POSTINGS_PER_TASK", 100)
+    rows = [posting("2/30/2018", "2", dist_id=n) for n in range(1500)] + [posting("2/1/2018", "3")] * 500
+    differences = switchover.date_rule_differences(table(spark, "ledger", rows))
+    assert bag(differences) == bag(
+        ("2018M02", "US", n, 1, *((501, 1502, 500, 1500) if n == 1 else (1, 2, 0, 0))) for n in range(1500)
+    )
+    assert differences.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 100
