@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import BALANCE_TYPE, COUNTRY, DISTRIBUTOR
-from tallybook.frames import join_on_keys
 from tallybook.functions.money import format_total, sum_or_zero
 from tallybook.operators.postings import dated_postings
 from tallybook.operators.ranges import label_of_window, narrow_to_window, valid_items
 from tallybook.operators.running import with_running_sums
 from tallybook.operators.totals import account_totals
-from tallybook.skew import KeyCensus, look_up, materialize_with_census, split_join
-from tallybook.storage.scratch import materialize
+from tallybook.skew import KeyCensus, likely_matches, look_up, materialize_with_census, split_join
+from tallybook.storage.scratch import materialize, materialize_counted
 
 _WINDOW = (DISTRIBUTOR, "lo_month", "hi_month")
 _MONTH = (DISTRIBUTOR, "month_index")
@@ -43,16 +42,19 @@ def statements(requests: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 class LedgerHistory:
-    """A ledger arranged to answer requests from what was known at the time when they were made."""
+    """A ledger arranged to answer requests from what was known at the time when they were made.
+
+    It is shuffled whole only once, to sum it by month. A batch of requests shuffles little beyond what it asks about.
+    """
 
     def __init__(self, ledger: DataFrame):
         postings = dated_postings(ledger.where(F.col(DISTRIBUTOR).isNotNull()))
-        self.arrivals = materialize(postings.groupBy(*_CELL, "loaded_at").agg(sum_or_zero("amount").alias("amount")))
+        self.arrivals = materialize(postings.select(*_CELL, "loaded_at", "amount"))
         self.cells = materialize(
             self.arrivals.groupBy(*_CELL).agg(
                 F.min("loaded_at").alias("first_loaded_at"),
                 F.max("loaded_at").alias("last_loaded_at"),
-                F.sum("amount").alias("known_total"),
+                sum_or_zero("amount").alias("known_total"),
             )
         )
 
@@ -61,7 +63,8 @@ class LedgerHistory:
         asked_at = F.col("requested_at")
         requests = requests.select("request_id", DISTRIBUTOR, "range_expr", "requested_at")
         months, askers = _requested_months(requests, self.cells)
-        cells = split_join(months.distinct(), self.cells, _MONTH, askers.parts)
+        months, month_count = materialize_counted(months.distinct())
+        cells = split_join(months, likely_matches(self.cells, months, _MONTH, month_count), _MONTH, askers.parts)
         wanted = materialize(cells.where(F.col("first_loaded_at") <= asked_at))
         # Most months had all their postings when the request was made. Only the others need their history.
         complete = F.col("last_loaded_at") <= asked_at
@@ -74,7 +77,9 @@ class LedgerHistory:
 
     def _as_known(self, wanted: DataFrame) -> DataFrame:
         """Sort requests in among the arrivals of their cell; the running sum there is what was known by then."""
-        arrivals = join_on_keys(self.arrivals, wanted.select(*_CELL).distinct(), _CELL)
+        # The few arrivals of other cells that pass the filter enter no request's sum.
+        arrivals = likely_matches(self.arrivals, wanted, _CELL)
+        arrivals = arrivals.groupBy(*_CELL, "loaded_at").agg(sum_or_zero("amount").alias("amount"))
         events = wanted.withColumn("loaded_at", F.col("requested_at")).unionByName(arrivals, allowMissingColumns=True)
         # An arrival has no request_id and so sorts before the requests made at the same instant.
         summed = with_running_sums(events, _CELL, ["loaded_at", "request_id"], {"known_total": F.col("amount")})

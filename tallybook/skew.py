@@ -167,6 +167,17 @@ def might_be_in(table: DataFrame, key: str, value_count: int | None = None) -> C
     return F.col(key).isNotNull() & (stored_bits.bitwiseAND(bits) == bits)
 
 
+def likely_matches(table: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """All rows of ``table`` that have the ``keys`` of one of ``rows``, and few others. Null equals null.
+
+    The table is only filtered, by :func:`might_be_in`. The ``rows`` are counted, unless their ``row_count`` is given.
+    """
+    in_common_types = rows.select(*keys).union(table.select(*keys))
+    key = _fingerprint(in_common_types, keys)
+    wanted = might_be_in(rows.select(key.alias("_key")), "_key", row_count)
+    return table.withColumn("_key", key).where(wanted).drop("_key")
+
+
 def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of ``keys`` that is the same on the other side of a join, where their types may differ."""
     return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
