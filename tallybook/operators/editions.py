@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.columns import ACCOUNT
+from tallybook.columns import ACCOUNT, BALANCE_TYPE, COUNTRY, DISTRIBUTOR
 from tallybook.functions.money import or_zero, sum_or_zero
+from tallybook.storage.scratch import materialize
 
 # What makes two folders editions of the same report.
 SERIES = ("prefix", "mode", "period")
@@ -39,27 +40,45 @@ def newest_editions(reports: DataFrame) -> DataFrame:
 def changed_periods(lines: DataFrame, published: DataFrame) -> DataFrame:
     """Each ``period`` whose ``lines`` are not exactly its ``published`` ones: one is new, gone or has another total.
 
-    Both sides are compared as they are printed, in one aggregate. Nulls are equal.
+    Both sides are compared as they are printed, and nulls are equal. No line is shuffled: every one goes into its
+    period's checksum of 128 bits, which holds against chance but not against crafted input.
     """
-    printed = [F.col(name).cast("string") for name in ("period", *ACCOUNT, "total")]
-    both = lines.select(*printed).union(published.select(*printed))
+    both = _checksums(lines).union(_checksums(published))
     return both.groupBy(*both.columns).count().where(F.col("count") == 1).select("period").distinct()
 
 
+def _checksums(lines: DataFrame) -> DataFrame:
+    """For each ``period``, how many ``lines`` it has and four sums of their hashes, which no order changes."""
+    fields = (*ACCOUNT, "total")
+    printed = lines.select(*(F.col(name).cast("string") for name in ("period", *fields)))
+    # A hash passes over nulls, so it is also told which fields they are in.
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *fields, *map(F.isnull, fields)) for seed in range(2)}
+    # Halves of 32 bits leave their sums room to grow.
+    halves = [F.shiftright(F.shiftleft(name, skipped), 32) for name in hashes for skipped in (0, 32)]
+    sums = (F.sum(half).alias(f"sum_{place}") for place, half in enumerate(halves))
+    return printed.withColumns(hashes).groupBy("period").agg(F.count("*").alias("line_count"), *sums)
+
+
 def edition_history(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the figures of :func:`report_figures` to every edition, and how many ``changed_lines`` it has.
 
     A line is changed unless the edition just before shows it with the same total. A window sees one line's editions.
     """
-    editions = reports.withColumn("edition", F.row_number().over(Window.partitionBy(*SERIES).orderBy("run_at")))
-    before = F.lag(F.struct("edition", "total")).over(Window.partitionBy(*SERIES, *ACCOUNT).orderBy("edition"))
-    is_changed = ~before.eqNullSafe(F.struct((F.col("edition") - 1).alias("edition"), "total"))
-    compared = lines.join(editions, "report").withColumn("is_changed", is_changed)
-    return report_figures(reports, compared, "report", changed_lines=F.count_if("is_changed"))
+    # Lines travel with two numbers in place of their folder's long name. These are stored, so all readers agree.
+    in_turn = Window.partitionBy(*SERIES).orderBy("run_at")
+    numbers = {"series": F.first("series").over(in_turn), "edition": F.row_number().over(in_turn)}
+    editions = materialize(reports.withColumn("series", F.monotonically_increasing_id()).withColumns(numbers))
+
+    # A sort is quickest when its first key tells most rows apart.
+    line = Window.partitionBy(DISTRIBUTOR, "series", COUNTRY, BALANCE_TYPE).orderBy("edition")
+    was_there = F.lag("edition").over(line).eqNullSafe(F.col("edition") - 1)
+    is_changed = ~(was_there & F.lag("total").over(line).eqNullSafe(F.col("total")))
+    compared = lines.join(editions.select("report", *numbers), "report").withColumn("is_changed", is_changed)
+    return report_figures(editions, compared, *numbers, changed_lines=F.count_if("is_changed")).drop(*numbers)
 
 
-def report_figures(reports: DataFrame, lines: DataFrame, key: str, **more: Column) -> DataFrame:
-    """Add ``line_count``, ``sum_of_totals`` and ``more`` over the ``lines`` with a report's ``key``; zero for none."""
+def report_figures(reports: DataFrame, lines: DataFrame, *keys: str, **more: Column) -> DataFrame:
+    """Add ``line_count``, ``sum_of_totals`` and ``more`` over the ``lines`` with a report's ``keys``; zero for none."""
     wanted = {"line_count": F.count("*"), "sum_of_totals": sum_or_zero("total"), **more}
-    figures = lines.groupBy(key).agg(*(figure.alias(name) for name, figure in wanted.items()))
-    return reports.join(figures, key, "left").withColumns({name: or_zero(name) for name in figures.columns[1:]})
+    figures = lines.groupBy(*keys).agg(*(figure.alias(name) for name, figure in wanted.items()))
+    return reports.join(figures, list(keys), "left").withColumns({name: or_zero(name) for name in wanted})

@@ -34,8 +34,8 @@ def read_report_lines(
     paths = [literal(output_dir)] if reports is None else [literal(f"{output_dir}/{name}") for name in reports]
     files = {"recursiveFileLookup": True, "pathGlobFilter": REPORT_FILE}
     # Only a key with a line break in it leaves a quote open, and only then must a file be read in one piece.
-    text = spark.read.options(**files).text(paths)
-    multi_line = text.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
+    quoted = spark.read.options(**files).text(paths).where(F.col("value").contains('"'))
+    multi_line = quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
     lines = (
         spark.read.options(**files, **CSV_DIALECT, header=True, multiLine=multi_line, mode="FAILFAST")
         # Any null value but the default lets an empty key, which is written in quotes, differ from a null one.
@@ -43,5 +43,8 @@ def read_report_lines(
         .schema(f"{COUNTRY} string, {DISTRIBUTOR} {id_type}, {BALANCE_TYPE} {id_type}, total {CENTS_TYPE}")
         .csv(paths)
     )
-    folder = F.split_part(decoded_path("_metadata.file_path"), F.lit("/"), F.lit(-2))
-    return lines.select(folder.alias("report"), "*")
+    # This runs for every line, and decoding costs more than parsing one. So only a name that has escapes is decoded.
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.when(F.col("report").contains("%"), decoded_path("report")).otherwise(F.col("report"))
+    # Unless it is known never to be null, a join on the name would work it out a second time to test for that.
+    return lines.select(folder.alias("report"), "*").withColumn("report", F.coalesce(name, F.lit("")))

@@ -1,5 +1,6 @@
 """New editions only for the reports that have changed."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 from functools import partialmethod
@@ -9,10 +10,10 @@ import pytest
 from tallybook.cli import main
 from tallybook.jobs.report_run import ReportSet
 from tallybook.jobs.republish import republish_changed
-from tallybook.operators.editions import edition_history
+from tallybook.operators.editions import changed_periods, edition_history
 from tallybook.sinks.report_folders import REPORT_FILE, WriteStopped
 from tallybook.sources.published import published_reports, read_report_lines
-from tests.support import HEADER, posting, report_files, table, visible_files, write_files, write_tables
+from tests.support import HEADER, bag, physical_plan, posting, report_files, table, visible_files, write_files, write_tables
 
 RUN = datetime(2019, 2, 1, 6, 0, 0, 999)
 
@@ -80,3 +81,36 @@ def test_a_line_is_changed_unless_the_edition_just_before_has_it(spark, tmp_path
     history = edition_history(published_reports(spark, output), read_report_lines(spark, output)).orderBy("run_at")
     figures = history.select("line_count", "changed_lines", "sum_of_totals").collect()
     assert figures == [(3, 3, 4), (2, 1, Decimal("1.5")), (3, 2, Decimal("6.5")), (0, 0, 0)]
+
+
+def test_every_kind_of_change_is_found_without_shuffling_a_line(spark):
+    schema = "period string, trx_iso_cntry_cd string, dist_id string, bal_type_id string, total string"
+    lines = [("US", "1", None, "1.00"), ("US", "12", "3", "2.00"), (None, "4", "1", None)]
+    editions = {
+        "reordered": lines[::-1],
+        "null moved": [("US", None, "1", "1.00"), *lines[1:]],
+        "digit moved": [lines[0], ("US", "1", "23", "2.00"), lines[2]],
+        "totals swapped": [("US", "1", None, "2.00"), ("US", "12", "3", "1.00"), lines[2]],
+        "empty country": [*lines[:2], ("", "4", "1", None)],
+        "zero total": [*lines[:2], (None, "4", "1", "0.00")],
+        "line added": lines[1:],
+        "line gone": [*lines, (None, None, None, None)],
+        "first edition": [],
+    }
+    now = spark.createDataFrame([(period, *line) for period in editions for line in lines], schema)
+    before = spark.createDataFrame([(period, *line) for period, own in editions.items() for line in own], schema)
+    changed = changed_periods(now, before)
+    assert not re.search("Exchange.*dist_id", physical_plan(changed))
+    assert bag(changed) == bag((period,) for period in editions if period != "reordered")
+
+
+def test_the_history_keeps_series_apart_whatever_their_folders_are_called(spark, tmp_path, address):
+    files, prefixes = {}, ["BAL", "a+b", "a b+c%20", "é"]
+    for prefix in prefixes:
+        files |= edition(folder(1, "12.01.2018", prefix), "US,1,1,1.00")
+        files |= edition(folder(1, "01.01.2019", prefix), "US,1,1,1.00", "US,2,1,")
+    output = address(write_files(tmp_path, files))
+    history = edition_history(published_reports(spark, output), read_report_lines(spark, output))
+    assert bag(history.select("prefix", "line_count", "changed_lines")) == bag(
+        (prefix, line_count, 1) for prefix in prefixes for line_count in (1, 2)
+    )
